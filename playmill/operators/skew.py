@@ -19,6 +19,9 @@ _SAMPLE_FRACTION = 0.02
 _MAX_HOT_KEYS = 1000
 _RANGE_CHUNK = 10_000
 
+# Salts are hashed to partitions, so with only one each a third of the partitions would get none.
+_SALTS_PER_PARTITION = 8
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -33,11 +36,12 @@ class HotKeys:
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
-        self._spread = shuffle_partitions(facts.sparkSession)
+        partitions = shuffle_partitions(facts.sparkSession)
+        self._spread = _SALTS_PER_PARTITION * partitions
         self._key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
         sample = facts.select(self._key_hash.alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
         counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-        fair_share = counts.pop(None, 0) / self._spread
+        fair_share = counts.pop(None, 0) / partitions
         self._hashes = [key_hash for key_hash, count in counts.items() if count > max(fair_share / 2, 1)]
         self.join_columns = [*keys, SALT] if self._hashes else list(keys)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,9 +38,9 @@ def add_tag_lists(warehouse: Warehouse, lines: DataFrame, *, delivery_id: str |
 
 
 def receive_reviews(warehouse: Warehouse, records: DataFrame, delivery_id: str) -> DataFrame:
-    """Type a delivery of review records, quarantine the bad ones and return the others with their ``line_no``."""
+    """Type a delivery of review records, quarantine the bad ones and return the others with their ``position``."""
     deliveries = warehouse.table(STAGING, "review_deliveries")
-    deliveries.append(screen_reviews(records, "line_no"), load_id=delivery_id)
+    deliveries.append(screen_reviews(records, "position"), load_id=delivery_id)
     return deliveries.read_load(delivery_id)
 
 
@@ -65,7 +66,7 @@ def merge_reviews(warehouse: Warehouse, delivery: DataFrame) -> MergeReport:
     """
     store = review_store(warehouse)
     store.finish_pending()
-    latest = _with_month(last_by_key(delivery, "review_id", "line_no"))
+    latest = _with_month(last_by_key(delivery, "review_id", "position"))
     latest, incoming = materialize_measuring(latest, ids=F.count("*"), months=store.partition_set())
     ids = latest.select("review_id")
     outdated = lookup_join(store.read().select("review_id", "review_month"), ids, "review_id", "left_semi")
@@ -80,7 +81,7 @@ def append_unseen_reviews(warehouse: Warehouse, delivery: DataFrame) -> DataFram
     """File the first delivered record of each unknown review id under its own month; return the rows added."""
     store = review_store(warehouse)
     store.finish_pending()
-    firsts = materialize(first_by_key(delivery, "review_id", "line_no"))
+    firsts = materialize(first_by_key(delivery, "review_id", "position"))
     # Narrowing the stored ids to the delivered ones first spares shuffling the whole store for a small delivery.
     seen = lookup_join(store.read().select("review_id"), firsts.select("review_id"), "review_id", "left_semi")
     added = materialize(_with_month(firsts.join(seen.distinct(), "review_id", "left_anti")))
@@ -96,18 +97,17 @@ def monthly_counts(warehouse: Warehouse, added: DataFrame) -> DataFrame:
     return joined.drop("added_month").fillna({"added_count": 0})
 
 
-def update_hours_mart(warehouse: Warehouse, games: DataFrame, reviews: DataFrame, delivery_id: str) -> LoadReport:
-    """Count a delivery of typed reviews into the hours mart without reading any earlier review.
+def update_hours_mart(warehouse: Warehouse, games: DataFrame, deliveries: Mapping[str, DataFrame]) -> LoadReport:
+    """Count deliveries of typed reviews, given by their ids, into the hours mart. Those counted before aren't read.
 
     The state is one sum and count of hours per game and delivery. A delivery's totals are stored at once under
     its id, which is also the record that it was applied, so no stop can leave the two at odds.
     """
     totals = warehouse.table(STATE, "hours_totals")
-    if totals.has_load(delivery_id):
-        logger.info("Delivery %s is already counted", delivery_id)
-    else:
-        per_game = reviews.groupBy("app_id").agg(F.sum("hours").alias("hours_sum"), F.count("hours").alias("hours_count"))
-        totals.append(per_game, load_id=delivery_id)
+    sums = [F.sum("hours").alias("hours_sum"), F.count("hours").alias("hours_count")]
+    for delivery_id, reviews in deliveries.items():
+        if not totals.has_load(delivery_id):
+            totals.append(reviews.groupBy("app_id").agg(*sums), load_id=delivery_id)
     mean = F.try_divide(F.sum("hours_sum"), F.sum("hours_count"))
     playtime = totals.read().groupBy("app_id").agg(mean.alias("avg_hours"))
     return warehouse.table(MART, HOURS_MART).replace(hours_mart(games, playtime))

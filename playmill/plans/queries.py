@@ -26,6 +26,10 @@ def _with_hours_mart(data: Dataset) -> Warehouse:
     return warehouse
 
 
+def _received_reviews(warehouse: Warehouse, data: Dataset) -> DataFrame:
+    return incremental.receive_reviews(warehouse, data.raw_reviews.withColumnRenamed("line_no", "position"), "delivery")
+
+
 def hours_by_rating(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hours mart: mean per-game playtime for each approval percentage."""
     return _with_hours_mart(Dataset(spark, sf_dir)).table(MART, marts.HOURS_MART).read()
@@ -112,7 +116,7 @@ def upsert_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The review store after the delivery of new and edited reviews was merged into it."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse.temporary(spark)
     incremental.create_review_store(warehouse, data.reviews)
-    incremental.merge_reviews(warehouse, incremental.receive_reviews(warehouse, data.raw_reviews, "delivery"))
+    incremental.merge_reviews(warehouse, _received_reviews(warehouse, data))
     return incremental.review_store(warehouse).read().drop("review_month")
 
 
@@ -120,7 +124,7 @@ def append_reviews_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored and newly added reviews per month, after the delivery's unseen reviews were filed."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse.temporary(spark)
     incremental.create_review_store(warehouse, data.reviews)
-    delivery = incremental.receive_reviews(warehouse, data.raw_reviews, "delivery")
+    delivery = _received_reviews(warehouse, data)
     return incremental.monthly_counts(warehouse, incremental.append_unseen_reviews(warehouse, delivery))
 
 
@@ -128,7 +132,6 @@ def hours_by_rating_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hours mart, built from the stored reviews and then brought up to date from the delivery alone."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse.temporary(spark)
     games = per_game.without_add_ons(data.games)
-    incremental.update_hours_mart(warehouse, games, data.reviews, "history")
-    delivery = incremental.receive_reviews(warehouse, data.raw_reviews, "delivery")
-    incremental.update_hours_mart(warehouse, games, delivery, "delivery")
+    incremental.update_hours_mart(warehouse, games, {"history": data.reviews})
+    incremental.update_hours_mart(warehouse, games, {"delivery": _received_reviews(warehouse, data)})
     return warehouse.table(MART, marts.HOURS_MART).read()

@@ -12,7 +12,7 @@ from playmill.functions.fields import column_named
 from playmill.functions.temporal import timestamp_text
 from playmill.schemas import MALFORMED, text_columns
 from playmill.sources import files
-from playmill.sources.inputs import CheckedInput, Input, check_input
+from playmill.sources.inputs import ORIGIN, CheckedInput, Input, check_input, with_position
 
 LATIN_1 = "ISO-8859-1"
 
@@ -46,9 +46,14 @@ def _without_byte_order_mark(name: str) -> str:
 
 
 def read_records(
-    spark: SparkSession, source: Input, columns: Sequence[str] | None = None, *, encoding: str = LATIN_1
+    spark: SparkSession,
+    source: Input,
+    columns: Sequence[str] | None = None,
+    *,
+    encoding: str = LATIN_1,
+    in_order: bool = False,
 ) -> DataFrame:
-    """One row of unparsed text fields per record, plus the ``MALFORMED`` column.
+    """One row of unparsed text fields per record, plus ``MALFORMED`` and, if read ``in_order``, ``position``.
 
     The declared ``columns`` are found by name, wherever the header has them; without any, all columns are
     read. The files of one input must share their header. Quoted fields may hold line breaks.
@@ -61,7 +66,8 @@ def read_records(
     if absent := [name for name in columns if name not in written_as]:
         raise HeaderError(f"{source.path} has no column {', '.join(absent)}")
     records = spark.read.options(**options).schema(text_columns([*header, MALFORMED])).csv(source.path)
-    return records.select(*(column_named(written_as[name]).alias(name) for name in columns), MALFORMED)
+    fields = [*(column_named(written_as[name]).alias(name) for name in columns), MALFORMED]
+    return with_position(records.select(*fields, *ORIGIN)) if in_order else records.select(fields)
 
 
 def stream_records(
@@ -72,20 +78,14 @@ def stream_records(
     return reader.schema(text_columns([*columns, MALFORMED])).csv(folder)
 
 
-def _holds_other_files(spark: SparkSession, folder: str) -> bool:
-    if not files.exists(spark, folder):
-        return False
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return not listing.select("path").filter(~F.col("path").rlike(r"/part-[^/]*\.csv\z")).isEmpty()
-
-
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Write headerless UTF-8 CSV files for a database's bulk loader, in place of an earlier export.
 
     A null is an empty, unquoted field and timestamps are cut to whole seconds. A folder that holds anything
     but an earlier export is left alone, and ``FileExistsError`` is raised.
     """
-    if _holds_other_files(rows.sparkSession, folder):
+    spark = rows.sparkSession
+    if files.exists(spark, folder) and not files.holds_only(spark, folder, "{part-*.csv,_SUCCESS,_temporary}"):
         raise FileExistsError(f"{folder} holds files that are not an earlier export")
     times = [field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType)]
     as_text = rows.withColumns({name: timestamp_text(column_named(name)) for name in times})

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from playmill import schemas
+from playmill.sources import files
 from playmill.sources.warehouse import STAGING, Warehouse
 
 
@@ -32,19 +33,29 @@ _STAGING_NAMES = {"games": "games", "recommendations": "recommendations", "users
 
 
 class Dataset:
-    """The tables in ``folder``, each a file or folder called ``<table>.parquet``."""
+    """The tables in ``folder``, each a file or folder called ``<table>.parquet``.
+
+    The root of a warehouse will do as well. Its staging layer then gives the four typed tables.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._is_warehouse = files.exists(spark, f"{self.folder}/{STAGING}")
 
     def path(self, table: str) -> str:
         """Where a table lies."""
+        if self._is_warehouse and table in _STAGING_NAMES:
+            return Warehouse(self.spark, self.folder).table(STAGING, _STAGING_NAMES[table]).rows_folder
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema."""
-        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+        if not self._is_warehouse:
+            return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+        # Staging types depend on the loader that was used.
+        staged = self.spark.read.parquet(self.path(table), recursiveFileLookup=True)
+        return staged.select([staged[field.name].try_cast(field.dataType).alias(field.name) for field in TABLES[table]])
 
     def as_staging(self, *tables: str) -> Warehouse:
         """A temporary warehouse whose staging layer is the named typed tables, read in place."""

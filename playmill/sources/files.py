@@ -23,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether the name of everything in a folder, hidden and empty files included, matches a glob pattern."""
+    file_system, location = _resolve(spark, folder)
+    matching = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return len(matching) == len(file_system.listStatus(location))
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away when the application ends."""
     file_system, location = _resolve(spark, path)

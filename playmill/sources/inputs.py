@@ -1,4 +1,4 @@
-"""Checks on delivered files that run before anything is written."""
+"""Delivered files: the checks that run before anything is written, and the order of their records."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmill.session import run_together
 
+# Where a scanned row comes from. Select these in the scan, for ``with_position``.
+ORIGIN = ("_metadata.file_path", "_metadata.file_block_start")
+
 
 class EmptyInputError(ValueError):
     """The input exists but holds no bytes."""
@@ -56,3 +59,12 @@ def check_input(spark: SparkSession, source: Input) -> CheckedInput:
 def check_inputs(spark: SparkSession, sources: Mapping[str, Input]) -> dict[str, CheckedInput]:
     """Check several named inputs, so that a job can refuse a delivery before its first write."""
     return run_together(spark, {name: partial(check_input, spark, source) for name, source in sources.items()})
+
+
+def with_position(scanned: DataFrame) -> DataFrame:
+    """Replace the ``ORIGIN`` of unshuffled rows by a ``position`` that sorts by file name, then by place in the file.
+
+    A row id alone wouldn't do: it rises within a split, but Spark doesn't hand out splits in file order.
+    """
+    position = F.struct("file_path", "file_block_start", F.monotonically_increasing_id().alias("row"))
+    return scanned.withColumn("position", position).drop("file_path", "file_block_start")

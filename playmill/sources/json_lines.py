@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmill.functions.json_objects import last_members, member, object_members
 from playmill.operators import screening
-from playmill.sources.inputs import Input, check_input
+from playmill.sources.inputs import ORIGIN, Input, check_input, with_position
 
 NOT_AN_OBJECT = "not a JSON object"
 
@@ -18,27 +18,16 @@ MAX_COLUMNS = 500
 OTHER_FIELDS = "other_fields"
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(F.col("value").alias("line"), "_metadata.file_path", "_metadata.file_block_start")
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give freshly scanned lines a ``position`` that sorts by file name, then by place in the file.
-
-    A row id alone wouldn't do: it rises within a split, but Spark doesn't hand out splits in file order.
-    """
-    position = F.struct("file_path", "file_block_start", F.monotonically_increasing_id().alias("row"))
-    return lines.select("line", position.alias("position"))
-
-
 def read_lines(spark: SparkSession, source: Input) -> DataFrame:
     """Every ``line`` of the input, blank ones too, with its ``position``."""
-    return number_lines(_with_origin(spark.read.text(check_input(spark, source).path, lineSep="\n")))
+    text = spark.read.text(check_input(spark, source).path, lineSep="\n")
+    return with_position(text.select(F.col("value").alias("line"), *ORIGIN))
 
 
 def stream_lines(spark: SparkSession, folder: str, **source_options: str) -> DataFrame:
-    """The lines of files as they arrive in a folder. Pass each batch through ``number_lines``."""
-    return _with_origin(spark.readStream.options(**source_options).text(folder, lineSep="\n"))
+    """The lines of files as they arrive in a folder. Pass each batch through ``with_position``."""
+    text = spark.readStream.options(**source_options).text(folder, lineSep="\n")
+    return text.select(F.col("value").alias("line"), *ORIGIN)
 
 
 def _fields(lines: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ import re
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, ClassVar
+from weakref import WeakValueDictionary
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -54,6 +55,10 @@ _REJECTION_NOTICE = "Rejected record: "
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class MissingTableError(LookupError):
+    """A table was read before any job built it."""
+
+
 class RejectedRecordError(ValueError):
     """A load that was told to fail on bad records met one. The table is as it was before."""
 
@@ -102,11 +107,13 @@ def _swap_in(rows: DataFrame, folder: str, *partition_by: str) -> None:
 class Warehouse:
     """The tables under ``root``. Its catalog namespaces are called ``<name>_<layer>``."""
 
+    # Who last made each catalog entry. An entry from another warehouse of the same name may point elsewhere.
+    _publishers: ClassVar[WeakValueDictionary[str, Warehouse]] = WeakValueDictionary()
+
     def __init__(self, spark: SparkSession, root: str, name: str = "playmill") -> None:
         self.spark = spark
         self.root = files.qualify(spark, root)
         self.name = _checked(name)
-        self._published: set[str] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -137,11 +144,11 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {location}")
         if partition_by:
             self.spark.catalog.recoverPartitions(table)
-        self._published.add(table)
+        self._publishers[table] = self
 
     def is_published(self, table: str) -> bool:
-        """Whether this warehouse has put the table in the catalog; an older entry may point elsewhere."""
-        return table in self._published
+        """Whether the catalog's entry of this full name is this warehouse's."""
+        return self._publishers.get(table) is self
 
     def _create_namespace(self, layer: str) -> str:
         namespace = f"{self.name}_{_checked(layer)}"
@@ -172,7 +179,7 @@ class _StoredTable:
         """The name under which SQL finds the table."""
         if not self.warehouse.is_published(self._catalog_name):
             if not self.exists():
-                raise LookupError(f"{self.layer}.{self.name} has not been built in {self.warehouse.root}")
+                raise MissingTableError(f"{self.layer}.{self.name} has not been built in {self.warehouse.root}")
             reader = self.spark.read.option("recursiveFileLookup", self.partition_by is None)
             self._publish(reader.parquet(self.rows_folder))
         return self._catalog_name

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmill.plans.incremental import add_tag_lists
 from playmill.plans.staging import screen_reviews
-from playmill.sources.json_lines import number_lines
+from playmill.sources.inputs import with_position
 from playmill.sources.scratch import materialize_measuring
 from playmill.sources.warehouse import STAGING, Warehouse
 from playmill.streaming.runner import start
@@ -30,7 +30,7 @@ def start_tag_list_staging(warehouse: Warehouse, lines: DataFrame, *, every: str
     """Keep the first tag list of each game from a stream of JSON lines. Within a batch, files count by name."""
 
     def store(batch: DataFrame, load_id: str) -> None:
-        add_tag_lists(warehouse, number_lines(batch), delivery_id=load_id)
+        add_tag_lists(warehouse, with_position(batch), delivery_id=load_id)
 
     return start(warehouse, "tag_list_staging", lines, store, every=every)
 

@@ -52,3 +52,8 @@ def assert_matches_sql(frame, sql, folder):
         columns = list(zip(result.columns, types, strict=True))
         assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
         assert_rows(frame, result.fetchall())
+
+
+def exact_rows(sql, folder):
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
