@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playmill.models import genres, neighbours, network, recommender, tag_patterns, verdicts
+from playmill.models import genres, neighbours, network, recommender, tag_patterns, tag_suggestions, verdicts
 from playmill.plans import incremental, queries, refresh, staging
 from playmill.quality import deliveries, integrity
 from playmill.quality.loads import load_summary
@@ -78,7 +78,7 @@ REPORTS = {
         genres.cluster_games_by_tags,
         tag_patterns.frequent_tag_sets,
         tag_patterns.similar_games_by_tags,
-        tag_patterns.suggest_missing_tags,
+        tag_suggestions.suggest_missing_tags,
     )
 }
 

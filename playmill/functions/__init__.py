@@ -1 +1 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Column expressions, all built from Spark's own functions. They take the SQL names of their input columns."""

@@ -24,26 +24,27 @@ from playmill.functions.numbers import nearest_integer, shortest_decimal
 from playmill.functions.temporal import timestamp_text
 
 
-def assign(value: Column, source: DataType, target: DataType, *, cut_fraction: bool = False) -> Column:
-    """A value of the ``source`` type as the ``target`` type, or null if it doesn't fit.
+def assign(column: str, source: DataType, target: DataType, *, cut_fraction: bool = False) -> Column:
+    """The column with this SQL name, of the ``source`` type, as the ``target`` type; null where it doesn't fit.
 
     Text is read by the formats of delivered fields, except that it goes into bounded text unchanged.
     """
+    value = F.expr(column)
     if isinstance(target, VarcharType):
-        text = timestamp_text(value) if isinstance(source, TimestampNTZType) else value.cast("string")
+        text = timestamp_text(column) if isinstance(source, TimestampNTZType) else value.cast("string")
         return F.when(F.length(text) <= target.length, text)
     if isinstance(source, StringType):
         if isinstance(target, DateType):
-            return parse_time(value).cast(target)
-        return parse_field(value, target, cut_fraction=cut_fraction)
+            return parse_time(column).cast(target)
+        return parse_field(column, target, cut_fraction=cut_fraction)
     if isinstance(source, DoubleType) and isinstance(target, IntegralType):
-        return nearest_integer(value, target)
+        return nearest_integer(column, target)
     if isinstance(source, DoubleType) and isinstance(target, DecimalType):
-        return shortest_decimal(value, target)
+        return shortest_decimal(column, target)
     return value.try_cast(target)
 
 
-def is_absent(value: Column, source: DataType, target: DataType) -> Column:
+def is_absent(column: str, source: DataType, target: DataType) -> Column:
     """Whether ``assign`` gives null because there was no value, rather than because it didn't fit."""
     is_parsed = isinstance(source, StringType) and not isinstance(target, VarcharType)
-    return is_missing(value) if is_parsed else value.isNull()
+    return is_missing(column) if is_parsed else F.isnull(column)

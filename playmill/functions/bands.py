@@ -48,15 +48,12 @@ PRICE_BANDS = (
 )
 
 
-def band_label(value: Column, bands: Sequence[Band]) -> Column:
-    """The label of the first band that holds the value, or null if none does."""
-    first, *others = bands
-    label = F.when(value.between(first.low, first.high), first.label)
-    for band in others:
-        label = label.when(value.between(band.low, band.high), band.label)
-    return label
+def band_label(column: str, bands: Sequence[Band]) -> Column:
+    """The label of the first band that holds the named column's value, or null if none does."""
+    cases = (f"WHEN {column} >= double('{low}') AND {column} <= double('{high}') THEN {label!r}" for label, low, high in bands)
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def price_band(price: Column) -> Column:
-    """The price's band; an edge shared by two bands belongs to the cheaper one."""
+def price_band(price: str) -> Column:
+    """The band of the named price; an edge shared by two bands belongs to the cheaper one."""
     return band_label(price, PRICE_BANDS)

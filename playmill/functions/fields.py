@@ -3,6 +3,9 @@
 Spark's casts are more generous than a load should be: they read ``1d`` and ``Infinity`` as numbers
 and ``2023`` as a time. Each parser here checks the format first and gives null for anything else.
 Spaces around a number, flag or time mean nothing.
+
+A field is given by its SQL name, and the parsers are written in Spark SQL. Put together from ``Column``
+methods, the parsers for one wide record would take seconds of calls into the JVM to build.
 """
 
 from __future__ import annotations
@@ -43,60 +46,75 @@ _FALSE = r"(?i)false|f|no|n|0"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)?"
 
 
-def has_format(text: Column, pattern: str) -> Column:
+def quoted(name: str) -> str:
+    """The SQL name of a column whose own name, coming from a file, may hold spaces, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A *+(?:{pattern}) *+\z'"
+
+
+def _is_token(text: str) -> str:
+    return f"{text} IN ({', '.join(map(repr, MISSING_TOKENS))})"
+
+
+def has_format(text: str, pattern: str) -> Column:
     """Whether the whole field, surrounding spaces aside, matches a regular expression."""
-    return text.rlike(rf"\A *+(?:{pattern}) *+\z")
+    return F.expr(_matches(text, pattern))
 
 
-def is_missing(text: Column) -> Column:
+def is_missing(text: str) -> Column:
     """Whether the field is null, empty or exactly one of the missing-value tokens."""
-    return text.isNull() | text.isin(*MISSING_TOKENS)
+    return F.expr(f"{text} IS NULL OR {_is_token(text)}")
 
 
-def parse_text(text: Column) -> Column:
+def parse_text(text: str) -> Column:
     """The field as it is, or null if it is missing."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.expr(f"CASE WHEN NOT {_is_token(text)} THEN {text} END")
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(text: str) -> Column:
     """A finite double, written with an optional sign, decimal point and exponent."""
-    value = text.try_cast("double")
-    return F.when(has_format(text, f"{_MANTISSA}{_EXPONENT}?") & (F.abs(value) < float("inf")), value)
+    is_number, value = _matches(text, f"{_MANTISSA}{_EXPONENT}?"), f"try_cast({text} AS DOUBLE)"
+    return F.expr(f"CASE WHEN {is_number} AND abs({value}) < double('Infinity') THEN {value} END")
 
 
-def parse_integer(text: Column, data_type: DataType = LongType(), *, cut_fraction: bool = False) -> Column:
+def parse_integer(text: str, data_type: DataType = LongType(), *, cut_fraction: bool = False) -> Column:
     """A number that fits ``data_type``. A fraction gives null, or is cut toward zero on request.
 
     The value never passes through a double, so 64-bit ids keep every digit.
     """
-    plain = has_format(text, DIGITS + (r"(?:\.[0-9]*)?" if cut_fraction else r"(?:\.0*)?"))
+    integer = data_type.simpleString()
+    fraction = "[0-9]" if cut_fraction else "0"
+    is_plain = _matches(text, rf"{DIGITS}(?:\.{fraction}*)?")
+    is_zero = _matches(text, rf"{_ZERO}|[+-]?\.{fraction}+")
+    magnitude, exact = f"abs(try_cast({text} AS DOUBLE))", f"try_cast({text} AS DECIMAL(38, 19))"
     # The magnitude is checked first because a decimal cast spends minutes on a field like 1e-99999999.
-    magnitude = F.abs(text.try_cast("double"))
-    exact = F.when(magnitude.between(0.5, 1e19), text.try_cast("decimal(38,19)"))
-    if cut_fraction:
-        zero = has_format(text, r"[+-]?\.[0-9]+") | (has_format(text, _MANTISSA + _EXPONENT) & (magnitude < 0.5))
-        scientific = has_format(text, _MANTISSA + _EXPONENT)
-    else:
-        zero = has_format(text, _ZERO)
-        scientific = has_format(text, _MANTISSA + _EXPONENT) & (exact % 1 == 0)
-    return (
-        F.when(plain, F.substring_index(text, ".", 1).try_cast(data_type))
-        .when(zero, F.lit(0).cast(data_type))
-        .when(scientific, exact.try_cast(data_type))
-    )
-
-
-def parse_flag(text: Column) -> Column:
+    return F.expr(f"""
+        CASE
+            WHEN {is_plain} THEN try_cast(substring_index({text}, '.', 1) AS {integer})
+            WHEN {is_zero} THEN CAST(0 AS {integer})
+            WHEN {_matches(text, _MANTISSA + _EXPONENT)} THEN CASE
+                WHEN {magnitude} < 0.5 THEN IF({cut_fraction}, CAST(0 AS {integer}), NULL)
+                WHEN {magnitude} < 1e19 AND ({cut_fraction} OR {exact} % 1 = 0) THEN try_cast({exact} AS {integer})
+            END
+        END
+    """)
+
+
+def parse_flag(text: str) -> Column:
     """A boolean, written as true/t/yes/y/1 or false/f/no/n/0 in any case."""
-    return F.when(has_format(text, _TRUE), True).when(has_format(text, _FALSE), False)
+    return F.expr(f"CASE WHEN {_matches(text, _TRUE)} THEN true WHEN {_matches(text, _FALSE)} THEN false END")
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: str) -> Column:
     """A timestamp without zone, from an ISO day with an optional time; fractions of a second are cut."""
-    return F.when(has_format(text, _TIME), F.substring_index(text, ".", 1).try_cast("timestamp_ntz"))
+    value = f"try_cast(substring_index({text}, '.', 1) AS TIMESTAMP_NTZ)"
+    return F.expr(f"CASE WHEN {_matches(text, _TIME)} THEN {value} END")
 
 
-def parse_field(text: Column, data_type: DataType, *, cut_fraction: bool = False) -> Column:
+def parse_field(text: str, data_type: DataType, *, cut_fraction: bool = False) -> Column:
     """Read a field as ``data_type``; null if it is missing, unreadable or doesn't fit."""
     if isinstance(data_type, IntegralType):
         return parse_integer(text, data_type, cut_fraction=cut_fraction)
@@ -104,8 +122,3 @@ def parse_field(text: Column, data_type: DataType, *, cut_fraction: bool = False
     if type(data_type) not in parsers:
         raise TypeError(f"There is no text format for {data_type.simpleString()} columns")
     return parsers[type(data_type)](text)
-
-
-def column_named(name: str) -> Column:
-    """The column with exactly this name, which may hold dots or backticks when it comes from a file."""
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -10,63 +10,54 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _STRING_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?'
 
-
-def _json_type(outline: Column) -> Column:
-    return (
-        F.when(outline.isNull(), "null")
-        .when(outline == "", "string")
-        .when(outline.startswith("["), "array")
-        .when(outline.startswith("{"), "object")
-        .when(outline.isin("true", "false"), "boolean")
-        .when(outline.rlike(r"\A-?[0-9]+\z"), "integer")
-        .otherwise("float")
-    )
+_TYPE_OF_SHAPE = """
+    CASE
+        WHEN shape IS NULL THEN 'null'
+        WHEN shape = '' THEN 'string'
+        WHEN startswith(shape, '[') THEN 'array'
+        WHEN startswith(shape, '{') THEN 'object'
+        WHEN shape IN ('true', 'false') THEN 'boolean'
+        WHEN shape RLIKE '^-?[0-9]+$' THEN 'integer'
+        ELSE 'float'
+    END
+"""
 
 
-def object_members(line: Column) -> Column:
+def object_members(line: str) -> Column:
     """The members of a JSON object as ``array<struct<name, json_type, text>>``, or null for any other line.
 
     Members come in written order, repeated keys included. ``text`` is a string's content, null for a JSON
     null, and compact JSON for every other value.
     """
     # The end marker is only reached if the line is exactly one value, and no outline can imitate its key.
-    outline = F.concat(F.lit("["), F.regexp_replace(line, _STRING_TOKEN, '""'), F.lit(',{"end":0}]'))
-    parses = F.struct(
-        F.from_json(line, "map<string,string>", _STRICT).alias("values"),
-        F.from_json(outline, "array<map<string,string>>", _STRICT).alias("outlines"),
-    )
-
-    def combine(parsed: Column) -> Column:
-        members = F.zip_with(
-            F.map_entries(parsed["values"]),
-            F.map_values(F.get(parsed["outlines"], 0)),
-            lambda entry, shape: F.struct(
-                entry["key"].alias("name"), _json_type(shape).alias("json_type"), entry["value"].alias("text")
-            ),
-        )
-        return F.when(F.map_contains_key(F.get(parsed["outlines"], 1), "end"), members)
-
-    # Binding the parses to a lambda variable evaluates each of them once.
-    return F.get(F.transform(F.array(parses), combine), 0)
-
-
-def member(members: Column, name: str) -> Column:
+    outline = f"""concat('[', regexp_replace({line}, r'{_STRING_TOKEN}', '""'), ',{{"end":0}}]')"""
+    # Passing the outlines through a lambda has them parsed once for their two uses.
+    return F.expr(f"""
+        transform(
+            array(from_json({outline}, 'array<map<string,string>>', {_STRICT})),
+            outlines -> CASE WHEN map_contains_key(get(outlines, 1), 'end') THEN zip_with(
+                map_entries(from_json({line}, 'map<string,string>', {_STRICT})),
+                map_values(get(outlines, 0)),
+                (entry, shape) -> named_struct('name', entry.key, 'json_type', {_TYPE_OF_SHAPE}, 'text', entry.value)
+            ) END
+        )[0]
+    """)
+
+
+def member(members: str, name: str) -> Column:
     """The last member with this name, or null if the key is absent."""
     return F.try_element_at(F.filter(members, lambda entry: entry["name"] == name), F.lit(-1))
 
 
-def last_members(members: Column) -> Column:
+def last_members(members: str) -> Column:
     """The members that count: of a repeated key, only the last."""
-    latest_first = F.reverse(members["name"])
-    return F.filter(
-        members, lambda entry, index: F.array_position(latest_first, entry["name"]) == F.size(members) - index
-    )
+    later_names = f"slice({members}.name, index + 2, size({members}))"
+    return F.expr(f"filter({members}, (entry, index) -> NOT array_contains({later_names}, entry.name))")
 
 
-def string_list(value: Column) -> Column:
+def string_list(value: str) -> Column:
     """A member's list, with elements other than strings as compact JSON; empty if it isn't a list."""
-    parsed = F.when(value["json_type"] == "array", F.from_json(value["text"], "array<string>"))
-    return F.coalesce(parsed, F.array().cast("array<string>"))
+    return F.expr(f"IF({value}.json_type = 'array', from_json({value}.text, 'array<string>'), array())")

@@ -10,24 +10,26 @@ from pyspark.sql.types import DataType
 TIE_DECIMALS = 6
 
 
-def nearest_integer(value: Column, data_type: DataType) -> Column:
+def nearest_integer(column: str, data_type: DataType) -> Column:
     """The nearest integer, with halves going to the even one; null if it doesn't fit the type."""
-    return F.rint(value).try_cast(data_type)
+    return F.rint(column).try_cast(data_type)
 
 
-def shortest_decimal(value: Column, data_type: DataType) -> Column:
+def shortest_decimal(column: str, data_type: DataType) -> Column:
     """The shortest decimal that reads back as the same double, so that 2.01 is exactly 2.01; null if too large."""
+    value = F.col(column)
     # Spark casts by way of Java's text form, which before Java 19 has surplus digits for some large values.
     shorter = [F.format_string(f"%.{digits}e", value) for digits in (14, 15, 16)]
     shortest_text = F.coalesce(*(F.when(text.try_cast("double") == value, text) for text in shorter))
     return F.when(F.abs(value) >= 1e15, shortest_text.try_cast(data_type)).otherwise(value.try_cast(data_type))
 
 
-def comparable_mean(mean: Column) -> Column:
+def comparable_mean(mean: Column | str) -> Column:
     """A mean as it is used for ranking and ordering."""
     return F.round(mean, TIE_DECIMALS)
 
 
-def share_true(flag: Column) -> Column:
-    """An aggregate: the fraction true among the non-null flags, and null without any."""
-    return F.avg(flag.cast("int"))
+def clip(value: Column | str, low: float, high: float) -> Column:
+    """The value, or the nearer end if it lies outside the range; null for null."""
+    number = F.col(value) if isinstance(value, str) else value
+    return F.when(number < low, low).when(number > high, high).otherwise(number)

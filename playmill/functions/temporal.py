@@ -10,27 +10,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def timestamp_text(timestamp: Column) -> Column:
+def timestamp_text(timestamp: str) -> Column:
     """The timestamp as ``yyyy-MM-dd HH:mm:ss``, with any fraction of a second cut."""
-    return F.substring_index(timestamp.cast("string"), ".", 1)
+    return F.substring_index(F.col(timestamp).cast("string"), ".", 1)
 
 
-def whole_seconds(timestamp: Column) -> Column:
+def whole_seconds(timestamp: str) -> Column:
     """The timestamp without its fraction of a second."""
-    return timestamp - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), timestamp) % 1)
+    moment = F.col(timestamp).cast("timestamp_ntz")
+    return moment - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), moment) % 1)
 
 
-def week_start(moment: Column) -> Column:
+def calendar_day(moment: str) -> Column:
+    """The day."""
+    return F.col(moment).cast("date")
+
+
+def week_start(moment: str) -> Column:
     """The Monday of the week."""
-    return F.trunc(moment.cast("date"), "week")
+    return F.trunc(calendar_day(moment), "week")
 
 
-def month_start(moment: Column) -> Column:
+def month_start(moment: str) -> Column:
     """The first day of the calendar month."""
-    return F.trunc(moment.cast("date"), "month")
+    return F.trunc(calendar_day(moment), "month")
 
 
-def months_apart(later: Column, earlier: Column) -> Column:
+def months_apart(later: str, earlier: str) -> Column:
     """The difference in calendar months: 0 within one month, whatever the days."""
-    later, earlier = later.cast("date"), earlier.cast("date")
-    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+    end, start = calendar_day(later), calendar_day(earlier)
+    return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)

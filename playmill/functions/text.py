@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 ADD_ON_WORDS = ("DLC", "Soundtrack")
 
 
-def contains_any(text: Column, words: Iterable[str]) -> Column:
+def contains_any(text: str, words: Iterable[str]) -> Column:
     """Whether any word occurs in the text, even inside a longer word; false for null."""
-    return F.coalesce(text.rlike("(?i)" + "|".join(map(re.escape, words))), F.lit(False))
+    return F.coalesce(F.col(text).rlike("(?i)" + "|".join(map(re.escape, words))), F.lit(False))
 
 
-def is_add_on(title: Column) -> Column:
+def is_add_on(title: str) -> Column:
     """Whether the title is that of downloadable content or a soundtrack."""
     return contains_any(title, ADD_ON_WORDS)
 
 
-def equals_ignoring_case(text: Column, word: str) -> Column:
+def equals_ignoring_case(text: str, word: str) -> Column:
     """Whether the text is exactly the word, in any case; null for null."""
-    return text.rlike(rf"(?i)\A{re.escape(word)}\z")
+    return F.col(text).rlike(rf"(?i)\A{re.escape(word)}\z")

@@ -7,12 +7,13 @@ import logging
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmill.operators.skew import lookup_join
 from playmill.plans.per_game import playtime_per_game, tag_occurrences, tag_sets
-from playmill.session import local_table
+from playmill.session import local_table, shuffle_partitions
 from playmill.sources.dataset import Dataset
 from playmill.sources.scratch import materialize, materialize_measuring
 
@@ -20,6 +21,10 @@ logger = logging.getLogger(__name__)
 
 MAX_VOCABULARY = 1_000_000
 
+# A clustering that explains less than this share of the variance is tried again, up to MAX_STARTS times in all.
+MIN_EXPLAINED = 0.08
+MAX_STARTS = 8
+
 
 def _with_tag_vectors(games: DataFrame) -> tuple[DataFrame, list[str]]:
     """Add ``has_tag``, a sparse vector of zeros and ones, and return the tag that each position stands for."""
@@ -50,14 +55,22 @@ def tag_effects(metadata: DataFrame, reviews: DataFrame, penalty: float = 10.0)
     return game_counts.join(weights, "tag").select("tag", "game_count", F.exp("weight").alias("playtime_factor"))
 
 
-def _best_clustering(vectors: DataFrame, clusters: int, attempts: int) -> KMeansModel:
-    """The tightest of several k-means runs; a single run can settle on a poor local optimum."""
-    vectors = vectors.select("features").persist()
+def _fit_clusters(vectors: DataFrame, clusters: int) -> KMeansModel:
+    """Run k-means, and start it afresh while it settles on a poor local optimum."""
+    spread = vectors.repartition(shuffle_partitions(vectors.sparkSession), "app_id").sortWithinPartitions("app_id")
+    points = spread.select("features").persist()
     try:
-        models = [KMeans(k=clusters, seed=seed, maxIter=50, tol=2e-3).fit(vectors) for seed in range(attempts)]
+        count, centre = points.agg(F.count("*"), Summarizer.mean(F.col("features"))).first()
+        one_cluster_cost = count * (1 - centre.dot(centre))
+        models = []
+        for seed in range(MAX_STARTS):
+            models.append(KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3).fit(points))
+            cost = models[-1].summary.trainingCost
+            logger.info("Clustering %d cut the cost from %.1f to %.1f", seed, one_cluster_cost, cost)
+            if cost <= (1 - MIN_EXPLAINED) * one_cluster_cost:
+                break
     finally:
-        vectors.unpersist()
-    logger.info("Clustering costs: %s", [(model.summary.trainingCost, model.summary.numIter) for model in models])
+        points.unpersist()
     return min(models, key=lambda model: model.summary.trainingCost)
 
 
@@ -77,13 +90,13 @@ def _with_distance(games: DataFrame) -> DataFrame:
     return compared.groupBy("app_id", "cluster_id").agg(distance.alias("distance"))
 
 
-def cluster_games(metadata: DataFrame, clusters: int = 12, attempts: int = 3) -> DataFrame:
+def cluster_games(metadata: DataFrame, clusters: int = 12) -> DataFrame:
     """Each tagged game's ``cluster_id`` by k-means on unit-length tag vectors, and its ``distance`` from the mean."""
     games, found = materialize_measuring(tag_sets(metadata), count=F.count("*"))
     if not found["count"]:
         return _with_distance(games.withColumn("cluster_id", F.lit(0)))
     vectors = Normalizer(inputCol="has_tag", outputCol="features").transform(_with_tag_vectors(games)[0])
-    assigned = _best_clustering(vectors, clusters, attempts).transform(vectors)
+    assigned = _fit_clusters(vectors, clusters).transform(vectors)
     return _with_distance(materialize(assigned.select("app_id", "tags", F.col("prediction").alias("cluster_id"))))
 
 

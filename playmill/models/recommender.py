@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmill.models import network
-from playmill.models.neighbours import nearest_games
+from playmill.models.neighbours import COLLECTOR_LIKES, nearest_games
 from playmill.operators.ranking import top_per_group, with_positions
 from playmill.operators.skew import explode_range, lookup_join
+from playmill.session import shuffle_partitions
 from playmill.sources.dataset import Dataset
 from playmill.sources.scratch import materialize
 
@@ -19,46 +20,55 @@ from playmill.sources.scratch import materialize
 SHRINKAGE = 10
 
 
-def _best_unliked(offers: DataFrame, likes: DataFrame, limit: int) -> DataFrame:
-    """Each account's top games by summed ``score``. Likes join the sum without a score, which strikes them out."""
-    totals = (
-        offers.select("user_id", "app_id", "score")
-        .unionByName(likes, allowMissingColumns=True)
-        .groupBy("user_id", "app_id")
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.bool_or(F.isnull("score")).alias("is_liked"))
-    )
-    return top_per_group(totals.filter(~F.col("is_liked")).drop("is_liked"), ["user_id"], [F.desc("score"), "app_id"], limit)
+def _neighbour_offers(likes: DataFrame, neighbours: DataFrame, keys_from: DataFrame) -> DataFrame:
+    """For each like, the game's scored neighbours, and the game itself without a score to strike it out."""
+    struck_out = F.array(F.struct("app_id", F.lit(None).cast("double").alias("score")))
+    offers = F.coalesce(F.concat("offers", struck_out), struck_out)
+    return lookup_join(likes, neighbours, "app_id", "left", keys_from=keys_from).select("user_id", F.inline(offers))
 
 
-def _popular_offers(likes: DataFrame, needy: DataFrame, limit: int) -> DataFrame:
-    """For each needy account, enough of the most liked games to fill its list even if it likes all it can of them."""
+def _popular_offers(likes: DataFrame, accounts: DataFrame, limit: int) -> DataFrame:
+    """For each account, enough of the most liked games to fill its list even if all its likes are among them."""
     # The fraction orders equally liked games, and lets a long run of them be ranked in slices.
     order = (F.pmod(F.xxhash64("app_id"), F.lit(1 << 20)) / (1 << 20) - F.count("*")).alias("order")
     games = likes.groupBy("app_id").agg(order, F.lit(1).alias("ties"))
     chart = with_positions(games, "order", then_by=["app_id"]).select("app_id", (F.col("below") + 1).alias("position"))
-    positions = explode_range(needy, F.col("like_count") + limit, "position")
-    return lookup_join(positions, chart, "position").withColumn("score", 1e-6 / F.col("position"))
+    positions = explode_range(accounts, F.col("like_count") + limit, "position")
+    return lookup_join(positions, chart, "position").select("user_id", "app_id", (1e-6 / F.col("position")).alias("score"))
+
+
+def _best_unliked(offers: DataFrame, limit: int) -> DataFrame:
+    # Sums are rounded so that the order of adding them up can't change a list.
+    totals = offers.groupBy("user_id", "app_id").agg(
+        (F.rint(F.sum("score") * 1e12) / 1e12).alias("score"), F.bool_or(F.isnull("score")).alias("is_liked")
+    )
+    best = top_per_group(totals.filter(~F.col("is_liked")), ["user_id"], [F.desc("score"), "app_id"], limit)
+    return best.select("user_id", "place", "app_id", "score")
 
 
 def recommend(likes: DataFrame, limit: int = 10) -> DataFrame:
     """Up to ``limit`` games per account that others like and it doesn't, best first.
 
     A game's ``score`` adds up, over the account's likes, the share of the liked game's fans who like it too.
-    Lists that come out short are topped up with the most liked games, at scores next to zero.
+    Lists that would come out short are topped up with the most liked games, at scores next to zero.
     """
     likes = materialize(likes)
-    score = (F.col("shared_users") / (F.col("fans") + SHRINKAGE)).alias("score")
-    neighbours = materialize(nearest_games(likes, limit).select("app_id", "other_app_id", score))
-    offers = lookup_join(likes, neighbours, "app_id").withColumn("app_id", F.col("other_app_id"))
-    lists = materialize(_best_unliked(offers, likes, limit))
-
-    served = lists.filter(F.col("place") == limit).select("user_id")
-    needy = materialize(likes.groupBy("user_id").agg(F.count("*").alias("like_count")).join(served, "user_id", "left_anti"))
-    more_offers = lists.join(needy, "user_id", "left_semi").unionByName(
-        _popular_offers(likes, needy, limit), allowMissingColumns=True
-    )
-    topped_up = _best_unliked(more_offers, lookup_join(likes, needy, "user_id", "left_semi"), limit)
-    return lists.join(needy, "user_id", "left_anti").unionByName(topped_up).select("user_id", "place", "app_id", "score")
+    score = F.col("shared_users") / (F.col("fans") + SHRINKAGE)
+    offer = F.struct(F.col("other_app_id").alias("app_id"), score.alias("score"))
+    neighbours = materialize(nearest_games(likes, limit).groupBy("app_id").agg(F.collect_list(offer).alias("offers")))
+    accounts = likes.groupBy("user_id").agg(F.count("*").alias("like_count"))
+
+    # An ordinary account's likes go to one task, which then sums and ranks its offers without shuffling them.
+    collectors = materialize(accounts.filter(F.col("like_count") > COLLECTOR_LIKES))
+    ordinary = lookup_join(likes, collectors, "user_id", "left_anti")
+    by_account = ordinary.repartition(shuffle_partitions(likes.sparkSession), "user_id")
+    lists = materialize(_best_unliked(_neighbour_offers(by_account, neighbours, likes), limit))
+
+    # Collectors and accounts with a short list are done again, with their offers spread over all tasks.
+    others = materialize(accounts.join(lists.filter(F.col("place") == limit), "user_id", "left_anti"))
+    offers = _neighbour_offers(lookup_join(likes, others, "user_id", "left_semi"), neighbours, likes)
+    topped_up = _best_unliked(offers.unionByName(_popular_offers(likes, others, limit)), limit)
+    return lists.join(others, "user_id", "left_anti").unionByName(topped_up)
 
 
 def recommend_games(spark: SparkSession, sf_dir: str, learn_before: str = "2023-07-01") -> DataFrame:

@@ -1,35 +1,28 @@
-"""Patterns in the tag lists: common combinations, near-identical lists, and the tags that untagged games lack."""
+"""Patterns in the tag lists: common combinations and near-identical lists."""
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmill.models.network import links
+from playmill.operators.itemsets import frequent_itemsets
 from playmill.operators.pairs import tiled_pairs
-from playmill.operators.ranking import top_per_group
 from playmill.operators.similarity import similar_sets
 from playmill.operators.skew import lookup_join
-from playmill.plans.per_game import tag_occurrences, tag_sets
-from playmill.session import shuffle_partitions
+from playmill.plans.per_game import tag_sets
 from playmill.sources.dataset import Dataset
-from playmill.sources.scratch import materialize
+from playmill.sources.scratch import materialize, materialize_measuring
 
 
 def common_tag_sets(metadata: DataFrame, min_games: int = 20, min_share: Fraction = Fraction(1, 100)) -> DataFrame:
     """Every set of tags that at least ``min_games``, and ``min_share`` of the tagged games, have in full."""
-    games = tag_sets(metadata)
-    tagged = games.count()
-    needed = max(min_games, math.ceil(min_share * tagged))
-    # FP-growth turns the share back into a count by rounding up; half a game of room keeps that exact.
-    support = (needed - 0.5) / max(tagged, needed)
-    miner = FPGrowth(itemsCol="tags", minSupport=support, numPartitions=shuffle_partitions(metadata.sparkSession))
-    frequent = miner.fit(games).freqItemsets.filter(F.col("freq") >= needed)
-    return frequent.select(F.sort_array("items"), F.size("items"), "freq").toDF("tags", "set_size", "game_count")
+    baskets = tag_sets(metadata).groupBy(F.col("tags").alias("items")).agg(F.count("*").alias("weight"))
+    baskets, tagged = materialize_measuring(baskets, games=F.sum("weight"))
+    frequent = frequent_itemsets(baskets, max(min_games, math.ceil(min_share * (tagged["games"] or 0))))
+    return frequent.select("itemset", F.size("itemset"), "weight").toDF("tags", "set_size", "game_count")
 
 
 def similar_games(metadata: DataFrame, threshold: Fraction = Fraction(4, 5), min_tags: int = 5) -> DataFrame:
@@ -54,38 +47,6 @@ def similar_games(metadata: DataFrame, threshold: Fraction = Fraction(4, 5), min
     return equal.union(alike).toDF("app_id_a", "app_id_b", "jaccard")
 
 
-def suggest_tags(metadata: DataFrame, reviews: DataFrame, limit: int = 5) -> DataFrame:
-    """Tags for the reviewed games that have none, from what else their reviewers review.
-
-    An account's taste is the share of its tagged games that carry each tag, with widely reviewed games
-    weighing less because they say little about taste. A game's ``score`` for a tag is the mean taste of its
-    reviewers. Tastes stand between the games, so no pair of games is ever formed.
-    """
-    reviewed, tagged = materialize(links(reviews)), tag_sets(metadata)
-    audiences = reviewed.groupBy("app_id").agg((1 / F.sqrt(F.count("*"))).alias("weight"))
-    sources = materialize(tagged.join(audiences, "app_id"))
-    wanting = materialize(lookup_join(reviewed, sources.select("app_id"), "app_id", "left_anti"))
-
-    informants = lookup_join(reviewed, wanting.select("user_id").distinct(), "user_id", "left_semi")
-    evidence = lookup_join(informants, sources, "app_id", keys_from=reviewed)
-    # The added null tag is on every game, so its sum is the account's whole weight.
-    with_total = evidence.withColumn("tags", F.array_append("tags", F.lit(None).cast("string")))
-    sums = materialize(tag_occurrences(with_total).groupBy("user_id", "tag").agg(F.sum("weight").alias("weight")))
-    totals = sums.filter(F.isnull("tag")).select("user_id", F.col("weight").alias("total"))
-
-    voters = materialize(lookup_join(wanting, totals, "user_id"))
-    votes = (
-        lookup_join(voters, sums.dropna(subset="tag"), "user_id")
-        .groupBy("app_id", "tag")
-        .agg(F.sum(F.col("weight") / F.col("total")).alias("votes"))
-    )
-    scored = votes.join(voters.groupBy("app_id").agg(F.count("*").alias("reviewer_count")), "app_id").withColumn(
-        "score", F.round(F.col("votes") / F.col("reviewer_count"), 9)
-    )
-    top = top_per_group(scored, ["app_id"], [F.desc("score"), "tag"], limit)
-    return top.select("app_id", "place", "tag", "score", "reviewer_count")
-
-
 def frequent_tag_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The combinations of tags, of any size, that many games share."""
     return common_tag_sets(Dataset(spark, sf_dir).metadata)
@@ -94,9 +55,3 @@ def frequent_tag_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_games_by_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pairs of games with nearly the same tags, such as sequels and add-ons that the title filter misses."""
     return similar_games(Dataset(spark, sf_dir).metadata)
-
-
-def suggest_missing_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five likely tags for each reviewed game that the tag mart leaves out for lack of any."""
-    data = Dataset(spark, sf_dir)
-    return suggest_tags(data.metadata, data.reviews)

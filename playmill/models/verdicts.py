@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmill.functions.numbers import clip
 from playmill.operators.skew import lookup_join
 from playmill.sources.dataset import Dataset
 from playmill.sources.scratch import materialize
@@ -18,10 +19,6 @@ _RESULT_COLUMNS = ("review_id", "app_id", "user_id", "is_recommended")
 _MOST_CERTAIN = 1 - 1e-4
 
 
-def _clip(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
 def _log_odds(share: Column) -> Column:
     return F.log(share / (1 - share))
 
@@ -46,12 +43,12 @@ def _features(base_rate: float) -> dict[str, Column]:
     approvals = {
         "game_record": track_record("game"),
         "user_record": track_record("user"),
-        "stated_approval": _log_odds(_clip(F.col("positive_ratio") / 100, 0.02, 0.98)),
+        "stated_approval": _log_odds(clip(F.col("positive_ratio") / 100, 0.02, 0.98)),
     }
     amounts = ("hours", "helpful", "funny", "price_final", "products")
     return {
         **{name: F.coalesce(value, _log_odds(F.lit(base_rate))) for name, value in approvals.items()},
-        **{f"log_{name}": F.coalesce(F.log1p(_clip(F.col(name), 0, 10_000)), F.lit(0.0)) for name in amounts},
+        **{f"log_{name}": F.coalesce(F.log1p(clip(name, 0, 10_000)), F.lit(0.0)) for name in amounts},
         "lacks_hours": F.isnull("hours").cast("double"),
     }
 
@@ -83,7 +80,7 @@ def predict_verdicts(reviews: DataFrame, games: DataFrame, users: DataFrame, lea
     examples = materialize(joined.withColumns(features).select(*_RESULT_COLUMNS, "label", *features))
 
     probability = _fit(examples.dropna(subset="label"), list(features)) if 0 < positive < known else F.lit(base_rate)
-    bounded = _clip(probability, 1 - _MOST_CERTAIN, _MOST_CERTAIN)
+    bounded = clip(probability, 1 - _MOST_CERTAIN, _MOST_CERTAIN)
     return examples.filter(F.isnull("label")).select(*_RESULT_COLUMNS, bounded.alias("probability"))
 
 

@@ -27,8 +27,8 @@ def _judge(records: DataFrame, schema: StructType) -> DataFrame:
     """One row per different record: its typed columns, ``texts``, number of copies and first copy's ``fate``."""
     different = records.groupBy(schema.names).agg(F.count("*").alias(screening.COPIES))
     typed = different.select(*typed_columns(records, schema), F.struct(*schema.names).alias("texts"), screening.COPIES)
-    has_null = reduce(or_, (F.col(name).isNull() for name in schema.names))
-    gaps = (is_absent(F.col("texts")[field.name], records.schema[field.name].dataType, field.dataType) for field in schema)
+    has_null = reduce(or_, map(F.isnull, schema.names))
+    gaps = (is_absent(f"texts.{field.name}", records.schema[field.name].dataType, field.dataType) for field in schema)
     has_gap = reduce(or_, gaps)
     return typed.withColumn("fate", F.when(~has_null, KEPT).when(has_gap, INCOMPLETE).otherwise(UNCONVERTIBLE))
 
@@ -55,7 +55,7 @@ def trace_cleaning(records: DataFrame, schema: StructType) -> DataFrame:
         F.struct(fate.alias("step"), (copies - duplicates).alias("record_count")),
         F.struct(F.lit(DUPLICATE).alias("step"), duplicates.alias("record_count")),
     )
-    record = F.when(F.col("step") != KEPT, screening.as_json(F.col("texts")))
+    record = F.when(F.col("step") != KEPT, screening.as_json("texts"))
     return (
         _judge(records, schema)
         .select("texts", F.inline(shares))

@@ -1,18 +1,26 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node moves to the neighbour, or itself, with the lowest hash. The graph shrinks by a
-constant factor per pass whatever its shape, so even a chain needs only a logarithmic number of passes.
+In each pass every node moves to the node of lowest priority that it is known to reach, and the edges follow.
+With hashes as priorities the graph shrinks by a constant factor per pass whatever its shape, so even a chain
+needs only a logarithmic number of passes. Real graphs need two or three, for two reasons: the first pass goes
+by id, which collapses their hubs, and a node sees all that it reaches within a batch of edges.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmill.operators.pairs import both_directions
 from playmill.operators.skew import lookup_join
 from playmill.sources.scratch import materialize, materialize_measuring
 
+logger = logging.getLogger(__name__)
+
 
 def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = [F.least("first", "second").alias("first"), F.greatest("first", "second").alias("second")]
@@ -21,8 +29,21 @@ def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    options = both_directions(edges, "node", "neighbour").withColumn("label", F.explode(F.array("node", "neighbour")))
-    return materialize(options.groupBy("node").agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label")))
+    # A nested function is shipped with its tasks, so executors don't need this package.
+    def lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, second, *priorities = (column.to_numpy() for column in batch.columns)
+            ranked, seen_at, ends = np.unique(np.concatenate(priorities), return_index=True, return_inverse=True)
+            nodes, ends, root = np.concatenate([first, second])[seen_at], ends.reshape(2, -1), np.arange(len(ranked))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "label": nodes[root], "priority": ranked[root]})
+
+    priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in edges.columns}
+    options = edges.withColumns(priorities).mapInArrow(lowest_in_reach, "node bigint, label bigint, priority bigint")
+    return materialize(options.groupBy("node").agg(F.min_by("label", "priority").alias("label")))
 
 
 def _relabel(rows: DataFrame, columns: list[str], labels: DataFrame) -> DataFrame:
@@ -36,7 +57,7 @@ def _relabel(rows: DataFrame, columns: list[str], labels: DataFrame) -> DataFram
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``label`` for each ``node`` that an edge of ``first`` and ``second`` joins to another node.
+    """A ``label`` for each ``node`` that an edge of 64-bit ``first`` and ``second`` joins to another node.
 
     Two nodes have the same label exactly if they are connected. The label is one of the component's nodes.
     """
@@ -45,6 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining or not passes:
         passes.append(_choose_labels(edges, seed=len(passes)))
         edges, remaining = _simple_graph(_relabel(edges, ["first", "second"], passes[-1]))
+    logger.info("Contracted the graph in %d passes", len(passes))
     labels = passes.pop()
     while passes:
         labels = materialize(_relabel(passes.pop(), ["label"], labels))

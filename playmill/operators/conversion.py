@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 )
 
 from playmill.functions.assignment import assign, is_absent
-from playmill.functions.fields import DIGITS, column_named, has_format, is_missing, parse_field
+from playmill.functions.fields import DIGITS, has_format, is_missing, parse_field, quoted
 from playmill.operators import screening
 from playmill.schemas import MALFORMED
 
@@ -30,7 +30,7 @@ def typed_columns(rows: DataFrame, schema: StructType, *, cut_fraction: bool = F
     """One expression per declared field: the column of that name in the field's type, null where it doesn't fit."""
     columns = []
     for field in schema:
-        value = assign(column_named(field.name), rows.schema[field.name].dataType, field.dataType, cut_fraction=cut_fraction)
+        value = assign(quoted(field.name), rows.schema[field.name].dataType, field.dataType, cut_fraction=cut_fraction)
         columns.append(value.alias(field.name))
     return columns
 
@@ -53,23 +53,22 @@ def _screen_fields(
     typed = rows.select(
         *typed_columns(rows, schema, cut_fraction=cut_fraction),
         *carry,
-        F.struct(*(column_named(name) for name in rows.columns if name != MALFORMED)).alias(screening.RECORD),
+        F.struct(*(quoted(name) for name in rows.columns if name != MALFORMED)).alias(screening.RECORD),
         malformed.alias(MALFORMED),
     )
-    original = F.col(screening.RECORD)
     checks = {"wrong number of fields": F.col(MALFORMED).isNotNull()}
     for field in schema:
         name, expected = field.name, field.dataType.simpleString()
         if name in required:
-            checks[f"{name} is missing or not a valid {expected}"] = column_named(name).isNull()
+            checks[f"{name} is missing or not a valid {expected}"] = F.isnull(quoted(name))
         elif name in checked and rows.schema[name].dataType != field.dataType:
-            was_given = ~is_absent(original[name], rows.schema[name].dataType, field.dataType)
-            checks[f"{name} is not a valid {expected}"] = column_named(name).isNull() & was_given
+            was_given = ~is_absent(f"{screening.RECORD}.{quoted(name)}", rows.schema[name].dataType, field.dataType)
+            checks[f"{name} is not a valid {expected}"] = F.isnull(quoted(name)) & was_given
     return screening.screen(
         typed,
-        [*map(column_named, schema.names), *carry],
+        [*map(quoted, schema.names), *carry],
         reason=screening.failed_checks(checks),
-        record=F.coalesce(MALFORMED, screening.as_json(original)),
+        record=F.coalesce(MALFORMED, screening.as_json(screening.RECORD)),
     )
 
 
@@ -98,9 +97,9 @@ def convert_for_insert(rows: DataFrame, schema: StructType) -> DataFrame:
     return _screen_fields(rows, schema, required=(), checked=schema.names, cut_fraction=False)
 
 
-def _fits(text: Column, data_type: DataType) -> Column:
+def _fits(text: str, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
-        return has_format(text, DIGITS) & text.try_cast(data_type).isNotNull()
+        return has_format(text, DIGITS) & F.col(text).try_cast(data_type).isNotNull()
     return parse_field(text, data_type).isNotNull()
 
 
@@ -110,12 +109,11 @@ def infer_schema(records: DataFrame, candidates: Sequence[DataType] = INFERRED_T
     Every record is looked at, so the answer doesn't depend on their order. Only plain digits make an integer.
     """
     names = [name for name in records.columns if name != MALFORMED]
-    text = F.col("text")
-    fields = records.select(F.posexplode(F.array(*map(column_named, names))).alias("index", "text"))
+    fields = records.select(F.posexplode(F.array(*map(quoted, names))).alias("index", "text"))
     verdicts = (
-        fields.filter(~is_missing(text))
+        fields.filter(~is_missing("text"))
         .groupBy("index")
-        .agg(F.array(*(F.bool_and(_fits(text, candidate)) for candidate in candidates)))
+        .agg(F.array(*(F.bool_and(_fits("text", candidate)) for candidate in candidates)))
     )
     inferred = {index: candidates[fits.index(True)] for index, fits in verdicts.take(len(names)) if any(fits)}
     return StructType([StructField(name, inferred.get(index, StringType())) for index, name in enumerate(names)])

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmill.functions.numbers import clip
 from playmill.operators.ranking import mean_position, with_positions
 from playmill.operators.skew import lookup_join
 
@@ -46,12 +47,7 @@ def _varies(name: str) -> Column:
 def pearson(x: str, y: str) -> Column:
     """The Pearson correlation as an aggregate; null with fewer than two rows or a constant side."""
     coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(_varies(x) & _varies(y), within_unit_range(coefficient))
-
-
-def within_unit_range(coefficient: Column) -> Column:
-    """Pull a coefficient that rounding errors pushed past -1 or 1 back to that end."""
-    return F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
+    return F.when(_varies(x) & _varies(y), clip(coefficient, -1.0, 1.0))
 
 
 def rank_difference_measures() -> list[Column]:

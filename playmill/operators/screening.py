@@ -50,8 +50,8 @@ def screen(rows: DataFrame, columns: Iterable[Column | str], *, reason: Column,
     )
 
 
-def as_json(record: Column) -> Column:
-    """A struct as the JSON text that is kept in quarantine."""
+def as_json(record: str) -> Column:
+    """The named struct as the JSON text that is kept in quarantine."""
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 

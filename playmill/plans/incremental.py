@@ -50,7 +50,7 @@ def review_store(warehouse: Warehouse) -> PartitionedTable:
 
 
 def _with_month(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumn("review_month", month_start(F.col("date")))
+    return reviews.withColumn("review_month", month_start("date"))
 
 
 def create_review_store(warehouse: Warehouse, reviews: DataFrame) -> None:

@@ -54,7 +54,7 @@ def listing_pairs(games: DataFrame) -> DataFrame:
     """
     per_band = (
         games.dropna(subset="app_id")
-        .groupBy("app_id", price_band(F.col("price_final")).alias("price_category"))
+        .groupBy("app_id", price_band("price_final").alias("price_category"))
         .agg(F.count("*").alias("listings"))
     )
     pairs = F.col("listings") * F.sum("listings").over(Window.partitionBy("app_id"))
@@ -99,7 +99,7 @@ def tags_mart(metadata: DataFrame, playtime: DataFrame) -> DataFrame:
 
 def rating_correlation(hours: DataFrame) -> DataFrame:
     """One row with ``n`` and ``spearman_corr`` between approval and playtime, over the rows of the hours mart."""
-    comparable = hours.select("positive_ratio", comparable_mean(F.col("avg_hours")).alias("avg_hours"))
+    comparable = hours.select("positive_ratio", comparable_mean("avg_hours").alias("avg_hours"))
     return spearman(comparable, "positive_ratio", "avg_hours").select("n", "spearman_corr")
 
 
@@ -121,7 +121,7 @@ def build_hours_mart(warehouse: Warehouse, games: DataFrame | None = None) -> Lo
 
 def with_parsed_verdict(core_reviews: DataFrame) -> DataFrame:
     """Core reviews with ``is_recommended`` as a boolean again; only the text ``true``, in any case, recommends."""
-    return core_reviews.withColumn("is_recommended", equals_ignoring_case(F.col("is_recommended"), "true"))
+    return core_reviews.withColumn("is_recommended", equals_ignoring_case("is_recommended", "true"))
 
 
 def build_price_mart(warehouse: Warehouse) -> LoadReport:

@@ -14,7 +14,7 @@ from playmill.functions.text import is_add_on
 
 def without_add_ons(games: DataFrame) -> DataFrame:
     """The listings that are not downloadable content or soundtracks. Untitled ones stay."""
-    return games.filter(~is_add_on(F.col("title")))
+    return games.filter(~is_add_on("title"))
 
 
 def game_ids(games: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def load_games(warehouse: Warehouse, source: Input, *, encoding: str = LATIN_1,
     """Stage the games that are not add-ons. Bad fields become null, unless ``clean`` drops their records."""
     records = read_records(warehouse.spark, source, GAMES.names, encoding=encoding)
     games = screen_by_cleaning(records, DATED_GAMES) if clean else convert_leniently(records, GAMES)
-    return warehouse.table(STAGING, "games").replace(screening.leave_out(games, is_add_on(F.col("title"))))
+    return warehouse.table(STAGING, "games").replace(screening.leave_out(games, is_add_on("title")))
 
 
 def retained_game_ids(warehouse: Warehouse) -> DataFrame:
@@ -117,13 +117,12 @@ def load_csv_delivery(
     return run_together(warehouse.spark, loads)
 
 
-def game_id_from_json(value: Column) -> Column:
-    """An id from a JSON member: a number cut toward zero, a boolean as 1 or 0, or a string of digits."""
-    json_type, text = value["json_type"], value["text"]
-    is_numeric = json_type.isin("integer", "float") | ((json_type == "string") & has_format(text, DIGITS))
-    return F.when(is_numeric, parse_integer(text, cut_fraction=True)).when(
-        json_type == "boolean", (text == "true").cast("bigint")
-    )
+def game_id_from_json(id_member: str) -> Column:
+    """An id from the named JSON member: a number cut toward zero, a boolean as 1 or 0, or a string of digits."""
+    json_type, text = F.col(f"{id_member}.json_type"), f"{id_member}.text"
+    is_numeric = json_type.isin("integer", "float") | has_format(text, DIGITS)
+    from_flag = (F.col(text) == "true").cast("bigint")
+    return F.when(is_numeric, parse_integer(text, cut_fraction=True)).when(json_type == "boolean", from_flag)
 
 
 def screen_tag_lists(lines: DataFrame) -> DataFrame:
@@ -134,16 +133,16 @@ def screen_tag_lists(lines: DataFrame) -> DataFrame:
     """
     members, id_member, tags_member = F.col("members"), F.col("id_member"), F.col("tags_member")
     parsed = (
-        screening.evaluate_once(lines, members=object_members(F.col("line")))
-        .withColumns({"id_member": member(members, "app_id"), "tags_member": member(members, "tags")})
-        .withColumn("app_id", game_id_from_json(id_member))
+        screening.evaluate_once(lines, members=object_members("line"))
+        .withColumns({"id_member": member("members", "app_id"), "tags_member": member("members", "tags")})
+        .withColumn("app_id", game_id_from_json("id_member"))
     )
-    has_other_id = (id_member["json_type"] == "string") & ~has_format(id_member["text"], DIGITS)
+    has_other_id = (id_member["json_type"] == "string") & ~has_format("id_member.text", DIGITS)
     is_skipped = id_member.isNull() | tags_member.isNull() | has_other_id
     reason = screening.failed_checks(
         {NOT_AN_OBJECT: members.isNull(), "app_id is not a 64-bit integer": ~is_skipped & F.col("app_id").isNull()}
     )
-    columns = ["app_id", string_list(tags_member).alias("tags"), "position", is_skipped.alias("is_skipped")]
+    columns = ["app_id", string_list("tags_member").alias("tags"), "position", is_skipped.alias("is_skipped")]
     screened = screening.screen(parsed, columns, reason=reason, record=F.col("line"))
     return screening.leave_out(screened, F.col("is_skipped")).drop("is_skipped")
 

@@ -31,7 +31,7 @@ def _delivery(data: Dataset) -> Delivery:
     }
 
 
-def _is_readable(text: Column, index: Column, schema: StructType) -> Column:
+def _is_readable(text: str, index: Column, schema: StructType) -> Column:
     """Whether a field has the format of the column at ``index``. Any number will do for an integer column."""
     formats: dict[DataType, list[int]] = {}
     for position, field in enumerate(schema):
@@ -44,7 +44,7 @@ def profile_columns(records: DataFrame, schema: StructType) -> DataFrame:
 
     All columns share one scan, and each different text is judged once.
     """
-    text, index, fields = F.col("text"), F.col("index"), F.col("fields")
+    index, fields = F.col("index"), F.col("fields")
     texts = (
         records.select(F.posexplode(F.array(*schema.names)).alias("index", "text"))
         .groupBy("index", "text")
@@ -54,14 +54,14 @@ def profile_columns(records: DataFrame, schema: StructType) -> DataFrame:
     placeholders = records.sparkSession.range(len(schema), numPartitions=1).select(F.col("id").cast("int").alias("index"))
     return (
         texts.unionByName(placeholders, allowMissingColumns=True)
-        .withColumn("missing", is_missing(text))
+        .withColumn("missing", is_missing("text"))
         .groupBy(F.lit(schema.names)[index].alias("column_name"))
         .agg(
             F.sum(fields).alias("row_count"),
             F.sum(F.when(F.col("missing"), fields)).alias("missing_count"),
-            F.sum(F.when(~F.col("missing") & ~_is_readable(text, index, schema), fields)).alias("unreadable_count"),
+            F.sum(F.when(~F.col("missing") & ~_is_readable("text", index, schema), fields)).alias("unreadable_count"),
             F.count_if(~F.col("missing")).alias("distinct_count"),
-            F.max(F.when(~F.col("missing"), F.length(text))).alias("max_length"),
+            F.max(F.when(~F.col("missing"), F.length("text"))).alias("max_length"),
         )
         .fillna(0, ["row_count", "missing_count", "unreadable_count"])
     )
@@ -89,8 +89,8 @@ def account_for_cleaning(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 def price_changes(games: DataFrame, records: DataFrame) -> DataFrame:
     """The delivered games that are ``new`` or whose price has ``changed``, by each id's last record."""
     delivered = (
-        records.groupBy(parse_integer(F.col("app_id")).alias("app_id"))
-        .agg(F.max_by(parse_number(F.col("price_final")), "line_no").alias("new_price"))
+        records.groupBy(parse_integer("app_id").alias("app_id"))
+        .agg(F.max_by(parse_number("price_final"), "line_no").alias("new_price"))
         .dropna(subset="app_id")
     )
     stored = largest_per_id(games, "app_id", "price_final").select(

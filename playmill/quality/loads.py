@@ -8,7 +8,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmill.functions.fields import column_named
+from playmill.functions.fields import quoted
 from playmill.session import local_table
 from playmill.sources.warehouse import LoadReport
 
@@ -28,7 +28,7 @@ def describe_columns(table: DataFrame) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.lit(_PLAIN_TYPE_NAMES.get(data_type, data_type)).alias("inferred_type"),
             F.count("*").alias("row_count"),
-            F.count_if(column_named(name).isNull()).alias("null_count"),
+            F.count_if(F.isnull(quoted(name))).alias("null_count"),
         )
         for name, data_type in table.dtypes
     )

@@ -53,7 +53,7 @@ def latest_review_per_user_game(spark: SparkSession, sf_dir: str) -> DataFrame:
 def library_size_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How owners of small and large game libraries review and play."""
     data = Dataset(spark, sf_dir)
-    segment = F.coalesce(band_label(F.col("products"), LIBRARY_SIZES), F.lit("unknown"))
+    segment = F.coalesce(band_label("products", LIBRARY_SIZES), F.lit("unknown"))
     return (
         largest_per_id(data.users, "user_id", "products")
         .join(data.reviews.groupBy("user_id").agg(*review_totals()), "user_id", "left")
@@ -67,14 +67,14 @@ def reviewer_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     active_months = (
         Dataset(spark, sf_dir)
         .reviews.dropna(subset=["user_id", "date"])
-        .select("user_id", month_start(F.col("date")).alias("active_month"))
+        .select("user_id", month_start("date").alias("active_month"))
         .distinct()
     )
     # Every account is active in its first month, so a cohort's largest count is its size.
     cohort_size = F.max("active_users").over(Window.partitionBy("cohort_month"))
     return (
         active_months.withColumn("cohort_month", F.min("active_month").over(Window.partitionBy("user_id")))
-        .groupBy("cohort_month", months_apart(F.col("active_month"), F.col("cohort_month")).alias("month_offset"))
+        .groupBy("cohort_month", months_apart("active_month", "cohort_month").alias("month_offset"))
         .agg(F.count("*").alias("active_users"))
         .withColumn("cohort_size", cohort_size)
         .withColumn("retention", F.col("active_users") / F.col("cohort_size"))

@@ -10,8 +10,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmill.functions.temporal import month_start
-from playmill.operators.correlation import within_unit_range
+from playmill.functions.numbers import clip
+from playmill.functions.temporal import calendar_day, month_start
 from playmill.operators.skew import lookup_join
 from playmill.plans.per_game import largest_per_id, tag_occurrences, tag_sets
 from playmill.sources.dataset import Dataset
@@ -47,7 +47,7 @@ def approx_reviewers_per_tag(spark: SparkSession, sf_dir: str) -> DataFrame:
 def monthly_reviewer_sketches(reviews: DataFrame) -> DataFrame:
     """Per month, the number of reviews and a sketch of the accounts that wrote them."""
     dated = reviews.dropna(subset=["user_id", "date"])
-    return dated.groupBy(month_start(F.col("date")).alias("review_month")).agg(*_reviewer_summary())
+    return dated.groupBy(month_start("date").alias("review_month")).agg(*_reviewer_summary())
 
 
 def roll_up_reviewers(sketches: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def approx_most_reviewed_games(spark: SparkSession, sf_dir: str, min_share: floa
     task, and a sketch would save little beyond that.
     """
     reviews = Dataset(spark, sf_dir).reviews.dropna(subset=["app_id", "date"])
-    dated = reviews.select(F.year(F.col("date").cast("date")).alias("review_year"), "app_id")
+    dated = reviews.select(F.year(calendar_day("date")).alias("review_year"), "app_id")
     per_game = dated.groupBy("review_year", "app_id").agg(F.count("*").alias("approx_count"))
     per_year = per_game.groupBy("review_year").agg(F.sum("approx_count").alias("year_total"))
     # The calendar bounds the broadcast: it has one row per year.
@@ -147,7 +147,7 @@ def approx_rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFra
         cross_table.withColumns({"x_rank": centred_rank("x"), "y_rank": centred_rank("y")})
         .unionByName(every_pair, allowMissingColumns=True)
         .groupBy(names[0].alias("column_a"), names[1].alias("column_b"))
-        .agg(F.coalesce(F.sum(count), F.lit(0)).alias("n"), within_unit_range(coefficient).alias("approx_corr"))
+        .agg(F.coalesce(F.sum(count), F.lit(0)).alias("n"), clip(coefficient, -1.0, 1.0).alias("approx_corr"))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmill.functions.fields import parse_time
-from playmill.functions.temporal import month_start, months_apart
+from playmill.functions.temporal import calendar_day, month_start, months_apart
 from playmill.operators.ranking import top_per_group
 from playmill.plans.per_game import largest_per_id
 from playmill.reports.measures import pooled_measures, review_totals
@@ -57,7 +57,7 @@ def rolling_game_approval(spark: SparkSession, sf_dir: str, recent_days: int = 3
     daily = (
         Dataset(spark, sf_dir)
         .reviews.dropna(subset=["app_id", "date", "is_recommended"])
-        .groupBy("app_id", F.col("date").cast("date").alias("review_day"))
+        .groupBy("app_id", calendar_day("date").alias("review_day"))
         .agg(F.count("*").alias("day_count"), F.count_if("is_recommended").alias("day_positive"))
     )
     spans = {"recent": _days_of_game(1 - recent_days, 0), "total": _days_of_game(Window.unboundedPreceding, 0)}
@@ -76,7 +76,7 @@ def negative_review_bursts(
         Dataset(spark, sf_dir)
         .reviews.filter(~F.col("is_recommended"))
         .dropna(subset=["app_id", "user_id", "date"])
-        .groupBy("app_id", F.col("date").cast("date").alias("review_day"))
+        .groupBy("app_id", calendar_day("date").alias("review_day"))
         .agg(F.count_distinct("user_id").alias("negative_count"))
     )
     today, before = F.col("negative_count"), F.col("before")
@@ -91,14 +91,14 @@ def negative_review_bursts(
 def reviews_by_game_age(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Review volume, approval and playtime by the calendar months since a game's earliest listed release."""
     data = Dataset(spark, sf_dir)
-    releases = data.games.groupBy("app_id").agg(F.min(parse_time(F.col("date_release"))).alias("released")).dropna()
+    releases = data.games.groupBy("app_id").agg(F.min(parse_time("date_release")).alias("released")).dropna()
     monthly = (
         data.reviews.dropna(subset="date")
-        .groupBy("app_id", month_start(F.col("date")).alias("review_month"))
+        .groupBy("app_id", month_start("date").alias("review_month"))
         .agg(*review_totals())
     )
     return (
         monthly.join(releases, "app_id")
-        .groupBy(months_apart(F.col("review_month"), F.col("released")).alias("age_months"))
+        .groupBy(months_apart("review_month", "released").alias("age_months"))
         .agg(F.count("*").alias("game_count"), *pooled_measures())
     )

@@ -56,7 +56,7 @@ def spearman_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _rated_and_played(data: Dataset) -> DataFrame:
     games = largest_per_id(data.games, "app_id", "positive_ratio").join(playtime_per_game(data.reviews), "app_id")
-    return games.dropna().withColumn("compared_hours", comparable_mean(F.col("avg_hours")))
+    return games.dropna().withColumn("compared_hours", comparable_mean("avg_hours"))
 
 
 def game_level_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:

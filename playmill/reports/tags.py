@@ -26,7 +26,7 @@ def top_games_per_tag(spark: SparkSession, sf_dir: str, limit: int = 10, min_rev
         .filter(F.col("review_count") >= min_reviews)
     )
     entrants = tag_occurrences(tag_sets(data.metadata).join(qualified, "app_id"))
-    top = top_per_group(entrants, ["tag"], [comparable_mean(F.col("avg_hours")).desc(), "app_id"], limit)
+    top = top_per_group(entrants, ["tag"], [comparable_mean("avg_hours").desc(), "app_id"], limit)
     return top.select("tag", "place", "app_id", "review_count", "avg_hours")
 
 
@@ -35,7 +35,7 @@ def price_tag_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     games = (
         largest_per_id(data.games, "app_id", "price_final")
-        .withColumn("price_category", price_band(F.col("price_final")))
+        .withColumn("price_category", price_band("price_final"))
         .join(review_counts_per_game(data.reviews), "app_id")
         .join(tag_sets(data.metadata), "app_id", "left")
     )
@@ -59,7 +59,7 @@ def price_tag_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tag_monthly_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each tag's reviews per month, their share of all that month's reviews, and their playtime."""
     data = Dataset(spark, sf_dir)
-    dated = data.reviews.dropna(subset="date").withColumn("review_month", month_start(F.col("date")))
+    dated = data.reviews.dropna(subset="date").withColumn("review_month", month_start("date"))
     per_game = dated.groupBy("app_id", "review_month").agg(*review_totals())
     per_tag = tag_occurrences(per_game.join(tag_sets(data.metadata), "app_id")).groupBy("tag", "review_month")
     in_order = Window.partitionBy("tag").orderBy("review_month")

@@ -17,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Lets a load write its table and its quarantine side by side instead of sorting the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Streams and iterative jobs run the same plans again and again; the default of 100 has them recompiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from playmill.functions.fields import column_named
+from playmill.functions.fields import quoted
 from playmill.functions.temporal import timestamp_text
 from playmill.schemas import MALFORMED, text_columns
 from playmill.sources import files
@@ -66,8 +66,8 @@ def read_records(
     if absent := [name for name in columns if name not in written_as]:
         raise HeaderError(f"{source.path} has no column {', '.join(absent)}")
     records = spark.read.options(**options).schema(text_columns([*header, MALFORMED])).csv(source.path)
-    fields = [*(column_named(written_as[name]).alias(name) for name in columns), MALFORMED]
-    return with_position(records.select(*fields, *ORIGIN)) if in_order else records.select(fields)
+    fields = [*(f"{quoted(written_as[name])} AS {quoted(name)}" for name in columns), MALFORMED]
+    return with_position(records.selectExpr(*fields, *ORIGIN)) if in_order else records.selectExpr(*fields)
 
 
 def stream_records(
@@ -88,7 +88,7 @@ def export_csv(rows: DataFrame, folder: str) -> None:
     if files.exists(spark, folder) and not files.holds_only(spark, folder, "{part-*.csv,_SUCCESS,_temporary}"):
         raise FileExistsError(f"{folder} holds files that are not an earlier export")
     times = [field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType)]
-    as_text = rows.withColumns({name: timestamp_text(column_named(name)) for name in times})
+    as_text = rows.withColumns({name: timestamp_text(quoted(name)) for name in times})
     as_text.write.mode("overwrite").csv(
         folder, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType, VarcharType
 
+from playmill.functions.fields import quoted
 from playmill.functions.temporal import whole_seconds
 from playmill.sources import scratch
 
@@ -17,6 +18,13 @@ logger = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.playmill.jdbc."
 
+# No log file in the working directory, and writers that take turns instead of holding millions of row locks.
+_EMBEDDED_DERBY = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "3600",
+}
+
 
 class LoadMismatchError(RuntimeError):
     """The database table doesn't hold as many rows as were sent."""
@@ -48,6 +56,8 @@ class Database:
             return cls(settings.pop("url"), settings)
         if not scratch.is_single_process(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
+        for name, value in _EMBEDDED_DERBY.items():
+            spark._jvm.java.lang.System.setProperty(name, value)
         return cls("jdbc:derby:memory:playmill;create=true")
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
@@ -60,11 +70,15 @@ class Database:
 
 
 def _as_declared(declared: StructField) -> Column:
-    column = F.col(declared.name)
     if isinstance(declared.dataType, ArrayType):
-        return F.to_json(column).alias(declared.name)
-    typed = column.cast(StringType() if isinstance(declared.dataType, VarcharType) else declared.dataType)
-    return (whole_seconds(typed) if isinstance(declared.dataType, TimestampNTZType) else typed).alias(declared.name)
+        return F.to_json(quoted(declared.name))
+    if isinstance(declared.dataType, TimestampNTZType):
+        return whole_seconds(quoted(declared.name))
+    return F.col(quoted(declared.name)).cast(StringType() if _is_bounded_text(declared) else declared.dataType)
+
+
+def _is_bounded_text(declared: StructField) -> bool:
+    return isinstance(declared.dataType, VarcharType)
 
 
 def bulk_load(rows: DataFrame, database: Database, table: str, schema: StructType, *, batch_size: int = 10_000) -> int:
@@ -74,11 +88,11 @@ def bulk_load(rows: DataFrame, database: Database, table: str, schema: StructTyp
     is run again after its commit doubles its rows. The stored rows are therefore counted, and a load that
     doesn't add up is repeated once before ``LoadMismatchError`` is raised.
     """
-    bounded_text = [f"{column.name} {column.dataType.simpleString()}" for column in schema if isinstance(column.dataType, VarcharType)]
+    bounded_text = [f"{column.name} {column.dataType.simpleString()}" for column in schema if _is_bounded_text(column)]
     options = {"url": database.url, "dbtable": table, "batchsize": batch_size, "numPartitions": database.max_connections}
     if bounded_text:
         options["createTableColumnTypes"] = ", ".join(bounded_text)
-    typed = rows.select([_as_declared(column) for column in schema])
+    typed = rows.select([_as_declared(column).alias(column.name) for column in schema])
     sent = typed.count()
     for _ in range(2):
         typed.write.format("jdbc").options(**{**options, **database.options}).mode("overwrite").save()

@@ -31,8 +31,8 @@ def stream_lines(spark: SparkSession, folder: str, **source_options: str) -> Dat
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    parsed = screening.evaluate_once(lines, members=object_members(F.col("line")))
-    return parsed.select(F.inline(last_members(F.col("members"))))
+    parsed = screening.evaluate_once(lines, members=object_members("line"))
+    return parsed.select(F.inline(last_members("members")))
 
 
 def field_types(lines: DataFrame) -> DataFrame:
@@ -83,13 +83,12 @@ def screen_objects(lines: DataFrame) -> DataFrame:
         .take(MAX_COLUMNS + 1)
     )
     kinds = {field["name"]: field["kinds"] for field in common[:MAX_COLUMNS]}
-    members = F.col("members")
     columns = [
-        _typed(member(members, field)["text"], kinds[field]).alias(name) for field, name in _column_names(kinds).items()
+        _typed(member("members", field)["text"], kinds[field]).alias(name) for field, name in _column_names(kinds).items()
     ]
     if len(common) > MAX_COLUMNS or not columns:
-        others = F.filter(last_members(members), lambda entry: ~entry["name"].isin(list(kinds)))
+        others = F.filter(last_members("members"), lambda entry: ~entry["name"].isin(list(kinds)))
         entries = F.transform(others, lambda entry: F.struct(entry["name"], entry["text"]))
         columns.append(F.map_from_entries(entries).alias(OTHER_FIELDS))
-    parsed = screening.evaluate_once(lines, members=object_members(F.col("line")))
-    return screening.screen(parsed, columns, reason=F.when(members.isNull(), NOT_AN_OBJECT), record=F.col("line"))
+    parsed = screening.evaluate_once(lines, members=object_members("line"))
+    return screening.screen(parsed, columns, reason=F.when(F.isnull("members"), NOT_AN_OBJECT), record=F.col("line"))

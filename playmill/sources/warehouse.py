@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmill.functions.fields import quoted
 from playmill.operators.screening import (
     COPIES,
     FILTERED,
@@ -137,7 +138,7 @@ class Warehouse:
     def publish(self, layer: str, name: str, path: str, schema: StructType, partition_by: str | None = None) -> None:
         """Make the Parquet files at ``path`` the catalog table of this name, without copying them."""
         table = f"{self._create_namespace(layer)}.{_checked(name)}"
-        columns = ", ".join(f"`{field.name.replace('`', '``')}` {field.dataType.simpleString()}" for field in schema)
+        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
         layout = f"PARTITIONED BY ({partition_by})" if partition_by else "OPTIONS (recursiveFileLookup 'true')"
         location = _sql_text(files.qualify(self.spark, path))
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -52,7 +52,7 @@ def cleaned_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lines_with_both_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The JSON objects that have ``app_id`` and ``tags`` at their top level; a key that holds null is present."""
-    lines = screening.evaluate_once(Dataset(spark, sf_dir).raw_metadata, keys=object_members(F.col("line"))["name"])
+    lines = screening.evaluate_once(Dataset(spark, sf_dir).raw_metadata, keys=object_members("line")["name"])
     complete = lines.filter(F.array_contains("keys", "app_id") & F.array_contains("keys", "tags"))
     return complete.select(F.col("position").alias("line_no"), "line")
 

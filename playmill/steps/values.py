@@ -18,18 +18,18 @@ from playmill.sources.dataset import Dataset
 
 def delivered_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each delivered review's votes and hours as numbers, fractions kept; null where missing or unreadable."""
-    numbers = (parse_number(F.col(name)).alias(name) for name in ("helpful", "funny", "hours"))
+    numbers = (parse_number(name).alias(name) for name in ("helpful", "funny", "hours"))
     return Dataset(spark, sf_dir).raw_reviews.select("line_no", *numbers)
 
 
 def delivered_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each delivered review's date as a timestamp; null where missing or unreadable."""
-    return Dataset(spark, sf_dir).raw_reviews.select("line_no", parse_time(F.col("date")).alias("date"))
+    return Dataset(spark, sf_dir).raw_reviews.select("line_no", parse_time("date").alias("date"))
 
 
 def delivered_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each delivered review's verdict as a boolean; null where missing or unreadable."""
-    verdict = parse_flag(F.col("is_recommended")).alias("is_recommended")
+    verdict = parse_flag("is_recommended").alias("is_recommended")
     return Dataset(spark, sf_dir).raw_reviews.select("line_no", verdict)
 
 
@@ -71,20 +71,20 @@ def bounded_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def price_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each listing's price with its band, if it has one."""
-    band = price_band(F.col("price_final")).alias("price_category")
+    band = price_band("price_final").alias("price_category")
     return Dataset(spark, sf_dir).games.select("app_id", "price_final", band)
 
 
 def _json_field(data: Dataset, name: str, value: Column) -> DataFrame:
-    lines = screening.evaluate_once(data.raw_metadata, found=member(object_members(F.col("line")), name))
+    lines = data.raw_metadata.withColumn("members", object_members("line")).withColumn("found", member("members", name))
     return lines.select(F.col("position").alias("line_no"), value.alias(name))
 
 
 def delivered_game_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The game id of each JSON line, whether it is written as a number, a boolean or a string of digits."""
-    return _json_field(Dataset(spark, sf_dir), "app_id", game_id_from_json(F.col("found")))
+    return _json_field(Dataset(spark, sf_dir), "app_id", game_id_from_json("found"))
 
 
 def delivered_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tags of each JSON line; the empty list wherever they are not a list."""
-    return _json_field(Dataset(spark, sf_dir), "tags", string_list(F.col("found")))
+    return _json_field(Dataset(spark, sf_dir), "tags", string_list("found"))

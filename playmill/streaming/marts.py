@@ -65,7 +65,7 @@ def start_weekly_reviews(warehouse: Warehouse, reviews: DataFrame, *, every: str
     table = weekly_table(warehouse)
     weekly = (
         reviews.dropna(subset=["app_id", "date"])
-        .groupBy("app_id", week_start(F.col("date")).alias("week_start"))
+        .groupBy("app_id", week_start("date").alias("week_start"))
         .agg(
             F.count("*").alias("review_count"),
             F.count_if("is_recommended").alias("positive_count"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmill.functions.temporal import calendar_day
 from playmill.operators.merge import replace_keys
 from playmill.sources.scratch import materialize_measuring
 from playmill.sources.warehouse import MART, STATE, PartitionedTable, Warehouse
@@ -34,7 +35,7 @@ def sprees(warehouse: Warehouse, min_reviews: int = 3) -> DataFrame:
 def _daily_activity(reviews: DataFrame) -> DataFrame:
     return (
         reviews.dropna(subset=["user_id", "date"])
-        .groupBy("user_id", F.col("date").cast("date").alias("day"))
+        .groupBy("user_id", calendar_day("date").alias("day"))
         .agg(
             F.min("date").alias("session_start"),
             F.max("date").alias("session_end"),
@@ -61,7 +62,7 @@ def _changed_sessions(activity: DataFrame) -> DataFrame:
     follows_gap = F.col("session_start") > F.lag("session_end").over(in_order) + F.lit(SESSION_GAP)
     numbered = days.withColumn("follows_gap", follows_gap).withColumn("session", F.count_if("follows_gap").over(in_order))
     sessions = numbered.groupBy("user_id", "session").agg(*_combined()).filter("is_new").drop("session", "is_new")
-    start_day = F.col("session_start").cast("date")
+    start_day = calendar_day("session_start")
     return sessions.withColumns({"start_day": start_day, "start_year": F.year(start_day)})
 
 
@@ -72,7 +73,7 @@ def start_sessions(warehouse: Warehouse, reviews: DataFrame, *, every: str | Non
     def store(batch: DataFrame, load_id: str) -> None:
         activity.append(_daily_activity(batch).withColumn("batch", F.lit(load_id)), load_id=load_id)
         history = activity.read().join(activity.read_load(load_id).select("user_id"), "user_id", "left_semi")
-        end_day = F.col("session_end").cast("date")
+        end_day = calendar_day("session_end")
         changed, touched = materialize_measuring(
             _changed_sessions(history.withColumn("is_new", F.col("batch") == load_id)),
             spans=F.collect_set(F.struct("start_year", F.year(end_day))),

@@ -12,7 +12,6 @@ from functools import partial
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, DoubleType, IntegerType, StringType, VarcharType
 
 from playmill.functions import fields, temporal
@@ -27,7 +26,7 @@ NUMBER_TEXTS = st.from_regex(r" ?[+-]?[0-9]{0,20}(\.[09]{0,24})?(e[+-]?[0-9]{1,2
 
 def assert_maps(spark, function, input_type, cases):
     values = frame(spark, f"value {input_type}", [(value,) for value in cases])
-    assert dict(rows_of(values.select("value", function(F.col("value"))))) == cases
+    assert dict(rows_of(values.select("value", function("value")))) == cases
 
 
 def test_only_exact_tokens_are_missing(spark):
@@ -95,7 +94,7 @@ def test_bounded_text_counts_code_points_and_is_never_shortened(spark):
 
 def test_a_type_without_a_text_format_is_refused(spark):
     with pytest.raises(TypeError):
-        fields.parse_field(F.lit("1"), DecimalType())
+        fields.parse_field("value", DecimalType())
 
 
 def test_price_bands_have_shared_edges_and_gaps(spark):

@@ -30,7 +30,7 @@ def lines_of(spark, lines):
 
 @given(records=st.lists(st.dictionaries(st.text(max_size=3), VALUES, max_size=4), min_size=30, max_size=30))
 def test_names_and_types_agree_with_the_standard_parser(spark, records):
-    members = object_members(F.col("line"))
+    members = object_members("line")
     parsed = lines_of(spark, map(json.dumps, records)).select(members["name"], members["json_type"])
     assert_rows(parsed, [(list(record), [JSON_TYPES.get(type(value), "null") for value in record.values()]) for record in records])
 
@@ -38,7 +38,7 @@ def test_names_and_types_agree_with_the_standard_parser(spark, records):
 def test_only_a_whole_valid_object_has_members(spark):
     broken = ["", " ", "7", "null", '"{}"', "[]", "[{}]", '{"a":1', '{"a":"b', '{"a":1,}', '{"a":01}', '{"a":NaN}', "{'a':1}"]
     broken += ['{"a":"\\x"}', '{"a":"\t"}', "{} x", "{}{}", "{},{}", "{}]", '{},{"end":0}]', "{},", '{} "']
-    parsed = lines_of(spark, [*broken, " {} \r"]).select("line", F.size(object_members(F.col("line"))))
+    parsed = lines_of(spark, [*broken, " {} \r"]).select("line", F.size(object_members("line")))
     assert dict(rows_of(parsed)) == dict.fromkeys(broken) | {" {} \r": 0}
 
 

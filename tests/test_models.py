@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playmill.models import genres, neighbours, network, recommender, tag_patterns, verdicts
+from playmill.models import genres, neighbours, network, recommender, tag_patterns, tag_suggestions, verdicts
 from playmill.models.duckdb_sql import CO_RECOMMENDED_GAMES, SIMILAR_GAMES
 from playmill.operators import pairs
 from playmill.reports.duckdb_sql import DISTINCT_GAME_TAGS
@@ -177,7 +177,7 @@ def test_suggested_tags_recover_hidden_ones_better_than_the_commonest_tags(spark
     tags_of = grouped(sorted(exact_rows(DISTINCT_GAME_TAGS, medium_data)))
     hidden = set(random.Random(0).sample(list(tags_of), 150))
     data = Dataset(spark, medium_data)
-    suggested = rows_of(tag_patterns.suggest_tags(data.metadata.filter(~F.col("app_id").isin(hidden)), data.reviews))
+    suggested = rows_of(tag_suggestions.suggest_tags(data.metadata.filter(~F.col("app_id").isin(hidden)), data.reviews))
     assert not {game for game, *_ in suggested} & (set(tags_of) - hidden)
     guesses = grouped((game, tag) for game, _, tag, *_ in suggested if game in hidden)
     commonest = {tag for tag, _ in Counter(tag for tags in tags_of.values() for tag in tags).most_common(5)}
@@ -188,6 +188,6 @@ def test_suggested_tags_recover_hidden_ones_better_than_the_commonest_tags(spark
 
 def test_suggestions_are_for_untagged_games_only(spark, any_data):
     tagged = {game for game, _ in exact_rows(DISTINCT_GAME_TAGS, any_data)}
-    for game, place, tag, score, reviewer_count in rows_of(tag_patterns.suggest_missing_tags(spark, any_data)):
+    for game, place, tag, score, account_count in rows_of(tag_suggestions.suggest_missing_tags(spark, any_data)):
         assert game is not None and game not in tagged and tag is not None
-        assert 1 <= place <= 5 and 0 < score <= 1 and reviewer_count > 0
+        assert 1 <= place <= 5 and 0 < score <= 1 and account_count >= 0

@@ -126,7 +126,9 @@ def test_similar_sets_misses_no_pair_at_any_size(spark, threshold, min_size):
     )
 
 
-def test_components_of_a_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("edges_per_batch", ["2", "10000"])
+def test_components_of_a_chain_a_star_and_a_ring(spark, configure, edges_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     chain = random.Random(4).sample(range(300), 300)
     edges = [*zip(chain, chain[1:], strict=False), *((BIG, leaf) for leaf in range(1000, 1200))]
     edges += [(-1, -2), (-2, -3), (-3, -1), (-1, -2), (-7, -7)]
