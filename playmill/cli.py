@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmill.models import genres, neighbours, network, recommender, tag_patterns, tag_suggestions, verdicts
 from playmill.plans import incremental, queries, refresh, staging
-from playmill.quality import deliveries, integrity
+from playmill.quality import blind_spots, deliveries, integrity
 from playmill.quality.loads import load_summary
 from playmill.reports import accounts, estimates, games, playtime, tags
 from playmill.schemas import REVIEWS
@@ -42,6 +42,10 @@ REPORTS = {
         deliveries.clean_reviews,
         deliveries.clean_users,
         deliveries.game_price_changes,
+        deliveries.rejection_reasons,
+        blind_spots.unbanded_prices,
+        blind_spots.tag_spelling_variants,
+        blind_spots.cleaning_effect_on_hours,
         integrity.key_integrity_audit,
         integrity.user_review_reconciliation,
         games.game_scorecard,
@@ -126,8 +130,9 @@ def _load_csv(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load_json(spark: SparkSession, args: Arguments) -> None:
-    """Replace a table by the records of any JSON-lines input."""
-    staging.load_json_table(_table(spark, args), args.input, fail_on_reject=args.fail_on_reject)
+    """Replace a table by the records of any JSON-lines input, and show the commonest fields and types."""
+    _, fields = staging.load_json_table(_table(spark, args), args.input, fail_on_reject=args.fail_on_reject)
+    fields.orderBy("record_count", ascending=False).show(truncate=False)
 
 
 def _add_tags(spark: SparkSession, args: Arguments) -> None:

@@ -13,7 +13,7 @@ from playmill.operators.skew import lookup_join
 from playmill.sources.warehouse import LoadReport, PartitionedTable, Table
 
 
-def insert_new_keys(table: Table, screened: DataFrame, key: str, *, load_id: str | None = None) -> LoadReport:
+def insert_new_keys(table: Table, screened: DataFrame, key: str, *, quarantine_id: str | None = None) -> LoadReport:
     """Append the rows whose key the table lacks, and count the others as repeats.
 
     The key stays unique if it is unique in the table and among the rows to load.
@@ -22,7 +22,7 @@ def insert_new_keys(table: Table, screened: DataFrame, key: str, *, load_id: str
         known = table.read().select(key, F.lit(True).alias("is_known"))
         marked = lookup_join(screened, known, key, "left")
         screened = screening.leave_out(marked, F.col("is_known"), screening.REPEATED).drop("is_known")
-    return table.append(screened, load_id=load_id)
+    return table.append(screened, quarantine_id=quarantine_id)
 
 
 def replace_keys(table: PartitionedTable, outdated: DataFrame, rows: DataFrame, partitions: Collection[Any]) -> None:

@@ -25,13 +25,13 @@ FILTERED = "filtered"
 REPEATED = "repeated"
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns in such a way that a later filter on them doesn't compute them a second time.
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, in such a way that a later filter doesn't compute their costly columns a second time.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, but leaves a filter
     on a generator's output where it is.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    return rows.select(F.inline(F.array(F.struct("*"))))
 
 
 def failed_checks(checks: Mapping[str, Column]) -> Column:
@@ -68,5 +68,4 @@ def leave_out(rows: DataFrame, condition: Column, outcome: str = FILTERED) -> Da
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The rows that a load would store, without the screening columns."""
-    once = screened.select(F.inline(F.array(F.struct("*"))))
-    return once.filter(outcome_of(screened) == LOADED).drop(*RESERVED_COLUMNS)
+    return computed_once(screened).filter(outcome_of(screened) == LOADED).drop(*RESERVED_COLUMNS)

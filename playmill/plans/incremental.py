@@ -13,7 +13,7 @@ from playmill.functions.temporal import month_start
 from playmill.operators.dedupe import first_by_key, last_by_key
 from playmill.operators.merge import insert_new_keys, replace_keys
 from playmill.operators.skew import lookup_join
-from playmill.plans.marts import HOURS_MART, hours_mart
+from playmill.plans.marts import HOURS_MART, HOURS_TOTALS, hours_mart
 from playmill.plans.staging import first_tag_lists, screen_reviews
 from playmill.sources.scratch import materialize, materialize_measuring
 from playmill.sources.warehouse import CORE, MART, STAGING, STATE, LoadReport, PartitionedTable, Warehouse
@@ -34,7 +34,8 @@ def add_tag_lists(warehouse: Warehouse, lines: DataFrame, *, delivery_id: str |
 
     With a ``delivery_id``, the rejected lines of a repeated delivery are quarantined only once.
     """
-    return insert_new_keys(warehouse.table(STAGING, "metadata"), first_tag_lists(lines), "app_id", load_id=delivery_id)
+    metadata = warehouse.table(STAGING, "metadata")
+    return insert_new_keys(metadata, first_tag_lists(lines), "app_id", quarantine_id=delivery_id)
 
 
 def receive_reviews(warehouse: Warehouse, records: DataFrame, delivery_id: str) -> DataFrame:
@@ -103,7 +104,7 @@ def update_hours_mart(warehouse: Warehouse, games: DataFrame, deliveries: Mappin
     The state is one sum and count of hours per game and delivery. A delivery's totals are stored at once under
     its id, which is also the record that it was applied, so no stop can leave the two at odds.
     """
-    totals = warehouse.table(STATE, "hours_totals")
+    totals = warehouse.table(STATE, HOURS_TOTALS)
     sums = [F.sum("hours").alias("hours_sum"), F.count("hours").alias("hours_count")]
     for delivery_id, reviews in deliveries.items():
         if not totals.has_load(delivery_id):

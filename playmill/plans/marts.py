@@ -17,7 +17,7 @@ from playmill.functions.numbers import comparable_mean
 from playmill.functions.text import equals_ignoring_case
 from playmill.operators.correlation import spearman
 from playmill.plans.per_game import playtime_per_game, review_counts_per_game, tag_occurrences
-from playmill.sources.warehouse import CORE, MART, STAGING, LoadReport, Table, Warehouse
+from playmill.sources.warehouse import CORE, MART, STAGING, STATE, LoadReport, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +25,7 @@ HOURS_VIEW = "avg_hours_per_game"
 HOURS_MART = "average_hours_hypothesis"
 PRICE_MART = "price_review_summary"
 TAGS_MART = "tags_summary"
+HOURS_TOTALS = "hours_totals"
 CORRELATION = "rating_hours_correlation"
 
 
@@ -112,8 +113,11 @@ def publish_hours_view(reviews: Table) -> str:
 def build_hours_mart(warehouse: Warehouse, games: DataFrame | None = None) -> LoadReport:
     """Replace the hours view and mart, for the staged games unless others are given.
 
-    It reads staging rather than core, because only staging keeps fractions of an hour.
+    It reads staging rather than core, because only staging keeps fractions of an hour. The totals of earlier
+    incremental updates describe the mart that is being replaced, so they are forgotten.
     """
+    if (totals := warehouse.table(STATE, HOURS_TOTALS)).exists():
+        totals.clear()
     games = warehouse.table(STAGING, "games").read() if games is None else games
     playtime = warehouse.spark.table(publish_hours_view(warehouse.table(STAGING, "recommendations")))
     return warehouse.table(MART, HOURS_MART).replace(hours_mart(games, playtime))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.functions.fields import DIGITS, has_format, parse_integer
-from playmill.functions.json_objects import member, object_members, string_list
+from playmill.functions.json_objects import member, string_list
 from playmill.functions.text import is_add_on
 from playmill.operators import screening
 from playmill.operators.cleaning import screen_by_cleaning
@@ -31,7 +31,8 @@ from playmill.schemas import DATED_GAMES, GAMES, REVIEWS, USERS
 from playmill.session import run_together
 from playmill.sources.csv_files import LATIN_1, read_records
 from playmill.sources.inputs import Input, check_inputs
-from playmill.sources.json_lines import NOT_AN_OBJECT, read_lines, screen_objects
+from playmill.sources.json_lines import NOT_AN_OBJECT, profile_fields, read_lines, screen_objects, with_members
+from playmill.sources.scratch import materialize
 from playmill.sources.warehouse import STAGING, LoadReport, Table, Warehouse
 
 
@@ -133,7 +134,7 @@ def screen_tag_lists(lines: DataFrame) -> DataFrame:
     """
     members, id_member, tags_member = F.col("members"), F.col("id_member"), F.col("tags_member")
     parsed = (
-        screening.evaluate_once(lines, members=object_members("line"))
+        with_members(lines)
         .withColumns({"id_member": member("members", "app_id"), "tags_member": member("members", "tags")})
         .withColumn("app_id", game_id_from_json("id_member"))
     )
@@ -171,6 +172,12 @@ def append_csv(table: Table, source: Input, *, encoding: str = LATIN_1) -> LoadR
     return table.append(convert_for_insert(records, schema), fail_on_reject=True)
 
 
-def load_json_table(table: Table, source: Input, *, fail_on_reject: bool = False) -> LoadReport:
-    """Replace a table by the records of any JSON-lines input, with every field and inferred types."""
-    return table.replace(screen_objects(read_lines(table.spark, source)), fail_on_reject=fail_on_reject)
+def load_json_table(table: Table, source: Input, *, fail_on_reject: bool = False) -> tuple[LoadReport, DataFrame]:
+    """Replace a table by the records of any JSON-lines input, with every field and inferred types.
+
+    Besides the report, it returns the ``record_count`` of each ``field_name`` and ``json_type`` that it found.
+    """
+    lines = read_lines(table.spark, source)
+    profile = materialize(profile_fields(lines))
+    report = table.replace(screen_objects(lines, profile), fail_on_reject=fail_on_reject)
+    return report, profile.drop("is_oversized")

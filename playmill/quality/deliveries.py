@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 
 from playmill.functions.fields import is_missing, parse_field, parse_integer, parse_number
-from playmill.operators import cleaning
+from playmill.operators import cleaning, screening
+from playmill.operators.conversion import convert_strictly
 from playmill.plans.per_game import largest_per_id
+from playmill.plans.staging import screen_reviews, screen_tag_lists
 from playmill.schemas import DATED_GAMES, REVIEWS, USERS
 from playmill.sources.dataset import Dataset
 from playmill.sources.scratch import materialize
@@ -116,6 +118,23 @@ def cleaning_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return account_for_cleaning(Warehouse.temporary(spark), _delivery(Dataset(spark, sf_dir)))
 
 
+def rejection_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A dry run of the strict loads: how many delivered records each would quarantine, by their first fault."""
+    data = Dataset(spark, sf_dir)
+    screened = {
+        "raw_recommendations": screen_reviews(data.raw_reviews),
+        "raw_users": convert_strictly(data.raw_users, USERS),
+        "raw_metadata": screen_tag_lists(data.raw_metadata),
+    }
+    reasons = (rows.select(F.lit(name), screening.REASON) for name, rows in screened.items())
+    return (
+        screening.computed_once(reduce(DataFrame.union, reasons).toDF("table_name", "reason"))
+        .dropna()
+        .groupBy("table_name", "reason")
+        .agg(F.count("*").alias("record_count"))
+    )
+
+
 def clean_games(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The delivered games that are complete and convertible, each different record once."""
     return cleaning.clean_records(Dataset(spark, sf_dir).raw_games, DATED_GAMES)

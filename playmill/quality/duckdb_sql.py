@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from functools import partial
 
-from playmill.functions.duckdb_sql import flag, missing, number, text, time, whole
+from playmill.functions.duckdb_sql import band, cut, flag, missing, number, readable, text, time, whole
+from playmill.plans import duckdb_sql as jobs
 
 _LONG, _INT = partial(whole, data_type="BIGINT"), partial(whole, data_type="INT")
 
@@ -128,3 +129,57 @@ SELECT * FROM (
     FROM stated FULL JOIN found USING (user_id)
 ) WHERE user_id IS NOT NULL AND status IS NOT NULL
 """
+
+UNBANDED_PRICES = f"""
+SELECT reason, count(DISTINCT app_id) AS game_count, count(*) AS review_count
+FROM recommendations JOIN (
+    SELECT DISTINCT app_id, CASE
+        WHEN price_final = 0 THEN 'free' WHEN price_final < 1 THEN 'below_bands'
+        WHEN price_final <= 300 THEN 'between_bands' WHEN price_final > 300 THEN 'above_bands'
+        ELSE 'no_price' END AS reason
+    FROM ({jobs.RETAINED_GAMES}) WHERE {band("price_final")} IS NULL
+) USING (app_id) GROUP BY reason
+"""
+
+TAG_SPELLING_VARIANTS = f"""
+WITH tags AS (SELECT tag, game_count, lower(nfc_normalize(trim(tag, ' '))) AS plain FROM ({jobs.TAGS_SUMMARY}))
+SELECT t.tag, t.game_count, usual.tag AS usual_tag, usual.game_count AS usual_game_count
+FROM tags t JOIN (SELECT DISTINCT ON (plain) * FROM tags ORDER BY plain, game_count DESC, tag) usual USING (plain)
+WHERE t.tag <> usual.tag
+"""
+
+_CLEANED_HOURS = jobs.hours_mart(
+    f"SELECT DISTINCT * FROM ({jobs.RETAINED_GAMES}) WHERE COLUMNS(*) IS NOT NULL",
+    "SELECT DISTINCT * FROM recommendations WHERE COLUMNS(*) IS NOT NULL",
+)
+
+CLEANING_EFFECT_ON_HOURS = f"""
+SELECT loaded.*, cleaned.avg_hours AS cleaned_hours, cleaned.avg_hours - loaded.avg_hours AS change
+FROM ({jobs.HOURS_BY_RATING}) loaded LEFT JOIN ({_CLEANED_HOURS}) cleaned USING (positive_ratio)
+"""
+
+
+def _lacks(name: str, data_type: str) -> str:
+    return f"WHEN {cut(name, data_type)} IS NULL THEN '{name} is missing or not a valid {data_type}'"
+
+
+REJECTION_REASONS = f"""
+WITH bad_ids AS (
+    SELECT line_no FROM ({jobs.JSON_MEMBERS}) SEMI JOIN ({jobs.JSON_TAGS}) USING (line_no)
+    ANTI JOIN ({jobs.ACCEPTED_TAG_LISTS}) USING (line_no)
+    WHERE name = 'app_id' AND (kind <> 'VARCHAR' OR regexp_full_match(value ->> '$', ' *[+-]?[0-9]+ *'))
+), faults (table_name, reason) AS (
+    SELECT 'raw_users', CASE {_lacks("user_id", "bigint")} {_lacks("products", "int")} {_lacks("reviews", "int")} END
+    FROM raw_users
+    UNION ALL SELECT 'raw_recommendations', CASE
+        {_lacks("app_id", "bigint")} {_lacks("helpful", "int")} {_lacks("funny", "int")}
+        WHEN NOT {readable("hours", number("hours"))} THEN 'hours is not a valid double'
+        {_lacks("user_id", "bigint")} {_lacks("review_id", "bigint")} END
+    FROM raw_recommendations
+    UNION ALL SELECT 'raw_metadata', CASE
+        WHEN NOT json_valid(line) OR NOT starts_with(trim(line), '{{') THEN 'not a JSON object'
+        WHEN line_no IN (FROM bad_ids) THEN 'app_id is not a 64-bit integer' END
+    FROM raw_metadata
+)
+SELECT *, count(*) AS record_count FROM faults WHERE reason IS NOT NULL GROUP BY ALL
+"""

@@ -30,14 +30,22 @@ def stream_lines(spark: SparkSession, folder: str, **source_options: str) -> Dat
     return text.select(F.col("value").alias("line"), *ORIGIN)
 
 
-def _fields(lines: DataFrame) -> DataFrame:
-    parsed = screening.evaluate_once(lines, members=object_members("line"))
-    return parsed.select(F.inline(last_members("members")))
+def with_members(lines: DataFrame) -> DataFrame:
+    """Add the ``members`` of each line's JSON object, which are null for any other line."""
+    return screening.computed_once(lines.withColumn("members", object_members("line")))
 
 
-def field_types(lines: DataFrame) -> DataFrame:
-    """How many records hold each top-level field with each type of JSON value."""
-    return _fields(lines).groupBy(F.col("name").alias("field_name"), "json_type").agg(F.count("*").alias("record_count"))
+def profile_fields(lines: DataFrame) -> DataFrame:
+    """Per top-level field and type of JSON value: its ``record_count``, and whether a number ``is_oversized``."""
+    text, json_type = F.col("text"), F.col("json_type")
+    oversized_integer = (json_type == "integer") & text.try_cast("bigint").isNull()
+    oversized_float = (json_type == "float") & text.try_cast("double").isNull()
+    return (
+        with_members(lines)
+        .select(F.inline(last_members("members")))
+        .groupBy(F.col("name").alias("field_name"), "json_type")
+        .agg(F.count("*").alias("record_count"), F.bool_or(oversized_integer | oversized_float).alias("is_oversized"))
+    )
 
 
 def _typed(text: Column, json_types: Iterable[str]) -> Column:
@@ -69,26 +77,23 @@ def _column_names(fields: Iterable[str]) -> dict[str, str]:
     return names
 
 
-def screen_objects(lines: DataFrame) -> DataFrame:
-    """One screened row per line, with a column of inferred type per field; other lines than objects are rejected."""
-    text, json_type = F.col("text"), F.col("json_type")
-    oversized = F.when(json_type == "integer", text.try_cast("bigint").isNull()).when(
-        json_type == "float", text.try_cast("double").isNull()
-    )
-    common = (
-        _fields(lines)
-        .groupBy("name")
-        .agg(F.count("*").alias("records"), F.collect_set(F.when(oversized, "string").otherwise(json_type)).alias("kinds"))
-        .orderBy(F.desc("records"), "name")
+def screen_objects(lines: DataFrame, profile: DataFrame) -> DataFrame:
+    """One screened row per line, with a column per field of their profile. A line that is no object is rejected."""
+    kind = F.when(F.col("is_oversized"), "string").otherwise(F.col("json_type"))
+    commonest = (
+        profile.groupBy("field_name")
+        .agg(F.collect_set(kind), F.sum("record_count").alias("records"))
+        .orderBy(F.desc("records"), "field_name")
         .take(MAX_COLUMNS + 1)
     )
-    kinds = {field["name"]: field["kinds"] for field in common[:MAX_COLUMNS]}
+    kinds = {field: field_kinds for field, field_kinds, _ in commonest[:MAX_COLUMNS]}
     columns = [
-        _typed(member("members", field)["text"], kinds[field]).alias(name) for field, name in _column_names(kinds).items()
+        _typed(member("members", field)["text"], kinds[field]).alias(name)
+        for field, name in _column_names(kinds).items()
     ]
-    if len(common) > MAX_COLUMNS or not columns:
+    if len(commonest) > MAX_COLUMNS or not columns:
         others = F.filter(last_members("members"), lambda entry: ~entry["name"].isin(list(kinds)))
         entries = F.transform(others, lambda entry: F.struct(entry["name"], entry["text"]))
         columns.append(F.map_from_entries(entries).alias(OTHER_FIELDS))
-    parsed = screening.evaluate_once(lines, members=object_members("line"))
-    return screening.screen(parsed, columns, reason=F.when(F.isnull("members"), NOT_AN_OBJECT), record=F.col("line"))
+    reason = F.when(F.isnull("members"), NOT_AN_OBJECT)
+    return screening.screen(with_members(lines), columns, reason=reason, record=F.col("line"))

@@ -53,6 +53,7 @@ QUARANTINE = "quarantine"
 
 _QUARANTINE_COLUMNS = text_columns([REASON, RECORD])
 _REJECTION_NOTICE = "Rejected record: "
+_LOAD_ID_PATTERN = r"[\w.-]+"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -216,18 +217,27 @@ class Table(_StoredTable):
         self._publish(rows)
         return report
 
-    def append(self, rows: DataFrame, *, load_id: str | None = None, fail_on_reject: bool = False) -> LoadReport:
+    def append(
+        self,
+        rows: DataFrame,
+        *,
+        load_id: str | None = None,
+        quarantine_id: str | None = None,
+        fail_on_reject: bool = False,
+    ) -> LoadReport:
         """Add rows all at once, creating the table on first use.
 
-        Rows appended under a ``load_id`` take the place of earlier rows with that id, so a load that is
-        run again is stored once.
+        Rows appended under a ``load_id`` take the place of earlier rows with that id, so a load that is run
+        again is stored once. A ``quarantine_id`` does the same for the rejected records alone.
         """
-        load_id = _checked(load_id or uuid.uuid4().hex, r"[\w.-]+")
+        load_id = _checked(load_id or uuid.uuid4().hex, _LOAD_ID_PATTERN)
+        quarantine_id = _checked(quarantine_id or load_id, _LOAD_ID_PATTERN)
+        filed_under = F.when(outcome_of(rows) == REJECTED, quarantine_id).otherwise(load_id)
         data = rows.drop(*RESERVED_COLUMNS)
         stored = self.read() if self.exists() else None
         if stored is not None and dict(stored.dtypes) != dict(data.dtypes):
             raise ValueError(f"{self.layer}.{self.name} has columns {stored.dtypes}, not {data.dtypes}")
-        report = self._write(rows.withColumn(LOAD_ID, F.lit(load_id)), [OUTCOME, LOAD_ID], fail_on_reject)
+        report = self._write(rows.withColumn(LOAD_ID, filed_under), [OUTCOME, LOAD_ID], fail_on_reject)
         if stored is not None:
             self.spark.catalog.refreshTable(self._catalog_name)
             return report

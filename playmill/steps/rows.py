@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmill.functions.json_objects import object_members
 from playmill.operators import screening
 from playmill.operators.cleaning import clean_records
 from playmill.operators.skew import lookup_join
@@ -13,6 +12,7 @@ from playmill.plans import core, staging
 from playmill.plans.per_game import game_ids, without_add_ons
 from playmill.schemas import CORE_GAMES, DATED_GAMES
 from playmill.sources.dataset import Dataset
+from playmill.sources.json_lines import with_members
 
 
 def core_game_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,8 +52,8 @@ def cleaned_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lines_with_both_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The JSON objects that have ``app_id`` and ``tags`` at their top level; a key that holds null is present."""
-    lines = screening.evaluate_once(Dataset(spark, sf_dir).raw_metadata, keys=object_members("line")["name"])
-    complete = lines.filter(F.array_contains("keys", "app_id") & F.array_contains("keys", "tags"))
+    lines = with_members(Dataset(spark, sf_dir).raw_metadata)
+    complete = lines.filter(F.array_contains("members.name", "app_id") & F.array_contains("members.name", "tags"))
     return complete.select(F.col("position").alias("line_no"), "line")
 
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from playmill.functions.bands import price_band
 from playmill.functions.fields import parse_flag, parse_number, parse_time
-from playmill.functions.json_objects import member, object_members, string_list
+from playmill.functions.json_objects import member, string_list
 from playmill.operators import screening
 from playmill.operators.conversion import convert_leniently, convert_strictly
 from playmill.plans.marts import with_parsed_verdict
 from playmill.plans.staging import game_id_from_json
 from playmill.schemas import CORE_GAMES, CORE_REVIEWS, USERS
 from playmill.sources.dataset import Dataset
+from playmill.sources.json_lines import with_members
 
 
 def delivered_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def price_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _json_field(data: Dataset, name: str, value: Column) -> DataFrame:
-    lines = data.raw_metadata.withColumn("members", object_members("line")).withColumn("found", member("members", name))
+    lines = with_members(data.raw_metadata).withColumn("found", member("members", name))
     return lines.select(F.col("position").alias("line_no"), value.alias(name))
 
 

@@ -1,4 +1,4 @@
-"""Streams into the staging layer. Each batch is stored under its load id, which makes it exactly-once."""
+"""Streams into the staging layer. A batch that runs again replaces its own rows, or finds them already stored."""
 
 from __future__ import annotations
 
@@ -51,6 +51,6 @@ def start_review_dedupe(warehouse: Warehouse, reviews: DataFrame, *, every: str
             # batch, so that the rest of the history is scanned but not shuffled.
             nearby = table.read().filter(F.col("review_id").between(ids["lowest"], ids["highest"]))
             fresh = fresh.join(nearby.join(fresh, batch.columns, "left_semi"), batch.columns, "left_anti")
-        table.append(fresh, load_id=load_id)
+        table.append(fresh)
 
     return start(warehouse, "review_dedupe", reviews.dropna(), store, every=every)

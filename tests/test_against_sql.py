@@ -8,7 +8,7 @@ from playmill.models import duckdb_sql as models_sql
 from playmill.models import neighbours, network, tag_patterns
 from playmill.plans import duckdb_sql as jobs_sql
 from playmill.plans import queries as jobs
-from playmill.quality import deliveries, integrity
+from playmill.quality import blind_spots, deliveries, integrity
 from playmill.quality import duckdb_sql as quality_sql
 from playmill.reports import accounts, games, playtime, tags
 from playmill.reports import duckdb_sql as reports_sql
@@ -44,6 +44,10 @@ EXPECTED = {
     deliveries.game_price_changes: quality_sql.GAME_PRICE_CHANGES,
     integrity.key_integrity_audit: quality_sql.KEY_INTEGRITY_AUDIT,
     integrity.user_review_reconciliation: quality_sql.USER_REVIEW_RECONCILIATION,
+    deliveries.rejection_reasons: quality_sql.REJECTION_REASONS,
+    blind_spots.unbanded_prices: quality_sql.UNBANDED_PRICES,
+    blind_spots.tag_spelling_variants: quality_sql.TAG_SPELLING_VARIANTS,
+    blind_spots.cleaning_effect_on_hours: quality_sql.CLEANING_EFFECT_ON_HOURS,
     games.game_scorecard: reports_sql.GAME_SCORECARD,
     games.top_helpful_reviews: reports_sql.TOP_HELPFUL_REVIEWS,
     games.rolling_game_approval: reports_sql.ROLLING_GAME_APPROVAL,

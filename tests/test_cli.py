@@ -53,6 +53,11 @@ def test_later_deliveries_update_a_refreshed_warehouse(warehouse, run, delivery,
     assert_rows(review_store(warehouse).read().filter("review_id = 1").select("app_id", "hours"), [(50, 4.0)])
     assert_rows(warehouse.table(MART, HOURS_MART).read().filter("positive_ratio IN (30, 90)"), [(30, 3.0), (90, 2.5)])
 
+    deliveries.add_line(delivery / "recommendations.csv", "50,0,0,2022-01-09,true,9,1,9")
+    run("refresh", "--input", delivery)
+    run("update-hours", "--input", more_reviews, "--delivery-id", "february")
+    assert_rows(warehouse.table(MART, HOURS_MART).read().filter("positive_ratio = 30"), [(30, 5.0)])
+
 
 def test_single_files_and_streams_load_without_a_refresh(warehouse, run, delivery, more_reviews):
     assert run("load-csv", "--input", delivery / "users.csv", "--table", "accounts") == 0

@@ -84,6 +84,10 @@ def test_known_games_keep_their_tags(spark, warehouse):
     assert_rows(table.read(), [(1, []), (2, ["b"])])
     assert table.quarantine().count() == 1
 
+    other_lines = frame(spark, "position int, line string", [(1, '{"app_id": 3, "tags": []}')])
+    incremental.add_tag_lists(warehouse, other_lines, delivery_id="d1")
+    assert_rows(table.read(), [(1, []), (2, ["b"]), (3, [])])
+
 
 def test_the_hours_mart_counts_each_delivery_once_and_never_reads_it_again(spark, warehouse):
     games = frame(spark, GAMES, [{"app_id": 1, "positive_ratio": 90}, {"app_id": 2, "positive_ratio": 10}])

@@ -83,7 +83,8 @@ def test_any_json_lines_become_a_table_of_inferred_types(warehouse, tmp_path):
         "cut off {\n"
         '{"id": "early", "id": 2, "ID": "other", "score": 2.5, "mixed": "x", "huge": 99999999999999999999}\n'
     )
-    assert staging.load_json_table(table, str(path)) == LoadReport(3, 0, 1, 2)
+    report, _ = staging.load_json_table(table, str(path))
+    assert report == LoadReport(3, 0, 1, 2)
     assert dict(table.read().dtypes) == {
         "id": "bigint",
         "score": "double",
@@ -100,10 +101,12 @@ def test_any_json_lines_become_a_table_of_inferred_types(warehouse, tmp_path):
 
 def test_fields_beyond_the_column_limit_are_kept_in_a_map(spark, monkeypatch):
     monkeypatch.setattr(json_lines, "MAX_COLUMNS", 1)
-    records = json_lines.screen_objects(lines_of(spark, ['{"a": 1, "b": 2}', '{"a": 3, "c": [4]}']))
+    lines = lines_of(spark, ['{"a": 1, "b": 2}', '{"a": 3, "c": [4]}'])
+    records = json_lines.screen_objects(lines, json_lines.profile_fields(lines))
     assert_rows(records.select("a", json_lines.OTHER_FIELDS), [(1, [("b", "2")]), (3, [("c", "[4]")])])
 
 
 def test_field_types_count_only_the_last_of_a_repeated_key(spark):
     lines = ['{"a": 1, "a": 1.0, "b": {"c": 1}}', '{"\\u0061": 1e2, "A": null}', "broken"]
-    assert_rows(json_lines.field_types(lines_of(spark, lines)), [("a", "float", 2), ("b", "object", 1), ("A", "null", 1)])
+    profile = json_lines.profile_fields(lines_of(spark, lines)).drop("is_oversized")
+    assert_rows(profile, [("a", "float", 2), ("b", "object", 1), ("A", "null", 1)])
