@@ -18,7 +18,7 @@ from playmill.schemas import REVIEWS
 from playmill.session import build_session
 from playmill.sources.csv_files import LATIN_1, HeaderError, export_csv, read_records, stream_records
 from playmill.sources.inputs import EmptyInputError
-from playmill.sources.jdbc import Database, bulk_load
+from playmill.sources.jdbc import Database, append_rows, bulk_load
 from playmill.sources.json_lines import read_lines, stream_lines
 from playmill.sources.warehouse import STAGING, MissingTableError, RejectedRecordError, Table, Warehouse
 from playmill.streaming import ingest, marts, sessions
@@ -153,7 +153,8 @@ def _merge_reviews(spark: SparkSession, args: Arguments) -> None:
 def _update_hours(spark: SparkSession, args: Arguments) -> None:
     """Count a CSV delivery of reviews into the hours mart; the staged reviews are read only the first time."""
     warehouse = _warehouse(spark, args)
-    batches = {"staged": warehouse.table(STAGING, "recommendations").read(), args.delivery_id: _receive_reviews(warehouse, args)}
+    staged = warehouse.table(STAGING, "recommendations").read()
+    batches = {"staged": staged, f"delivery-{args.delivery_id}": _receive_reviews(warehouse, args)}
     incremental.update_hours_mart(warehouse, warehouse.table(STAGING, "games").read(), batches)
 
 
@@ -179,6 +180,8 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     rows = _table(spark, args).read()
     if args.csv:
         export_csv(rows, args.csv)
+    elif args.append_to:
+        append_rows(rows, Database.from_settings(spark), args.append_to)
     else:
         bulk_load(rows, Database.from_settings(spark), args.database_table, rows.schema)
 
@@ -236,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     target = add("export", _export, *stored, "--table").add_mutually_exclusive_group(required=True)
     target.add_argument("--csv", help="the folder to write")
     target.add_argument("--database-table", help="the database table to replace")
+    target.add_argument("--append-to", help="the database table to append to")
     add("sql", _sql, *stored, "--output", "--rows").add_argument("query")
     report = add("report", _report, "--data", "--output", "--rows")
     report.add_argument("report", choices=REPORTS, metavar="report", help=", ".join(REPORTS))

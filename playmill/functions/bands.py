@@ -50,7 +50,10 @@ PRICE_BANDS = (
 
 def band_label(column: str, bands: Sequence[Band]) -> Column:
     """The label of the first band that holds the named column's value, or null if none does."""
-    cases = (f"WHEN {column} >= double('{low}') AND {column} <= double('{high}') THEN {label!r}" for label, low, high in bands)
+    cases = (
+        f"WHEN {column} >= double('{band.low}') AND {column} <= double('{band.high}') THEN {band.label!r}"
+        for band in bands
+    )
     return F.expr(f"CASE {' '.join(cases)} END")
 
 

@@ -68,5 +68,6 @@ def band(price: str) -> str:
     lower_edges = f"list_filter([2, 3, 4, 6, 10, 15, 20, 25, 30, 35], lambda edge: edge < {price})"
     return f"""(CASE
         WHEN {price} BETWEEN 1 AND 40 THEN chr(ascii('a') + len({lower_edges})::INT)
-        WHEN {price} BETWEEN 41 AND 110 AND ({price} - 41) % 5 <= 4 THEN chr(ascii('l') + floor(({price} - 41) / 5)::INT)
+        WHEN {price} BETWEEN 41 AND 110 AND ({price} - 41) % 5 <= 4
+            THEN chr(ascii('l') + floor(({price} - 41) / 5)::INT)
         WHEN {price} BETWEEN 111 AND 300 THEN 'z' END)"""

@@ -11,9 +11,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmill.operators.sizing import task_count, with_known_size
 from playmill.operators.skew import lookup_join
 from playmill.plans.per_game import playtime_per_game, tag_occurrences, tag_sets
-from playmill.session import local_table, shuffle_partitions
+from playmill.session import local_table
 from playmill.sources.dataset import Dataset
 from playmill.sources.scratch import materialize, materialize_measuring
 
@@ -50,14 +51,16 @@ def tag_effects(metadata: DataFrame, reviews: DataFrame, penalty: float = 10.0)
     vectors, vocabulary = _with_tag_vectors(games)
     # Spark minimises the mean squared error, and divides the penalty by the spread of the labels.
     scaled_penalty = penalty * labels["spread"] / labels["count"]
-    ridge = LinearRegression(featuresCol="has_tag", regParam=scaled_penalty, standardization=False, tol=1e-12, maxIter=1000)
+    ridge = LinearRegression(
+        featuresCol="has_tag", regParam=scaled_penalty, standardization=False, tol=1e-12, maxIter=1000
+    )
     weights = local_table(metadata.sparkSession, tag=vocabulary, weight=ridge.fit(vectors).coefficients.toArray())
     return game_counts.join(weights, "tag").select("tag", "game_count", F.exp("weight").alias("playtime_factor"))
 
 
 def _fit_clusters(vectors: DataFrame, clusters: int) -> KMeansModel:
     """Run k-means, and start it afresh while it settles on a poor local optimum."""
-    spread = vectors.repartition(shuffle_partitions(vectors.sparkSession), "app_id").sortWithinPartitions("app_id")
+    spread = vectors.repartition(task_count(vectors), "app_id").sortWithinPartitions("app_id")
     points = spread.select("features").persist()
     try:
         count, centre = points.agg(F.count("*"), Summarizer.mean(F.col("features"))).first()
@@ -86,7 +89,7 @@ def _with_distance(games: DataFrame) -> DataFrame:
         .withColumn("mean_squared", F.sum(mean * mean).over(cluster))
     )
     distance = F.greatest(1 - 2 * F.sum(entry * mean) + F.max("mean_squared"), F.lit(0.0))
-    compared = lookup_join(entries, materialize(means), ["cluster_id", "tag"])
+    compared = lookup_join(entries, with_known_size(means), ["cluster_id", "tag"])
     return compared.groupBy("app_id", "cluster_id").agg(distance.alias("distance"))
 
 

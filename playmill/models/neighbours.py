@@ -73,7 +73,8 @@ def nearest_games(likes: DataFrame, limit: int = 10) -> DataFrame:
         return lookup_join(rows, games.select("app_id", column).toDF(key, name), key, keys_from=popularity)
 
     ordinary = likes.filter(~F.col("user_id").isin(collectors))
-    pairs = tiled_pairs(ordinary, "user_id", "app_id").groupBy("first", "second").agg(F.count("*").alias("shared_users"))
+    shared_fans = tiled_pairs(ordinary, "user_id", "app_id")
+    pairs = shared_fans.groupBy("first", "second").agg(F.count("*").alias("shared_users"))
     if collectors:
         masked = attach(attach(pairs, "first", "mask", "first_mask"), "second", "mask", "second_mask")
         shared = F.col("shared_users") + F.bit_count(F.col("first_mask").bitwiseAND(F.col("second_mask")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmill.operators.bipartite import solve_for_items
 from playmill.operators.components import connected_components
+from playmill.operators.sizing import with_known_size
 from playmill.operators.skew import lookup_join
 from playmill.sources.dataset import Dataset
 from playmill.sources.scratch import materialize
@@ -55,7 +56,8 @@ def game_components(reviews: DataFrame) -> DataFrame:
     """
     linked = reviews.select("user_id", "app_id").dropna()
     homes = materialize(linked.groupBy("user_id").agg(F.min("app_id").alias("home")))
-    labels = connected_components(lookup_join(linked, homes, "user_id").select("home", "app_id").toDF("first", "second"))
+    edges = lookup_join(linked, homes, "user_id").select("home", "app_id")
+    labels = connected_components(edges.toDF("first", "second"))
     members = linked.select("app_id", F.lit(0).alias("users")).union(homes.select("home", F.lit(1)))
     games = materialize(
         members.groupBy("app_id")
@@ -66,7 +68,7 @@ def game_components(reviews: DataFrame) -> DataFrame:
     components = games.groupBy("label").agg(
         F.min("app_id").alias("component_id"), F.count("*").alias("game_count"), F.sum("users").alias("user_count")
     )
-    return lookup_join(games.select("app_id", "label"), components, "label").drop("label")
+    return lookup_join(games.select("app_id", "label"), with_known_size(components), "label").drop("label")
 
 
 def game_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:

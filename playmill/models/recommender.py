@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from playmill.models import network
 from playmill.models.neighbours import COLLECTOR_LIKES, nearest_games
 from playmill.operators.ranking import top_per_group, with_positions
+from playmill.operators.sizing import task_count, with_known_size
 from playmill.operators.skew import explode_range, lookup_join
-from playmill.session import shuffle_partitions
 from playmill.sources.dataset import Dataset
 from playmill.sources.scratch import materialize
 
@@ -34,7 +34,8 @@ def _popular_offers(likes: DataFrame, accounts: DataFrame, limit: int) -> DataFr
     games = likes.groupBy("app_id").agg(order, F.lit(1).alias("ties"))
     chart = with_positions(games, "order", then_by=["app_id"]).select("app_id", (F.col("below") + 1).alias("position"))
     positions = explode_range(accounts, F.col("like_count") + limit, "position")
-    return lookup_join(positions, chart, "position").select("user_id", "app_id", (1e-6 / F.col("position")).alias("score"))
+    score = (1e-6 / F.col("position")).alias("score")
+    return lookup_join(positions, with_known_size(chart), "position").select("user_id", "app_id", score)
 
 
 def _best_unliked(offers: DataFrame, limit: int) -> DataFrame:
@@ -59,9 +60,9 @@ def recommend(likes: DataFrame, limit: int = 10) -> DataFrame:
     accounts = likes.groupBy("user_id").agg(F.count("*").alias("like_count"))
 
     # An ordinary account's likes go to one task, which then sums and ranks its offers without shuffling them.
-    collectors = materialize(accounts.filter(F.col("like_count") > COLLECTOR_LIKES))
+    collectors = with_known_size(accounts.filter(F.col("like_count") > COLLECTOR_LIKES))
     ordinary = lookup_join(likes, collectors, "user_id", "left_anti")
-    by_account = ordinary.repartition(shuffle_partitions(likes.sparkSession), "user_id")
+    by_account = ordinary.repartition(task_count(likes), "user_id")
     lists = materialize(_best_unliked(_neighbour_offers(by_account, neighbours, likes), limit))
 
     # Collectors and accounts with a short list are done again, with their offers spread over all tasks.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmill.functions.numbers import clip
+from playmill.operators.sizing import with_known_size
 from playmill.operators.skew import lookup_join
 from playmill.sources.dataset import Dataset
 from playmill.sources.scratch import materialize
@@ -28,7 +29,7 @@ def _profiles(key: str, table: DataFrame, history: DataFrame, prefix: str) -> Da
     attributes = [F.max(name).alias(name) for name in table.columns if name != key]
     tally = [F.count("label").alias(f"{prefix}_verdicts"), F.sum("label").alias(f"{prefix}_positive")]
     rows = table.unionByName(history.select(key, "label"), allowMissingColumns=True)
-    return materialize(rows.dropna(subset=key).groupBy(key).agg(*attributes, *tally))
+    return with_known_size(rows.dropna(subset=key).groupBy(key).agg(*attributes, *tally))
 
 
 def _features(base_rate: float) -> dict[str, Column]:
@@ -75,7 +76,8 @@ def predict_verdicts(reviews: DataFrame, games: DataFrame, users: DataFrame, lea
 
     game_profiles = _profiles("app_id", games.select("app_id", "positive_ratio", "price_final"), history, "game")
     user_profiles = _profiles("user_id", users.select("user_id", "products"), history, "user")
-    joined = lookup_join(lookup_join(rows, game_profiles, "app_id", "left"), user_profiles, "user_id", "left", keys_from=rows)
+    joined = lookup_join(rows, game_profiles, "app_id", "left")
+    joined = lookup_join(joined, user_profiles, "user_id", "left", keys_from=rows)
     features = _features(base_rate)
     examples = materialize(joined.withColumns(features).select(*_RESULT_COLUMNS, "label", *features))
 

@@ -17,8 +17,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmill.operators.skew import HotKeys, fits_broadcast
-from playmill.session import shuffle_partitions
+from playmill.operators.sizing import fits_broadcast, task_count
+from playmill.operators.skew import HotKeys
 from playmill.sources.scratch import materialize, materialize_measuring
 
 logger = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ class _Edges:
     def _layout(self, key: str) -> tuple[HotKeys, DataFrame]:
         if key not in self._layouts:
             hot = HotKeys(self._edges, [key])
-            spread = hot.scatter(self._edges).repartition(shuffle_partitions(self._edges.sparkSession), *hot.join_columns)
+            spread = hot.scatter(self._edges).repartition(task_count(self._edges), *hot.join_columns)
             self._layouts[key] = hot, spread.persist()
         return self._layouts[key]
 
@@ -61,7 +61,8 @@ def _item_equations(edges: _Edges, penalty: float, constant: float, coupling: fl
     """Per item, the ``diagonal``, the ``right_side`` and the ``row_sum`` of the system without users."""
     weight = F.col("weight")
     diagonal, source = F.sum(weight) + penalty, F.sum("target") + constant
-    users = edges.by_user().groupBy("user").agg((source / diagonal).alias("own"), (F.sum(weight) / diagonal).alias("echo"))
+    own, echo = (source / diagonal).alias("own"), (F.sum(weight) / diagonal).alias("echo")
+    users = edges.by_user().groupBy("user").agg(own, echo)
     return (
         edges.join("user", users)
         .groupBy("item")
@@ -118,7 +119,8 @@ def solve_for_items(
                 logger.info("Solved in %d passes", passes)
                 return items.select("item", "degree", "solution")
             items = items.withColumn("direction", correction + norm / previous_norm * direction)
-            items, along = materialize_measuring(_with_image(graph, items, penalty, coupling), curvature=F.sum(direction * image))
+            multiplied = _with_image(graph, items, penalty, coupling)
+            items, along = materialize_measuring(multiplied, curvature=F.sum(direction * image))
             step, previous_norm = norm / along["curvature"], norm
             items = items.withColumns({"solution": solution + step * direction, "residual": residual - step * image})
     raise ArithmeticError(f"No solution within {tolerance} after {MAX_PASSES} passes")

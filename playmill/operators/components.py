@@ -24,7 +24,8 @@ logger = logging.getLogger(__name__)
 
 def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = [F.least("first", "second").alias("first"), F.greatest("first", "second").alias("second")]
-    stored, measured = materialize_measuring(edges.filter("first != second").select(ends).distinct(), edges=F.count("*"))
+    simple = edges.filter("first != second").select(ends).distinct()
+    stored, measured = materialize_measuring(simple, edges=F.count("*"))
     return stored, measured["edges"]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmill.functions.numbers import clip
 from playmill.operators.ranking import mean_position, with_positions
+from playmill.operators.sizing import with_known_size
 from playmill.operators.skew import lookup_join
 
 
@@ -30,12 +31,13 @@ def with_rank_pair(rows: DataFrame, x: str, y: str, groups: Sequence[str] = ())
         .dropna(subset="value")
     )
     positions = with_positions(counts, "value", [*groups, "axis"], then_by=["x_value", "y_value"])
+    ranked = rows
     for axis, column in (("x", x), ("y", y)):
         ranks = positions.filter(F.col("axis") == axis).select(
             *groups, F.col(f"{axis}_value").alias(column), mean_position().alias(f"{axis}_rank")
         )
-        rows = lookup_join(rows, ranks, [*groups, column], "left")
-    return rows
+        ranked = lookup_join(ranked, with_known_size(ranks), [*groups, column], "left", keys_from=rows)
+    return ranked
 
 
 def _varies(name: str) -> Column:

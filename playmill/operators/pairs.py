@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmill.operators.sizing import task_count, with_known_size
 from playmill.operators.skew import lookup_join
-from playmill.session import shuffle_partitions
-from playmill.sources.scratch import materialize
 
 BLOCK_SIZE = 500
 
@@ -24,7 +23,7 @@ def tiled_pairs(rows: DataFrame, group: str, member: str) -> DataFrame:
     """
     large = rows.groupBy(group).agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("blocks")).filter("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
-    placed = lookup_join(rows.select(group, member), materialize(large), group, "left").select(
+    placed = lookup_join(rows.select(group, member), with_known_size(large), group, "left").select(
         group,
         member,
         F.pmod(F.hash(member), blocks).alias("block"),
@@ -33,7 +32,7 @@ def tiled_pairs(rows: DataFrame, group: str, member: str) -> DataFrame:
     is_lower = F.col("block") == F.col("lower")
     tiles = (
         placed.withColumns({"lower": F.least("block", "partner"), "upper": F.greatest("block", "partner")})
-        .repartition(shuffle_partitions(rows.sparkSession), group, "lower", "upper")
+        .repartition(task_count(rows), group, "lower", "upper")
         .groupBy(group, "lower", "upper")
         .agg(
             F.collect_list(F.when(is_lower, F.col(member))).alias("lower_members"),

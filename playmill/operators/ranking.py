@@ -13,9 +13,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmill.operators.sizing import with_known_size
 from playmill.operators.skew import lookup_join
 from playmill.session import shuffle_partitions
-from playmill.sources.scratch import materialize, materialize_measuring
+from playmill.sources.scratch import materialize_measuring
 
 # The most histogram rows of one group that are sorted by a single task without slicing.
 SLICE_ROWS = 100_000
@@ -73,7 +74,7 @@ def mean_position() -> Column:
 def with_average_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add the ascending rank of ``value`` over all rows. Ties share their mean position; nulls get no rank."""
     ranks = with_positions(histogram(rows, value), value).select(value, mean_position().alias(name))
-    return lookup_join(rows, materialize(ranks), value, "left").select(*rows.columns, name)
+    return lookup_join(rows, with_known_size(ranks), value, "left").select(*rows.columns, name)
 
 
 def exact_percentiles(rows: DataFrame, value: str, groups: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
@@ -89,7 +90,8 @@ def exact_percentiles(rows: DataFrame, value: str, groups: Sequence[str], fracti
         return F.least(low + (position - F.floor(position)) * (high - low), high)
 
     positions = with_positions(histogram(rows, value, groups), value, groups)
-    return positions.groupBy(*groups, "total").agg(*(percentile(share).alias(name) for name, share in fractions.items()))
+    percentiles = [percentile(fraction).alias(name) for name, fraction in fractions.items()]
+    return positions.groupBy(*groups, "total").agg(*percentiles)
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.operators.pairs import tiled_pairs
+from playmill.operators.sizing import with_known_size
 from playmill.operators.skew import lookup_join
 from playmill.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ _WIDEST = len(_NARROWER_BEYOND) + 1
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     tokens = sets.select("set_id", F.explode("tokens").alias("token"))
-    frequencies = materialize(tokens.groupBy("token").agg(F.count("*").alias("frequency")))
+    frequencies = with_known_size(tokens.groupBy("token").agg(F.count("*").alias("frequency")))
     ordered = F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"]
     return lookup_join(tokens, frequencies, "token").groupBy("set_id").agg(ordered.alias("tokens"))
 

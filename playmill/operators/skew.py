@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmill.operators.sizing import task_count
 from playmill.session import shuffle_partitions
 
 SALT = "join_salt"
@@ -23,12 +24,6 @@ _RANGE_CHUNK = 10_000
 _SALTS_PER_PARTITION = 8
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 class HotKeys:
     """The keys of a fact table that would each fill half a shuffle partition or more.
 
@@ -95,5 +90,5 @@ def explode_range(rows: DataFrame, count: Column, name: str) -> DataFrame:
     counted = rows.withColumn("range_end", count.cast("bigint")).filter(F.col("range_end") > 0)
     chunks = counted.withColumn("range_start", F.explode(F.sequence(F.lit(1), "range_end", F.lit(_RANGE_CHUNK))))
     numbers = F.sequence("range_start", F.least(F.col("range_start") + (_RANGE_CHUNK - 1), "range_end"))
-    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    spread = chunks.repartition(task_count(rows), *chunks.columns)
     return spread.select(*rows.columns, F.explode(numbers).alias(name))

@@ -24,4 +24,5 @@ def widen_reviews(reviews: DataFrame, games: DataFrame, users: DataFrame, metada
     per_game = largest_per_id(game_rows, "app_id", "price_final", "positive_ratio", "tag_count")
     facts = lookup_join(reviews.select(*_REVIEW_COLUMNS), per_game, "app_id", "left")
     facts = lookup_join(facts, largest_per_id(users, "user_id", "products"), "user_id", "left", keys_from=reviews)
-    return facts.select(*_REVIEW_COLUMNS, "price_final", "positive_ratio", "products", "tag_count").fillna({"tag_count": 0})
+    attributes = ("price_final", "positive_ratio", "products", "tag_count")
+    return facts.select(*_REVIEW_COLUMNS, *attributes).fillna({"tag_count": 0})

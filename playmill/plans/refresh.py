@@ -52,7 +52,9 @@ class RefreshOptions:
     encoding: str = LATIN_1
 
 
-def _phases(warehouse: Warehouse, sources: Mapping[str, CheckedInput], options: RefreshOptions) -> list[dict[str, Step]]:
+def _phases(
+    warehouse: Warehouse, sources: Mapping[str, CheckedInput], options: RefreshOptions
+) -> list[dict[str, Step]]:
     """The steps of a refresh. Those of one phase are independent, and need all earlier phases."""
     csv = {"encoding": options.encoding, "clean": options.clean}
     strict = {"fail_on_reject": options.fail_on_reject}
@@ -114,7 +116,8 @@ def refresh(
             run(name, step, retries - 1)
 
     for phase in _phases(warehouse, sources, options):
-        run_together(spark, {name: partial(run, name, step) for name, step in phase.items() if name not in journal.finished})
+        unfinished = {name: partial(run, name, step) for name, step in phase.items() if name not in journal.finished}
+        run_together(spark, unfinished)
     if is_resumed:
         register_tables(warehouse)
     journal.close()

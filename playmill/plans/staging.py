@@ -27,9 +27,9 @@ from playmill.operators.conversion import (
 from playmill.operators.dedupe import load_first_by_key
 from playmill.operators.skew import lookup_join
 from playmill.plans.per_game import game_ids
-from playmill.schemas import DATED_GAMES, GAMES, REVIEWS, USERS
+from playmill.schemas import DATED_GAMES, GAMES, MALFORMED, REVIEWS, USERS
 from playmill.session import run_together
-from playmill.sources.csv_files import LATIN_1, read_records
+from playmill.sources.csv_files import LATIN_1, read_inferred, read_records
 from playmill.sources.inputs import Input, check_inputs
 from playmill.sources.json_lines import NOT_AN_OBJECT, profile_fields, read_lines, screen_objects, with_members
 from playmill.sources.scratch import materialize
@@ -68,8 +68,8 @@ def load_users(
 
 def load_users_inferred(warehouse: Warehouse, source: Input, *, encoding: str = LATIN_1) -> LoadReport:
     """Stage every account record, with each column stored as integer, float or text, whichever fits all of it."""
-    records = read_records(warehouse.spark, source, encoding=encoding)
-    return warehouse.table(STAGING, "users").replace(convert_leniently(records, infer_schema(records, NUMBER_TYPES)))
+    users = read_inferred(warehouse.spark, source, encoding=encoding, types=NUMBER_TYPES)
+    return warehouse.table(STAGING, "users").replace(users)
 
 
 def screen_reviews(records: DataFrame, *carry: str) -> DataFrame:
@@ -167,7 +167,7 @@ def append_csv(table: Table, source: Input, *, encoding: str = LATIN_1) -> LoadR
     """
     records = read_records(table.spark, source, encoding=encoding)
     schema = table.read().schema if table.exists() else infer_schema(records)
-    if mismatched := set(schema.names) ^ set(records.columns[:-1]):
+    if mismatched := {*schema.names, MALFORMED} ^ set(records.columns):
         raise ValueError(f"The file and {table.layer}.{table.name} differ in the columns {sorted(mismatched)}")
     return table.append(convert_for_insert(records, schema), fail_on_reject=True)
 

@@ -15,6 +15,7 @@ from playmill.operators.conversion import convert_strictly
 from playmill.plans.per_game import largest_per_id
 from playmill.plans.staging import screen_reviews, screen_tag_lists
 from playmill.schemas import DATED_GAMES, REVIEWS, USERS
+from playmill.session import local_table
 from playmill.sources.dataset import Dataset
 from playmill.sources.scratch import materialize
 from playmill.sources.warehouse import QUARANTINE, Warehouse
@@ -37,8 +38,10 @@ def _is_readable(text: str, index: Column, schema: StructType) -> Column:
     """Whether a field has the format of the column at ``index``. Any number will do for an integer column."""
     formats: dict[DataType, list[int]] = {}
     for position, field in enumerate(schema):
-        formats.setdefault(DoubleType() if isinstance(field.dataType, IntegralType) else field.dataType, []).append(position)
-    return F.coalesce(*(F.when(index.isin(used), parse_field(text, form).isNotNull()) for form, used in formats.items()))
+        form = DoubleType() if isinstance(field.dataType, IntegralType) else field.dataType
+        formats.setdefault(form, []).append(position)
+    verdicts = (F.when(index.isin(used), parse_field(text, form).isNotNull()) for form, used in formats.items())
+    return F.coalesce(*verdicts)
 
 
 def profile_columns(records: DataFrame, schema: StructType) -> DataFrame:
@@ -53,7 +56,7 @@ def profile_columns(records: DataFrame, schema: StructType) -> DataFrame:
         .agg(F.count("*").alias("fields"))
     )
     # One weightless entry per column makes a file without records report zeros.
-    placeholders = records.sparkSession.range(len(schema), numPartitions=1).select(F.col("id").cast("int").alias("index"))
+    placeholders = local_table(records.sparkSession, index=range(len(schema)))
     return (
         texts.unionByName(placeholders, allowMissingColumns=True)
         .withColumn("missing", is_missing("text"))
@@ -79,7 +82,7 @@ def account_for_cleaning(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     warehouse.table(QUARANTINE, CLEANING_REMOVALS).replace(trace.filter(F.col("step") != cleaning.KEPT))
     steps = (cleaning.INCOMPLETE, cleaning.DUPLICATE, cleaning.UNCONVERTIBLE, cleaning.KEPT)
     counts = [F.sum(F.when(F.col("step") == step, F.col("record_count"))).alias(f"{step}_count") for step in steps]
-    every_file = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(delivery))).alias("table_name"))
+    every_file = local_table(warehouse.spark, table_name=list(delivery))
     return (
         trace.unionByName(every_file, allowMissingColumns=True)
         .groupBy("table_name")
@@ -100,8 +103,8 @@ def price_changes(games: DataFrame, records: DataFrame) -> DataFrame:
     )
     has_changed = ~F.col("old_price").eqNullSafe(F.col("new_price"))
     status = F.when(F.col("is_listed").isNull(), "new").when(has_changed, "changed")
-    compared = delivered.join(stored, "app_id", "left").select("app_id", status.alias("status"), "old_price", "new_price")
-    return compared.dropna(subset="status")
+    compared = delivered.join(stored, "app_id", "left").withColumn("status", status)
+    return compared.dropna(subset="status").select("app_id", "status", "old_price", "new_price")
 
 
 def delivery_profile(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def reconcile_review_counts(users: DataFrame, reviews: DataFrame) -> DataFrame:
     stated = largest_per_id(users, "user_id", "reviews").select(
         "user_id", F.col("reviews").alias("stated_reviews"), F.lit(True).alias("is_known")
     )
-    found = reviews.dropna(subset="user_id").groupBy("user_id").agg(F.count_distinct("review_id").alias("found_reviews"))
+    signed = reviews.dropna(subset="user_id")
+    found = signed.groupBy("user_id").agg(F.count_distinct("review_id").alias("found_reviews"))
     status = (
         F.when(F.col("is_known").isNull(), "unknown_user")
         .when(F.col("stated_reviews").isNull(), "unstated")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from playmill.functions.duckdb_sql import band, time
 from playmill.plans.duckdb_sql import GAME_PLAYTIME, mean_rank
 
-DISTINCT_GAME_TAGS = "SELECT DISTINCT * FROM (SELECT app_id, unnest(tags) AS tag FROM games_metadata) WHERE tag IS NOT NULL"
+DISTINCT_GAME_TAGS = """
+SELECT DISTINCT * FROM (SELECT app_id, unnest(tags) AS tag FROM games_metadata) WHERE tag IS NOT NULL
+"""
 
 _RATED_AND_PLAYED = f"""
 SELECT app_id, x, avg_hours AS y
@@ -158,7 +160,8 @@ APPROVAL_BY_PLAYTIME_DECILE = """
 SELECT (1 + 10 * below // total)::INT AS decile, count(*) AS review_count, avg(is_recommended::INT) AS positive_share,
        avg(hours) AS avg_hours
 FROM (
-    SELECT *, rank() OVER (PARTITION BY app_id ORDER BY hours) - 1 AS below, count(*) OVER (PARTITION BY app_id) AS total
+    SELECT *, rank() OVER (PARTITION BY app_id ORDER BY hours) - 1 AS below,
+           count(*) OVER (PARTITION BY app_id) AS total
     FROM recommendations WHERE COLUMNS(['app_id', 'hours', 'is_recommended']) IS NOT NULL
 ) GROUP BY decile
 """

@@ -14,6 +14,7 @@ from playmill.functions.numbers import clip
 from playmill.functions.temporal import calendar_day, month_start
 from playmill.operators.skew import lookup_join
 from playmill.plans.per_game import largest_per_id, tag_occurrences, tag_sets
+from playmill.session import local_table
 from playmill.sources.dataset import Dataset
 from playmill.sources.warehouse import STATE, Warehouse
 
@@ -55,11 +56,15 @@ def roll_up_reviewers(sketches: DataFrame) -> DataFrame:
     first_day = F.col("review_month").cast("string")
     level = F.when(F.col("month").isNotNull(), "month").when(F.col("year").isNotNull(), "year").otherwise("all")
     return (
-        sketches.withColumns({"year": F.substring_index(first_day, "-", 1), "month": F.substring_index(first_day, "-", 2)})
+        sketches.withColumn("year", F.substring_index(first_day, "-", 1))
+        .withColumn("month", F.substring_index(first_day, "-", 2))
         .rollup("year", "month")
         .agg(*_merged_summaries())
         .select(
-            level.alias("level"), F.coalesce("month", "year", F.lit("all")).alias("period"), "review_count", "approx_reviewers"
+            level.alias("level"),
+            F.coalesce("month", "year", F.lit("all")).alias("period"),
+            "review_count",
+            "approx_reviewers",
         )
     )
 
@@ -83,7 +88,8 @@ def approx_hours_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.count("*").alias("review_count"),
             F.percentile_approx("hours", list(shares.values()), QUANTILE_ACCURACY).alias("quantiles"),
         )
-        .select("positive_ratio", "review_count", *(F.col("quantiles")[at].alias(name) for at, name in enumerate(shares)))
+        .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(shares)})
+        .drop("quantiles")
     )
 
 
@@ -107,18 +113,17 @@ def _on_quantile_grid(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Cuts are taken separately for each pattern of nulls, which keeps the cells small among the rows of any pair.
     """
-    steps = [step / _GRID_STEPS for step in range(1, _GRID_STEPS)]
-    fractions = F.expr(f"array({', '.join(f'{step}D' for step in steps)})")
+    # Adding zero turns a negative zero, which the grid would tell apart, into a positive one.
+    numbers = rows.select(*((F.col(name) + 0.0).alias(name) for name in columns))
+    fractions = F.expr(f"array({', '.join(f'{step} / {_GRID_STEPS}' for step in range(1, _GRID_STEPS))})")
     sketches = [F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias(name) for name in columns]
-    patterns = rows.groupBy(*map(F.isnull, columns)).agg(*sketches).take(2 ** len(columns))
+    patterns = numbers.groupBy(*map(F.isnull, columns)).agg(*sketches).take(2 ** len(columns))
     edges = []
     for name in columns:
-        cuts = {float(cut) for pattern in patterns for cut in pattern[name] or ()} or {0.0}
+        cuts = {cut for pattern in patterns for cut in pattern[name] or ()} or {0.0}
         edges.append(sorted({-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf}))
     cells = [f"{name}_cell" for name in columns]
-    # Adding zero turns a negative zero, which the grid would tell apart, into a positive one.
-    numbers = rows.select(*((F.col(name) + 0.0).alias(name) for name in columns))
-    grid = Bucketizer(splitsArray=[[edge + 0.0 for edge in axis] for axis in edges], inputCols=columns, outputCols=cells)
+    grid = Bucketizer(splitsArray=edges, inputCols=columns, outputCols=cells)
     return grid.transform(numbers).select(cells).toDF(*columns)
 
 
@@ -130,9 +135,9 @@ def approx_rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFra
     """
     pairs = list(combinations(columns, 2))
     cells = _on_quantile_grid(rows, columns).select(
-        F.posexplode(F.array(*(F.struct(F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs))).alias("pair", "cell")
+        F.posexplode(F.array(*(F.array(*pair) for pair in pairs))).alias("pair", "cell")
     )
-    cross_table = cells.select("pair", "cell.*").dropna().groupBy("pair", "x", "y").count()
+    cross_table = cells.selectExpr("pair", "cell[0] AS x", "cell[1] AS y").dropna().groupBy("pair", "x", "y").count()
 
     def centred_rank(axis: str) -> Column:
         up_to = F.sum("count").over(Window.partitionBy("pair").orderBy(axis))
@@ -141,7 +146,7 @@ def approx_rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFra
 
     x, y, count = F.col("x_rank"), F.col("y_rank"), F.col("count")
     coefficient = F.try_divide(F.sum(count * x * y), F.sqrt(F.sum(count * x * x) * F.sum(count * y * y)))
-    every_pair = rows.sparkSession.range(len(pairs), numPartitions=1).select(F.col("id").cast("int").alias("pair"))
+    every_pair = local_table(rows.sparkSession, pair=range(len(pairs)))
     names = F.lit([list(pair) for pair in pairs])[F.col("pair")]
     return (
         cross_table.withColumns({"x_rank": centred_rank("x"), "y_rank": centred_rank("y")})

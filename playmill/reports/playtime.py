@@ -27,7 +27,8 @@ def average_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
 def hours_percentiles_per_game(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each game's exact median and spread of playtime, which a few extreme players can't distort."""
     reviews = Dataset(spark, sf_dir).reviews.dropna(subset="app_id")
-    return ranking.exact_percentiles(reviews, "hours", ["app_id"], PERCENTILES).withColumnRenamed("total", "review_count")
+    percentiles = ranking.exact_percentiles(reviews, "hours", ["app_id"], PERCENTILES)
+    return percentiles.withColumnRenamed("total", "review_count")
 
 
 def approval_by_playtime_decile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,7 +77,10 @@ def tag_rating_hours_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (
         correlation.with_rank_pair(games, "positive_ratio", "compared_hours", ["tag"])
         .groupBy("tag")
-        .agg(F.count("*").alias("game_count"), F.round(correlation.pearson("x_rank", "y_rank"), 9).alias("spearman_corr"))
+        .agg(
+            F.count("*").alias("game_count"),
+            F.round(correlation.pearson("x_rank", "y_rank"), 9).alias("spearman_corr"),
+        )
         .filter(F.col("game_count") >= 2)
     )
 
@@ -97,7 +101,7 @@ def correlation_bootstrap(spark: SparkSession, sf_dir: str, resamples: int = 500
     come out of one aggregation. Draws are hashes of the listing, which makes the interval repeatable.
     """
     data = Dataset(spark, sf_dir)
-    listings = listing_playtime(without_add_ons(data.games), playtime_per_game(data.reviews))
+    listings = materialize(listing_playtime(without_add_ons(data.games), playtime_per_game(data.reviews)))
     is_original = F.col("resample") == 0
     marts = (
         explode_range(listings, F.col("listings"), "copy")

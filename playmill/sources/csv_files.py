@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import DataType, TimestampNTZType
 
 from playmill.functions.fields import quoted
 from playmill.functions.temporal import timestamp_text
+from playmill.operators.conversion import INFERRED_TYPES, convert_leniently, infer_schema
+from playmill.operators.screening import RESERVED_COLUMNS
 from playmill.schemas import MALFORMED, text_columns
 from playmill.sources import files
 from playmill.sources.inputs import ORIGIN, CheckedInput, Input, check_input, with_position
@@ -65,11 +67,21 @@ def read_records(
     columns = list(columns or written_as)
     if absent := [name for name in columns if name not in written_as]:
         raise HeaderError(f"{source.path} has no column {', '.join(absent)}")
+    if reserved := [name for name in columns if name.lower() in (MALFORMED, *RESERVED_COLUMNS)]:
+        raise HeaderError(f"{source.path} uses the reserved column name {', '.join(reserved)}")
     records = spark.read.options(**options).schema(text_columns([*header, MALFORMED])).csv(source.path)
     fields = [*(f"{quoted(written_as[name])} AS {quoted(name)}" for name in columns), MALFORMED]
     return with_position(records.selectExpr(*fields, *ORIGIN)) if in_order else records.selectExpr(*fields)
 
 
+def read_inferred(
+    spark: SparkSession, source: Input, *, encoding: str = LATIN_1, types: Sequence[DataType] = INFERRED_TYPES
+) -> DataFrame:
+    """Any headed CSV input, with each column in the first of ``types`` that fits all its fields, or else as text."""
+    records = read_records(spark, source, encoding=encoding)
+    return convert_leniently(records, infer_schema(records, types))
+
+
 def stream_records(
     spark: SparkSession, folder: str, columns: Sequence[str], *, encoding: str = LATIN_1, **source_options: str
 ) -> DataFrame:

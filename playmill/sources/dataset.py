@@ -29,7 +29,12 @@ TABLES = {
     "raw_metadata": _delivered("line"),
 }
 
-_STAGING_NAMES = {"games": "games", "recommendations": "recommendations", "users": "users", "games_metadata": "metadata"}
+_STAGING_NAMES = {
+    "games": "games",
+    "recommendations": "recommendations",
+    "users": "users",
+    "games_metadata": "metadata",
+}
 
 
 class Dataset:
@@ -51,17 +56,22 @@ class Dataset:
 
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema."""
+        stored, declared = self._as_stored(table), TABLES[table]
         if not self._is_warehouse:
-            return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+            return stored
         # Staging types depend on the loader that was used.
-        staged = self.spark.read.parquet(self.path(table), recursiveFileLookup=True)
-        return staged.select([staged[field.name].try_cast(field.dataType).alias(field.name) for field in TABLES[table]])
+        return stored.select([stored[field.name].try_cast(field.dataType).alias(field.name) for field in declared])
+
+    def _as_stored(self, table: str) -> DataFrame:
+        if self._is_warehouse:
+            return self.spark.read.parquet(self.path(table), recursiveFileLookup=True).select(TABLES[table].names)
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
     def as_staging(self, *tables: str) -> Warehouse:
         """A temporary warehouse whose staging layer is the named typed tables, read in place."""
         warehouse = Warehouse.temporary(self.spark)
         for table in tables:
-            warehouse.publish(STAGING, _STAGING_NAMES[table], self.path(table), TABLES[table])
+            warehouse.publish(STAGING, _STAGING_NAMES[table], self.path(table), self._as_stored(table).schema)
         return warehouse
 
     @property

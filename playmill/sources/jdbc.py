@@ -6,9 +6,9 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType, VarcharType
+from pyspark.sql.types import ArrayType, StringType, StructType, TimestampNTZType, VarcharType
 
 from playmill.functions.fields import quoted
 from playmill.functions.temporal import whole_seconds
@@ -34,12 +34,13 @@ class LoadMismatchError(RuntimeError):
 class Database:
     """A JDBC connection. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
 
-    No more than ``max_connections`` tasks talk to the database at once.
+    No more than ``max_connections`` tasks talk to the database at once, moving ``batch_rows`` rows at a time.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
+    batch_rows: int = 10_000
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
@@ -62,40 +63,49 @@ class Database:
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
         """A reader that is connected to this database."""
-        return spark.read.format("jdbc").options(url=self.url, **{"preferTimestampNTZ": "true", **self.options})
+        reader = spark.read.format("jdbc").options(url=self.url, fetchsize=self.batch_rows, preferTimestampNTZ=True)
+        return reader.options(**self.options)
+
+    def writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
+        """A writer of the rows to a table of this database."""
+        limits = {"batchsize": self.batch_rows, "numPartitions": self.max_connections}
+        return rows.write.format("jdbc").options(url=self.url, dbtable=table, **limits).options(**self.options)
 
     def quote(self, spark: SparkSession, column: str) -> str:
         """A column name as this database's SQL must spell it; Spark creates columns with quoted names."""
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
 
-def _as_declared(declared: StructField) -> Column:
-    if isinstance(declared.dataType, ArrayType):
-        return F.to_json(quoted(declared.name))
-    if isinstance(declared.dataType, TimestampNTZType):
-        return whole_seconds(quoted(declared.name))
-    return F.col(quoted(declared.name)).cast(StringType() if _is_bounded_text(declared) else declared.dataType)
+def _for_database(rows: DataFrame) -> DataFrame:
+    """The rows with timestamps cut to whole seconds, and lists, which many databases lack, as JSON text."""
+    renderers = {TimestampNTZType: whole_seconds, ArrayType: F.to_json}
+    affected = [column for column in rows.schema if type(column.dataType) in renderers]
+    return rows.withColumns({column.name: renderers[type(column.dataType)](quoted(column.name)) for column in affected})
 
 
-def _is_bounded_text(declared: StructField) -> bool:
-    return isinstance(declared.dataType, VarcharType)
+def append_rows(rows: DataFrame, database: Database, table: str) -> None:
+    """Append rows, creating the table on first use. A task that is run again after its commit appends twice."""
+    database.writer(_for_database(rows), table).mode("append").save()
 
 
-def bulk_load(rows: DataFrame, database: Database, table: str, schema: StructType, *, batch_size: int = 10_000) -> int:
+def bulk_load(rows: DataFrame, database: Database, table: str, schema: StructType) -> int:
     """Drop and recreate a table with the declared types, load the rows and return how many there are.
 
-    Timestamps are cut to whole seconds and lists become JSON text. Each task commits on its own, so one that
-    is run again after its commit doubles its rows. The stored rows are therefore counted, and a load that
-    doesn't add up is repeated once before ``LoadMismatchError`` is raised.
+    Each task commits on its own, so one that is run again after its commit doubles its rows. The stored rows
+    are therefore counted, and a load that doesn't add up is repeated once before ``LoadMismatchError`` is raised.
     """
-    bounded_text = [f"{column.name} {column.dataType.simpleString()}" for column in schema if _is_bounded_text(column)]
-    options = {"url": database.url, "dbtable": table, "batchsize": batch_size, "numPartitions": database.max_connections}
-    if bounded_text:
-        options["createTableColumnTypes"] = ", ".join(bounded_text)
-    typed = rows.select([_as_declared(column).alias(column.name) for column in schema])
+    # Spark can't cast to bounded text, so those columns are sent as plain text and declared separately.
+    bounded = [column for column in schema if isinstance(column.dataType, VarcharType)]
+    sent_as = {column.name: StringType() if column in bounded else column.dataType for column in schema}
+    typed = _for_database(rows.select([F.col(quoted(name)).cast(data_type) for name, data_type in sent_as.items()]))
+    writer = database.writer(typed, table).mode("overwrite")
+    if bounded:
+        declarations = (f"{quoted(column.name)} {column.dataType.simpleString()}" for column in bounded)
+        writer = writer.option("createTableColumnTypes", ", ".join(declarations))
+
     sent = typed.count()
     for _ in range(2):
-        typed.write.format("jdbc").options(**{**options, **database.options}).mode("overwrite").save()
+        writer.save()
         (stored,) = read_query(rows.sparkSession, database, f"SELECT COUNT(*) AS stored_rows FROM {table}").first()
         if stored == sent:
             logger.info("%s: %d rows loaded", table, sent)
@@ -104,15 +114,13 @@ def bulk_load(rows: DataFrame, database: Database, table: str, schema: StructTyp
     raise LoadMismatchError(f"{table} holds {stored} rows after {sent} were sent")
 
 
-def read_query(
-    spark: SparkSession, database: Database, query: str, *, split_by: str | None = None, fetch_size: int = 10_000
-) -> DataFrame:
+def read_query(spark: SparkSession, database: Database, query: str, *, split_by: str | None = None) -> DataFrame:
     """The result of a database query.
 
     Name a numeric result column as ``split_by`` to read ranges of it side by side. The outer ranges are
     open-ended and the first also takes nulls, so every row is read exactly once.
     """
-    reader = database.reader(spark).options(dbtable=f"({query}) query_result", fetchsize=fetch_size)
+    reader = database.reader(spark).option("dbtable", f"({query}) query_result")
     if split_by is None:
         return reader.load()
     column = database.quote(spark, split_by)

@@ -60,7 +60,8 @@ def _changed_sessions(activity: DataFrame) -> DataFrame:
     days = activity.groupBy("user_id", "day").agg(*_combined())
     in_order = Window.partitionBy("user_id").orderBy("day")
     follows_gap = F.col("session_start") > F.lag("session_end").over(in_order) + F.lit(SESSION_GAP)
-    numbered = days.withColumn("follows_gap", follows_gap).withColumn("session", F.count_if("follows_gap").over(in_order))
+    marked = days.withColumn("follows_gap", follows_gap)
+    numbered = marked.withColumn("session", F.count_if("follows_gap").over(in_order))
     sessions = numbered.groupBy("user_id", "session").agg(*_combined()).filter("is_new").drop("session", "is_new")
     start_day = calendar_day("session_start")
     return sessions.withColumns({"start_day": start_day, "start_year": F.year(start_day)})

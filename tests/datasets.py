@@ -16,8 +16,10 @@ from playmill.sources.dataset import TABLES
 BIG = 2**63 - 1
 GAME_IDS = [None, -5, 0, 1, 1, 1, 2**53 + 1, BIG, *range(2, 24)]
 USER_IDS = [None, -1, 1, 1, 1, 1, 1, 1, BIG, *range(2, 30)]
-TAGS = ["Action", "action", "Action ", "", None, "Café", "Cafe\N{COMBINING ACUTE ACCENT}", "\U0001f419", "Ａ", 'a,"b"', "Indie", "RPG"]
-TITLES = [None, "", "NA", "Alpha", " pad ", "bundlcake", "My SOUNDTRACK", "Soundtrac\N{KELVIN SIGN}", "Café", "\U0001f419" * 255]
+TAGS = ["Action", "action", "Action ", "", None, "Café", "Cafe\N{COMBINING ACUTE ACCENT}", "\U0001f419", "Ａ"]
+TAGS += ['a,"b"', "Indie", "RPG"]
+TITLES = [None, "", "NA", "Alpha", " pad ", "bundlcake", "My SOUNDTRACK", "Soundtrac\N{KELVIN SIGN}"]
+TITLES += ["Café", "\U0001f419" * 255]
 TITLES += ["x" * 256, 'Be, "Gold"', "two\nlines", "cr\r\nlf", "back\\slash\\", "#hash"]
 PRICES = [None, -0.0, 0.0, 0.99, 1.0, 2.0, 2.01, 9.99, 40.0, 40.5, 41.0, 45.99, 110.0, 111.0, 300.0, 300.01, 1e21]
 TIMES = ["2020-01-31", "2021-03-14 02:30:00", "2019-12-31T23:59:59.999", " 2022-02-28 ", "2024-02-29"]
@@ -51,7 +53,8 @@ def _with_repeats(draw, rows):
 
 def awkward_reviews(draw, count):
     """Reviews with nulls, repeats, heavy ties, a hot game, and times in a daylight-saving gap."""
-    moments = [datetime(2021, 3, 14, 2, 30), datetime(2021, 11, 7, 1, 30, 0, 999_999), datetime(1969, 12, 31, 23, 59, 59, 5)]
+    moments = [datetime(2021, 3, 14, 2, 30), datetime(2021, 11, 7, 1, 30, 0, 999_999)]
+    moments += [datetime(1969, 12, 31, 23, 59, 59, 5)]
     moments += [datetime(2022, 12, 25) + timedelta(hours=12 * step) for step in range(30)]
     moments += [datetime(2023, 6, 30), datetime(2023, 7, 1), datetime(2023, 9, 3), None]
     rows = [
@@ -72,7 +75,8 @@ def awkward_reviews(draw, count):
 
 def _json_line(draw):
     app_id = draw.choice([*GAME_IDS, 70, 71, "20", " +21 ", "5.9", "x", 5.9, -0.5, True, False, [1], {"a": 1}, 2**63])
-    tags = draw.choice([draw.choices(TAGS, k=draw.randrange(4))] * 6 + [None, '["a"]', {"a": 1}, [1, True, ["x"], {"b": 2}]])
+    odd_tags = [None, '["a"]', {"a": 1}, [1, True, ["x"], {"b": 2}]]
+    tags = draw.choice([draw.choices(TAGS, k=draw.randrange(4))] * 6 + odd_tags)
     line = json.dumps({"app_id": app_id, "note": 'a "tags": 1', "tags": tags}, ensure_ascii=draw.random() < 0.5)
     variants = ["", " ", line[:-1], line + "x", f"[{line}]", "7", '{"app_id": 3}', '{"tags": ["Early"], ' + line[1:]]
     variants += ['{"Tags": 1.0, "a.b": {"app_id": 1}, "": null, ' + line[1:], line.replace("app_id", "app\\u005fid")]
@@ -124,7 +128,8 @@ def awkward_tables(seed=7):
         for _ in range(120)
     ]
     raw_reviews = [
-        (integer(*GAME_IDS), integer(0, 3), integer(0, 1), time(), flag(), number(), integer(*USER_IDS), integer(*range(500, 700)))
+        (integer(*GAME_IDS), integer(0, 3), integer(0, 1), time(), flag(), number())
+        + (integer(*USER_IDS), integer(*range(500, 700)))
         for _ in range(400)
     ]
     counts = [None, -1, 0, 1, 9, 10, 99, 100, 1000]

@@ -36,7 +36,8 @@ def test_a_refreshed_warehouse_answers_sql_reports_and_exports(spark, warehouse,
     assert run("sql", f"SELECT spearman_corr FROM {warehouse.name}_mart.rating_hours_correlation") == 0
     assert "0.875" in capsys.readouterr().out
 
-    assert main(["report", "hours_by_rating", "--data", warehouse.root, "--output", str(tmp_path / "report")], spark) == 0
+    report = ["report", "hours_by_rating", "--data", warehouse.root, "--output", str(tmp_path / "report")]
+    assert main(report, spark) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "report")), deliveries.HOURS_MART)
 
     assert run("export", "--table", "core.users", "--csv", tmp_path / "export") == 0

@@ -91,7 +91,9 @@ def test_rank_correlations_with_a_narrow_range_rare_values_and_few_complete_rows
 
 
 def test_bootstrap_interval_matches_an_independent_resampling(spark, medium_data):
-    sql = f"SELECT positive_ratio, coalesce(avg_hours, 0) FROM ({RETAINED_GAMES}) LEFT JOIN ({GAME_PLAYTIME}) USING (app_id)"
+    sql = f"""
+    SELECT positive_ratio, coalesce(avg_hours, 0) FROM ({RETAINED_GAMES}) LEFT JOIN ({GAME_PLAYTIME}) USING (app_id)
+    """
     ratios, hours = np.array(exact_rows(sql, medium_data), dtype=float).T
     levels, level_of = np.unique(ratios, return_inverse=True)
     coefficients = []

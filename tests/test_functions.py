@@ -30,7 +30,8 @@ def assert_maps(spark, function, input_type, cases):
 
 
 def test_only_exact_tokens_are_missing(spark):
-    cases = dict.fromkeys([None, "", "NA", "#N/A N/A", "-1.#QNAN"], True) | dict.fromkeys([" ", " NA", "na", "0"], False)
+    cases = dict.fromkeys([None, "", "NA", "#N/A N/A", "-1.#QNAN"], True)
+    cases |= dict.fromkeys([" ", " NA", "na", "0"], False)
     assert_maps(spark, fields.is_missing, "string", cases)
 
 
@@ -41,7 +42,8 @@ def test_numbers(spark):
 
 
 def test_whole_numbers_keep_every_digit(spark):
-    cases = {"12.0": 12, " +007 ": 7, "1.25e2": 125, "-.0": 0, "0e999999999": 0, f"{BIG}.000": BIG, f"{-BIG - 1}": -BIG - 1}
+    cases = {"12.0": 12, " +007 ": 7, "1.25e2": 125, "-.0": 0, "0e999999999": 0}
+    cases |= {f"{BIG}.000": BIG, f"{-BIG - 1}": -BIG - 1}
     refused = ["1.5", "1.0000000000000000000000001", "1e-99999999", f"{BIG + 1}", "1e19", "12k"]
     assert_maps(spark, fields.parse_integer, "string", cases | dict.fromkeys(refused))
 
@@ -55,9 +57,11 @@ def test_fractions_are_cut_toward_zero_before_the_range_check(spark):
 @given(texts=st.lists(NUMBER_TEXTS, min_size=100, max_size=100))
 def test_integers_agree_with_exact_arithmetic(spark, texts):
     exact = {text: Fraction(text) if re.match(r" ?[+-]?\.?[0-9]", text) else None for text in texts}
-    cut = {text: math.trunc(value) if value is not None and -BIG - 2 < value < BIG + 1 else None for text, value in exact.items()}
+    fitting = {text: value for text, value in exact.items() if value is not None and -BIG - 2 < value < BIG + 1}
+    cut = dict.fromkeys(exact) | {text: math.trunc(value) for text, value in fitting.items()}
     assert_maps(spark, partial(fields.parse_integer, cut_fraction=True), "string", cut)
-    assert_maps(spark, fields.parse_integer, "string", {text: cut[text] if cut[text] == exact[text] else None for text in cut})
+    whole = dict.fromkeys(exact) | {text: int(value) for text, value in fitting.items() if value.denominator == 1}
+    assert_maps(spark, fields.parse_integer, "string", whole)
 
 
 def test_flags(spark):
@@ -89,7 +93,8 @@ def test_decimals_are_the_shortest_that_read_back(spark):
 def test_bounded_text_counts_code_points_and_is_never_shortened(spark):
     cases = {"\U0001f419" * 5: "\U0001f419" * 5, "NA": "NA", "five  ": None}
     assert_maps(spark, partial(assign, source=StringType(), target=VarcharType(5)), "string", cases)
-    assert_maps(spark, partial(assign, source=BooleanType(), target=VarcharType(5)), "boolean", {False: "false", None: None})
+    flag_as_text = partial(assign, source=BooleanType(), target=VarcharType(5))
+    assert_maps(spark, flag_as_text, "boolean", {False: "false", None: None})
 
 
 def test_a_type_without_a_text_format_is_refused(spark):

@@ -16,18 +16,27 @@ from tests.comparing import assert_rows
 from tests.datasets import frame
 
 JANUARY, FEBRUARY, MARCH = (date(2023, month, 1) for month in (1, 2, 3))
-STORED = [(1, JANUARY, 1.0), (1, JANUARY, 1.0), (None, JANUARY, 2.0), (2, FEBRUARY, 3.0), (3, MARCH, 4.0), (4, None, 5.0)]
-DELIVERED = [("1", "2023-01-09", "6"), ("2", "2023-01-09", "7"), ("5", "soon", "8"), ("5", "2023-01-09", ""), ("3", "", "bad")]
-MERGED = [(1, JANUARY, 6.0), (None, JANUARY, 2.0), (2, JANUARY, 7.0), (3, MARCH, 4.0), (4, None, 5.0), (5, JANUARY, None)]
+
+# Each row is a review's id, date and hours.
+STORED = [(1, JANUARY, 1.0), (1, JANUARY, 1.0), (None, JANUARY, 2.0), (2, FEBRUARY, 3.0), (3, MARCH, 4.0)]
+STORED += [(4, None, 5.0)]
+DELIVERED = [("1", "2023-01-09", "6"), ("2", "2023-01-09", "7"), ("5", "soon", "8"), ("5", "2023-01-09", "")]
+DELIVERED += [("3", "", "bad")]
+MERGED = [(1, JANUARY, 6.0), (None, JANUARY, 2.0), (2, JANUARY, 7.0), (3, MARCH, 4.0)]
+MERGED += [(4, None, 5.0), (5, JANUARY, None)]
 
 
 @pytest.fixture
 def received(spark, warehouse):
     """Fills the review store, and returns the sound rows of a delivery for it."""
-    stored = [{"review_id": key, "date": day and datetime(day.year, day.month, 15), "hours": hours} for key, day, hours in STORED]
+    stored = [
+        {"review_id": key, "date": day and datetime(day.year, day.month, 15), "hours": hours}
+        for key, day, hours in STORED
+    ]
     incremental.create_review_store(warehouse, frame(spark, REVIEWS, stored))
     records = [("1", "0", "0", day, "true", hours, "1", key, line) for line, (key, day, hours) in enumerate(DELIVERED)]
-    return incremental.receive_reviews(warehouse, frame(spark, text_columns(REVIEWS.names).add("position", "long"), records), "d1")
+    numbered = frame(spark, text_columns(REVIEWS.names).add("position", "long"), records)
+    return incremental.receive_reviews(warehouse, numbered, "d1")
 
 
 def contents(warehouse):
@@ -68,7 +77,8 @@ def test_a_merge_that_stops_in_the_middle_of_a_swap_loses_nothing(spark, warehou
 def test_only_the_first_record_of_an_unseen_review_is_appended(warehouse, received):
     untouched = files_of(warehouse, JANUARY)
     added = incremental.append_unseen_reviews(warehouse, received)
-    assert_rows(incremental.monthly_counts(warehouse, added), [(JANUARY, 3, 0), (FEBRUARY, 1, 0), (MARCH, 1, 0), (None, 2, 1)])
+    counts = [(JANUARY, 3, 0), (FEBRUARY, 1, 0), (MARCH, 1, 0), (None, 2, 1)]
+    assert_rows(incremental.monthly_counts(warehouse, added), counts)
     assert incremental.append_unseen_reviews(warehouse, received).isEmpty()
     assert_rows(contents(warehouse), [*STORED, (5, None, 8.0)])
     assert files_of(warehouse, JANUARY) == untouched

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from playmill.schemas import METADATA, REVIEWS, USERS
 from playmill.sources import jdbc
-from playmill.sources.jdbc import Database, LoadMismatchError, bulk_load, read_query
+from playmill.sources.jdbc import Database, LoadMismatchError, append_rows, bulk_load, read_query
 from tests.comparing import assert_rows
 from tests.datasets import BIG, frame
 
@@ -45,6 +45,12 @@ def test_declared_types_apply_and_an_unfit_value_raises(spark):
         bulk_load(rows, DATABASE, "titles", declared)
 
 
+def test_appending_creates_the_table_and_then_adds_to_it(spark):
+    for _ in range(2):
+        append_rows(frame(spark, USERS, [(1, 2, None)]), DATABASE, "appended")
+    assert_rows(read_query(spark, DATABASE, "SELECT * FROM appended"), [(1, 2, None)] * 2)
+
+
 def test_lists_are_stored_as_json(spark):
     bulk_load(frame(spark, METADATA, [(1, ["a", None])]), DATABASE, "tags", METADATA)
     assert_rows(read_query(spark, DATABASE, "SELECT * FROM tags"), [(1, '["a",null]')])

@@ -18,7 +18,7 @@ from tests.datasets import BIG, frame
 
 JSON_TYPES = {str: "string", int: "integer", float: "float", bool: "boolean", list: "array", dict: "object"}
 VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text('a"\\[{:,é\n'),
+    st.none() | st.booleans() | st.integers() | st.floats(-1e300, 1e300) | st.text('a"\\[{:,é\n'),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=2), inner, max_size=3),
     max_leaves=4,
 )
@@ -32,11 +32,13 @@ def lines_of(spark, lines):
 def test_names_and_types_agree_with_the_standard_parser(spark, records):
     members = object_members("line")
     parsed = lines_of(spark, map(json.dumps, records)).select(members["name"], members["json_type"])
-    assert_rows(parsed, [(list(record), [JSON_TYPES.get(type(value), "null") for value in record.values()]) for record in records])
+    types = [[JSON_TYPES.get(type(value), "null") for value in record.values()] for record in records]
+    assert_rows(parsed, zip(map(list, records), types, strict=True))
 
 
 def test_only_a_whole_valid_object_has_members(spark):
-    broken = ["", " ", "7", "null", '"{}"', "[]", "[{}]", '{"a":1', '{"a":"b', '{"a":1,}', '{"a":01}', '{"a":NaN}', "{'a':1}"]
+    broken = ["", " ", "7", "null", '"{}"', "[]", "[{}]", '{"a":1', '{"a":"b']
+    broken += ['{"a":1,}', '{"a":01}', '{"a":NaN}', "{'a':1}"]
     broken += ['{"a":"\\x"}', '{"a":"\t"}', "{} x", "{}{}", "{},{}", "{}]", '{},{"end":0}]', "{},", '{} "']
     parsed = lines_of(spark, [*broken, " {} \r"]).select("line", F.size(object_members("line")))
     assert dict(rows_of(parsed)) == dict.fromkeys(broken) | {" {} \r": 0}

@@ -18,6 +18,8 @@ from playmill.sources.dataset import Dataset
 from tests.comparing import assert_matches_sql, assert_rows, exact_rows, rows_of
 from tests.datasets import write_dataset
 
+LIKES = "SELECT user_id, app_id FROM recommendations WHERE is_recommended AND user_id NOT NULL AND app_id NOT NULL"
+
 
 def grouped(rows):
     groups = defaultdict(set)
@@ -40,13 +42,14 @@ def tag_matrix(tags_of):
 
 
 def test_pagerank_matches_power_iteration(spark, any_data):
-    sql = "SELECT DISTINCT user_id, app_id FROM recommendations WHERE is_recommended AND COLUMNS('user_id|app_id') NOT NULL"
+    sql = f"SELECT DISTINCT * FROM ({LIKES})"
     game_ids, users, games = indexed_edges(exact_rows(sql, any_data))
     likes, fans, scores = np.bincount(users), np.bincount(games), np.ones(len(game_ids))
     for _ in range(100):
         user_scores = 0.15 + 0.85 * np.bincount(users, (scores / fans)[games])
         scores = 0.15 + 0.85 * np.bincount(games, (user_scores / likes)[users])
-    assert_rows(network.game_pagerank(spark, any_data), zip(game_ids, fans.tolist(), scores.tolist(), strict=True), 1e-3)
+    expected = zip(game_ids, fans.tolist(), scores.tolist(), strict=True)
+    assert_rows(network.game_pagerank(spark, any_data), expected, 1e-3)
 
 
 def test_adjusted_playtime_matches_alternating_least_squares(spark, any_data):
@@ -95,7 +98,7 @@ def test_groups_of_games_with_equal_tags_are_spelled_out_in_full(spark, tmp_path
 
 
 def test_recommendations_are_whole_lists_that_beat_popularity(spark, any_data):
-    sql = "SELECT user_id, app_id FROM recommendations WHERE is_recommended AND COLUMNS('user_id|app_id') NOT NULL AND {}"
+    sql = LIKES + " AND {}"
     liked = grouped(exact_rows(sql.format("date < '2023-07-01'"), any_data))
     later = grouped(exact_rows(sql.format("date >= '2023-07-01'"), any_data))
     fans = Counter(game for games in liked.values() for game in games)
@@ -112,20 +115,23 @@ def test_recommendations_are_whole_lists_that_beat_popularity(spark, any_data):
         chart = sorted(fans, key=lambda game: (-fans[game], game))
         hits = sum(not games.isdisjoint(dict(lists[user])) for user, games in wanted.items())
         baseline = sum(
-            not games.isdisjoint([game for game in chart if game not in liked[user]][:10]) for user, games in wanted.items()
+            not games.isdisjoint([game for game in chart if game not in liked[user]][:10])
+            for user, games in wanted.items()
         )
         assert hits > 1.2 * baseline
 
 
 def test_verdict_probabilities_beat_the_base_rate(spark, any_data):
     scored = rows_of(verdicts.predict_recommendation(spark, any_data))
-    sql = "SELECT review_id, app_id, user_id, is_recommended FROM recommendations WHERE is_recommended NOT NULL AND date {}"
+    sql = """
+    SELECT review_id, app_id, user_id, is_recommended FROM recommendations WHERE is_recommended NOT NULL AND date {}
+    """
     assert Counter(row[:4] for row in scored) == Counter(exact_rows(sql.format(">= '2023-07-01'"), any_data))
     assert all(0 < row[4] < 1 for row in scored)
     if len(scored) >= 1000:
         recommends, probability = np.array([row[3:] for row in scored]).T
         base_rate = np.mean([row[3] for row in exact_rows(sql.format("< '2023-07-01'"), any_data)])
-        loss, baseline = (-np.log(np.where(recommends, chance, 1 - chance)).mean() for chance in (probability, base_rate))
+        loss, baseline = (-np.log(np.where(recommends, p, 1 - p)).mean() for p in (probability, base_rate))
         assert loss <= 0.95 * baseline
 
 
@@ -161,7 +167,8 @@ def test_clusters_are_tight_and_distances_exact(spark, request, dataset):
     assert list(games) == list(tags_of) and set(clusters) <= set(range(12))
 
     used, own = np.unique(clusters, return_inverse=True)
-    to_means = np.array([((vectors - vectors[own == index].mean(axis=0)) ** 2).sum(axis=1) for index in range(len(used))])
+    means = [vectors[own == index].mean(axis=0) for index in range(len(used))]
+    to_means = np.array([((vectors - mean) ** 2).sum(axis=1) for mean in means])
     assert distances == pytest.approx(to_means[own, np.arange(len(games))], abs=1e-9)
     assert np.mean(distances <= to_means.min(axis=0) + 1e-9) >= 0.95
     assert sum(distances) <= 0.93 * ((vectors - vectors.mean(axis=0)) ** 2).sum()

@@ -50,7 +50,7 @@ def test_percentiles_match_numpy(spark, either_way):
     shares = {"lowest": 0.0, "quartile": 0.25, "high": 0.95, "highest": 1.0}
     assert_rows(
         ranking.exact_percentiles(frame(spark, "key int, value double", rows), "value", ["key"], shares),
-        [(group, len(values), *np.quantile(values, list(shares.values())).tolist()) for group, values in groups.items()],
+        [(key, len(values), *np.quantile(values, list(shares.values())).tolist()) for key, values in groups.items()],
     )
 
 
@@ -81,7 +81,8 @@ def test_rounding_noise_does_not_make_a_constant_column_vary(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, no_broadcast, how):
-    facts = spark.range(6000).selectExpr("int(CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN 99 ELSE id % 50 END) key")
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN 99 ELSE id % 50 END"
+    facts = spark.range(6000).selectExpr(f"int({key}) AS key")
     lookup = frame(spark, "key bigint, name string", [(7, "a"), (7, "b"), (3, "c"), (None, "d")])
     assert_rows(lookup_join(facts, lookup, "key", how), rows_of(facts.join(lookup, "key", how)))
 

@@ -59,7 +59,8 @@ def test_cleaning_and_filtering_are_options(warehouse, delivery):
     refresh(warehouse, str(delivery), RefreshOptions(clean=True, filter_reviews=True))
     assert_rows(warehouse.table(STAGING, "recommendations").read().select("review_id"), [(1,), (2,), (3,), (4,), (6,)])
     assert_rows(warehouse.table(MART, marts.HOURS_MART).read(), [(30, 0.0), (50, 1.5), (70, 10.25), (90, 2.5)])
-    assert_rows(warehouse.table(MART, marts.TAGS_MART).read(), [("Action", 3, 3.0), ("Indie", 2, 1.0), ("Puzzle", 1, None)])
+    tags = [("Action", 3, 3.0), ("Indie", 2, 1.0), ("Puzzle", 1, None)]
+    assert_rows(warehouse.table(MART, marts.TAGS_MART).read(), tags)
 
 
 def test_repeated_and_rejected_listings(warehouse, delivery):

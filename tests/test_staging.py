@@ -52,7 +52,8 @@ def test_a_pattern_takes_several_files_compressed_or_not(warehouse, write, tmp_p
 @pytest.mark.parametrize("split_above", [0, csv_files.SPLIT_ABOVE_BYTES])
 def test_columns_are_bound_by_name(warehouse, write, monkeypatch, split_above):
     monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", split_above)
-    staging.load_users(warehouse, write("users.csv", "\N{ZERO WIDTH NO-BREAK SPACE}reviews,extra,user_id,products", "3,x,1,2"))
+    header = "\N{ZERO WIDTH NO-BREAK SPACE}reviews,extra,user_id,products"
+    staging.load_users(warehouse, write("users.csv", header, "3,x,1,2"))
     assert_rows(warehouse.table(STAGING, "users").read(), [(1, 2, 3)])
     with pytest.raises(csv_files.HeaderError, match="products"):
         staging.load_users(warehouse, write("other.csv", "user_id,owned,reviews", "1,2,3"))
@@ -145,7 +146,8 @@ def test_reviews_are_strict_about_numbers_and_lenient_about_dates(warehouse, wri
 
 
 def test_reviews_of_a_game_listed_twice_load_once(warehouse, write):
-    staging.load_games(warehouse, write("games.csv", GAMES_HEADER, game(20, "A"), game(20, "A"), game(30, "DLC"), game("", "B")))
+    listings = [game(20, "A"), game(20, "A"), game(30, "DLC"), game("", "B")]
+    staging.load_games(warehouse, write("games.csv", GAMES_HEADER, *listings))
     path = write("reviews.csv", REVIEWS_HEADER, "20.0,0.5,,,,x,1,1", "30,0,0,,,,1,2", ",0,0,,,,1,3")
     report = staging.load_reviews_of_games(warehouse, path, warehouse.table(STAGING, "games").read())
     assert report == LoadReport(3, 2, 0, 1)
@@ -153,7 +155,8 @@ def test_reviews_of_a_game_listed_twice_load_once(warehouse, write):
 
 
 def test_any_csv_appends_to_any_table(warehouse, write):
-    table, path = warehouse.table("uploads", "things"), write("things.csv", "id,price,in stock,name", "1,2.5,true,a", ",,,")
+    table = warehouse.table("uploads", "things")
+    path = write("things.csv", "id,price,in stock,name", "1,2.5,true,a", ",,,")
     staging.append_csv(table, path)
     staging.append_csv(table, path)
     staging.append_csv(table, write("reordered.csv", "name,in stock,price,id", "7,no,3,2"))
@@ -163,4 +166,6 @@ def test_any_csv_appends_to_any_table(warehouse, write):
         staging.append_csv(table, write("misfit.csv", "id,price,in stock,name", "3,1,true,a", "3.5,1,true,a"))
     with pytest.raises(ValueError, match="colour"):
         staging.append_csv(table, write("wider.csv", "id,price,in stock,name,colour", "3,1,true,a,red"))
+    with pytest.raises(csv_files.HeaderError, match="reserved"):
+        staging.append_csv(table, write("reserved.csv", "id,load_id", "1,2"))
     assert len(rows_of(table.read())) == len(expected)

@@ -63,9 +63,11 @@ def feed(spark, tmp_path, run_with_a_stop):
 
 def test_each_csv_record_is_staged_or_quarantined_once(spark, warehouse, tmp_path, run_with_a_stop):
     for wave in range(2):
-        records = [",".join(REVIEWS.names), "1,0,0,,true,1.5,1,7", f"1,0,0,,true,1.5,1,{wave}", '1,"0\n0",0,,true,1,1,9']
+        records = [",".join(REVIEWS.names), "1,0,0,,true,1.5,1,7", f"1,0,0,,true,1.5,1,{wave}"]
+        records += ['1,"0\n0",0,,true,1,1,9']
         (tmp_path / f"wave-{wave}.csv").write_text("\n".join(records))
-        run_with_a_stop(lambda: ingest.start_review_staging(warehouse, stream_records(spark, str(tmp_path), REVIEWS.names)))
+        arriving = stream_records(spark, str(tmp_path), REVIEWS.names)
+        run_with_a_stop(partial(ingest.start_review_staging, warehouse, arriving))
     table = warehouse.table(STAGING, "recommendations")
     assert_rows(table.read().select("review_id"), [(7,), (7,), (0,), (1,)])
     assert table.quarantine().count() == 2
@@ -113,13 +115,15 @@ def test_late_reviews_correct_their_week(warehouse, feed):
         expected = []
         for week, reviews in weeks.items():
             known = [hours for _, hours in reviews if hours is not None]
-            expected.append((*week, len(reviews), sum(bool(verdict) for verdict, _ in reviews), fmean(known) if known else None))
+            positive = sum(bool(verdict) for verdict, _ in reviews)
+            expected.append((*week, len(reviews), positive, fmean(known) if known else None))
         assert_rows(marts.weekly_table(warehouse).read().drop("week_year"), expected)
 
 
 def sessions_by_brute_force(rows):
     found = []
-    for user, moment, is_negative in sorted((row[6], row[3], row[4] is False) for row in rows if None not in (row[6], row[3])):
+    usable = [(row[6], row[3], row[4] is False) for row in rows if None not in (row[6], row[3])]
+    for user, moment, is_negative in sorted(usable):
         if not found or found[-1][0] != user or moment - found[-1][2] > timedelta(hours=24):
             found.append([user, moment, moment, 0, 0])
         found[-1][2:] = moment, found[-1][3] + 1, found[-1][4] + is_negative

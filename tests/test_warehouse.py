@@ -7,6 +7,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,7 @@ from playmill.operators.conversion import convert_for_insert
 from playmill.schemas import CORE_GAMES, REVIEWS
 from playmill.sources import scratch
 from playmill.sources.csv_files import export_csv
+from playmill.sources.dataset import Dataset
 from playmill.sources.warehouse import CORE, MART, LoadReport, MissingTableError, Warehouse
 from tests.comparing import assert_rows
 from tests.datasets import frame
@@ -76,6 +78,11 @@ def test_a_name_that_is_reused_for_another_root_never_serves_the_wrong_rows(spar
     assert [table.read().count() for table in tables] == [1, 2]
 
 
+def test_a_missing_dataset_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        Dataset(spark, tmp_path).as_staging("games")
+
+
 def test_declared_types_reach_the_catalog(spark, warehouse):
     table = warehouse.table(CORE, "titles", CORE_GAMES[:2])
     table.replace(frame(spark, "app_id bigint, title string", [(1, "a")]))
@@ -93,7 +100,8 @@ def test_partitions_are_replaced_and_emptied_one_by_one(spark, warehouse):
     table.replace(frame(spark, "id int, part int", [(1, 1), (2, 2), (3, 3), (4, None)]))
     table.replace_partitions(table.read_partitions([1]).withColumn("id", F.col("id") + 10), [1, 2, None])
     assert_rows(table.read(), [(11, 1), (3, 3)])
-    assert_rows(Warehouse(spark, warehouse.root, "reopened").partitioned_table(CORE, "numbers", "part").read(), [(11, 1), (3, 3)])
+    reopened = Warehouse(spark, warehouse.root, "reopened").partitioned_table(CORE, "numbers", "part")
+    assert_rows(reopened.read(), [(11, 1), (3, 3)])
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
