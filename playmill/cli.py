@@ -6,21 +6,24 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from playmill.errors import PlaymillError
 from playmill.models import genres, neighbours, network, recommender, tag_patterns, tag_suggestions, verdicts
 from playmill.plans import incremental, queries, refresh, staging
+from playmill.plans.per_game import without_add_ons
 from playmill.quality import blind_spots, deliveries, integrity
 from playmill.quality.loads import load_summary
 from playmill.reports import accounts, estimates, games, playtime, tags
 from playmill.schemas import REVIEWS
 from playmill.session import build_session
-from playmill.sources.csv_files import LATIN_1, HeaderError, export_csv, read_records, stream_records
-from playmill.sources.inputs import EmptyInputError
+from playmill.sources.csv_files import LATIN_1, export_csv, read_records, stream_records
+from playmill.sources.delivery import read_delivery
 from playmill.sources.jdbc import Database, append_rows, bulk_load
 from playmill.sources.json_lines import read_lines, stream_lines
-from playmill.sources.warehouse import STAGING, MissingTableError, RejectedRecordError, Table, Warehouse
+from playmill.sources.warehouse import STAGING, Table, Warehouse
 from playmill.streaming import ingest, marts, sessions
 from playmill.streaming.runner import stream_reviews
 
@@ -118,6 +121,21 @@ def _receive_reviews(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return incremental.receive_reviews(warehouse, records, args.delivery_id)
 
 
+def _check(spark: SparkSession, args: Arguments) -> None:
+    """Before loading a delivery, profile it and show what the loads would reject and what cleaning would remove."""
+    warehouse, delivery = _warehouse(spark, args), read_delivery(spark, args.input, encoding=args.encoding)
+    findings = [
+        deliveries.profile_delivery(delivery),
+        deliveries.count_rejections(delivery),
+        deliveries.account_for_cleaning(warehouse, delivery),
+    ]
+    if (staged := warehouse.table(STAGING, "games")).exists():
+        changes = deliveries.price_changes(staged.read(), without_add_ons(delivery.games))
+        findings.append(changes.groupBy("status").count())
+    for table in findings:
+        table.orderBy(table.columns[:2]).show(args.rows, truncate=False)
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the warehouse from a folder with the four delivered files, or resume a rebuild that stopped."""
     options = refresh.RefreshOptions(args.clean, args.filter_reviews, args.fail_on_reject, args.encoding)
@@ -187,7 +205,7 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Run a SQL query on a refreshed warehouse, whose tables are called <name>_<layer>.<table>."""
+    """Run a SQL query on the warehouse, whose tables are called <name>_<layer>.<table>."""
     refresh.register_tables(_warehouse(spark, args))
     _present(spark.sql(args.query), args)
 
@@ -228,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     stored, loading = ("--warehouse", "--name"), ("--warehouse", "--name", "--input")
+    add("check", _check, *loading, "--encoding", "--rows")
     add("refresh", _refresh, *loading, "--encoding", "--clean", "--filter-reviews", "--fail-on-reject")
     add("load-csv", _load_csv, *loading, "--table", "--encoding")
     add("load-json", _load_json, *loading, "--table", "--fail-on-reject")
@@ -253,7 +272,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("playmill").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(settings=dict(setting.split("=", 1) for setting in args.conf)), args)
-    except (OSError, EmptyInputError, HeaderError, MissingTableError, RejectedRecordError) as error:
+    except (PlaymillError, OSError, AnalysisException) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from playmill.functions.assignment import is_absent
 from playmill.operators import screening
 from playmill.operators.conversion import typed_columns
+from playmill.schemas import MALFORMED
 
 INCOMPLETE = "incomplete"
 DUPLICATE = "duplicate"
@@ -25,12 +26,15 @@ KEPT = "kept"
 
 def _judge(records: DataFrame, schema: StructType) -> DataFrame:
     """One row per different record: its typed columns, ``texts``, number of copies and first copy's ``fate``."""
-    different = records.groupBy(schema.names).agg(F.count("*").alias(screening.COPIES))
-    typed = different.select(*typed_columns(records, schema), F.struct(*schema.names).alias("texts"), screening.COPIES)
-    has_null = reduce(or_, map(F.isnull, schema.names))
+    is_malformed = (F.isnotnull(MALFORMED) if MALFORMED in records.columns else F.lit(False)).alias("is_malformed")
+    different = records.groupBy(*schema.names, is_malformed).agg(F.count("*").alias(screening.COPIES))
+    typed = different.select(
+        *typed_columns(records, schema), F.struct(*schema.names).alias("texts"), screening.COPIES, "is_malformed"
+    )
+    has_fault = reduce(or_, map(F.isnull, schema.names), F.col("is_malformed"))
     gaps = (is_absent(f"texts.{field.name}", records.schema[field.name].dataType, field.dataType) for field in schema)
-    has_gap = reduce(or_, gaps)
-    return typed.withColumn("fate", F.when(~has_null, KEPT).when(has_gap, INCOMPLETE).otherwise(UNCONVERTIBLE))
+    fate = F.when(~has_fault, KEPT).when(reduce(or_, gaps), INCOMPLETE).otherwise(UNCONVERTIBLE)
+    return typed.withColumn("fate", fate).drop("is_malformed")
 
 
 def screen_by_cleaning(records: DataFrame, schema: StructType) -> DataFrame:

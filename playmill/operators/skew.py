@@ -24,6 +24,11 @@ _RANGE_CHUNK = 10_000
 _SALTS_PER_PARTITION = 8
 
 
+def _repeatable_columns(rows: DataFrame) -> list[str]:
+    """The columns that are safe to route rows by. A recomputed float sum or collected list may come out otherwise."""
+    return [name for name, data_type in rows.dtypes if data_type not in ("double", "float") and "<" not in data_type]
+
+
 class HotKeys:
     """The keys of a fact table that would each fill half a shuffle partition or more.
 
@@ -48,7 +53,7 @@ class HotKeys:
         """
         if not self._hashes:
             return facts
-        salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(self._spread))
+        salt = F.pmod(F.hash(*_repeatable_columns(facts), F.spark_partition_id()), F.lit(self._spread))
         return facts.withColumn(SALT, F.when(self._key_hash.isin(self._hashes), salt).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
@@ -90,5 +95,5 @@ def explode_range(rows: DataFrame, count: Column, name: str) -> DataFrame:
     counted = rows.withColumn("range_end", count.cast("bigint")).filter(F.col("range_end") > 0)
     chunks = counted.withColumn("range_start", F.explode(F.sequence(F.lit(1), "range_end", F.lit(_RANGE_CHUNK))))
     numbers = F.sequence("range_start", F.least(F.col("range_start") + (_RANGE_CHUNK - 1), "range_end"))
-    spread = chunks.repartition(task_count(rows), *chunks.columns)
+    spread = chunks.repartition(task_count(rows), *_repeatable_columns(chunks))
     return spread.select(*rows.columns, F.explode(numbers).alias(name))

@@ -14,19 +14,12 @@ from playmill.plans import core, marts, staging
 from playmill.plans.journal import Journal
 from playmill.session import run_together
 from playmill.sources.csv_files import LATIN_1
-from playmill.sources.inputs import CheckedInput, check_inputs
+from playmill.sources.delivery import DELIVERED_FILES, check_delivery
+from playmill.sources.inputs import CheckedInput
 from playmill.sources.warehouse import CORE, MART, STAGING, LoadReport, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# What a delivery holds for each staging table. Each may be one file or a folder of files.
-DELIVERED_FILES = {
-    "games": "games.csv",
-    "recommendations": "recommendations.csv",
-    "users": "users.csv",
-    "metadata": "games_metadata.json",
-}
-
 TABLES = (
     *((layer, name) for layer in (STAGING, CORE) for name in DELIVERED_FILES),
     *((MART, name) for name in (marts.HOURS_MART, marts.PRICE_MART, marts.TAGS_MART)),
@@ -100,7 +93,7 @@ def refresh(
     told of each attempt and may raise to call it off.
     """
     spark = warehouse.spark
-    sources = check_inputs(spark, {table: f"{input_folder}/{file}" for table, file in DELIVERED_FILES.items()})
+    sources = check_delivery(spark, input_folder)
     fingerprints = {table: source.fingerprint for table, source in sources.items()}
     journal = Journal(warehouse, {"files": fingerprints, "options": asdict(options)})
     is_resumed = bool(journal.finished)
@@ -125,10 +118,10 @@ def refresh(
 
 
 def register_tables(warehouse: Warehouse) -> None:
-    """Put a refreshed warehouse's tables and view in the catalog of a session that didn't build them."""
-    for layer, name in (*TABLES, (MART, marts.CORRELATION)):
-        warehouse.table(layer, name).sql_name()
-    marts.publish_hours_view(warehouse.table(STAGING, "recommendations"))
+    """Put a warehouse's tables and its view in the catalog of a session that didn't build them."""
+    warehouse.publish_stored_tables()
+    if (reviews := warehouse.table(STAGING, "recommendations")).exists():
+        marts.publish_hours_view(reviews)
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:

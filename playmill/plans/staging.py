@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmill.errors import ColumnMismatchError
 from playmill.functions.fields import DIGITS, has_format, parse_integer
 from playmill.functions.json_objects import member, string_list
 from playmill.functions.text import is_add_on
@@ -168,7 +169,7 @@ def append_csv(table: Table, source: Input, *, encoding: str = LATIN_1) -> LoadR
     records = read_records(table.spark, source, encoding=encoding)
     schema = table.read().schema if table.exists() else infer_schema(records)
     if mismatched := {*schema.names, MALFORMED} ^ set(records.columns):
-        raise ValueError(f"The file and {table.layer}.{table.name} differ in the columns {sorted(mismatched)}")
+        raise ColumnMismatchError(f"The file and {table.layer}.{table.name} differ in {sorted(mismatched)}")
     return table.append(convert_for_insert(records, schema), fail_on_reject=True)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,23 +17,30 @@ from playmill.plans.staging import screen_reviews, screen_tag_lists
 from playmill.schemas import DATED_GAMES, REVIEWS, USERS
 from playmill.session import local_table
 from playmill.sources.dataset import Dataset
+from playmill.sources.delivery import Delivery
 from playmill.sources.scratch import materialize
 from playmill.sources.warehouse import QUARANTINE, Warehouse
 
 CLEANING_REMOVALS = "cleaning_removals"
 
-# Text records with the types that their fields are meant to have, by the name to report them under.
-Delivery = Mapping[str, tuple[DataFrame, StructType]]
 
-
-def _delivery(data: Dataset) -> Delivery:
+def _csv_files(delivery: Delivery) -> dict[str, tuple[DataFrame, StructType]]:
+    """Each CSV file's records with the types that their fields are meant to have, by the name it is reported under."""
     return {
-        "raw_games": (data.raw_games, DATED_GAMES),
-        "raw_recommendations": (data.raw_reviews, REVIEWS),
-        "raw_users": (data.raw_users, USERS),
+        "raw_games": (delivery.games, DATED_GAMES),
+        "raw_recommendations": (delivery.reviews, REVIEWS),
+        "raw_users": (delivery.users, USERS),
     }
 
 
+def _per_file(delivery: Delivery, examine: Callable[[DataFrame, StructType], DataFrame]) -> DataFrame:
+    findings = (
+        examine(records, schema).select(F.lit(name).alias("table_name"), "*")
+        for name, (records, schema) in _csv_files(delivery).items()
+    )
+    return reduce(DataFrame.unionByName, findings)
+
+
 def _is_readable(text: str, index: Column, schema: StructType) -> Column:
     """Whether a field has the format of the column at ``index``. Any number will do for an integer column."""
     formats: dict[DataType, list[int]] = {}
@@ -72,17 +79,30 @@ def profile_columns(records: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def profile_delivery(delivery: Delivery) -> DataFrame:
+    """The column profiles of all three CSV files."""
+    return _per_file(delivery, profile_columns)
+
+
+def count_rejections(delivery: Delivery) -> DataFrame:
+    """A dry run of the strict loads: how many records each would quarantine, by their first fault."""
+    screened = {
+        "raw_recommendations": screen_reviews(delivery.reviews),
+        "raw_users": convert_strictly(delivery.users, USERS),
+        "raw_metadata": screen_tag_lists(delivery.metadata),
+    }
+    reasons = reduce(DataFrame.union, (rows.select(F.lit(name), screening.REASON) for name, rows in screened.items()))
+    faults = screening.computed_once(reasons.toDF("table_name", "reason")).dropna()
+    return faults.groupBy("table_name", "reason").agg(F.count("*").alias("record_count"))
+
+
 def account_for_cleaning(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Store the records that cleaning would remove, each with its step, and return the counts per file and step."""
-    traces = (
-        cleaning.trace_cleaning(records, schema).select(F.lit(name).alias("table_name"), "*")
-        for name, (records, schema) in delivery.items()
-    )
-    trace = materialize(reduce(DataFrame.unionByName, traces))
+    trace = materialize(_per_file(delivery, cleaning.trace_cleaning))
     warehouse.table(QUARANTINE, CLEANING_REMOVALS).replace(trace.filter(F.col("step") != cleaning.KEPT))
     steps = (cleaning.INCOMPLETE, cleaning.DUPLICATE, cleaning.UNCONVERTIBLE, cleaning.KEPT)
     counts = [F.sum(F.when(F.col("step") == step, F.col("record_count"))).alias(f"{step}_count") for step in steps]
-    every_file = local_table(warehouse.spark, table_name=list(delivery))
+    every_file = local_table(warehouse.spark, table_name=list(_csv_files(delivery)))
     return (
         trace.unionByName(every_file, allowMissingColumns=True)
         .groupBy("table_name")
@@ -95,7 +115,7 @@ def price_changes(games: DataFrame, records: DataFrame) -> DataFrame:
     """The delivered games that are ``new`` or whose price has ``changed``, by each id's last record."""
     delivered = (
         records.groupBy(parse_integer("app_id").alias("app_id"))
-        .agg(F.max_by(parse_number("price_final"), "line_no").alias("new_price"))
+        .agg(F.max_by(parse_number("price_final"), "position").alias("new_price"))
         .dropna(subset="app_id")
     )
     stored = largest_per_id(games, "app_id", "price_final").select(
@@ -109,33 +129,17 @@ def price_changes(games: DataFrame, records: DataFrame) -> DataFrame:
 
 def delivery_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A profile of every column of the three delivered CSV files."""
-    profiles = (
-        profile_columns(records, schema).select(F.lit(name).alias("table_name"), "*")
-        for name, (records, schema) in _delivery(Dataset(spark, sf_dir)).items()
-    )
-    return reduce(DataFrame.unionByName, profiles)
+    return profile_delivery(Dataset(spark, sf_dir).delivery)
 
 
 def cleaning_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many records each cleaning step removes from each delivered CSV file."""
-    return account_for_cleaning(Warehouse.temporary(spark), _delivery(Dataset(spark, sf_dir)))
+    return account_for_cleaning(Warehouse.temporary(spark), Dataset(spark, sf_dir).delivery)
 
 
 def rejection_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A dry run of the strict loads: how many delivered records each would quarantine, by their first fault."""
-    data = Dataset(spark, sf_dir)
-    screened = {
-        "raw_recommendations": screen_reviews(data.raw_reviews),
-        "raw_users": convert_strictly(data.raw_users, USERS),
-        "raw_metadata": screen_tag_lists(data.raw_metadata),
-    }
-    reasons = (rows.select(F.lit(name), screening.REASON) for name, rows in screened.items())
-    return (
-        screening.computed_once(reduce(DataFrame.union, reasons).toDF("table_name", "reason"))
-        .dropna()
-        .groupBy("table_name", "reason")
-        .agg(F.count("*").alias("record_count"))
-    )
+    """Why, and how often, the strict loads would reject the delivered records."""
+    return count_rejections(Dataset(spark, sf_dir).delivery)
 
 
 def clean_games(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -156,4 +160,4 @@ def clean_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 def game_price_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """New games and changed prices in the delivery, against the stored catalog."""
     data = Dataset(spark, sf_dir)
-    return price_changes(data.games, data.raw_games)
+    return price_changes(data.games, data.raw_games.withColumnRenamed("line_no", "position"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType
 
+from playmill.errors import ColumnMismatchError
 from playmill.functions.fields import quoted
 from playmill.functions.temporal import timestamp_text
 from playmill.operators.conversion import INFERRED_TYPES, convert_leniently, infer_schema
@@ -28,10 +29,6 @@ _DIALECT = {"header": "true", "escape": '"', "enforceSchema": "false", "columnNa
 _BYTE_ORDER_MARKS = ("\ufeff", "\xef\xbb\xbf")
 
 
-class HeaderError(ValueError):
-    """A CSV header doesn't have the columns that the table needs."""
-
-
 def _is_worth_splitting(spark: SparkSession, source: CheckedInput) -> bool:
     """Whether a file is large and no record spans lines, which would leave a quote open at a line's end."""
     if source.largest_file_bytes <= SPLIT_ABOVE_BYTES:
@@ -66,9 +63,9 @@ def read_records(
     written_as = {_without_byte_order_mark(name): name for name in header}
     columns = list(columns or written_as)
     if absent := [name for name in columns if name not in written_as]:
-        raise HeaderError(f"{source.path} has no column {', '.join(absent)}")
+        raise ColumnMismatchError(f"{source.path} has no column {', '.join(absent)}")
     if reserved := [name for name in columns if name.lower() in (MALFORMED, *RESERVED_COLUMNS)]:
-        raise HeaderError(f"{source.path} uses the reserved column name {', '.join(reserved)}")
+        raise ColumnMismatchError(f"{source.path} uses the reserved column name {', '.join(reserved)}")
     records = spark.read.options(**options).schema(text_columns([*header, MALFORMED])).csv(source.path)
     fields = [*(f"{quoted(written_as[name])} AS {quoted(name)}" for name in columns), MALFORMED]
     return with_position(records.selectExpr(*fields, *ORIGIN)) if in_order else records.selectExpr(*fields)

@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from playmill import schemas
 from playmill.sources import files
+from playmill.sources.delivery import Delivery
 from playmill.sources.warehouse import STAGING, Warehouse
 
 
@@ -113,3 +114,9 @@ class Dataset:
     def raw_metadata(self) -> DataFrame:
         """The delivered JSON-lines file, as ``position`` and ``line``."""
         return self.read("raw_metadata").withColumnRenamed("line_no", "position")
+
+    @property
+    def delivery(self) -> Delivery:
+        """The four ``raw_`` tables together."""
+        records = (self.raw_games, self.raw_reviews, self.raw_users)
+        return Delivery(*(rows.withColumnRenamed("line_no", "position") for rows in records), self.raw_metadata)

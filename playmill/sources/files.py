@@ -23,11 +23,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern. It is meant for few matches, such as one per table."""
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether the name of everything in a folder, hidden and empty files included, matches a glob pattern."""
     file_system, location = _resolve(spark, folder)
-    matching = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return len(matching) == len(file_system.listStatus(location))
+    allowed = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return len(allowed) == len(file_system.listStatus(location))
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -10,16 +10,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmill.errors import EmptyInputError
 from playmill.session import run_together
 
 # Where a scanned row comes from. Select these in the scan, for ``with_position``.
 ORIGIN = ("_metadata.file_path", "_metadata.file_block_start")
 
 
-class EmptyInputError(ValueError):
-    """The input exists but holds no bytes."""
-
-
 @dataclass(frozen=True)
 class CheckedInput:
     """A file, folder or glob pattern that is known to hold data.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType, TimestampNTZType, VarcharType
 
+from playmill.errors import LoadMismatchError, MissingSettingError
 from playmill.functions.fields import quoted
 from playmill.functions.temporal import whole_seconds
 from playmill.sources import scratch
@@ -26,10 +27,6 @@ _EMBEDDED_DERBY = {
 }
 
 
-class LoadMismatchError(RuntimeError):
-    """The database table doesn't hold as many rows as were sent."""
-
-
 @dataclass(frozen=True)
 class Database:
     """A JDBC connection. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
@@ -56,7 +53,7 @@ class Database:
         if "url" in settings:
             return cls(settings.pop("url"), settings)
         if not scratch.is_single_process(spark):
-            raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
+            raise MissingSettingError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
         for name, value in _EMBEDDED_DERBY.items():
             spark._jvm.java.lang.System.setProperty(name, value)
         return cls("jdbc:derby:memory:playmill;create=true")

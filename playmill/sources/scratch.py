@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from playmill.errors import MissingSettingError
 from playmill.sources import files
 
 
@@ -22,7 +23,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if not is_single_process(spark):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        raise MissingSettingError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="playmill-"))
     return context.getCheckpointDir()
 

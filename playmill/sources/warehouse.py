@@ -12,6 +12,7 @@ lasting metastore is needed. Each table takes one writer at a time.
 
 from __future__ import annotations
 
+import atexit
 import logging
 import re
 import uuid
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmill.errors import ColumnMismatchError, InvalidNameError, MissingTableError, RejectedRecordError
 from playmill.functions.fields import quoted
 from playmill.operators.screening import (
     COPIES,
@@ -57,14 +59,6 @@ _LOAD_ID_PATTERN = r"[\w.-]+"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class MissingTableError(LookupError):
-    """A table was read before any job built it."""
-
-
-class RejectedRecordError(ValueError):
-    """A load that was told to fail on bad records met one. The table is as it was before."""
-
-
 @dataclass(frozen=True)
 class LoadReport:
     """What became of the records of one load."""
@@ -93,7 +87,7 @@ class LoadReport:
 
 def _checked(name: str, pattern: str = r"\w+") -> str:
     if not re.fullmatch(pattern, name, re.ASCII):
-        raise ValueError(f"{name!r} can't be used as a name: it must match {pattern}")
+        raise InvalidNameError(f"{name!r} can't be used as a name: it must match {pattern}")
     return name
 
 
@@ -106,6 +100,13 @@ def _swap_in(rows: DataFrame, folder: str, *partition_by: str) -> None:
     rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
 
 
+def _drop_temporary_namespaces(spark: SparkSession, name: str) -> None:
+    """Keep a lasting metastore free of entries for scratch files, unless the session was already stopped."""
+    if spark.sparkContext._jsc is not None:
+        for namespace in spark.catalog.listDatabases(f"{name}_*"):
+            spark.sql(f"DROP SCHEMA {namespace.name} CASCADE")
+
+
 class Warehouse:
     """The tables under ``root``. Its catalog namespaces are called ``<name>_<layer>``."""
 
@@ -120,7 +121,10 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in scratch space, which lasts as long as the application."""
-        return cls(spark, scratch.new_folder(spark, "warehouse"), f"playmill_{uuid.uuid4().hex[:12]}")
+        warehouse = cls(spark, scratch.new_folder(spark, "warehouse"), f"playmill_{uuid.uuid4().hex[:12]}")
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_temporary_namespaces, spark, warehouse.name)
+        return warehouse
 
     def table(self, layer: str, name: str, schema: StructType | None = None) -> Table:
         """A table, which needn't exist yet. Without a declared schema it takes that of the rows written."""
@@ -148,6 +152,20 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(table)
         self._publishers[table] = self
 
+    def publish_stored_tables(self) -> None:
+        """Publish every table and quarantine that lies under the root."""
+        folders = files.matching(self.spark, f"{self.root}/*/*/{OUTCOME}=*")
+        if not folders:
+            raise MissingTableError(f"The warehouse in {self.root} has not been built")
+        for folder in folders:
+            *_, layer, name, outcome = folder.split("/")
+            if outcome == f"{OUTCOME}={REJECTED}":
+                self.table(layer, name).publish_quarantine()
+                continue
+            subfolders = files.matching(self.spark, f"{folder}/*=*")
+            keys = {subfolder.rpartition("/")[2].partition("=")[0] for subfolder in subfolders} - {LOAD_ID}
+            (self.partitioned_table(layer, name, *keys) if keys else self.table(layer, name)).sql_name()
+
     def is_published(self, table: str) -> bool:
         """Whether the catalog's entry of this full name is this warehouse's."""
         return self._publishers.get(table) is self
@@ -213,7 +231,7 @@ class Table(_StoredTable):
             self._write_nothing(rows.drop(*RESERVED_COLUMNS).schema, self.rows_folder)
         if not report.rows_rejected and files.exists(self.spark, self._quarantine_folder):
             self._write_nothing(_QUARANTINE_COLUMNS, self._quarantine_folder)
-            self._publish_quarantine()
+            self.publish_quarantine()
         self._publish(rows)
         return report
 
@@ -236,7 +254,7 @@ class Table(_StoredTable):
         data = rows.drop(*RESERVED_COLUMNS)
         stored = self.read() if self.exists() else None
         if stored is not None and dict(stored.dtypes) != dict(data.dtypes):
-            raise ValueError(f"{self.layer}.{self.name} has columns {stored.dtypes}, not {data.dtypes}")
+            raise ColumnMismatchError(f"{self.layer}.{self.name} has columns {stored.dtypes}, not {data.dtypes}")
         report = self._write(rows.withColumn(LOAD_ID, filed_under), [OUTCOME, LOAD_ID], fail_on_reject)
         if stored is not None:
             self.spark.catalog.refreshTable(self._catalog_name)
@@ -267,6 +285,10 @@ class Table(_StoredTable):
         folders = [self._quarantine_folder] if files.exists(self.spark, self._quarantine_folder) else []
         return self.spark.read.schema(_QUARANTINE_COLUMNS).parquet(*folders, recursiveFileLookup=True)
 
+    def publish_quarantine(self) -> None:
+        """Let SQL find the quarantine."""
+        self.warehouse.publish(QUARANTINE, f"{self.layer}_{self.name}", self._quarantine_folder, _QUARANTINE_COLUMNS)
+
     @property
     def _quarantine_folder(self) -> str:
         return f"{self.folder}/{OUTCOME}={REJECTED}"
@@ -274,9 +296,6 @@ class Table(_StoredTable):
     def _load_folder(self, load_id: str) -> str:
         return f"{self.rows_folder}/{LOAD_ID}={load_id}"
 
-    def _publish_quarantine(self) -> None:
-        self.warehouse.publish(QUARANTINE, f"{self.layer}_{self.name}", self._quarantine_folder, _QUARANTINE_COLUMNS)
-
     def _write(self, rows: DataFrame, partition_by: list[str], fail_on_reject: bool) -> LoadReport:
         decided = outcome_of(rows)
         if fail_on_reject and REASON in rows.columns:
@@ -300,7 +319,7 @@ class Table(_StoredTable):
             raise
         report = LoadReport(**{name: count or 0 for name, count in counts.get.items()})
         if report.rows_rejected:
-            self._publish_quarantine()
+            self.publish_quarantine()
         logger.info("%s.%s: %s", self.layer, self.name, report)
         return report
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from playmill.models import duckdb_sql as models_sql
@@ -12,6 +14,7 @@ from playmill.quality import blind_spots, deliveries, integrity
 from playmill.quality import duckdb_sql as quality_sql
 from playmill.reports import accounts, games, playtime, tags
 from playmill.reports import duckdb_sql as reports_sql
+from playmill.session import run_together
 from playmill.sources import duckdb_sql as exports_sql
 from playmill.sources import queries as exports
 from playmill.steps import duckdb_sql as steps_sql
@@ -34,8 +37,6 @@ EXPECTED = {
     jobs.append_reviews_by_month: jobs_sql.MONTHLY_COUNTS_AFTER_APPEND,
     jobs.hours_by_rating_incremental: jobs_sql.HOURS_BY_RATING_AFTER_DELIVERY,
     exports.csv_export: exports_sql.EXPORTED_REVIEWS,
-    exports.typed_bulk_load: exports_sql.REVIEWS_TO_THE_SECOND,
-    exports.sql_query_scan: exports_sql.STATED_REVIEWS,
     deliveries.clean_games: quality_sql.CLEAN_GAMES,
     deliveries.clean_reviews: quality_sql.CLEAN_REVIEWS,
     deliveries.clean_users: quality_sql.CLEAN_USERS,
@@ -117,6 +118,12 @@ EXPECTED = {
     values.delivered_tags: steps_sql.DELIVERED_TAGS,
 }
 
+# These replace a database table of a fixed name, so their datasets can't run side by side.
+THROUGH_A_DATABASE = {
+    exports.typed_bulk_load: exports_sql.REVIEWS_TO_THE_SECOND,
+    exports.sql_query_scan: exports_sql.STATED_REVIEWS,
+}
+
 WITH_LOOKUPS = (
     jobs.review_facts,
     jobs.upsert_reviews,
@@ -133,8 +140,16 @@ WITH_LOOKUPS = (
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_query_matches_its_sql(spark, query, any_data):
-    assert_matches_sql(query(spark, any_data), EXPECTED[query], any_data)
+def test_query_matches_its_sql(spark, query, medium_data, awkward_data, empty_data):
+    def compare(folder):
+        assert_matches_sql(query(spark, folder), EXPECTED[query], folder)
+
+    run_together(spark, {folder: partial(compare, folder) for folder in (medium_data, awkward_data, empty_data)})
+
+
+@pytest.mark.parametrize("query", THROUGH_A_DATABASE)
+def test_database_query_matches_its_sql(spark, query, any_data):
+    assert_matches_sql(query(spark, any_data), THROUGH_A_DATABASE[query], any_data)
 
 
 @pytest.mark.parametrize("query", WITH_LOOKUPS)

@@ -7,6 +7,7 @@ import pytest
 from playmill.cli import main
 from playmill.plans.incremental import review_store
 from playmill.plans.marts import HOURS_MART
+from playmill.plans.staging import load_games
 from playmill.schemas import REVIEWS
 from playmill.sources.jdbc import Database, read_query
 from playmill.sources.warehouse import MART, STAGING
@@ -60,6 +61,19 @@ def test_later_deliveries_update_a_refreshed_warehouse(warehouse, run, delivery,
     assert_rows(warehouse.table(MART, HOURS_MART).read().filter("positive_ratio = 30"), [(30, 5.0)])
 
 
+def test_a_delivery_is_checked_without_loading_it(warehouse, run, delivery, capsys):
+    load_games(warehouse, str(delivery / "games.csv"))
+    deliveries.add_line(delivery / "games.csv", "10,Alpha,2020-01-01,true,true,true,Mixed,55,1,5,5,0,true")
+    deliveries.add_line(delivery / "users.csv", "4,1,204,3")
+    assert run("check", "--input", delivery) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|raw_recommendations|date|8|0|1|8|10|" in shown
+    assert "|raw_users|wrongnumberoffields|1|" in shown
+    assert "|raw_users|4|0|0|1|3|" in shown
+    assert "|changed|1|" in shown
+    assert not warehouse.table(STAGING, "users").exists()
+
+
 def test_single_files_and_streams_load_without_a_refresh(warehouse, run, delivery, more_reviews):
     assert run("load-csv", "--input", delivery / "users.csv", "--table", "accounts") == 0
     assert run("load-json", "--input", delivery / "games_metadata.json", "--table", "records") == 0

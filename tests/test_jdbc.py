@@ -8,9 +8,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql.types import StructType
 
+from playmill.errors import LoadMismatchError
 from playmill.schemas import METADATA, REVIEWS, USERS
 from playmill.sources import jdbc
-from playmill.sources.jdbc import Database, LoadMismatchError, append_rows, bulk_load, read_query
+from playmill.sources.jdbc import Database, append_rows, bulk_load, read_query
 from tests.comparing import assert_rows
 from tests.datasets import BIG, frame
 

@@ -8,11 +8,11 @@ from urllib.parse import urlparse
 
 import pytest
 
+from playmill.errors import EmptyInputError, RejectedRecordError
 from playmill.plans import marts
 from playmill.plans.refresh import RefreshOptions, mart_overview, refresh, table_sizes
 from playmill.sources import files
-from playmill.sources.inputs import EmptyInputError
-from playmill.sources.warehouse import CORE, MART, STAGING, LoadReport, RejectedRecordError, Warehouse
+from playmill.sources.warehouse import CORE, MART, STAGING, LoadReport, Warehouse
 from tests import deliveries
 from tests.comparing import assert_rows, rows_of
 

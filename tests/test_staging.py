@@ -7,11 +7,11 @@ from datetime import datetime
 
 import pytest
 
+from playmill.errors import ColumnMismatchError, EmptyInputError, RejectedRecordError
 from playmill.plans import staging
 from playmill.schemas import GAMES, REVIEWS
 from playmill.sources import csv_files
-from playmill.sources.inputs import EmptyInputError
-from playmill.sources.warehouse import STAGING, LoadReport, RejectedRecordError
+from playmill.sources.warehouse import STAGING, LoadReport
 from tests.comparing import assert_rows, rows_of
 
 USERS_HEADER = "user_id,products,reviews"
@@ -55,7 +55,7 @@ def test_columns_are_bound_by_name(warehouse, write, monkeypatch, split_above):
     header = "\N{ZERO WIDTH NO-BREAK SPACE}reviews,extra,user_id,products"
     staging.load_users(warehouse, write("users.csv", header, "3,x,1,2"))
     assert_rows(warehouse.table(STAGING, "users").read(), [(1, 2, 3)])
-    with pytest.raises(csv_files.HeaderError, match="products"):
+    with pytest.raises(ColumnMismatchError, match="products"):
         staging.load_users(warehouse, write("other.csv", "user_id,owned,reviews", "1,2,3"))
 
 
@@ -166,6 +166,6 @@ def test_any_csv_appends_to_any_table(warehouse, write):
         staging.append_csv(table, write("misfit.csv", "id,price,in stock,name", "3,1,true,a", "3.5,1,true,a"))
     with pytest.raises(ValueError, match="colour"):
         staging.append_csv(table, write("wider.csv", "id,price,in stock,name,colour", "3,1,true,a,red"))
-    with pytest.raises(csv_files.HeaderError, match="reserved"):
+    with pytest.raises(ColumnMismatchError, match="reserved"):
         staging.append_csv(table, write("reserved.csv", "id,load_id", "1,2"))
     assert len(rows_of(table.read())) == len(expected)

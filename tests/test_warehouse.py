@@ -11,12 +11,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmill.errors import MissingTableError
 from playmill.operators.conversion import convert_for_insert
 from playmill.schemas import CORE_GAMES, REVIEWS
 from playmill.sources import scratch
 from playmill.sources.csv_files import export_csv
 from playmill.sources.dataset import Dataset
-from playmill.sources.warehouse import CORE, MART, LoadReport, MissingTableError, Warehouse
+from playmill.sources.warehouse import CORE, MART, LoadReport, Warehouse
 from tests.comparing import assert_rows
 from tests.datasets import frame
 
@@ -71,6 +72,15 @@ def test_tables_are_found_again_from_their_files(spark, tmp_path):
         reopened.table(CORE, "other").read()
 
 
+def test_a_new_session_can_publish_every_table_and_quarantine(spark, warehouse):
+    warehouse.table(CORE, "numbers").append(screened_ids(spark, "1", "x"))
+    warehouse.partitioned_table(MART, "parts", "part").replace(frame(spark, "id int, part int", [(1, 2), (3, None)]))
+    Warehouse(spark, warehouse.root, "discovered").publish_stored_tables()
+    assert_rows(spark.table("discovered_core.numbers"), [(1,)])
+    assert_rows(spark.table("discovered_quarantine.core_numbers"), [("id is not a valid bigint", '{"id":"x"}')])
+    assert_rows(spark.table("discovered_mart.parts"), [(1, 2), (3, None)])
+
+
 def test_a_name_that_is_reused_for_another_root_never_serves_the_wrong_rows(spark, tmp_path):
     tables = [Warehouse(spark, str(tmp_path / root), "shared_name").table(CORE, "numbers") for root in ("a", "b")]
     for size, table in enumerate(tables, start=1):
