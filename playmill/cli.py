@@ -17,13 +17,14 @@ from playmill.plans.per_game import without_add_ons
 from playmill.quality import blind_spots, deliveries, integrity
 from playmill.quality.loads import load_summary
 from playmill.reports import accounts, estimates, games, playtime, tags
-from playmill.schemas import REVIEWS
+from playmill.schemas import REVIEWS, STAGING
 from playmill.session import build_session
 from playmill.sources.csv_files import LATIN_1, export_csv, read_records, stream_records
 from playmill.sources.delivery import read_delivery
 from playmill.sources.jdbc import Database, append_rows, bulk_load
 from playmill.sources.json_lines import read_lines, stream_lines
-from playmill.sources.warehouse import STAGING, Table, Warehouse
+from playmill.sources.tables import Table
+from playmill.sources.warehouse import Warehouse
 from playmill.streaming import ingest, marts, sessions
 from playmill.streaming.runner import stream_reviews
 

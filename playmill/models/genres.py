@@ -67,7 +67,8 @@ def _fit_clusters(vectors: DataFrame, clusters: int) -> KMeansModel:
         one_cluster_cost = count * (1 - centre.dot(centre))
         models = []
         for seed in range(MAX_STARTS):
-            models.append(KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3).fit(points))
+            # The block solver fails when there are fewer different points than clusters.
+            models.append(KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, solver="row").fit(points))
             cost = models[-1].summary.trainingCost
             logger.info("Clustering %d cut the cost from %.1f to %.1f", seed, one_cluster_cost, cost)
             if cost <= (1 - MIN_EXPLAINED) * one_cluster_cost:

@@ -38,7 +38,7 @@ def similar_games(metadata: DataFrame, threshold: Fraction = Fraction(4, 5), min
 
     # The set with fewer games is spelled out first, which leaves the larger one on the side that is salted.
     ends = [F.struct(f"{side}.games", f"{side}.set_id") for side in ("first", "second")]
-    alike_sets = similar_sets(sets, threshold, min_tags).select(
+    alike_sets = similar_sets(sets, threshold).select(
         F.least(*ends)["set_id"].alias("smaller"), F.greatest(*ends)["set_id"].alias("larger"), "jaccard"
     )
     with_one = lookup_join(members.toDF("smaller", "one"), materialize(alike_sets), "smaller")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playmill.operators import screening
 from playmill.operators.skew import lookup_join
-from playmill.sources.warehouse import LoadReport, PartitionedTable, Table
+from playmill.sources.tables import LoadReport, PartitionedTable, Table
 
 
 def insert_new_keys(table: Table, screened: DataFrame, key: str, *, quarantine_id: str | None = None) -> LoadReport:

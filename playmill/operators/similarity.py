@@ -19,10 +19,17 @@ from playmill.operators.sizing import with_known_size
 from playmill.operators.skew import lookup_join
 from playmill.sources.scratch import materialize
 
-# Combinations of four tokens are used for small sets, and one token fewer beyond each of these sizes.
-# Long sets are rare, and their long prefixes would otherwise give millions of combinations.
-_NARROWER_BEYOND = (24, 48, 160)
-_WIDEST = len(_NARROWER_BEYOND) + 1
+# About the most combinations that one set gives at one width. Long sets, which are rare, use narrower ones.
+_MAX_COMBINATIONS = 500
+
+
+def _widest_for(set_count: int) -> int:
+    """Each further token makes chance matches some ten times rarer, which keeps them in step with the sets."""
+    return max(4, len(str(set_count)) - 1)
+
+
+def _most_spare_tokens(width: int) -> int:
+    return max(spare for spare in range(_MAX_COMBINATIONS) if math.comb(spare + width, width) <= _MAX_COMBINATIONS)
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
@@ -35,17 +42,18 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 def _signatures(sets: DataFrame, threshold: Fraction, widest: int) -> DataFrame:
     """The hash of every prefix combination. A pair is matched at the width that its smaller set's size calls for."""
 
+    def least_shared(size: Column) -> Column:
+        return F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
+
     def width_for(size: Column) -> Column:
-        return F.least(_WIDEST - sum((size > limit).cast("int") for limit in _NARROWER_BEYOND), F.lit(widest))
-
-    size = F.size("tokens")
-    least_shared = F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
-    picks = sets.select(
-        "*",
-        (size - least_shared).alias("spare"),
-        F.lit(0).alias("pick_0"),
-        F.explode(F.sequence(width_for(size), width_for(least_shared))).alias("width"),
-    )
+        partner_spare = F.floor(size * threshold.denominator / threshold.numerator) - size
+        affordable = (F.when(partner_spare <= _most_spare_tokens(width), width) for width in range(widest, 1, -1))
+        return F.least(F.coalesce(*affordable, F.lit(1)), least_shared(size))
+
+    own_size = F.size("tokens")
+    widths = F.array_distinct(F.transform(F.sequence(least_shared(own_size), own_size), width_for))
+    spare = own_size - least_shared(own_size)
+    picks = sets.select("*", spare.alias("spare"), F.lit(0).alias("pick_0"), F.explode(widths).alias("width"))
     for step in range(1, widest + 1):
         previous = F.col(f"pick_{step - 1}")
         choices = F.when(F.col("width") >= step, F.sequence(previous + 1, F.col("spare") + step))
@@ -54,14 +62,13 @@ def _signatures(sets: DataFrame, threshold: Fraction, widest: int) -> DataFrame:
     return picks.select(F.xxhash64(*tokens).alias("signature"), "set_id")
 
 
-def similar_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each pair of rows, as structs ``first`` and ``second``, whose ``jaccard`` similarity reaches the threshold.
 
-    ``sets`` has a unique ``set_id`` and ``tokens``, an array of at least ``min_size`` different non-null
-    values. It is read several times, so it should be materialized; equal sets are best merged beforehand.
+    ``sets`` has a unique ``set_id`` and ``tokens``, a non-empty array of different non-null values.
+    It is read several times, so it should be materialized; equal sets are best merged beforehand.
     """
-    widest = min(_WIDEST, math.ceil(threshold * min_size))
-    signatures = materialize(_signatures(_rarest_first(sets), threshold, widest))
+    signatures = materialize(_signatures(_rarest_first(sets), threshold, _widest_for(sets.count())))
     # A hash collision could pair a set with itself.
     matches = tiled_pairs(signatures, "signature", "set_id").filter("first < second")
     candidates = materialize(matches.distinct().toDF("first_id", "second_id"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmill.operators.conversion import convert_for_insert
-from playmill.schemas import CORE_GAMES, CORE_REVIEWS, METADATA, USERS
-from playmill.sources.warehouse import CORE, STAGING, LoadReport, Warehouse
+from playmill.schemas import CORE, CORE_GAMES, CORE_REVIEWS, METADATA, STAGING, USERS
+from playmill.sources.tables import LoadReport
+from playmill.sources.warehouse import Warehouse
 
 
 def _promote(warehouse: Warehouse, name: str, schema: StructType, fail_on_reject: bool) -> LoadReport:

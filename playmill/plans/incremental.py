@@ -15,8 +15,10 @@ from playmill.operators.merge import insert_new_keys, replace_keys
 from playmill.operators.skew import lookup_join
 from playmill.plans.marts import HOURS_MART, HOURS_TOTALS, hours_mart
 from playmill.plans.staging import first_tag_lists, screen_reviews
+from playmill.schemas import CORE, MART, STAGING, STATE
 from playmill.sources.scratch import materialize, materialize_measuring
-from playmill.sources.warehouse import CORE, MART, STAGING, STATE, LoadReport, PartitionedTable, Warehouse
+from playmill.sources.tables import LoadReport, PartitionedTable
+from playmill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

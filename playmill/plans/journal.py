@@ -8,7 +8,8 @@ from dataclasses import asdict
 from typing import Any
 
 from playmill.sources import files
-from playmill.sources.warehouse import LoadReport, Warehouse
+from playmill.sources.tables import LoadReport
+from playmill.sources.warehouse import Warehouse
 
 
 class Journal:

@@ -17,7 +17,9 @@ from playmill.functions.numbers import comparable_mean
 from playmill.functions.text import equals_ignoring_case
 from playmill.operators.correlation import spearman
 from playmill.plans.per_game import playtime_per_game, review_counts_per_game, tag_occurrences
-from playmill.sources.warehouse import CORE, MART, STAGING, STATE, LoadReport, Table, Warehouse
+from playmill.schemas import CORE, MART, STAGING, STATE
+from playmill.sources.tables import LoadReport, Table
+from playmill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -116,8 +118,7 @@ def build_hours_mart(warehouse: Warehouse, games: DataFrame | None = None) -> Lo
     It reads staging rather than core, because only staging keeps fractions of an hour. The totals of earlier
     incremental updates describe the mart that is being replaced, so they are forgotten.
     """
-    if (totals := warehouse.table(STATE, HOURS_TOTALS)).exists():
-        totals.clear()
+    warehouse.table(STATE, HOURS_TOTALS).clear()
     games = warehouse.table(STAGING, "games").read() if games is None else games
     playtime = warehouse.spark.table(publish_hours_view(warehouse.table(STAGING, "recommendations")))
     return warehouse.table(MART, HOURS_MART).replace(hours_mart(games, playtime))

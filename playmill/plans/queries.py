@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmill.plans import core, facts, incremental, marts, per_game
+from playmill.schemas import CORE, MART, STAGING
 from playmill.sources.dataset import Dataset
-from playmill.sources.warehouse import CORE, MART, STAGING, Warehouse
+from playmill.sources.warehouse import Warehouse
 
 
 def _stored_mart(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from playmill.plans import core, marts, staging
 from playmill.plans.journal import Journal
+from playmill.schemas import CORE, MART, STAGING
 from playmill.session import run_together
 from playmill.sources.csv_files import LATIN_1
 from playmill.sources.delivery import DELIVERED_FILES, check_delivery
 from playmill.sources.inputs import CheckedInput
-from playmill.sources.warehouse import CORE, MART, STAGING, LoadReport, Warehouse
+from playmill.sources.tables import LoadReport
+from playmill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

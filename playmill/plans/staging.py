@@ -28,13 +28,14 @@ from playmill.operators.conversion import (
 from playmill.operators.dedupe import load_first_by_key
 from playmill.operators.skew import lookup_join
 from playmill.plans.per_game import game_ids
-from playmill.schemas import DATED_GAMES, GAMES, MALFORMED, REVIEWS, USERS
+from playmill.schemas import DATED_GAMES, GAMES, MALFORMED, REVIEWS, STAGING, USERS
 from playmill.session import run_together
 from playmill.sources.csv_files import LATIN_1, read_inferred, read_records
 from playmill.sources.inputs import Input, check_inputs
 from playmill.sources.json_lines import NOT_AN_OBJECT, profile_fields, read_lines, screen_objects, with_members
 from playmill.sources.scratch import materialize
-from playmill.sources.warehouse import STAGING, LoadReport, Table, Warehouse
+from playmill.sources.tables import LoadReport, Table
+from playmill.sources.warehouse import Warehouse
 
 
 def load_games(warehouse: Warehouse, source: Input, *, encoding: str = LATIN_1, clean: bool = False) -> LoadReport:

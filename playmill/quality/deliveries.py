@@ -14,12 +14,12 @@ from playmill.operators import cleaning, screening
 from playmill.operators.conversion import convert_strictly
 from playmill.plans.per_game import largest_per_id
 from playmill.plans.staging import screen_reviews, screen_tag_lists
-from playmill.schemas import DATED_GAMES, REVIEWS, USERS
+from playmill.schemas import DATED_GAMES, QUARANTINE, REVIEWS, USERS
 from playmill.session import local_table
 from playmill.sources.dataset import Dataset
 from playmill.sources.delivery import Delivery
 from playmill.sources.scratch import materialize
-from playmill.sources.warehouse import QUARANTINE, Warehouse
+from playmill.sources.warehouse import Warehouse
 
 CLEANING_REMOVALS = "cleaning_removals"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playmill.functions.fields import quoted
 from playmill.session import local_table
-from playmill.sources.warehouse import LoadReport
+from playmill.sources.tables import LoadReport
 
 _PLAIN_TYPE_NAMES = {"bigint": "integer", "double": "float", "string": "text"}
 

@@ -14,9 +14,10 @@ from playmill.functions.numbers import clip
 from playmill.functions.temporal import calendar_day, month_start
 from playmill.operators.skew import lookup_join
 from playmill.plans.per_game import largest_per_id, tag_occurrences, tag_sets
+from playmill.schemas import STATE
 from playmill.session import local_table
 from playmill.sources.dataset import Dataset
-from playmill.sources.warehouse import STATE, Warehouse
+from playmill.sources.warehouse import Warehouse
 
 REVIEWER_SKETCHES = "monthly_reviewer_sketches"
 

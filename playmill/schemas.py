@@ -1,4 +1,4 @@
-"""Declared column types of the staging and core tables."""
+"""The warehouse's layers, and the declared column types of the staging and core tables."""
 
 from __future__ import annotations
 
@@ -20,6 +20,13 @@ from pyspark.sql.types import (
     VarcharType,
 )
 
+STAGING = "staging"
+CORE = "core"
+VIEWS = "views"
+MART = "mart"
+STATE = "state"
+QUARANTINE = "quarantine"
+
 MAX_TEXT_LENGTH = 255
 
 # An extra column of CSV records: the text of one that has more or fewer fields than the header, else null.

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from playmill import schemas
+from playmill.schemas import STAGING
 from playmill.sources import files
 from playmill.sources.delivery import Delivery
-from playmill.sources.warehouse import STAGING, Warehouse
+from playmill.sources.warehouse import Warehouse
 
 
 def _delivered(*names: str) -> StructType:

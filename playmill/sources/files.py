@@ -29,6 +29,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and holds more than the hidden files that an unfinished write leaves."""
+    file_system, location = _resolve(spark, f"{folder}/[^_.]*")
+    return bool(file_system.globStatus(location))
+
+
 def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether the name of everything in a folder, hidden and empty files included, matches a glob pattern."""
     file_system, location = _resolve(spark, folder)

@@ -9,9 +9,9 @@ from playmill.plans.marts import publish_hours_view
 from playmill.plans.per_game import whole_hour_playtime_per_game, without_add_ons
 from playmill.plans.staging import screen_reviews
 from playmill.quality.loads import load_summary
-from playmill.schemas import CORE_GAMES, USERS
+from playmill.schemas import CORE, CORE_GAMES, STAGING, USERS
 from playmill.sources.dataset import Dataset
-from playmill.sources.warehouse import CORE, STAGING, Warehouse
+from playmill.sources.warehouse import Warehouse
 
 
 def appended_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:

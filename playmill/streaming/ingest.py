@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmill.plans.incremental import add_tag_lists
 from playmill.plans.staging import screen_reviews
+from playmill.schemas import STAGING
 from playmill.sources.inputs import with_position
 from playmill.sources.scratch import materialize_measuring
-from playmill.sources.warehouse import STAGING, Warehouse
+from playmill.sources.warehouse import Warehouse
 from playmill.streaming.runner import start
 
 DISTINCT_REVIEWS = "distinct_reviews"

@@ -16,8 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from playmill.functions.temporal import week_start
 from playmill.operators.merge import replace_keys
 from playmill.plans import marts, per_game
+from playmill.schemas import MART
 from playmill.sources.scratch import materialize, materialize_measuring
-from playmill.sources.warehouse import MART, PartitionedTable, Warehouse
+from playmill.sources.tables import PartitionedTable
+from playmill.sources.warehouse import Warehouse
 from playmill.streaming.runner import start
 
 

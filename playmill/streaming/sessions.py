@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmill.functions.temporal import calendar_day
 from playmill.operators.merge import replace_keys
+from playmill.schemas import MART, STATE
 from playmill.sources.scratch import materialize_measuring
-from playmill.sources.warehouse import MART, STATE, PartitionedTable, Warehouse
+from playmill.sources.tables import PartitionedTable
+from playmill.sources.warehouse import Warehouse
 from playmill.streaming.runner import start
 
 SESSION_GAP = timedelta(hours=24)
@@ -32,7 +34,8 @@ def sprees(warehouse: Warehouse, min_reviews: int = 3) -> DataFrame:
     return session_table(warehouse).read().filter(F.col("review_count") >= min_reviews).drop("start_day", "start_year")
 
 
-def _daily_activity(reviews: DataFrame) -> DataFrame:
+def _daily_spans(reviews: DataFrame) -> DataFrame:
+    """Each account's reviews of one day, as a session of their own."""
     return (
         reviews.dropna(subset=["user_id", "date"])
         .groupBy("user_id", calendar_day("date").alias("day"))
@@ -42,46 +45,58 @@ def _daily_activity(reviews: DataFrame) -> DataFrame:
             F.count("*").alias("review_count"),
             F.count_if(~F.col("is_recommended")).alias("negative_count"),
         )
+        .drop("day")
     )
 
 
-def _combined() -> list[Column]:
-    return [
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("review_count").alias("review_count"),
-        F.sum("negative_count").alias("negative_count"),
-        F.bool_or("is_new").alias("is_new"),
-    ]
-
-
-def _changed_sessions(activity: DataFrame) -> DataFrame:
-    """The sessions that hold activity marked ``is_new``. An account's day may come in several parts."""
-    days = activity.groupBy("user_id", "day").agg(*_combined())
-    in_order = Window.partitionBy("user_id").orderBy("day")
-    follows_gap = F.col("session_start") > F.lag("session_end").over(in_order) + F.lit(SESSION_GAP)
-    marked = days.withColumn("follows_gap", follows_gap)
-    numbered = marked.withColumn("session", F.count_if("follows_gap").over(in_order))
-    sessions = numbered.groupBy("user_id", "session").agg(*_combined()).filter("is_new").drop("session", "is_new")
+def _join_spans(spans: DataFrame) -> DataFrame:
+    """Join each account's spans that overlap or follow within the gap, keeping those with a part that ``is_new``."""
+    in_order = Window.partitionBy("user_id").orderBy("session_start", "is_new")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("follows_gap", F.col("session_start") > reached + F.lit(SESSION_GAP))
+        .withColumn("session", F.count_if("follows_gap").over(in_order))
+        .groupBy("user_id", "session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("review_count").alias("review_count"),
+            F.sum("negative_count").alias("negative_count"),
+            F.bool_or("is_new").alias("is_new"),
+        )
+        .filter("is_new")
+        .drop("session", "is_new")
+    )
+
+
+def _changed_sessions(table: PartitionedTable, batch: DataFrame) -> DataFrame:
+    """The sessions that a batch of reviews begins, extends or joins. Stored ones outside its dates aren't read."""
+    spans = _daily_spans(batch).withColumn("is_new", F.lit(True))
+    if table.exists():
+        earliest, latest = F.min(calendar_day("session_start")) - 1, F.max(calendar_day("session_end")) + 1
+        spans, days = materialize_measuring(spans, earliest=earliest, latest=latest)
+        ends_in_time = F.col("session_end") >= F.lit(days["earliest"]).cast("timestamp_ntz")
+        nearby = table.read().filter(ends_in_time & (F.col("start_day") <= days["latest"]))
+        affected = nearby.join(spans.select("user_id"), "user_id", "left_semi")
+        spans = spans.unionByName(affected.withColumn("is_new", F.lit(False)).select(spans.columns))
     start_day = calendar_day("session_start")
-    return sessions.withColumns({"start_day": start_day, "start_year": F.year(start_day)})
+    return _join_spans(spans).withColumns({"start_day": start_day, "start_year": F.year(start_day)})
 
 
 def start_sessions(warehouse: Warehouse, reviews: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Keep the session table current. A late review may extend a past session or join two into one."""
-    activity, table = warehouse.table(STATE, "daily_activity"), session_table(warehouse)
+    table, last_changes = session_table(warehouse), warehouse.table(STATE, "session_changes")
 
     def store(batch: DataFrame, load_id: str) -> None:
-        activity.append(_daily_activity(batch).withColumn("batch", F.lit(load_id)), load_id=load_id)
-        history = activity.read().join(activity.read_load(load_id).select("user_id"), "user_id", "left_semi")
-        end_day = calendar_day("session_end")
-        changed, touched = materialize_measuring(
-            _changed_sessions(history.withColumn("is_new", F.col("batch") == load_id)),
-            spans=F.collect_set(F.struct("start_year", F.year(end_day))),
-        )
+        # Changes are kept until the next batch: worked out again from a changed table, they would count twice.
+        if not last_changes.has_load(load_id):
+            last_changes.clear()
+            last_changes.append(_changed_sessions(table, batch), load_id=load_id)
+        changed = last_changes.read_load(load_id)
         # Any stored session that starts on a day which a changed session covers is now a part of it.
-        absorbed = changed.select("user_id", F.explode(F.sequence("start_day", end_day)).alias("start_day"))
-        years = {year for first, last in touched["spans"] for year in range(first, last + 1)}
+        covered_days = F.explode(F.sequence("start_day", calendar_day("session_end"))).alias("start_day")
+        absorbed = changed.select("user_id", covered_days)
+        (years,) = absorbed.agg(F.collect_set(F.year("start_day"))).first()
         replace_keys(table, absorbed, changed, years)
 
     return start(warehouse, table.name, reviews, store, every=every)

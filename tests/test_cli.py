@@ -8,9 +8,8 @@ from playmill.cli import main
 from playmill.plans.incremental import review_store
 from playmill.plans.marts import HOURS_MART
 from playmill.plans.staging import load_games
-from playmill.schemas import REVIEWS
+from playmill.schemas import MART, REVIEWS, STAGING
 from playmill.sources.jdbc import Database, read_query
-from playmill.sources.warehouse import MART, STAGING
 from tests import deliveries
 from tests.comparing import assert_rows
 

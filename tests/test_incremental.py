@@ -9,9 +9,9 @@ import pytest
 from playmill.plans import incremental
 from playmill.plans.incremental import MergeReport
 from playmill.plans.marts import HOURS_MART
-from playmill.schemas import GAMES, METADATA, REVIEWS, text_columns
-from playmill.sources import warehouse as warehouse_module
-from playmill.sources.warehouse import MART, STAGING, Warehouse
+from playmill.schemas import GAMES, MART, METADATA, REVIEWS, STAGING, text_columns
+from playmill.sources import tables
+from playmill.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
 from tests.datasets import frame
 
@@ -58,7 +58,7 @@ def test_a_merge_rewrites_only_the_months_it_changes(warehouse, received):
 
 
 def test_a_merge_that_stops_in_the_middle_of_a_swap_loses_nothing(spark, warehouse, received, monkeypatch):
-    swap_in = warehouse_module._swap_in
+    swap_in = tables._swap_in
 
     def stop_with_january_gone(rows, folder, *partition_by):
         if partition_by != ("review_month",):
@@ -67,7 +67,7 @@ def test_a_merge_that_stops_in_the_middle_of_a_swap_loses_nothing(spark, warehou
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouse_module, "_swap_in", stop_with_january_gone)
+        patch.setattr(tables, "_swap_in", stop_with_january_gone)
         incremental.merge_reviews(warehouse, received)
     restarted = Warehouse(spark, warehouse.root, warehouse.name)
     incremental.merge_reviews(restarted, received)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from playmill.errors import RejectedRecordError
 from playmill.functions.json_objects import object_members
 from playmill.plans import staging
+from playmill.schemas import STAGING
 from playmill.sources import json_lines
-from playmill.sources.warehouse import STAGING, LoadReport
+from playmill.sources.tables import LoadReport
 from tests.comparing import assert_rows, rows_of
 from tests.datasets import BIG, frame
 

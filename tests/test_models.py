@@ -174,7 +174,7 @@ def test_clusters_are_tight_and_distances_exact(spark, request, dataset):
     assert sum(distances) <= 0.93 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
-@pytest.mark.parametrize("lists", [[], [["a"]], [["a", "b"], ["b", None, "a"], ["c"], [None], []]])
+@pytest.mark.parametrize("lists", [[], [["a"]], [list("abcdef")], [["a", "b"], ["b", None, "a"], ["c"], [None], []]])
 def test_clustering_fewer_tag_sets_than_clusters(spark, tmp_path, lists):
     clustered = genres.cluster_games_by_tags(spark, write_dataset(tmp_path, games_metadata=enumerate(lists)))
     assert_rows(clustered.drop("cluster_id"), [(game, 0.0) for game, tags in enumerate(lists) if any(tags)])

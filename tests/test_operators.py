@@ -14,7 +14,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playmill.operators import pairs, ranking
+from playmill.operators import pairs, ranking, similarity
 from playmill.operators.bipartite import solve_for_items
 from playmill.operators.components import connected_components
 from playmill.operators.correlation import pearson, spearman
@@ -112,17 +112,18 @@ def test_tiles_give_each_pair_once_and_split_a_large_group(spark, monkeypatch):
     assert largest_task_share(found) < 0.34
 
 
-@pytest.mark.parametrize(("threshold", "min_size"), [(Fraction(4, 5), 5), (Fraction(2, 3), 1)])
-def test_similar_sets_misses_no_pair_at_any_size(spark, threshold, min_size):
+@pytest.mark.parametrize(("threshold", "widest"), [(Fraction(4, 5), 4), (Fraction(4, 5), 8), (Fraction(2, 3), 4)])
+def test_similar_sets_misses_no_pair_at_any_size(spark, monkeypatch, threshold, widest):
+    monkeypatch.setattr(similarity, "_widest_for", lambda set_count: widest)
     draw, sets = random.Random(2), []
-    for size in (min_size, 6, 10, 22, 25, 46, 50, 155, 165):
+    for size in (1, 2, 4, 5, 6, 10, 18, 22, 25, 33, 46, 50, 115, 155, 165):
         base = draw.sample(range(260), size + size // 4 + 1)
         sets += [set(base[:size]), set(base[: size + size // 4])]
         sets += [set(draw.sample(base, draw.randint(size, len(base)))) for _ in range(8)]
     rows = frame(spark, "set_id int, tokens array<int>", [(key, list(tokens)) for key, tokens in enumerate(sets)])
     scores = {(i, j): Fraction(len(a & b), len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2)}
     assert_rows(
-        similar_sets(rows, threshold, min_size).select("first.set_id", "second.set_id", "jaccard"),
+        similar_sets(rows, threshold).select("first.set_id", "second.set_id", "jaccard"),
         [(*pair, float(score)) for pair, score in scores.items() if score >= threshold],
     )
 

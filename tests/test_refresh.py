@@ -11,8 +11,10 @@ import pytest
 from playmill.errors import EmptyInputError, RejectedRecordError
 from playmill.plans import marts
 from playmill.plans.refresh import RefreshOptions, mart_overview, refresh, table_sizes
+from playmill.schemas import CORE, MART, STAGING
 from playmill.sources import files
-from playmill.sources.warehouse import CORE, MART, STAGING, LoadReport, Warehouse
+from playmill.sources.tables import LoadReport
+from playmill.sources.warehouse import Warehouse
 from tests import deliveries
 from tests.comparing import assert_rows, rows_of
 

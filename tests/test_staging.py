@@ -9,9 +9,9 @@ import pytest
 
 from playmill.errors import ColumnMismatchError, EmptyInputError, RejectedRecordError
 from playmill.plans import staging
-from playmill.schemas import GAMES, REVIEWS
+from playmill.schemas import GAMES, REVIEWS, STAGING
 from playmill.sources import csv_files
-from playmill.sources.warehouse import STAGING, LoadReport
+from playmill.sources.tables import LoadReport
 from tests.comparing import assert_rows, rows_of
 
 USERS_HEADER = "user_id,products,reviews"

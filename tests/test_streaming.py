@@ -14,11 +14,10 @@ from pyspark.errors import StreamingQueryException
 
 from playmill.plans import marts as batch_marts
 from playmill.plans import per_game
-from playmill.schemas import REVIEWS
+from playmill.schemas import MART, REVIEWS, STAGING
 from playmill.sources.csv_files import stream_records
 from playmill.sources.dataset import Dataset
 from playmill.sources.json_lines import stream_lines
-from playmill.sources.warehouse import MART, STAGING
 from playmill.streaming import ingest, marts, runner, sessions
 from tests.comparing import assert_rows, rows_of
 from tests.datasets import as_arrow, awkward_reviews, frame

@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 
 from playmill.errors import MissingTableError
 from playmill.operators.conversion import convert_for_insert
-from playmill.schemas import CORE_GAMES, REVIEWS
+from playmill.schemas import CORE, CORE_GAMES, MART, REVIEWS
 from playmill.sources import scratch
 from playmill.sources.csv_files import export_csv
 from playmill.sources.dataset import Dataset
-from playmill.sources.warehouse import CORE, MART, LoadReport, Warehouse
+from playmill.sources.tables import LoadReport
+from playmill.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
 from tests.datasets import frame
 
@@ -72,6 +73,12 @@ def test_tables_are_found_again_from_their_files(spark, tmp_path):
         reopened.table(CORE, "other").read()
 
 
+def test_the_leftovers_of_an_unfinished_write_are_not_a_table(warehouse):
+    table = warehouse.table(CORE, "numbers")
+    Path(urlparse(table.rows_folder).path, "_temporary").mkdir(parents=True)
+    assert not table.exists()
+
+
 def test_a_new_session_can_publish_every_table_and_quarantine(spark, warehouse):
     warehouse.table(CORE, "numbers").append(screened_ids(spark, "1", "x"))
     warehouse.partitioned_table(MART, "parts", "part").replace(frame(spark, "id int, part int", [(1, 2), (3, None)]))
