@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmill.functions.nulls import not_null
 from playmill.operators.bipartite import solve_for_items
 from playmill.operators.components import connected_components
 from playmill.operators.sizing import with_known_size
@@ -18,7 +19,7 @@ TOLERANCE = 5e-4
 
 def links(reviews: DataFrame) -> DataFrame:
     """The different pairs of ``user_id`` and ``app_id`` that a review joins."""
-    return reviews.select("user_id", "app_id").dropna().distinct()
+    return reviews.filter(not_null("user_id", "app_id")).select("user_id", "app_id").distinct()
 
 
 def likes(reviews: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def playtime_factors(reviews: DataFrame, penalty: float = 5.0) -> DataFrame:
 
     This is a ridge regression of log playtime on one effect per game and one per account.
     """
-    played = reviews.dropna(subset=["user_id", "app_id"]).filter(F.col("hours") >= 0)
+    played = reviews.filter(not_null("user_id", "app_id")).filter(F.col("hours") >= 0)
     (usual,) = played.agg(F.avg(F.log1p("hours"))).first()
     edges = played.groupBy(F.col("user_id").alias("user"), F.col("app_id").alias("item")).agg(
         F.count("*").alias("weight"), F.sum(F.log1p("hours") - (usual or 0.0)).alias("target")
@@ -54,7 +55,7 @@ def game_components(reviews: DataFrame) -> DataFrame:
     An account is folded into its smallest game, to which its other games are joined. That leaves a graph of
     games alone, with no more edges than there are links.
     """
-    linked = reviews.select("user_id", "app_id").dropna()
+    linked = reviews.filter(not_null("user_id", "app_id")).select("user_id", "app_id")
     homes = materialize(linked.groupBy("user_id").agg(F.min("app_id").alias("home")))
     edges = lookup_join(linked, homes, "user_id").select("home", "app_id")
     labels = connected_components(edges.toDF("first", "second"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmill.operators.itemsets import frequent_itemsets
-from playmill.operators.pairs import tiled_pairs
+from playmill.operators.pairs import tiled_join, tiled_pairs
 from playmill.operators.similarity import similar_sets
 from playmill.operators.skew import lookup_join
 from playmill.plans.per_game import tag_sets
@@ -31,18 +31,13 @@ def similar_games(metadata: DataFrame, threshold: Fraction = Fraction(4, 5), min
     Games with equal tags are searched as one set, however many they are. They are only spelled out into pairs
     of games at the end, where each pair is a row of the result.
     """
-    games = materialize(tag_sets(metadata).filter(F.size("tags") >= min_tags).withColumnRenamed("tags", "tokens"))
-    sets = materialize(games.groupBy("tokens").agg(F.min("app_id").alias("set_id"), F.count("*").alias("games")))
+    games = tag_sets(metadata).filter(F.size("tags") >= min_tags).withColumnRenamed("tags", "tokens")
+    sets = materialize(games.groupBy("tokens").agg(F.min("app_id").alias("set_id")))
     members = materialize(lookup_join(games, sets, "tokens").select("set_id", "app_id"))
     equal = tiled_pairs(members, "set_id", "app_id").withColumn("jaccard", F.lit(1.0))
-
-    # The set with fewer games is spelled out first, which leaves the larger one on the side that is salted.
-    ends = [F.struct(f"{side}.games", f"{side}.set_id") for side in ("first", "second")]
-    alike_sets = similar_sets(sets, threshold).select(
-        F.least(*ends)["set_id"].alias("smaller"), F.greatest(*ends)["set_id"].alias("larger"), "jaccard"
-    )
-    with_one = lookup_join(members.toDF("smaller", "one"), materialize(alike_sets), "smaller")
-    with_both = lookup_join(members.toDF("larger", "other"), materialize(with_one), "larger")
+    alike_sets = materialize(similar_sets(sets, threshold))
+    with_one = materialize(tiled_join(alike_sets, members.toDF("first_id", "one"), "first_id"))
+    with_both = tiled_join(with_one, members.toDF("second_id", "other"), "second_id")
     alike = with_both.select(F.least("one", "other"), F.greatest("one", "other"), "jaccard")
     return equal.union(alike).toDF("app_id_a", "app_id_b", "jaccard")
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmill.functions.nulls import not_null
 from playmill.functions.numbers import clip
 from playmill.operators.sizing import with_known_size
 from playmill.operators.skew import lookup_join
@@ -29,7 +30,7 @@ def _profiles(key: str, table: DataFrame, history: DataFrame, prefix: str) -> Da
     attributes = [F.max(name).alias(name) for name in table.columns if name != key]
     tally = [F.count("label").alias(f"{prefix}_verdicts"), F.sum("label").alias(f"{prefix}_positive")]
     rows = table.unionByName(history.select(key, "label"), allowMissingColumns=True)
-    return with_known_size(rows.dropna(subset=key).groupBy(key).agg(*attributes, *tally))
+    return with_known_size(rows.filter(not_null(key)).groupBy(key).agg(*attributes, *tally))
 
 
 def _features(base_rate: float) -> dict[str, Column]:
@@ -56,7 +57,7 @@ def _features(base_rate: float) -> dict[str, Column]:
 
 def _fit(examples: DataFrame, features: list[str]) -> Column:
     """Train on the labelled rows and return the probability as a plain column expression."""
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
+    vectors = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
     model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(vectors)
     terms = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
@@ -68,7 +69,7 @@ def predict_verdicts(reviews: DataFrame, games: DataFrame, users: DataFrame, lea
     The later reviews' own verdicts reach neither the features nor the fit.
     """
     is_past = F.col("date") < F.lit(learn_before).cast("timestamp_ntz")
-    rows = reviews.dropna(subset=["date", "is_recommended"])
+    rows = reviews.filter(not_null("date", "is_recommended"))
     rows = rows.withColumn("label", F.when(is_past, F.col("is_recommended").cast("double")))
     history = rows.filter(is_past)
     known, positive = history.agg(F.count("*"), F.count_if("is_recommended")).first()
@@ -81,7 +82,7 @@ def predict_verdicts(reviews: DataFrame, games: DataFrame, users: DataFrame, lea
     features = _features(base_rate)
     examples = materialize(joined.withColumns(features).select(*_RESULT_COLUMNS, "label", *features))
 
-    probability = _fit(examples.dropna(subset="label"), list(features)) if 0 < positive < known else F.lit(base_rate)
+    probability = _fit(examples.filter(not_null("label")), list(features)) if 0 < positive < known else F.lit(base_rate)
     bounded = clip(probability, 1 - _MOST_CERTAIN, _MOST_CERTAIN)
     return examples.filter(F.isnull("label")).select(*_RESULT_COLUMNS, bounded.alias("probability"))
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmill.functions.nulls import not_null
 from playmill.functions.numbers import clip
 from playmill.operators.ranking import mean_position, with_positions
 from playmill.operators.sizing import with_known_size
@@ -28,7 +29,7 @@ def with_rank_pair(rows: DataFrame, x: str, y: str, groups: Sequence[str] = ())
         .groupBy(*groups, "axis", "x_value", "y_value")
         .agg(F.count("*").alias("ties"))
         .withColumn("value", F.coalesce(F.col("x_value").cast("double"), F.col("y_value").cast("double")))
-        .dropna(subset="value")
+        .filter(not_null("value"))
     )
     positions = with_positions(counts, "value", [*groups, "axis"], then_by=["x_value", "y_value"])
     ranked = rows

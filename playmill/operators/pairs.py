@@ -6,7 +6,7 @@ What is left never lands in one task: no tile holds more than about two blocks o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.operators.sizing import task_count, with_known_size
@@ -15,13 +15,45 @@ from playmill.operators.skew import lookup_join
 BLOCK_SIZE = 500
 
 
+def _blocks_for(size: Column) -> Column:
+    return F.ceil(size / BLOCK_SIZE).cast("int")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Each side's rows must be distinct, and cheap to read twice. A row goes to one block of its own side and is
+    repeated for each block of the other.
+    """
+    keys = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    blocks = keys.groupBy(key).agg(
+        _blocks_for(F.count_if("is_left")).alias("left_blocks"),
+        _blocks_for(F.count_if(~F.col("is_left"))).alias("right_blocks"),
+    )
+    large, tasks = with_known_size(blocks.filter("left_blocks > 1 OR right_blocks > 1")), task_count(keys)
+    tile = [key, "left_block", "right_block"]
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = (F.greatest(f"{side}_blocks", F.lit(1)) for side in (own, other))
+        placed = lookup_join(rows, large, key, "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), own_blocks).cast("int").alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"{other}_block"),
+        )
+        return placed.repartition(tasks, *tile)
+
+    # Size estimates don't know of the repeated rows, so neither side may be broadcast on their word.
+    joined = in_tiles(left, "left", "right").join(in_tiles(right, "right", "left").hint("merge"), tile)
+    return joined.drop("left_block", "right_block")
+
+
 def tiled_pairs(rows: DataFrame, group: str, member: str) -> DataFrame:
     """One row of ``first`` < ``second`` for each group that holds both members.
 
     The rows must be distinct, and cheap to read twice. A large group is hashed into blocks, and each
     combination of two blocks is a tile with a shuffle key of its own.
     """
-    large = rows.groupBy(group).agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("blocks")).filter("blocks > 1")
+    large = rows.groupBy(group).agg(_blocks_for(F.count("*")).alias("blocks")).filter("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     placed = lookup_join(rows.select(group, member), with_known_size(large), group, "left").select(
         group,

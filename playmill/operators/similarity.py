@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmill.operators.pairs import tiled_pairs
+from playmill.operators.pairs import tiled_join
 from playmill.operators.sizing import with_known_size
 from playmill.operators.skew import lookup_join
 from playmill.sources.scratch import materialize
@@ -59,23 +59,42 @@ def _signatures(sets: DataFrame, threshold: Fraction, widest: int) -> DataFrame:
         choices = F.when(F.col("width") >= step, F.sequence(previous + 1, F.col("spare") + step))
         picks = picks.withColumn(f"pick_{step}", F.explode_outer(choices))
     tokens = [F.try_element_at("tokens", F.col(f"pick_{step}")) for step in range(1, widest + 1)]
-    return picks.select(F.xxhash64(*tokens).alias("signature"), "set_id")
+    skipped = F.greatest(*(f"pick_{step}" for step in range(widest + 1))) - F.col("width")
+    return picks.select(
+        F.xxhash64(*tokens).alias("signature"), "set_id", own_size.alias("size"), (own_size - skipped).alias("reach")
+    )
+
+
+def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of sets with a common signature after which enough tokens remain.
+
+    ``reach`` is the most tokens that a set can share if the signature holds its first shared ones. The smaller
+    set of a pair must share more of itself, so it is looked up by fewer signatures. That keeps sets which have
+    only a popular core in common from meeting each other.
+    """
+
+    def is_enough(reach: Column, sizes: Column) -> Column:
+        return reach * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+
+    smaller = signatures.filter(is_enough(F.col("reach"), 2 * F.col("size")))
+    met = tiled_join(smaller, signatures.toDF("signature", "other_id", "other_size", "other_reach"), "signature")
+    sizes = F.col("size") + F.col("other_size")
+    possible = met.filter("set_id != other_id").filter(is_enough(F.least("reach", "other_reach"), sizes))
+    ids = ("set_id", "other_id")
+    return possible.select(F.least(*ids).alias("first_id"), F.greatest(*ids).alias("second_id")).distinct()
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each pair of rows, as structs ``first`` and ``second``, whose ``jaccard`` similarity reaches the threshold.
+    """All pairs of sets, ``first_id`` < ``second_id``, whose ``jaccard`` similarity reaches the threshold.
 
     ``sets`` has a unique ``set_id`` and ``tokens``, a non-empty array of different non-null values.
     It is read several times, so it should be materialized; equal sets are best merged beforehand.
     """
     signatures = materialize(_signatures(_rarest_first(sets), threshold, _widest_for(sets.count())))
-    # A hash collision could pair a set with itself.
-    matches = tiled_pairs(signatures, "signature", "set_id").filter("first < second")
-    candidates = materialize(matches.distinct().toDF("first_id", "second_id"))
-    compared = candidates
+    compared = candidates = materialize(_candidates(signatures, threshold))
     for side in ("first", "second"):
-        whole_rows = sets.select(F.col("set_id").alias(f"{side}_id"), F.struct(*sets.columns).alias(side))
-        compared = lookup_join(compared, whole_rows, f"{side}_id", keys_from=candidates)
-    shared = F.size(F.array_intersect("first.tokens", "second.tokens"))
-    jaccard = shared / (F.size("first.tokens") + F.size("second.tokens") - shared)
-    return compared.select("first", "second", jaccard.alias("jaccard")).filter(F.col("jaccard") >= float(threshold))
+        tokens = sets.select("set_id", "tokens").toDF(f"{side}_id", side)
+        compared = lookup_join(compared, tokens, f"{side}_id", keys_from=candidates)
+    shared = F.size(F.array_intersect("first", "second"))
+    jaccard = (shared / (F.size("first") + F.size("second") - shared)).alias("jaccard")
+    return compared.select("first_id", "second_id", jaccard).filter(F.col("jaccard") >= float(threshold))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmill.functions.bands import price_band
+from playmill.functions.nulls import not_null
 from playmill.functions.numbers import comparable_mean
 from playmill.functions.text import equals_ignoring_case
 from playmill.operators.correlation import spearman
@@ -56,7 +57,7 @@ def listing_pairs(games: DataFrame) -> DataFrame:
     This is the number of rows that joining the catalog to itself by id would give, without making them.
     """
     per_band = (
-        games.dropna(subset="app_id")
+        games.filter(not_null("app_id"))
         .groupBy("app_id", price_band("price_final").alias("price_category"))
         .agg(F.count("*").alias("listings"))
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmill.functions.nulls import not_null
 from playmill.functions.text import is_add_on
 
 
@@ -24,7 +25,7 @@ def game_ids(games: DataFrame) -> DataFrame:
 
 def largest_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """One row per non-null id. Where an id is listed more than once, each column takes its largest value."""
-    return rows.dropna(subset=key).groupBy(key).agg(*(F.max(name).alias(name) for name in columns))
+    return rows.filter(not_null(key)).groupBy(key).agg(*(F.max(name).alias(name) for name in columns))
 
 
 def playtime_per_game(reviews: DataFrame) -> DataFrame:

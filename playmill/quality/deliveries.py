@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 
 from playmill.functions.fields import is_missing, parse_field, parse_integer, parse_number
+from playmill.functions.nulls import not_null
 from playmill.operators import cleaning, screening
 from playmill.operators.conversion import convert_strictly
 from playmill.plans.per_game import largest_per_id
@@ -116,7 +117,7 @@ def price_changes(games: DataFrame, records: DataFrame) -> DataFrame:
     delivered = (
         records.groupBy(parse_integer("app_id").alias("app_id"))
         .agg(F.max_by(parse_number("price_final"), "position").alias("new_price"))
-        .dropna(subset="app_id")
+        .filter(not_null("app_id"))
     )
     stored = largest_per_id(games, "app_id", "price_final").select(
         "app_id", F.col("price_final").alias("old_price"), F.lit(True).alias("is_listed")
@@ -124,7 +125,7 @@ def price_changes(games: DataFrame, records: DataFrame) -> DataFrame:
     has_changed = ~F.col("old_price").eqNullSafe(F.col("new_price"))
     status = F.when(F.col("is_listed").isNull(), "new").when(has_changed, "changed")
     compared = delivered.join(stored, "app_id", "left").withColumn("status", status)
-    return compared.dropna(subset="status").select("app_id", "status", "old_price", "new_price")
+    return compared.filter(not_null("status")).select("app_id", "status", "old_price", "new_price")
 
 
 def delivery_profile(spark: SparkSession, sf_dir: str) -> DataFrame:

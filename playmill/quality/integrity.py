@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmill.functions.nulls import not_null
 from playmill.plans.per_game import largest_per_id
 from playmill.sources.dataset import Dataset
 
@@ -47,7 +48,7 @@ def reconcile_review_counts(users: DataFrame, reviews: DataFrame) -> DataFrame:
     stated = largest_per_id(users, "user_id", "reviews").select(
         "user_id", F.col("reviews").alias("stated_reviews"), F.lit(True).alias("is_known")
     )
-    signed = reviews.dropna(subset="user_id")
+    signed = reviews.filter(not_null("user_id"))
     found = signed.groupBy("user_id").agg(F.count_distinct("review_id").alias("found_reviews"))
     status = (
         F.when(F.col("is_known").isNull(), "unknown_user")
@@ -59,7 +60,7 @@ def reconcile_review_counts(users: DataFrame, reviews: DataFrame) -> DataFrame:
         stated.join(found, "user_id", "full")
         .fillna({"found_reviews": 0})
         .select("user_id", "stated_reviews", "found_reviews", status.alias("status"))
-        .dropna(subset="status")
+        .filter(not_null("status"))
     )
 
 

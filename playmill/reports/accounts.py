@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmill.functions.bands import Band, band_label
+from playmill.functions.nulls import not_null
 from playmill.functions.temporal import month_start, months_apart
 from playmill.plans.per_game import largest_per_id
 from playmill.reports.measures import pooled_measures, review_totals
@@ -30,7 +31,7 @@ def latest_review_per_user_game(spark: SparkSession, sf_dir: str) -> DataFrame:
     changed = F.coalesce(F.min("is_recommended") != F.max("is_recommended"), F.lit(False))
     return (
         Dataset(spark, sf_dir)
-        .reviews.dropna(subset=["user_id", "app_id"])
+        .reviews.filter(not_null("user_id", "app_id"))
         .groupBy("user_id", "app_id")
         .agg(
             F.max(F.struct("date", "review_id", "hours", "is_recommended")).alias("latest"),
@@ -66,7 +67,7 @@ def reviewer_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Of the accounts that first reviewed in a month, how many review in each month after it."""
     active_months = (
         Dataset(spark, sf_dir)
-        .reviews.dropna(subset=["user_id", "date"])
+        .reviews.filter(not_null("user_id", "date"))
         .select("user_id", month_start("date").alias("active_month"))
         .distinct()
     )

@@ -10,6 +10,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmill.functions.nulls import not_null
 from playmill.functions.numbers import clip
 from playmill.functions.temporal import calendar_day, month_start
 from playmill.operators.skew import lookup_join
@@ -42,13 +43,13 @@ def _merged_summaries() -> list[Column]:
 def approx_reviewers_per_tag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many different accounts review each tag's games. One sketch per game is merged into its tags."""
     data = Dataset(spark, sf_dir)
-    per_game = data.reviews.dropna(subset="user_id").groupBy("app_id").agg(*_reviewer_summary())
+    per_game = data.reviews.filter(not_null("user_id")).groupBy("app_id").agg(*_reviewer_summary())
     return tag_occurrences(per_game.join(tag_sets(data.metadata), "app_id")).groupBy("tag").agg(*_merged_summaries())
 
 
 def monthly_reviewer_sketches(reviews: DataFrame) -> DataFrame:
     """Per month, the number of reviews and a sketch of the accounts that wrote them."""
-    dated = reviews.dropna(subset=["user_id", "date"])
+    dated = reviews.filter(not_null("user_id", "date"))
     return dated.groupBy(month_start("date").alias("review_month")).agg(*_reviewer_summary())
 
 
@@ -100,7 +101,7 @@ def approx_most_reviewed_games(spark: SparkSession, sf_dir: str, min_share: floa
     The counts happen to be exact. Partial aggregation already cuts the shuffle to one row per game, year and
     task, and a sketch would save little beyond that.
     """
-    reviews = Dataset(spark, sf_dir).reviews.dropna(subset=["app_id", "date"])
+    reviews = Dataset(spark, sf_dir).reviews.filter(not_null("app_id", "date"))
     dated = reviews.select(F.year(calendar_day("date")).alias("review_year"), "app_id")
     per_game = dated.groupBy("review_year", "app_id").agg(F.count("*").alias("approx_count"))
     per_year = per_game.groupBy("review_year").agg(F.sum("approx_count").alias("year_total"))

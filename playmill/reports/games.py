@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmill.functions.fields import parse_time
+from playmill.functions.nulls import not_null
 from playmill.functions.temporal import calendar_day, month_start, months_apart
 from playmill.operators.ranking import top_per_group
 from playmill.plans.per_game import largest_per_id
@@ -44,7 +45,7 @@ def top_helpful_reviews(spark: SparkSession, sf_dir: str, limit: int = 3) -> Dat
     """The most helpful positive and negative reviews of each game. A resent review counts with its most votes."""
     reviews = (
         Dataset(spark, sf_dir)
-        .reviews.dropna(subset=["app_id", "is_recommended", "review_id", "helpful"])
+        .reviews.filter(not_null("app_id", "is_recommended", "review_id", "helpful"))
         .groupBy("app_id", "is_recommended", "review_id")
         .agg(F.max("helpful").alias("helpful"))
     )
@@ -56,7 +57,7 @@ def rolling_game_approval(spark: SparkSession, sf_dir: str, recent_days: int = 3
     """Each game's recent and all-time approval on every day that it was reviewed."""
     daily = (
         Dataset(spark, sf_dir)
-        .reviews.dropna(subset=["app_id", "date", "is_recommended"])
+        .reviews.filter(not_null("app_id", "date", "is_recommended"))
         .groupBy("app_id", calendar_day("date").alias("review_day"))
         .agg(F.count("*").alias("day_count"), F.count_if("is_recommended").alias("day_positive"))
     )
@@ -75,7 +76,7 @@ def negative_review_bursts(
     daily = (
         Dataset(spark, sf_dir)
         .reviews.filter(~F.col("is_recommended"))
-        .dropna(subset=["app_id", "user_id", "date"])
+        .filter(not_null("app_id", "user_id", "date"))
         .groupBy("app_id", calendar_day("date").alias("review_day"))
         .agg(F.count_distinct("user_id").alias("negative_count"))
     )
@@ -93,7 +94,7 @@ def reviews_by_game_age(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     releases = data.games.groupBy("app_id").agg(F.min(parse_time("date_release")).alias("released")).dropna()
     monthly = (
-        data.reviews.dropna(subset="date")
+        data.reviews.filter(not_null("date"))
         .groupBy("app_id", month_start("date").alias("review_month"))
         .agg(*review_totals())
     )

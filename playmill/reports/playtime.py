@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmill.functions.nulls import not_null
 from playmill.functions.numbers import comparable_mean
 from playmill.operators import correlation, ranking
 from playmill.operators.skew import explode_range
@@ -26,7 +27,7 @@ def average_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def hours_percentiles_per_game(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each game's exact median and spread of playtime, which a few extreme players can't distort."""
-    reviews = Dataset(spark, sf_dir).reviews.dropna(subset="app_id")
+    reviews = Dataset(spark, sf_dir).reviews.filter(not_null("app_id"))
     percentiles = ranking.exact_percentiles(reviews, "hours", ["app_id"], PERCENTILES)
     return percentiles.withColumnRenamed("total", "review_count")
 
@@ -35,7 +36,7 @@ def approval_by_playtime_decile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approval by how long a review's author played, relative to the game's other reviews."""
     counts = (
         Dataset(spark, sf_dir)
-        .reviews.dropna(subset=["app_id", "hours", "is_recommended"])
+        .reviews.filter(not_null("app_id", "hours", "is_recommended"))
         .groupBy("app_id", "hours")
         .agg(F.count("*").alias("ties"), F.count_if("is_recommended").alias("positive_count"))
     )
@@ -110,7 +111,7 @@ def correlation_bootstrap(spark: SparkSession, sf_dir: str, resamples: int = 500
         .withColumn("weight", F.when(is_original, 1).otherwise(_poisson_draw(F.col("random_bits"))))
         .groupBy("resample", "positive_ratio")
         .agg(comparable_mean(F.try_divide(F.sum(F.col("weight") * F.col("hours")), F.sum("weight"))).alias("avg_hours"))
-        .dropna(subset="avg_hours")
+        .filter(not_null("avg_hours"))
     )
     coefficients = (
         correlation.with_rank_pair(materialize(marts), "positive_ratio", "avg_hours", ["resample"])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmill.functions.bands import price_band
+from playmill.functions.nulls import not_null
 from playmill.functions.numbers import comparable_mean
 from playmill.functions.temporal import month_start
 from playmill.operators.ranking import top_per_group
@@ -59,7 +60,7 @@ def price_tag_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tag_monthly_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each tag's reviews per month, their share of all that month's reviews, and their playtime."""
     data = Dataset(spark, sf_dir)
-    dated = data.reviews.dropna(subset="date").withColumn("review_month", month_start("date"))
+    dated = data.reviews.filter(not_null("date")).withColumn("review_month", month_start("date"))
     per_game = dated.groupBy("app_id", "review_month").agg(*review_totals())
     per_tag = tag_occurrences(per_game.join(tag_sets(data.metadata), "app_id")).groupBy("tag", "review_month")
     in_order = Window.partitionBy("tag").orderBy("review_month")

@@ -35,20 +35,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into shared Parquet files and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once into shared Parquet files and read them back, in another session if one is given.
 
     This cuts the lineage in a way that survives lost executors, and tells Spark the rows' true size, on
     which it bases the choice between broadcasting and shuffling them.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = new_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(
+    rows: DataFrame, spark: SparkSession | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows and compute aggregates over them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return stored, observation.get
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    return materialize(observed, spark), observation.get

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmill.functions.temporal import week_start
+from playmill.functions.nulls import not_null
+from playmill.functions.temporal import quarter_start, week_start
 from playmill.operators.merge import replace_keys
 from playmill.plans import marts, per_game
 from playmill.schemas import MART
@@ -58,26 +59,32 @@ def start_tags_mart(
 
 
 def weekly_table(warehouse: Warehouse) -> PartitionedTable:
-    """The table with one current row per game and week, in one folder per ``week_year``."""
-    return warehouse.partitioned_table(MART, "weekly_game_reviews", "week_year")
+    """The table with one current row per game and week, in one folder per ``quarter``."""
+    return warehouse.partitioned_table(MART, "weekly_game_reviews", "quarter")
+
+
+def weekly_reviews(warehouse: Warehouse) -> DataFrame:
+    """The current figures per game and week."""
+    return weekly_table(warehouse).read().drop("quarter")
 
 
 def start_weekly_reviews(warehouse: Warehouse, reviews: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Keep each game's weekly review counts and playtime. A late review corrects the week of its date."""
     table = weekly_table(warehouse)
     weekly = (
-        reviews.dropna(subset=["app_id", "date"])
+        reviews.filter(not_null("app_id", "date"))
         .groupBy("app_id", week_start("date").alias("week_start"))
         .agg(
             F.count("*").alias("review_count"),
             F.count_if("is_recommended").alias("positive_count"),
             F.avg("hours").alias("avg_hours"),
         )
-        .withColumn("week_year", F.year("week_start"))
+        .withColumn("quarter", quarter_start("week_start"))
     )
 
     def store(changed: DataFrame, load_id: str) -> None:
-        changed, touched = materialize_measuring(changed, years=table.partition_set())
-        replace_keys(table, changed.select("app_id", "week_start"), changed, [year for (year,) in touched["years"]])
+        # A stateful batch comes in a session without adaptive execution, which the merge needs.
+        changed, touched = materialize_measuring(changed, warehouse.spark, quarters=F.collect_set("quarter"))
+        replace_keys(table, changed.select("app_id", "week_start"), changed, touched["quarters"])
 
     return start(warehouse, table.name, weekly, store, output_mode="update", every=every)

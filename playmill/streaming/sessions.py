@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmill.functions.temporal import calendar_day
+from playmill.functions.nulls import not_null
+from playmill.functions.temporal import calendar_day, quarter_start
 from playmill.operators.merge import replace_keys
 from playmill.schemas import MART, STATE
 from playmill.sources.scratch import materialize_measuring
@@ -25,19 +26,19 @@ SESSION_GAP = timedelta(hours=24)
 
 
 def session_table(warehouse: Warehouse) -> PartitionedTable:
-    """All sessions, short and still open ones too, in one folder per ``start_year``."""
-    return warehouse.partitioned_table(MART, "review_sessions", "start_year")
+    """All sessions, short and still open ones too, in one folder per ``quarter``."""
+    return warehouse.partitioned_table(MART, "review_sessions", "quarter")
 
 
 def sprees(warehouse: Warehouse, min_reviews: int = 3) -> DataFrame:
     """The stored sessions with at least ``min_reviews`` reviews."""
-    return session_table(warehouse).read().filter(F.col("review_count") >= min_reviews).drop("start_day", "start_year")
+    return session_table(warehouse).read().filter(F.col("review_count") >= min_reviews).drop("start_day", "quarter")
 
 
 def _daily_spans(reviews: DataFrame) -> DataFrame:
     """Each account's reviews of one day, as a session of their own."""
     return (
-        reviews.dropna(subset=["user_id", "date"])
+        reviews.filter(not_null("user_id", "date"))
         .groupBy("user_id", calendar_day("date").alias("day"))
         .agg(
             F.min("date").alias("session_start"),
@@ -79,8 +80,8 @@ def _changed_sessions(table: PartitionedTable, batch: DataFrame) -> DataFrame:
         nearby = table.read().filter(ends_in_time & (F.col("start_day") <= days["latest"]))
         affected = nearby.join(spans.select("user_id"), "user_id", "left_semi")
         spans = spans.unionByName(affected.withColumn("is_new", F.lit(False)).select(spans.columns))
-    start_day = calendar_day("session_start")
-    return _join_spans(spans).withColumns({"start_day": start_day, "start_year": F.year(start_day)})
+    filed_by = {"start_day": calendar_day("session_start"), "quarter": quarter_start("session_start")}
+    return _join_spans(spans).withColumns(filed_by)
 
 
 def start_sessions(warehouse: Warehouse, reviews: DataFrame, *, every: str | None = None) -> StreamingQuery:
@@ -95,8 +96,8 @@ def start_sessions(warehouse: Warehouse, reviews: DataFrame, *, every: str | Non
         changed = last_changes.read_load(load_id)
         # Any stored session that starts on a day which a changed session covers is now a part of it.
         covered_days = F.explode(F.sequence("start_day", calendar_day("session_end"))).alias("start_day")
-        absorbed = changed.select("user_id", covered_days)
-        (years,) = absorbed.agg(F.collect_set(F.year("start_day"))).first()
-        replace_keys(table, absorbed, changed, years)
+        quarters = F.collect_set(quarter_start("start_day"))
+        absorbed, touched = materialize_measuring(changed.select("user_id", covered_days), quarters=quarters)
+        replace_keys(table, absorbed, changed, touched["quarters"])
 
     return start(warehouse, table.name, reviews, store, every=every)

@@ -112,6 +112,22 @@ def test_tiles_give_each_pair_once_and_split_a_large_group(spark, monkeypatch):
     assert largest_task_share(found) < 0.34
 
 
+def test_a_tiled_join_splits_a_key_that_is_large_on_both_sides(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "BLOCK_SIZE", 6)
+    left = spark.range(120).selectExpr("greatest(id - 60, 0) DIV 10 AS key", "id AS one")
+    right = spark.range(70).selectExpr("nullif(greatest(id - 60, 0), 3) AS key", "id AS other")
+    joined = pairs.tiled_join(left, right, "key")
+    assert_rows(joined, rows_of(left.join(right, "key")))
+    assert largest_task_share(joined) < 0.34
+
+
+def test_sets_that_share_only_a_popular_core_cause_no_quadratic_work(spark):
+    variants = 150_000
+    own_tokens = "IF(id = 0, array(), array(2 * id, 2 * id + 1))"
+    sets = spark.range(variants + 1).selectExpr("id AS set_id", f"concat(sequence(-11, -1), {own_tokens}) AS tokens")
+    assert_rows(similar_sets(sets, Fraction(4, 5)).groupBy("first_id").count(), [(0, variants)])
+
+
 @pytest.mark.parametrize(("threshold", "widest"), [(Fraction(4, 5), 4), (Fraction(4, 5), 8), (Fraction(2, 3), 4)])
 def test_similar_sets_misses_no_pair_at_any_size(spark, monkeypatch, threshold, widest):
     monkeypatch.setattr(similarity, "_widest_for", lambda set_count: widest)
@@ -123,7 +139,7 @@ def test_similar_sets_misses_no_pair_at_any_size(spark, monkeypatch, threshold,
     rows = frame(spark, "set_id int, tokens array<int>", [(key, list(tokens)) for key, tokens in enumerate(sets)])
     scores = {(i, j): Fraction(len(a & b), len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2)}
     assert_rows(
-        similar_sets(rows, threshold).select("first.set_id", "second.set_id", "jaccard"),
+        similar_sets(rows, threshold),
         [(*pair, float(score)) for pair, score in scores.items() if score >= threshold],
     )
 

@@ -67,7 +67,8 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of, query):
 
 
 def test_filters_reach_the_scan(plan_of):
-    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(is_recommended", plan_of(games.negative_review_bursts))
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", plan_of(games.negative_review_bursts))[1]
+    assert "EqualTo(is_recommended" in pushed and "IsNotNull(date)" in pushed
 
 
 def test_json_lines_are_parsed_in_one_place(plan_of):

@@ -116,7 +116,7 @@ def test_late_reviews_correct_their_week(warehouse, feed):
             known = [hours for _, hours in reviews if hours is not None]
             positive = sum(bool(verdict) for verdict, _ in reviews)
             expected.append((*week, len(reviews), positive, fmean(known) if known else None))
-        assert_rows(marts.weekly_table(warehouse).read().drop("week_year"), expected)
+        assert_rows(marts.weekly_reviews(warehouse), expected)
 
 
 def sessions_by_brute_force(rows):
