@@ -18,7 +18,7 @@ class RejectedRecordError(PlaymillError, ValueError):
 
 
 class InvalidNameError(PlaymillError, ValueError):
-    """The name of a warehouse, table or load isn't safe to use in a path."""
+    """The name of a warehouse, table or load isn't safe to use in a path, or is taken."""
 
 
 class MissingTableError(PlaymillError, LookupError):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -23,6 +24,16 @@ from playmill.functions.fields import is_missing, parse_field, parse_time
 from playmill.functions.numbers import nearest_integer, shortest_decimal
 from playmill.functions.temporal import timestamp_text
 
+# The most characters that a value of these types takes as text.
+_LONGEST_TEXT = {BooleanType(): len("false"), TimestampNTZType(): len("+294247-01-10 04:00:54")}
+
+
+def always_fits(source: DataType, target: DataType) -> bool:
+    """Whether every value of one type can be stored in the other, so that no row needs to be checked."""
+    if isinstance(target, VarcharType) and source in _LONGEST_TEXT:
+        return _LONGEST_TEXT[source] <= target.length
+    return source == target
+
 
 def assign(column: str, source: DataType, target: DataType, *, cut_fraction: bool = False) -> Column:
     """The column with this SQL name, of the ``source`` type, as the ``target`` type; null where it doesn't fit.
@@ -32,7 +43,7 @@ def assign(column: str, source: DataType, target: DataType, *, cut_fraction: boo
     value = F.expr(column)
     if isinstance(target, VarcharType):
         text = timestamp_text(column) if isinstance(source, TimestampNTZType) else value.cast("string")
-        return F.when(F.length(text) <= target.length, text)
+        return text if always_fits(source, target) else F.when(F.length(text) <= target.length, text)
     if isinstance(source, StringType):
         if isinstance(target, DateType):
             return parse_time(column).cast(target)

@@ -10,6 +10,8 @@ methods, the parsers for one wide record would take seconds of calls into the JV
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegralType, LongType, StringType, TimestampNTZType
@@ -37,12 +39,14 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
+# The spellings of a flag, in lower case.
+TRUE_TOKENS = ("true", "t", "yes", "y", "1")
+FALSE_TOKENS = ("false", "f", "no", "n", "0")
+
 DIGITS = r"[+-]?[0-9]+"
 _MANTISSA = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 _EXPONENT = r"(?:[eE][+-]?[0-9]++)"
 _ZERO = rf"[+-]?(?:0++(?:\.0*+)?|\.0++){_EXPONENT}?"
-_TRUE = r"(?i)true|t|yes|y|1"
-_FALSE = r"(?i)false|f|no|n|0"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)?"
 
 
@@ -55,8 +59,8 @@ def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A *+(?:{pattern}) *+\z'"
 
 
-def _is_token(text: str) -> str:
-    return f"{text} IN ({', '.join(map(repr, MISSING_TOKENS))})"
+def _is_one_of(text: str, tokens: Iterable[str]) -> str:
+    return f"{text} IN ({', '.join(map(repr, tokens))})"
 
 
 def has_format(text: str, pattern: str) -> Column:
@@ -66,12 +70,12 @@ def has_format(text: str, pattern: str) -> Column:
 
 def is_missing(text: str) -> Column:
     """Whether the field is null, empty or exactly one of the missing-value tokens."""
-    return F.expr(f"{text} IS NULL OR {_is_token(text)}")
+    return F.expr(f"{text} IS NULL OR {_is_one_of(text, MISSING_TOKENS)}")
 
 
 def parse_text(text: str) -> Column:
     """The field as it is, or null if it is missing."""
-    return F.expr(f"CASE WHEN NOT {_is_token(text)} THEN {text} END")
+    return F.expr(f"CASE WHEN NOT {_is_one_of(text, MISSING_TOKENS)} THEN {text} END")
 
 
 def parse_number(text: str) -> Column:
@@ -91,8 +95,9 @@ def parse_integer(text: str, data_type: DataType = LongType(), *, cut_fraction:
     is_zero = _matches(text, rf"{_ZERO}|[+-]?\.{fraction}+")
     magnitude, exact = f"abs(try_cast({text} AS DOUBLE))", f"try_cast({text} AS DECIMAL(38, 19))"
     # The magnitude is checked first because a decimal cast spends minutes on a field like 1e-99999999.
-    return F.expr(f"""
+    return F.expr(rf"""
         CASE
+            WHEN {text} RLIKE r'\A[0-9]++\z' THEN try_cast({text} AS {integer})
             WHEN {is_plain} THEN try_cast(substring_index({text}, '.', 1) AS {integer})
             WHEN {is_zero} THEN CAST(0 AS {integer})
             WHEN {_matches(text, _MANTISSA + _EXPONENT)} THEN CASE
@@ -105,7 +110,8 @@ def parse_integer(text: str, data_type: DataType = LongType(), *, cut_fraction:
 
 def parse_flag(text: str) -> Column:
     """A boolean, written as true/t/yes/y/1 or false/f/no/n/0 in any case."""
-    return F.expr(f"CASE WHEN {_matches(text, _TRUE)} THEN true WHEN {_matches(text, _FALSE)} THEN false END")
+    is_true, is_false = (_is_one_of(f"lower(trim({text}))", tokens) for tokens in (TRUE_TOKENS, FALSE_TOKENS))
+    return F.expr(f"CASE WHEN {is_true} THEN true WHEN {is_false} THEN false END")
 
 
 def parse_time(text: str) -> Column:

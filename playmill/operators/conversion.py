@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from playmill.functions.assignment import assign, is_absent
+from playmill.functions.assignment import always_fits, assign, is_absent
 from playmill.functions.fields import DIGITS, has_format, is_missing, parse_field, quoted
 from playmill.operators import screening
 from playmill.schemas import MALFORMED
@@ -61,7 +61,7 @@ def _screen_fields(
         name, expected = field.name, field.dataType.simpleString()
         if name in required:
             checks[f"{name} is missing or not a valid {expected}"] = F.isnull(quoted(name))
-        elif name in checked and rows.schema[name].dataType != field.dataType:
+        elif name in checked and not always_fits(rows.schema[name].dataType, field.dataType):
             was_given = ~is_absent(f"{screening.RECORD}.{quoted(name)}", rows.schema[name].dataType, field.dataType)
             checks[f"{name} is not a valid {expected}"] = F.isnull(quoted(name)) & was_given
     return screening.screen(

@@ -79,8 +79,10 @@ def screen_reviews(records: DataFrame, *carry: str) -> DataFrame:
     return convert_strictly(records, REVIEWS, lenient=["date"], carry=carry)
 
 
-def _only_of_games(reviews: DataFrame, ids: DataFrame) -> DataFrame:
-    marked = lookup_join(reviews, game_ids(ids).withColumn("is_listed", F.lit(True)), "app_id", "left")
+def _only_of_games(reviews: DataFrame, ids: DataFrame, records: DataFrame) -> DataFrame:
+    """Filter out the reviews of other games. Hot games are looked for in the ``records``, before any shuffle."""
+    listed = game_ids(ids).withColumn("is_listed", F.lit(True))
+    marked = lookup_join(reviews, listed, "app_id", "left", keys_from=convert_leniently(records, REVIEWS[:1]))
     return screening.leave_out(marked, F.col("is_listed").isNull()).drop("is_listed")
 
 
@@ -97,7 +99,7 @@ def load_reviews(
     records = read_records(warehouse.spark, source, REVIEWS.names, encoding=encoding)
     reviews = screen_by_cleaning(records, REVIEWS) if clean else screen_reviews(records)
     if of_games is not None:
-        reviews = _only_of_games(reviews, of_games)
+        reviews = _only_of_games(reviews, of_games, records)
     return warehouse.table(STAGING, "recommendations").replace(reviews, fail_on_reject=fail_on_reject)
 
 
@@ -106,7 +108,7 @@ def load_reviews_of_games(
 ) -> LoadReport:
     """Stage every review of the given games. Nothing is rejected: bad fields become null."""
     records = read_records(warehouse.spark, source, REVIEWS.names, encoding=encoding)
-    reviews = _only_of_games(convert_leniently(records, REVIEWS), of_games)
+    reviews = _only_of_games(convert_leniently(records, REVIEWS), of_games, records)
     return warehouse.table(STAGING, "recommendations").replace(reviews)
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType
+from pyspark.sql.types import DataType, StructType, TimestampNTZType
 
 from playmill.errors import ColumnMismatchError
 from playmill.functions.fields import quoted
@@ -15,12 +15,16 @@ from playmill.operators.conversion import INFERRED_TYPES, convert_leniently, inf
 from playmill.operators.screening import RESERVED_COLUMNS
 from playmill.schemas import MALFORMED, text_columns
 from playmill.sources import files
+from playmill.sources.csv_lines import has_multiline_record, read_record_texts
 from playmill.sources.inputs import ORIGIN, CheckedInput, Input, check_input, with_position
 
 LATIN_1 = "ISO-8859-1"
 
-# Files up to this size are read by one task each; larger ones are split whenever that is safe.
-SPLIT_ABOVE_BYTES = 32 * 1024 * 1024
+# Files up to this size are read by one task each.
+SPLIT_ABOVE_BYTES = 32 * 1024**2
+
+# The same where records span lines. Splitting such files takes two shuffles, which only very large ones repay.
+WHOLE_FILE_BYTES = 1024**3
 
 # Quotes inside a field are doubled, and every file's header must match the column order that is read.
 _DIALECT = {"header": "true", "escape": '"', "enforceSchema": "false", "columnNameOfCorruptRecord": MALFORMED}
@@ -29,13 +33,9 @@ _DIALECT = {"header": "true", "escape": '"', "enforceSchema": "false", "columnNa
 _BYTE_ORDER_MARKS = ("\ufeff", "\xef\xbb\xbf")
 
 
-def _is_worth_splitting(spark: SparkSession, source: CheckedInput) -> bool:
-    """Whether a file is large and no record spans lines, which would leave a quote open at a line's end."""
-    if source.largest_file_bytes <= SPLIT_ABOVE_BYTES:
-        return False
-    line = F.col("value")
-    quoted = spark.read.text(source.path).filter(line.contains('"'))
-    return quoted.filter(F.regexp_count(line, F.lit('"')) % 2 == 1).isEmpty()
+def _is_worth_splitting(source: CheckedInput, encoding: str) -> bool:
+    """Whether a file is large, and in an encoding whose line ends can be found without decoding it."""
+    return source.largest_file_bytes > SPLIT_ABOVE_BYTES and "\n".encode(encoding) == b"\n"
 
 
 def _without_byte_order_mark(name: str) -> str:
@@ -44,6 +44,28 @@ def _without_byte_order_mark(name: str) -> str:
     return name
 
 
+def _find_columns(path: str, header: Sequence[str], columns: Sequence[str] | None) -> dict[str, str]:
+    """Each wanted column with its name as the header writes it."""
+    written_as = {_without_byte_order_mark(name): name for name in header}
+    columns = list(columns or written_as)
+    if absent := [name for name in columns if name not in written_as]:
+        raise ColumnMismatchError(f"{path} has no column {', '.join(absent)}")
+    if reserved := [name for name in columns if name.lower() in (MALFORMED, *RESERVED_COLUMNS)]:
+        raise ColumnMismatchError(f"{path} uses the reserved column name {', '.join(reserved)}")
+    return {name: written_as[name] for name in columns}
+
+
+def _parse_record_texts(texts: DataFrame, schema: StructType, written_as: Mapping[str, str]) -> DataFrame:
+    """The ``fields`` and ``position`` of the records below the headers, all of which must have the same columns."""
+    fields = F.from_csv("text", schema.toDDL(), {**_DIALECT, "multiLine": "true"})
+    is_header = F.col("record") == 0
+    headings = F.array(*(fields[written] for written in written_as.values()))
+    mismatch = F.concat(F.lit("CSV header does not conform to the schema in "), "file_path")
+    checked = F.when(is_header, F.assert_true(headings == F.lit(list(written_as)), mismatch).isNotNull())
+    position = F.struct("file_path", F.lit(0).cast("bigint").alias("file_block_start"), F.col("record").alias("row"))
+    return texts.filter(checked.otherwise(True)).select(fields.alias("fields"), position.alias("position"))
+
+
 def read_records(
     spark: SparkSession,
     source: Input,
@@ -58,16 +80,17 @@ def read_records(
     read. The files of one input must share their header. Quoted fields may hold line breaks.
     """
     source = check_input(spark, source)
-    options = {**_DIALECT, "encoding": encoding, "multiLine": not _is_worth_splitting(spark, source)}
+    is_large = _is_worth_splitting(source, encoding)
+    may_span_lines = not is_large or has_multiline_record(spark, source.path)
+    options = {**_DIALECT, "encoding": encoding, "multiLine": may_span_lines}
     header = spark.read.options(**options).csv(source.path).columns
-    written_as = {_without_byte_order_mark(name): name for name in header}
-    columns = list(columns or written_as)
-    if absent := [name for name in columns if name not in written_as]:
-        raise ColumnMismatchError(f"{source.path} has no column {', '.join(absent)}")
-    if reserved := [name for name in columns if name.lower() in (MALFORMED, *RESERVED_COLUMNS)]:
-        raise ColumnMismatchError(f"{source.path} uses the reserved column name {', '.join(reserved)}")
-    records = spark.read.options(**options).schema(text_columns([*header, MALFORMED])).csv(source.path)
-    fields = [*(f"{quoted(written_as[name])} AS {quoted(name)}" for name in columns), MALFORMED]
+    written_as, schema = _find_columns(source.path, header, columns), text_columns([*header, MALFORMED])
+    fields = [*(f"{quoted(written)} AS {quoted(name)}" for name, written in written_as.items()), MALFORMED]
+
+    if is_large and may_span_lines and source.largest_file_bytes > WHOLE_FILE_BYTES:
+        parsed = _parse_record_texts(read_record_texts(spark, source.path, encoding), schema, written_as)
+        return parsed.selectExpr(*(f"fields.{field}" for field in fields), *(["position"] if in_order else []))
+    records = spark.read.options(**options).schema(schema).csv(source.path)
     return with_position(records.selectExpr(*fields, *ORIGIN)) if in_order else records.selectExpr(*fields)
 
 

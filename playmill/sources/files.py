@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -42,14 +44,20 @@ def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(allowed) == len(file_system.listStatus(location))
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder that goes away when the application ends, or when the returned function is called."""
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
+    def release() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return release
+
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from playmill.errors import MissingSettingError
 from playmill.sources import files
 
+_releases: ContextVar[ExitStack | None] = ContextVar("scratch_releases", default=None)
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process, as they do under a ``local[n]`` master."""
@@ -28,10 +33,20 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """Free the scratch folders that this thread makes within the block, which a long-running job would pile up."""
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application, or the ``scope``."""
     folder = f"{_shared_folder(spark).rstrip('/')}/playmill-{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
+    release = files.make_temporary_folder(spark, folder)
+    if releases := _releases.get():
+        releases.callback(release)
     return folder
 
 

@@ -17,7 +17,7 @@ from weakref import WeakValueDictionary
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from playmill.errors import MissingTableError
+from playmill.errors import InvalidNameError, MissingTableError
 from playmill.functions.fields import quoted
 from playmill.operators.screening import LOAD_ID, OUTCOME, REJECTED
 from playmill.schemas import VIEWS
@@ -75,7 +75,7 @@ class Warehouse:
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
         layout = f"PARTITIONED BY ({partition_by})" if partition_by else "OPTIONS (recursiveFileLookup 'true')"
         location = _sql_text(files.qualify(self.spark, path))
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self._withdraw(table)
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {location}")
         if partition_by:
             self.spark.catalog.recoverPartitions(table)
@@ -101,6 +101,14 @@ class Warehouse:
         """Whether the catalog's entry of this full name is this warehouse's."""
         return self._publishers.get(table) is self
 
+    def _withdraw(self, table: str) -> None:
+        """Drop a catalog entry, unless it is a managed table, whose files would go with it."""
+        if not self.spark.catalog.tableExists(table):
+            return
+        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise InvalidNameError(f"{table} belongs to something else; give the warehouse another name")
+        self.spark.sql(f"DROP TABLE {table}")
+
     def _create_namespace(self, layer: str) -> str:
         namespace = f"{self.name}_{checked_name(layer)}"
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_sql_text(f'{self.root}/{layer}')}")

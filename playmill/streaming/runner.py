@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmill.schemas import REVIEWS
+from playmill.sources import scratch
 from playmill.sources.warehouse import Warehouse
 
 
@@ -31,12 +32,17 @@ def start(
     so storing it must be repeatable. With ``every``, such as ``"5 minutes"``, the stream keeps running;
     without, it ends once the files that have arrived are done.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch.scope():
+            store_batch(batch, f"{name}-{batch_id}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.queryName(f"{warehouse.name}_{name}")
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
-        .foreachBatch(lambda batch, batch_id: store_batch(batch, f"{name}-{batch_id}"))
+        .foreachBatch(run_batch)
         .trigger(**trigger)
         .start()
     )

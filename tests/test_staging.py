@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
+import io
+import random
 from datetime import datetime
 
 import pytest
@@ -10,7 +13,7 @@ import pytest
 from playmill.errors import ColumnMismatchError, EmptyInputError, RejectedRecordError
 from playmill.plans import staging
 from playmill.schemas import GAMES, REVIEWS, STAGING
-from playmill.sources import csv_files
+from playmill.sources import csv_files, csv_lines
 from playmill.sources.tables import LoadReport
 from tests.comparing import assert_rows, rows_of
 
@@ -28,6 +31,14 @@ def write(tmp_path):
     return write_lines
 
 
+@pytest.fixture
+def tiny_splits(monkeypatch, configure):
+    """Treat every file as too large for one task."""
+    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    configure("spark.sql.files.maxPartitionBytes", "200")
+
+
 def game(app_id, title, released="2020-01-01", price="1"):
     return f"{app_id},{title},{released},true,maybe,,Mixed,50,10,{price},1,0,true"
 
@@ -78,6 +89,37 @@ def test_a_large_file_is_split_unless_a_record_spans_lines(spark, write, monkeyp
     assert_rows(records.groupBy("text").count(), [('a "b", c', 500), ("two\nlines", 1)])
 
 
+@pytest.mark.parametrize(("encoding", "line_end"), [("ISO-8859-1", "\n"), ("UTF-8", "\r\n")])
+def test_records_that_span_lines_and_splits_are_put_together(spark, tmp_path, tiny_splits, encoding, line_end):
+    draw, expected = random.Random(0), []
+
+    def field():
+        text = "".join(draw.choices(['""', ",", "\n", "\r\n", "é", "a", " ", "\\"], k=draw.choice([1, 2, 5] * 9 + [500])))
+        return draw.choice([f'"{text}"', f'"{text}"', "plain é", '5" disk', ""])
+
+    for name in ("a.csv", "b.csv"):
+        records = [f"{field()},{field()},{field()}{line_end * draw.choice([1, 1, 2])}" for _ in range(60)]
+        (tmp_path / name).write_bytes(f"x.y,text,z{line_end}{''.join(records)}".encode(encoding))
+        expected += [(row[2] or None, row[0] or None, None) for row in csv.reader(io.StringIO("".join(records))) if row]
+    read = csv_files.read_records(spark, str(tmp_path), ["z", "x.y"], encoding=encoding, in_order=True)
+    assert rows_of(read.orderBy("position").drop("position")) == expected
+
+
+def test_a_split_file_loads_like_a_whole_one(warehouse, write, tmp_path, tiny_splits):
+    path = write("a.csv", "\N{ZERO WIDTH NO-BREAK SPACE}" + USERS_HEADER, '1,"2\n2",3', "3,1,204,3", "4,5,6")
+    assert staging.load_users(warehouse, path) == LoadReport(3, 0, 2, 1)
+    write("b.csv", "reviews,products,user_id", "3,2,1")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        staging.load_users(warehouse, str(tmp_path))
+    assert_rows(warehouse.table(STAGING, "users").read(), [(4, 5, 6)])
+
+
+def test_a_quote_that_is_never_closed_does_not_swallow_the_file(warehouse, write, tiny_splits, monkeypatch):
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_LINES", 10)
+    with pytest.raises(Exception, match="never closed"):
+        staging.load_users(warehouse, write("users.csv", USERS_HEADER, '1,"2,3', *["4,5,6"] * 100))
+
+
 def test_games_lose_add_ons_and_nothing_else(warehouse, write):
     titles = {1: "Café", 2: '" a, ""b""\\\nc "', 3: "NA", 4: "Big dlc", "5.5": "Half", "x": "#1"}
     path = write("games.csv", GAMES_HEADER, *(game(*listing) for listing in titles.items()), game(1, "Café"))

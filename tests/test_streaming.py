@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from playmill.plans import marts as batch_marts
 from playmill.plans import per_game
 from playmill.schemas import MART, REVIEWS, STAGING
+from playmill.sources import files
 from playmill.sources.csv_files import stream_records
 from playmill.sources.dataset import Dataset
 from playmill.sources.json_lines import stream_lines
@@ -144,6 +145,13 @@ def test_a_late_review_joins_two_sessions_across_the_new_year(warehouse, feed):
     assert sessions.session_table(warehouse).read().count() == 2
 
 
+def test_batches_leave_no_scratch_folders_behind(spark, warehouse, feed):
+    scratch_folders = partial(files.matching, spark, f"{warehouse.root.rpartition('/')[0]}/*")
+    before = scratch_folders()
+    for _ in feed(partial(marts.start_weekly_reviews, warehouse), WAVES[:1]):
+        assert scratch_folders() == before
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
     reviews = runner.stream_reviews(spark, str(tmp_path), maxFilesPerTrigger="1")
     query = ingest.start_review_dedupe(warehouse, reviews, every="100 milliseconds")

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmill.errors import MissingTableError
+from playmill.errors import InvalidNameError, MissingTableError
 from playmill.operators.conversion import convert_for_insert
 from playmill.schemas import CORE, CORE_GAMES, MART, REVIEWS
 from playmill.sources import scratch
@@ -95,6 +95,14 @@ def test_a_name_that_is_reused_for_another_root_never_serves_the_wrong_rows(spar
     assert [table.read().count() for table in tables] == [1, 2]
 
 
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, warehouse):
+    spark.sql(f"CREATE SCHEMA {warehouse.name}_core")
+    spark.range(3).write.saveAsTable(f"{warehouse.name}_core.numbers")
+    with pytest.raises(InvalidNameError):
+        warehouse.table(CORE, "numbers").replace(spark.range(1))
+    assert spark.table(f"{warehouse.name}_core.numbers").count() == 3
+
+
 def test_a_missing_dataset_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         Dataset(spark, tmp_path).as_staging("games")
@@ -127,6 +135,15 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert all(Path(urlparse(file).path).is_relative_to(urlparse(shared).path) for file in stored.inputFiles())
 
 
+def test_a_scope_frees_only_its_own_folders_even_after_an_error(spark):
+    before = scratch.new_folder(spark, "test")
+    with pytest.raises(InterruptedError), scratch.scope():
+        within = scratch.new_folder(spark, "test")
+        raise InterruptedError
+    after = scratch.new_folder(spark, "test")
+    assert [Path(urlparse(folder).path).exists() for folder in (before, within, after)] == [True, False, True]
+
+
 def test_an_export_is_plain_headerless_csv_and_replaces_the_last(spark, tmp_path):
     review = (2**53 + 1, 0, -1, datetime(2021, 3, 14, 2, 30, 0, 999_999), True, 0.1 + 0.2, 7, 8)
     export_csv(frame(spark, REVIEWS, [review] * 3), str(tmp_path))
