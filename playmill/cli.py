@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmill.errors import PlaymillError
-from playmill.models import genres, neighbours, network, recommender, tag_patterns, tag_suggestions, verdicts
+from playmill.models import queries as models
 from playmill.plans import incremental, queries, refresh, staging
 from playmill.plans.per_game import without_add_ons
-from playmill.quality import blind_spots, deliveries, integrity
+from playmill.quality import deliveries
+from playmill.quality import queries as quality
 from playmill.quality.loads import load_summary
-from playmill.reports import accounts, estimates, games, playtime, tags
+from playmill.reports import queries as reports
 from playmill.schemas import REVIEWS, STAGING
 from playmill.session import build_session
 from playmill.sources.csv_files import LATIN_1, export_csv, read_records, stream_records
@@ -32,6 +37,11 @@ logger = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+
+def _queries_in(module: ModuleType) -> list[Callable[..., DataFrame]]:
+    return [query for _, query in inspect.getmembers(module, inspect.isfunction) if query.__module__ == module.__name__]
+
+
 REPORTS = {
     report.__name__: report
     for report in (
@@ -40,53 +50,9 @@ REPORTS = {
         queries.tags_summary,
         queries.rating_hours_correlation,
         queries.review_facts,
-        deliveries.delivery_profile,
-        deliveries.cleaning_losses,
-        deliveries.clean_games,
-        deliveries.clean_reviews,
-        deliveries.clean_users,
-        deliveries.game_price_changes,
-        deliveries.rejection_reasons,
-        blind_spots.unbanded_prices,
-        blind_spots.tag_spelling_variants,
-        blind_spots.cleaning_effect_on_hours,
-        integrity.key_integrity_audit,
-        integrity.user_review_reconciliation,
-        games.game_scorecard,
-        games.top_helpful_reviews,
-        games.rolling_game_approval,
-        games.negative_review_bursts,
-        games.reviews_by_game_age,
-        accounts.latest_review_per_user_game,
-        accounts.library_size_segments,
-        accounts.reviewer_cohort_retention,
-        tags.top_games_per_tag,
-        tags.price_tag_cube,
-        tags.tag_monthly_trend,
-        tags.tag_cooccurrence,
-        playtime.average_rank,
-        playtime.hours_percentiles_per_game,
-        playtime.approval_by_playtime_decile,
-        playtime.spearman_correlation,
-        playtime.game_level_correlation,
-        playtime.tag_rating_hours_correlation,
-        playtime.correlation_bootstrap,
-        estimates.approx_reviewers_per_tag,
-        estimates.approx_reviewer_rollup,
-        estimates.approx_hours_quantiles,
-        estimates.approx_most_reviewed_games,
-        estimates.approx_spearman,
-        neighbours.co_recommended_games,
-        network.game_pagerank,
-        network.adjusted_game_playtime,
-        network.review_graph_components,
-        recommender.recommend_games,
-        verdicts.predict_recommendation,
-        genres.tag_playtime_regression,
-        genres.cluster_games_by_tags,
-        tag_patterns.frequent_tag_sets,
-        tag_patterns.similar_games_by_tags,
-        tag_suggestions.suggest_missing_tags,
+        *_queries_in(quality),
+        *_queries_in(reports),
+        *_queries_in(models),
     )
 }
 
@@ -123,7 +89,7 @@ def _receive_reviews(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def _check(spark: SparkSession, args: Arguments) -> None:
-    """Before loading a delivery, profile it and show what the loads would reject and what cleaning would remove."""
+    """Before loading a delivery, profile it and show what would be rejected, cleaned away and changed."""
     warehouse, delivery = _warehouse(spark, args), read_delivery(spark, args.input, encoding=args.encoding)
     findings = [
         deliveries.profile_delivery(delivery),
@@ -133,6 +99,8 @@ def _check(spark: SparkSession, args: Arguments) -> None:
     if (staged := warehouse.table(STAGING, "games")).exists():
         changes = deliveries.price_changes(staged.read(), without_add_ons(delivery.games))
         findings.append(changes.groupBy("status").count())
+    if (stored := warehouse.table(STAGING, "recommendations")).exists():
+        findings.append(deliveries.review_changes(stored.read(), delivery.reviews))
     for table in findings:
         table.orderBy(table.columns[:2]).show(args.rows, truncate=False)
 
@@ -213,7 +181,10 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Run a report or model on a warehouse's staging layer, or on a folder of Parquet tables."""
-    _present(REPORTS[args.report](spark, args.data), args)
+    report = REPORTS[args.report]
+    if "learn_before" in inspect.signature(report).parameters:
+        report = partial(report, learn_before=args.learn_before.isoformat())
+    _present(report(spark, args.data), args)
 
 
 _OPTIONS = {
@@ -229,6 +200,11 @@ _OPTIONS = {
     "--only-unseen": {"action": "store_true", "help": "add new review ids and leave stored reviews as they are"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; by default stop when caught up"},
     "--data": {"required": True, "help": "a warehouse root or a folder of <table>.parquet tables"},
+    "--learn-before": {
+        "type": date.fromisoformat,
+        "default": models.LEARN_BEFORE,
+        "help": "the day from which reviews are held out of the recommender and the verdict model",
+    },
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
     "--rows": {"type": int, "default": 30, "help": "how many rows to show"},
 }
@@ -261,7 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--database-table", help="the database table to replace")
     target.add_argument("--append-to", help="the database table to append to")
     add("sql", _sql, *stored, "--output", "--rows").add_argument("query")
-    report = add("report", _report, "--data", "--output", "--rows")
+    report = add("report", _report, "--data", "--learn-before", "--output", "--rows")
     report.add_argument("report", choices=REPORTS, metavar="report", help=", ".join(REPORTS))
     return parser
 

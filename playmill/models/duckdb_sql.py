@@ -50,3 +50,14 @@ SELECT * FROM reach JOIN (
     FROM reach JOIN links USING (app_id) GROUP BY component_id
 ) USING (component_id)
 """
+
+GAME_FAMILIES = f"""
+WITH RECURSIVE links AS (
+    SELECT unnest([app_id_a, app_id_b]) AS one, unnest([app_id_b, app_id_a]) AS other FROM ({SIMILAR_GAMES})
+), reach (app_id, kin) AS (
+    SELECT app_id, app_id FROM ({DISTINCT_GAME_TAGS}) GROUP BY app_id HAVING count(*) >= 5
+    UNION
+    SELECT app_id, other FROM reach JOIN links ON kin = one
+)
+SELECT app_id, min(kin) AS family_id, count(*) OVER (PARTITION BY min(kin)) AS family_size FROM reach GROUP BY app_id
+"""

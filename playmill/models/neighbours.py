@@ -7,14 +7,13 @@ the collectors that two games share are counted by intersecting the masks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.models import network
 from playmill.operators.pairs import both_directions, tiled_pairs
 from playmill.operators.ranking import top_per_group
 from playmill.operators.skew import lookup_join
-from playmill.sources.dataset import Dataset
 from playmill.sources.scratch import materialize
 
 MIN_SHARED = 2
@@ -90,8 +89,8 @@ def nearest_games(likes: DataFrame, limit: int = 10) -> DataFrame:
     return attach(attach(top, "app_id", "fans", "fans"), "other_app_id", "fans", "other_fans")
 
 
-def co_recommended_games(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ten games most often recommended by each game's fans, with the ``cosine`` of the two sets of fans."""
+def co_recommended_games(reviews: DataFrame, limit: int = 10) -> DataFrame:
+    """The games most often recommended by each game's fans, with the ``cosine`` of the two sets of fans."""
     cosine = F.col("shared_users") / F.sqrt(F.col("fans").cast("double") * F.col("other_fans"))
-    nearest = nearest_games(materialize(network.likes(Dataset(spark, sf_dir).reviews)))
+    nearest = nearest_games(materialize(network.likes(reviews)), limit)
     return nearest.select("app_id", "place", "other_app_id", "shared_users", cosine.alias("cosine"))

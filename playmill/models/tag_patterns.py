@@ -1,19 +1,20 @@
-"""Patterns in the tag lists: common combinations and near-identical lists."""
+"""Patterns in the tag lists: common combinations, near-identical lists and families of games."""
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmill.operators.components import connected_components
 from playmill.operators.itemsets import frequent_itemsets
 from playmill.operators.pairs import tiled_join, tiled_pairs
 from playmill.operators.similarity import similar_sets
+from playmill.operators.sizing import with_known_size
 from playmill.operators.skew import lookup_join
 from playmill.plans.per_game import tag_sets
-from playmill.sources.dataset import Dataset
 from playmill.sources.scratch import materialize, materialize_measuring
 
 
@@ -25,15 +26,20 @@ def common_tag_sets(metadata: DataFrame, min_games: int = 20, min_share: Fractio
     return frequent.select("itemset", F.size("itemset"), "weight").toDF("tags", "set_size", "game_count")
 
 
+def _different_sets(metadata: DataFrame, min_tags: int) -> tuple[DataFrame, DataFrame]:
+    """The different tag sets, each with its smallest game as ``set_id``, and every game's ``set_id``."""
+    games = tag_sets(metadata).filter(F.size("tags") >= min_tags).withColumnRenamed("tags", "tokens")
+    sets = materialize(games.groupBy("tokens").agg(F.min("app_id").alias("set_id")))
+    return sets, materialize(lookup_join(games, sets, "tokens").select("set_id", "app_id"))
+
+
 def similar_games(metadata: DataFrame, threshold: Fraction = Fraction(4, 5), min_tags: int = 5) -> DataFrame:
     """All pairs of games, with ``min_tags`` or more each, whose tag sets reach a Jaccard similarity.
 
     Games with equal tags are searched as one set, however many they are. They are only spelled out into pairs
     of games at the end, where each pair is a row of the result.
     """
-    games = tag_sets(metadata).filter(F.size("tags") >= min_tags).withColumnRenamed("tags", "tokens")
-    sets = materialize(games.groupBy("tokens").agg(F.min("app_id").alias("set_id")))
-    members = materialize(lookup_join(games, sets, "tokens").select("set_id", "app_id"))
+    sets, members = _different_sets(metadata, min_tags)
     equal = tiled_pairs(members, "set_id", "app_id").withColumn("jaccard", F.lit(1.0))
     alike_sets = materialize(similar_sets(sets, threshold))
     with_one = materialize(tiled_join(alike_sets, members.toDF("first_id", "one"), "first_id"))
@@ -42,11 +48,15 @@ def similar_games(metadata: DataFrame, threshold: Fraction = Fraction(4, 5), min
     return equal.union(alike).toDF("app_id_a", "app_id_b", "jaccard")
 
 
-def frequent_tag_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The combinations of tags, of any size, that many games share."""
-    return common_tag_sets(Dataset(spark, sf_dir).metadata)
+def game_families(metadata: DataFrame, threshold: Fraction = Fraction(4, 5), min_tags: int = 5) -> DataFrame:
+    """Each game with ``min_tags`` or more, in the family of all games that a chain of similar tag sets leads to.
 
-
-def similar_games_by_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pairs of games with nearly the same tags, such as sequels and add-ons that the title filter misses."""
-    return similar_games(Dataset(spark, sf_dir).metadata)
+    ``family_id`` is the family's smallest game. Games with equal tags are never paired, so unlike
+    ``similar_games`` this stays linear in the number of copies.
+    """
+    sets, members = _different_sets(metadata, min_tags)
+    links = similar_sets(sets, threshold).select("first_id", "second_id").toDF("first", "second")
+    labelled = lookup_join(members, connected_components(links).toDF("set_id", "label"), "set_id", "left")
+    games = materialize(labelled.select("app_id", F.coalesce("label", "set_id").alias("label")))
+    families = games.groupBy("label").agg(F.min("app_id").alias("family_id"), F.count("*").alias("family_size"))
+    return lookup_join(games, with_known_size(families), "label").drop("label")

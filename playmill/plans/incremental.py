@@ -71,10 +71,12 @@ def merge_reviews(warehouse: Warehouse, delivery: DataFrame) -> MergeReport:
     store.finish_pending()
     latest = _with_month(last_by_key(delivery, "review_id", "position"))
     latest, incoming = materialize_measuring(latest, ids=F.count("*"), months=store.partition_set())
-    ids = latest.select("review_id")
-    outdated = lookup_join(store.read().select("review_id", "review_month"), ids, "review_id", "left_semi")
+    stored = store.read().select("review_id", "review_month")
+    outdated = materialize(lookup_join(stored, latest.select("review_id"), "review_id", "left_semi").distinct())
     replaced, old_months = outdated.agg(F.count_distinct("review_id"), store.partition_set()).first()
-    replace_keys(store, ids, latest, {month for (month,) in [*old_months, *incoming["months"]]})
+    # Few delivered ids are stored already. Whole rows meet only those, which spares most merges a shuffle.
+    months = {month for (month,) in [*old_months, *incoming["months"]]}
+    replace_keys(store, outdated.select("review_id"), latest, months)
     report = MergeReport(inserted=incoming["ids"] - replaced, replaced=replaced)
     logger.info("Merged reviews: %d inserted, %d replaced", report.inserted, report.replaced)
     return report

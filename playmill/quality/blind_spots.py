@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmill.functions.bands import PRICE_BANDS, price_band
 from playmill.plans.marts import hours_mart
 from playmill.plans.per_game import playtime_per_game, review_counts_per_game, tag_occurrences, without_add_ons
-from playmill.sources.dataset import Dataset
 
 
-def unbanded_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+def unbanded_prices(games: DataFrame, reviews: DataFrame) -> DataFrame:
     """What the price mart's null band is made of: its reviewed games and their reviews by ``reason``."""
-    data, price = Dataset(spark, sf_dir), F.col("price_final")
+    price = F.col("price_final")
     reason = (
         F.when(price.isNull(), "no_price")
         .when(price == 0, "free")
@@ -21,32 +20,31 @@ def unbanded_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
         .when(price > PRICE_BANDS[-1].high, "above_bands")
         .otherwise("between_bands")
     )
-    unbanded = without_add_ons(data.games).filter(price_band("price_final").isNull())
+    unbanded = without_add_ons(games).filter(price_band("price_final").isNull())
     return (
         unbanded.select("app_id", reason.alias("reason"))
         .distinct()
-        .join(review_counts_per_game(data.reviews), "app_id")
+        .join(review_counts_per_game(reviews), "app_id")
         .groupBy("reason")
         .agg(F.count("*").alias("game_count"), F.sum("review_count").alias("review_count"))
     )
 
 
-def tag_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tag_spelling_variants(metadata: DataFrame) -> DataFrame:
     """The rows of the tag mart that differ from a commoner ``usual_tag`` only in case, padding or Unicode form."""
-    counts = tag_occurrences(Dataset(spark, sf_dir).metadata).groupBy("tag").agg(F.count("*").alias("game_count"))
+    counts = tag_occurrences(metadata).groupBy("tag").agg(F.count("*").alias("game_count"))
     spellings = Window.partitionBy(F.collate(F.trim("tag"), "UNICODE_CI")).orderBy(F.desc("game_count"), "tag")
     usual = {"usual_tag": F.first("tag").over(spellings), "usual_game_count": F.first("game_count").over(spellings)}
     return counts.withColumns(usual).filter(F.col("tag") != F.col("usual_tag"))
 
 
-def cleaning_effect_on_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cleaning_effect_on_hours(games: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each row of the hours mart beside its value without incomplete and repeated listings and reviews.
 
     ``cleaned_hours`` is null for an approval percentage that no complete listing has.
     """
-    data = Dataset(spark, sf_dir)
-    games = without_add_ons(data.games)
-    as_loaded = hours_mart(games, playtime_per_game(data.reviews))
-    cleaned = hours_mart(games.dropna().distinct(), playtime_per_game(data.reviews.dropna().distinct()))
+    games = without_add_ons(games)
+    as_loaded = hours_mart(games, playtime_per_game(reviews))
+    cleaned = hours_mart(games.dropna().distinct(), playtime_per_game(reviews.dropna().distinct()))
     compared = as_loaded.join(cleaned.withColumnRenamed("avg_hours", "cleaned_hours"), "positive_ratio", "left")
     return compared.withColumn("change", F.col("cleaned_hours") - F.col("avg_hours"))

@@ -1,11 +1,11 @@
-"""What a delivery holds: column profiles, what cleaning keeps and removes, and changes to the catalog."""
+"""What a delivery holds: column profiles, what cleaning keeps and removes, and what it changes."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 
@@ -13,11 +13,12 @@ from playmill.functions.fields import is_missing, parse_field, parse_integer, pa
 from playmill.functions.nulls import not_null
 from playmill.operators import cleaning, screening
 from playmill.operators.conversion import convert_strictly
+from playmill.operators.dedupe import last_by_key
+from playmill.operators.skew import lookup_join
 from playmill.plans.per_game import largest_per_id
 from playmill.plans.staging import screen_reviews, screen_tag_lists
 from playmill.schemas import DATED_GAMES, QUARANTINE, REVIEWS, USERS
 from playmill.session import local_table
-from playmill.sources.dataset import Dataset
 from playmill.sources.delivery import Delivery
 from playmill.sources.scratch import materialize
 from playmill.sources.warehouse import Warehouse
@@ -128,37 +129,24 @@ def price_changes(games: DataFrame, records: DataFrame) -> DataFrame:
     return compared.filter(not_null("status")).select("app_id", "status", "old_price", "new_price")
 
 
-def delivery_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A profile of every column of the three delivered CSV files."""
-    return profile_delivery(Dataset(spark, sf_dir).delivery)
+def review_changes(reviews: DataFrame, records: DataFrame) -> DataFrame:
+    """A dry run of merging review records: the ``review_count`` of ids that are ``new``, ``unchanged`` or ``edited``.
 
-
-def cleaning_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many records each cleaning step removes from each delivered CSV file."""
-    return account_for_cleaning(Warehouse.temporary(spark), Dataset(spark, sf_dir).delivery)
-
-
-def rejection_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Why, and how often, the strict loads would reject the delivered records."""
-    return count_rejections(Dataset(spark, sf_dir).delivery)
-
-
-def clean_games(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The delivered games that are complete and convertible, each different record once."""
-    return cleaning.clean_records(Dataset(spark, sf_dir).raw_games, DATED_GAMES)
-
-
-def clean_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The delivered reviews that are complete and convertible, each different record once."""
-    return cleaning.clean_records(Dataset(spark, sf_dir).raw_reviews, REVIEWS)
-
-
-def clean_users(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The delivered accounts that are complete and convertible, each different record once."""
-    return cleaning.clean_records(Dataset(spark, sf_dir).raw_users, USERS)
-
-
-def game_price_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """New games and changed prices in the delivery, against the stored catalog."""
-    data = Dataset(spark, sf_dir)
-    return price_changes(data.games, data.raw_games.withColumnRenamed("line_no", "position"))
+    Edits are counted by their ``changed_columns``. ``replaced_rows`` is the number of stored rows that would go.
+    """
+    latest = materialize(last_by_key(screening.accepted(screen_reviews(records, "position")), "review_id", "position"))
+    delivered = latest.select("review_id", F.struct(*REVIEWS.names).alias("delivered"))
+    changed = (F.when(F.bool_or(~F.col(name).eqNullSafe(F.col("delivered")[name])), name) for name in REVIEWS.names)
+    known = (
+        lookup_join(reviews, delivered, "review_id")
+        .groupBy("review_id")
+        .agg(F.concat_ws(",", *changed).alias("changed_columns"), F.count("*").alias("stored_rows"))
+    )
+    columns = F.col("changed_columns")
+    status = F.when(columns.isNull(), "new").when(columns == "", "unchanged").otherwise("edited")
+    return (
+        latest.select("review_id")
+        .join(known, "review_id", "left")
+        .groupBy(status.alias("status"), F.when(columns != "", columns).alias("changed_columns"))
+        .agg(F.count("*").alias("review_count"), F.coalesce(F.sum("stored_rows"), F.lit(0)).alias("replaced_rows"))
+    )

@@ -183,3 +183,19 @@ WITH bad_ids AS (
 )
 SELECT *, count(*) AS record_count FROM faults WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+_CHANGED_COLUMNS = ", ".join(
+    f"max('{name}') FILTER (stored.review_id IS NOT NULL AND stored.{name} IS DISTINCT FROM latest.{name})"
+    for name in FORMATS["raw_recommendations"]
+)
+
+REVIEW_CHANGES = f"""
+WITH latest AS (SELECT DISTINCT ON (review_id) * FROM ({jobs.NUMBERED_REVIEWS}) ORDER BY review_id, line_no DESC),
+compared AS (
+    SELECT count(stored.review_id) AS stored_rows, nullif(concat_ws(',', {_CHANGED_COLUMNS}), '') AS changed_columns
+    FROM latest LEFT JOIN recommendations stored ON stored.review_id = latest.review_id GROUP BY latest.review_id
+)
+SELECT CASE WHEN stored_rows = 0 THEN 'new' WHEN changed_columns IS NULL THEN 'unchanged' ELSE 'edited' END AS status,
+       changed_columns, count(*) AS review_count, sum(stored_rows)::BIGINT AS replaced_rows
+FROM compared GROUP BY ALL
+"""

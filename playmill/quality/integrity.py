@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.functions.nulls import not_null
 from playmill.plans.per_game import largest_per_id
-from playmill.sources.dataset import Dataset
 
 
 def audit_key(key: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,18 +63,11 @@ def reconcile_review_counts(users: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def key_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def key_integrity_audit(games: DataFrame, metadata: DataFrame, users: DataFrame, reviews: DataFrame) -> DataFrame:
     """Null, repeated and orphan values of the game, account and review ids in every table that has them."""
-    data = Dataset(spark, sf_dir)
     audits = [
-        audit_key("app_id", {"games": data.games, "games_metadata": data.metadata, "recommendations": data.reviews}),
-        audit_key("user_id", {"users": data.users, "recommendations": data.reviews}),
-        audit_key("review_id", {"recommendations": data.reviews}),
+        audit_key("app_id", {"games": games, "games_metadata": metadata, "recommendations": reviews}),
+        audit_key("user_id", {"users": users, "recommendations": reviews}),
+        audit_key("review_id", {"recommendations": reviews}),
     ]
     return reduce(DataFrame.unionByName, audits)
-
-
-def user_review_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The accounts whose stated review count disagrees with the loaded reviews."""
-    data = Dataset(spark, sf_dir)
-    return reconcile_review_counts(data.users, data.reviews)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmill.functions.bands import Band, band_label
@@ -12,7 +12,6 @@ from playmill.functions.nulls import not_null
 from playmill.functions.temporal import month_start, months_apart
 from playmill.plans.per_game import largest_per_id
 from playmill.reports.measures import pooled_measures, review_totals
-from playmill.sources.dataset import Dataset
 
 LIBRARY_SIZES = (
     Band("0", 0, 0),
@@ -23,15 +22,14 @@ LIBRARY_SIZES = (
 )
 
 
-def latest_review_per_user_game(spark: SparkSession, sf_dir: str) -> DataFrame:
+def latest_review_per_user_game(reviews: DataFrame) -> DataFrame:
     """Each account's current verdict on each game, so that nobody votes twice.
 
     The latest date wins, then the higher review id, hours and verdict; a null loses to any value.
     """
     changed = F.coalesce(F.min("is_recommended") != F.max("is_recommended"), F.lit(False))
     return (
-        Dataset(spark, sf_dir)
-        .reviews.filter(not_null("user_id", "app_id"))
+        reviews.filter(not_null("user_id", "app_id"))
         .groupBy("user_id", "app_id")
         .agg(
             F.max(F.struct("date", "review_id", "hours", "is_recommended")).alias("latest"),
@@ -51,23 +49,21 @@ def latest_review_per_user_game(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def library_size_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+def library_size_segments(users: DataFrame, reviews: DataFrame) -> DataFrame:
     """How owners of small and large game libraries review and play."""
-    data = Dataset(spark, sf_dir)
     segment = F.coalesce(band_label("products", LIBRARY_SIZES), F.lit("unknown"))
     return (
-        largest_per_id(data.users, "user_id", "products")
-        .join(data.reviews.groupBy("user_id").agg(*review_totals()), "user_id", "left")
+        largest_per_id(users, "user_id", "products")
+        .join(reviews.groupBy("user_id").agg(*review_totals()), "user_id", "left")
         .groupBy(segment.alias("segment"))
         .agg(F.count("*").alias("user_count"), F.count("review_count").alias("reviewer_count"), *pooled_measures())
     )
 
 
-def reviewer_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+def reviewer_cohort_retention(reviews: DataFrame) -> DataFrame:
     """Of the accounts that first reviewed in a month, how many review in each month after it."""
     active_months = (
-        Dataset(spark, sf_dir)
-        .reviews.filter(not_null("user_id", "date"))
+        reviews.filter(not_null("user_id", "date"))
         .select("user_id", month_start("date").alias("active_month"))
         .distinct()
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from playmill.functions.duckdb_sql import band, time
-from playmill.plans.duckdb_sql import GAME_PLAYTIME, mean_rank
+from playmill.plans.duckdb_sql import GAME_PLAYTIME, RETAINED_GAMES, mean_rank
 
 DISTINCT_GAME_TAGS = """
 SELECT DISTINCT * FROM (SELECT app_id, unnest(tags) AS tag FROM games_metadata) WHERE tag IS NOT NULL
@@ -184,3 +184,15 @@ FROM (
     FROM ({_RATED_AND_PLAYED}) JOIN ({DISTINCT_GAME_TAGS}) USING (app_id)
 ) GROUP BY tag HAVING count(*) >= 2
 """
+
+PRICE_BAND_APPROVAL = f"""
+WITH approvals AS (
+    SELECT app_id, price, avg(is_recommended::INT) AS approval, count(*) AS verdicts
+    FROM (SELECT app_id, max(price_final) AS price FROM ({RETAINED_GAMES}) GROUP BY app_id)
+    JOIN recommendations USING (app_id) WHERE is_recommended IS NOT NULL GROUP BY app_id, price
+)
+SELECT {band("price")} AS price_category, count(*) AS game_count, avg(approval) AS mean_approval,
+       1.959963984540054 * sqrt(var_samp(approval) / count(*)) AS margin,
+       sum(approval * verdicts) / sum(verdicts) AS pooled_approval
+FROM approvals GROUP BY 1
+"""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmill.functions.nulls import not_null
@@ -15,10 +15,7 @@ from playmill.functions.numbers import clip
 from playmill.functions.temporal import calendar_day, month_start
 from playmill.operators.skew import lookup_join
 from playmill.plans.per_game import largest_per_id, tag_occurrences, tag_sets
-from playmill.schemas import STATE
 from playmill.session import local_table
-from playmill.sources.dataset import Dataset
-from playmill.sources.warehouse import Warehouse
 
 REVIEWER_SKETCHES = "monthly_reviewer_sketches"
 
@@ -40,11 +37,10 @@ def _merged_summaries() -> list[Column]:
     return [F.sum("review_count").alias("review_count"), estimate.alias("approx_reviewers")]
 
 
-def approx_reviewers_per_tag(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_reviewers_per_tag(metadata: DataFrame, reviews: DataFrame) -> DataFrame:
     """About how many different accounts review each tag's games. One sketch per game is merged into its tags."""
-    data = Dataset(spark, sf_dir)
-    per_game = data.reviews.filter(not_null("user_id")).groupBy("app_id").agg(*_reviewer_summary())
-    return tag_occurrences(per_game.join(tag_sets(data.metadata), "app_id")).groupBy("tag").agg(*_merged_summaries())
+    per_game = reviews.filter(not_null("user_id")).groupBy("app_id").agg(*_reviewer_summary())
+    return tag_occurrences(per_game.join(tag_sets(metadata), "app_id")).groupBy("tag").agg(*_merged_summaries())
 
 
 def monthly_reviewer_sketches(reviews: DataFrame) -> DataFrame:
@@ -71,20 +67,12 @@ def roll_up_reviewers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_reviewer_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """About how many different accounts review per month, year and overall, by way of stored monthly sketches."""
-    sketches = Warehouse.temporary(spark).table(STATE, REVIEWER_SKETCHES)
-    sketches.replace(monthly_reviewer_sketches(Dataset(spark, sf_dir).reviews))
-    return roll_up_reviewers(sketches.read())
-
-
-def approx_hours_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_hours_quantiles(games: DataFrame, reviews: DataFrame) -> DataFrame:
     """The median and upper quantiles of playtime for each approval percentage."""
-    data = Dataset(spark, sf_dir)
     shares = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
-    ratios = largest_per_id(data.games, "app_id", "positive_ratio").dropna()
+    ratios = largest_per_id(games, "app_id", "positive_ratio").dropna()
     return (
-        lookup_join(data.reviews.select("app_id", "hours").dropna(), ratios, "app_id")
+        lookup_join(reviews.select("app_id", "hours").dropna(), ratios, "app_id")
         .groupBy("positive_ratio")
         .agg(
             F.count("*").alias("review_count"),
@@ -95,14 +83,13 @@ def approx_hours_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def approx_most_reviewed_games(spark: SparkSession, sf_dir: str, min_share: float = 0.0015) -> DataFrame:
+def approx_most_reviewed_games(reviews: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The games with at least ``min_share`` of a year's reviews.
 
     The counts happen to be exact. Partial aggregation already cuts the shuffle to one row per game, year and
     task, and a sketch would save little beyond that.
     """
-    reviews = Dataset(spark, sf_dir).reviews.filter(not_null("app_id", "date"))
-    dated = reviews.select(F.year(calendar_day("date")).alias("review_year"), "app_id")
+    dated = reviews.filter(not_null("app_id", "date")).withColumn("review_year", F.year(calendar_day("date")))
     per_game = dated.groupBy("review_year", "app_id").agg(F.count("*").alias("approx_count"))
     per_year = per_game.groupBy("review_year").agg(F.sum("approx_count").alias("year_total"))
     # The calendar bounds the broadcast: it has one row per year.
@@ -156,8 +143,3 @@ def approx_rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFra
         .groupBy(names[0].alias("column_a"), names[1].alias("column_b"))
         .agg(F.coalesce(F.sum(count), F.lit(0)).alias("n"), clip(coefficient, -1.0, 1.0).alias("approx_corr"))
     )
-
-
-def approx_spearman(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The rank correlations between playtime, helpful votes and funny votes over all reviews."""
-    return approx_rank_correlations(Dataset(spark, sf_dir).reviews, ["hours", "helpful", "funny"])

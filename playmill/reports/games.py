@@ -5,7 +5,7 @@ Windows run over one row per game and day, so their size is bounded by the calen
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmill.functions.fields import parse_time
@@ -14,7 +14,6 @@ from playmill.functions.temporal import calendar_day, month_start, months_apart
 from playmill.operators.ranking import top_per_group
 from playmill.plans.per_game import largest_per_id
 from playmill.reports.measures import pooled_measures, review_totals
-from playmill.sources.dataset import Dataset
 
 
 def _days_of_game(first: int, last: int) -> WindowSpec:
@@ -26,11 +25,10 @@ def _with_day_number(daily: DataFrame) -> DataFrame:
     return daily.withColumn("day_number", F.unix_date("review_day"))
 
 
-def game_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+def game_scorecard(games: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each listed game's reviews in figures, with the observed approval beside the one the store states."""
-    data = Dataset(spark, sf_dir)
-    stated = largest_per_id(data.games, "app_id", "positive_ratio").withColumnRenamed("positive_ratio", "stated_ratio")
-    observed = data.reviews.groupBy("app_id").agg(
+    stated = largest_per_id(games, "app_id", "positive_ratio").withColumnRenamed("positive_ratio", "stated_ratio")
+    observed = reviews.groupBy("app_id").agg(
         F.count("*").alias("review_count"),
         F.count_distinct("user_id").alias("reviewer_count"),
         F.count_if("is_recommended").alias("positive_count"),
@@ -41,23 +39,21 @@ def game_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stated.join(observed, "app_id", "left").fillna(0, ["review_count", "reviewer_count", "positive_count"])
 
 
-def top_helpful_reviews(spark: SparkSession, sf_dir: str, limit: int = 3) -> DataFrame:
+def top_helpful_reviews(reviews: DataFrame, limit: int = 3) -> DataFrame:
     """The most helpful positive and negative reviews of each game. A resent review counts with its most votes."""
-    reviews = (
-        Dataset(spark, sf_dir)
-        .reviews.filter(not_null("app_id", "is_recommended", "review_id", "helpful"))
+    votes = (
+        reviews.filter(not_null("app_id", "is_recommended", "review_id", "helpful"))
         .groupBy("app_id", "is_recommended", "review_id")
         .agg(F.max("helpful").alias("helpful"))
     )
-    top = top_per_group(reviews, ["app_id", "is_recommended"], [F.desc("helpful"), "review_id"], limit)
+    top = top_per_group(votes, ["app_id", "is_recommended"], [F.desc("helpful"), "review_id"], limit)
     return top.select("app_id", "is_recommended", "place", "review_id", "helpful")
 
 
-def rolling_game_approval(spark: SparkSession, sf_dir: str, recent_days: int = 30) -> DataFrame:
+def rolling_game_approval(reviews: DataFrame, recent_days: int = 30) -> DataFrame:
     """Each game's recent and all-time approval on every day that it was reviewed."""
     daily = (
-        Dataset(spark, sf_dir)
-        .reviews.filter(not_null("app_id", "date", "is_recommended"))
+        reviews.filter(not_null("app_id", "date", "is_recommended"))
         .groupBy("app_id", calendar_day("date").alias("review_day"))
         .agg(F.count("*").alias("day_count"), F.count_if("is_recommended").alias("day_positive"))
     )
@@ -70,12 +66,11 @@ def rolling_game_approval(spark: SparkSession, sf_dir: str, recent_days: int = 3
 
 
 def negative_review_bursts(
-    spark: SparkSession, sf_dir: str, min_users: int = 5, factor: int = 10, baseline_days: int = 28
+    reviews: DataFrame, min_users: int = 5, factor: int = 10, baseline_days: int = 28
 ) -> DataFrame:
     """The days on which a game was rejected by many accounts, and by ``factor`` times its recent daily mean."""
     daily = (
-        Dataset(spark, sf_dir)
-        .reviews.filter(~F.col("is_recommended"))
+        reviews.filter(~F.col("is_recommended"))
         .filter(not_null("app_id", "user_id", "date"))
         .groupBy("app_id", calendar_day("date").alias("review_day"))
         .agg(F.count_distinct("user_id").alias("negative_count"))
@@ -89,12 +84,11 @@ def negative_review_bursts(
     )
 
 
-def reviews_by_game_age(spark: SparkSession, sf_dir: str) -> DataFrame:
+def reviews_by_game_age(games: DataFrame, reviews: DataFrame) -> DataFrame:
     """Review volume, approval and playtime by the calendar months since a game's earliest listed release."""
-    data = Dataset(spark, sf_dir)
-    releases = data.games.groupBy("app_id").agg(F.min(parse_time("date_release")).alias("released")).dropna()
+    releases = games.groupBy("app_id").agg(F.min(parse_time("date_release")).alias("released")).dropna()
     monthly = (
-        data.reviews.filter(not_null("date"))
+        reviews.filter(not_null("date"))
         .groupBy("app_id", month_start("date").alias("review_month"))
         .agg(*review_totals())
     )

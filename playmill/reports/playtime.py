@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.functions.nulls import not_null
@@ -14,29 +14,21 @@ from playmill.operators import correlation, ranking
 from playmill.operators.skew import explode_range
 from playmill.plans.marts import listing_playtime
 from playmill.plans.per_game import largest_per_id, playtime_per_game, tag_occurrences, tag_sets, without_add_ons
-from playmill.sources.dataset import Dataset
 from playmill.sources.scratch import materialize
 
 PERCENTILES = {"p25_hours": 0.25, "median_hours": 0.5, "p75_hours": 0.75, "p95_hours": 0.95}
 
 
-def average_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every review's rank by playtime over the whole table; ties share their mean position."""
-    return ranking.with_average_rank(Dataset(spark, sf_dir).reviews.select("review_id", "hours"), "hours", "hours_rank")
-
-
-def hours_percentiles_per_game(spark: SparkSession, sf_dir: str) -> DataFrame:
+def hours_percentiles_per_game(reviews: DataFrame) -> DataFrame:
     """Each game's exact median and spread of playtime, which a few extreme players can't distort."""
-    reviews = Dataset(spark, sf_dir).reviews.filter(not_null("app_id"))
-    percentiles = ranking.exact_percentiles(reviews, "hours", ["app_id"], PERCENTILES)
+    percentiles = ranking.exact_percentiles(reviews.filter(not_null("app_id")), "hours", ["app_id"], PERCENTILES)
     return percentiles.withColumnRenamed("total", "review_count")
 
 
-def approval_by_playtime_decile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approval_by_playtime_decile(reviews: DataFrame) -> DataFrame:
     """Approval by how long a review's author played, relative to the game's other reviews."""
     counts = (
-        Dataset(spark, sf_dir)
-        .reviews.filter(not_null("app_id", "hours", "is_recommended"))
+        reviews.filter(not_null("app_id", "hours", "is_recommended"))
         .groupBy("app_id", "hours")
         .agg(F.count("*").alias("ties"), F.count_if("is_recommended").alias("positive_count"))
     )
@@ -51,32 +43,26 @@ def approval_by_playtime_decile(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def spearman_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The rank-difference Spearman coefficient between playtime and helpful votes over all reviews."""
-    return correlation.spearman(Dataset(spark, sf_dir).reviews, "hours", "helpful")
-
-
-def _rated_and_played(data: Dataset) -> DataFrame:
-    games = largest_per_id(data.games, "app_id", "positive_ratio").join(playtime_per_game(data.reviews), "app_id")
-    return games.dropna().withColumn("compared_hours", comparable_mean("avg_hours"))
+def _rated_and_played(games: DataFrame, reviews: DataFrame) -> DataFrame:
+    both = largest_per_id(games, "app_id", "positive_ratio").join(playtime_per_game(reviews), "app_id")
+    return both.dropna().withColumn("compared_hours", comparable_mean("avg_hours"))
 
 
-def game_level_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
+def game_level_correlation(games: DataFrame, reviews: DataFrame) -> DataFrame:
     """The Pearson and tie-corrected Spearman correlation of approval and playtime over single games."""
-    games = materialize(_rated_and_played(Dataset(spark, sf_dir)))
-    return correlation.with_rank_pair(games, "positive_ratio", "compared_hours").agg(
+    played = materialize(_rated_and_played(games, reviews))
+    return correlation.with_rank_pair(played, "positive_ratio", "compared_hours").agg(
         F.count("*").alias("game_count"),
         correlation.pearson("positive_ratio", "avg_hours").alias("pearson_corr"),
         correlation.pearson("x_rank", "y_rank").alias("spearman_corr"),
     )
 
 
-def tag_rating_hours_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tag_rating_hours_correlation(games: DataFrame, metadata: DataFrame, reviews: DataFrame) -> DataFrame:
     """The tie-corrected Spearman correlation of approval and playtime within each tag that has two games or more."""
-    data = Dataset(spark, sf_dir)
-    games = tag_occurrences(materialize(_rated_and_played(data).join(tag_sets(data.metadata), "app_id")))
+    played = tag_occurrences(materialize(_rated_and_played(games, reviews).join(tag_sets(metadata), "app_id")))
     return (
-        correlation.with_rank_pair(games, "positive_ratio", "compared_hours", ["tag"])
+        correlation.with_rank_pair(played, "positive_ratio", "compared_hours", ["tag"])
         .groupBy("tag")
         .agg(
             F.count("*").alias("game_count"),
@@ -95,14 +81,13 @@ def _poisson_draw(random_bits: Column) -> Column:
     return draw
 
 
-def correlation_bootstrap(spark: SparkSession, sf_dir: str, resamples: int = 500) -> DataFrame:
+def correlation_bootstrap(games: DataFrame, reviews: DataFrame, resamples: int = 500) -> DataFrame:
     """The rating/playtime coefficient with a 95% confidence interval from resampling the listings.
 
     This is a Poisson bootstrap: a resample weighs each listing by an independent draw, so all resampled marts
     come out of one aggregation. Draws are hashes of the listing, which makes the interval repeatable.
     """
-    data = Dataset(spark, sf_dir)
-    listings = materialize(listing_playtime(without_add_ons(data.games), playtime_per_game(data.reviews)))
+    listings = materialize(listing_playtime(without_add_ons(games), playtime_per_game(reviews)))
     is_original = F.col("resample") == 0
     marts = (
         explode_range(listings, F.col("listings"), "copy")

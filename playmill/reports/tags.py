@@ -5,7 +5,7 @@ Reviews are summarised per game before the tag lists are exploded, so no review
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmill.functions.bands import price_band
@@ -15,34 +15,31 @@ from playmill.functions.temporal import month_start
 from playmill.operators.ranking import top_per_group
 from playmill.plans.per_game import largest_per_id, playtime_per_game, review_counts_per_game, tag_occurrences, tag_sets
 from playmill.reports.measures import pooled_measures, review_totals
-from playmill.sources.dataset import Dataset
 
 
-def top_games_per_tag(spark: SparkSession, sf_dir: str, limit: int = 10, min_reviews: int = 5) -> DataFrame:
+def top_games_per_tag(metadata: DataFrame, reviews: DataFrame, limit: int = 10, min_reviews: int = 5) -> DataFrame:
     """The longest-played games of each tag, among those with enough reviews that state their hours."""
-    data = Dataset(spark, sf_dir)
     qualified = (
-        data.reviews.groupBy("app_id")
+        reviews.groupBy("app_id")
         .agg(F.count("hours").alias("review_count"), F.avg("hours").alias("avg_hours"))
         .filter(F.col("review_count") >= min_reviews)
     )
-    entrants = tag_occurrences(tag_sets(data.metadata).join(qualified, "app_id"))
+    entrants = tag_occurrences(tag_sets(metadata).join(qualified, "app_id"))
     top = top_per_group(entrants, ["tag"], [comparable_mean("avg_hours").desc(), "app_id"], limit)
     return top.select("tag", "place", "app_id", "review_count", "avg_hours")
 
 
-def price_tag_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
+def price_tag_cube(games: DataFrame, metadata: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviewed games, reviews and positive reviews by price band and tag, with subtotals in ``level``."""
-    data = Dataset(spark, sf_dir)
-    games = (
-        largest_per_id(data.games, "app_id", "price_final")
+    banded = (
+        largest_per_id(games, "app_id", "price_final")
         .withColumn("price_category", price_band("price_final"))
-        .join(review_counts_per_game(data.reviews), "app_id")
-        .join(tag_sets(data.metadata), "app_id", "left")
+        .join(review_counts_per_game(reviews), "app_id")
+        .join(tag_sets(metadata), "app_id", "left")
     )
     # Rolling tags up would count a game once per tag. Instead each game gets one more row, with a null tag.
     any_tag = F.array(F.lit(None).cast("string"))
-    cells = games.withColumn("tag", F.explode(F.coalesce(F.concat("tags", any_tag), any_tag)))
+    cells = banded.withColumn("tag", F.explode(F.coalesce(F.concat("tags", any_tag), any_tag)))
     by_band, by_tag = F.grouping("price_category") == 0, F.col("tag").isNotNull()
     level = F.when(by_band & by_tag, "band_tag").when(by_band, "band").when(by_tag, "tag").otherwise("all")
     return (
@@ -57,12 +54,11 @@ def price_tag_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def tag_monthly_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tag_monthly_trend(metadata: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each tag's reviews per month, their share of all that month's reviews, and their playtime."""
-    data = Dataset(spark, sf_dir)
-    dated = data.reviews.filter(not_null("date")).withColumn("review_month", month_start("date"))
+    dated = reviews.filter(not_null("date")).withColumn("review_month", month_start("date"))
     per_game = dated.groupBy("app_id", "review_month").agg(*review_totals())
-    per_tag = tag_occurrences(per_game.join(tag_sets(data.metadata), "app_id")).groupBy("tag", "review_month")
+    per_tag = tag_occurrences(per_game.join(tag_sets(metadata), "app_id")).groupBy("tag", "review_month")
     in_order = Window.partitionBy("tag").orderBy("review_month")
     follows_directly = F.lag("review_month").over(in_order) == F.add_months("review_month", -1)
     return (
@@ -79,15 +75,14 @@ def tag_monthly_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def tag_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tag_cooccurrence(metadata: DataFrame, reviews: DataFrame) -> DataFrame:
     """Which tags go together: the games with both, their playtime, and the ``lift`` over independent tags.
 
     Pairs are formed inside a game's own row and summed before the shuffle, whose size the vocabulary bounds.
     """
-    data = Dataset(spark, sf_dir)
-    games = tag_sets(data.metadata)
+    games = tag_sets(metadata)
     pairs = (
-        games.join(playtime_per_game(data.reviews), "app_id", "left")
+        games.join(playtime_per_game(reviews), "app_id", "left")
         .select("tags", "avg_hours", F.posexplode("tags").alias("index", "tag_a"))
         .select("tag_a", "avg_hours", F.explode(F.slice("tags", F.col("index") + 2, F.size("tags"))).alias("tag_b"))
         .groupBy("tag_a", "tag_b")

@@ -14,6 +14,7 @@ from playmill.functions.temporal import timestamp_text
 from playmill.operators.conversion import INFERRED_TYPES, convert_leniently, infer_schema
 from playmill.operators.screening import RESERVED_COLUMNS
 from playmill.schemas import MALFORMED, text_columns
+from playmill.session import shuffle_partitions
 from playmill.sources import files
 from playmill.sources.csv_lines import has_multiline_record, read_record_texts
 from playmill.sources.inputs import ORIGIN, CheckedInput, Input, check_input, with_position
@@ -23,8 +24,9 @@ LATIN_1 = "ISO-8859-1"
 # Files up to this size are read by one task each.
 SPLIT_ABOVE_BYTES = 32 * 1024**2
 
-# The same where records span lines. Splitting such files takes two shuffles, which only very large ones repay.
-WHOLE_FILE_BYTES = 1024**3
+# The same where records span lines, and about how many times the work it is to split such a file.
+WHOLE_FILE_BYTES = 512 * 1024**2
+MULTILINE_SPLIT_COST = 12
 
 # Quotes inside a field are doubled, and every file's header must match the column order that is read.
 _DIALECT = {"header": "true", "escape": '"', "enforceSchema": "false", "columnNameOfCorruptRecord": MALFORMED}
@@ -38,6 +40,12 @@ def _is_worth_splitting(source: CheckedInput, encoding: str) -> bool:
     return source.largest_file_bytes > SPLIT_ABOVE_BYTES and "\n".encode(encoding) == b"\n"
 
 
+def _holds_up_the_load(spark: SparkSession, source: CheckedInput) -> bool:
+    """Whether one task would need longer for the largest file than all tasks for splitting every file."""
+    shared_work = MULTILINE_SPLIT_COST * source.total_bytes / shuffle_partitions(spark)
+    return source.largest_file_bytes > max(WHOLE_FILE_BYTES, shared_work)
+
+
 def _without_byte_order_mark(name: str) -> str:
     for mark in _BYTE_ORDER_MARKS:
         name = name.removeprefix(mark)
@@ -87,7 +95,7 @@ def read_records(
     written_as, schema = _find_columns(source.path, header, columns), text_columns([*header, MALFORMED])
     fields = [*(f"{quoted(written)} AS {quoted(name)}" for name, written in written_as.items()), MALFORMED]
 
-    if is_large and may_span_lines and source.largest_file_bytes > WHOLE_FILE_BYTES:
+    if is_large and may_span_lines and _holds_up_the_load(spark, source):
         parsed = _parse_record_texts(read_record_texts(spark, source.path, encoding), schema, written_as)
         return parsed.selectExpr(*(f"fields.{field}" for field in fields), *(["position"] if in_order else []))
     records = spark.read.options(**options).schema(schema).csv(source.path)

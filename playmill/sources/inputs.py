@@ -25,6 +25,7 @@ class CheckedInput:
     """
 
     path: str
+    total_bytes: int
     largest_file_bytes: int
     fingerprint: int
 
@@ -45,12 +46,12 @@ def check_input(spark: SparkSession, source: Input) -> CheckedInput:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"Input not found: {source}") from None
         raise
-    largest, fingerprint = listing.agg(
-        F.max("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    total, largest, fingerprint = listing.agg(
+        F.sum("length"), F.max("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     ).first()
     if not largest:
         raise EmptyInputError(f"Input is empty: {source}")
-    return CheckedInput(source, largest, fingerprint)
+    return CheckedInput(source, total, largest, fingerprint)
 
 
 def check_inputs(spark: SparkSession, sources: Mapping[str, Input]) -> dict[str, CheckedInput]:

@@ -7,13 +7,13 @@ from functools import partial
 import pytest
 
 from playmill.models import duckdb_sql as models_sql
-from playmill.models import neighbours, network, tag_patterns
+from playmill.models import queries as models
 from playmill.plans import duckdb_sql as jobs_sql
 from playmill.plans import queries as jobs
-from playmill.quality import blind_spots, deliveries, integrity
 from playmill.quality import duckdb_sql as quality_sql
-from playmill.reports import accounts, games, playtime, tags
+from playmill.quality import queries as quality
 from playmill.reports import duckdb_sql as reports_sql
+from playmill.reports import queries as reports
 from playmill.session import run_together
 from playmill.sources import duckdb_sql as exports_sql
 from playmill.sources import queries as exports
@@ -37,40 +37,43 @@ EXPECTED = {
     jobs.append_reviews_by_month: jobs_sql.MONTHLY_COUNTS_AFTER_APPEND,
     jobs.hours_by_rating_incremental: jobs_sql.HOURS_BY_RATING_AFTER_DELIVERY,
     exports.csv_export: exports_sql.EXPORTED_REVIEWS,
-    deliveries.clean_games: quality_sql.CLEAN_GAMES,
-    deliveries.clean_reviews: quality_sql.CLEAN_REVIEWS,
-    deliveries.clean_users: quality_sql.CLEAN_USERS,
-    deliveries.cleaning_losses: quality_sql.CLEANING_LOSSES,
-    deliveries.delivery_profile: quality_sql.DELIVERY_PROFILE,
-    deliveries.game_price_changes: quality_sql.GAME_PRICE_CHANGES,
-    integrity.key_integrity_audit: quality_sql.KEY_INTEGRITY_AUDIT,
-    integrity.user_review_reconciliation: quality_sql.USER_REVIEW_RECONCILIATION,
-    deliveries.rejection_reasons: quality_sql.REJECTION_REASONS,
-    blind_spots.unbanded_prices: quality_sql.UNBANDED_PRICES,
-    blind_spots.tag_spelling_variants: quality_sql.TAG_SPELLING_VARIANTS,
-    blind_spots.cleaning_effect_on_hours: quality_sql.CLEANING_EFFECT_ON_HOURS,
-    games.game_scorecard: reports_sql.GAME_SCORECARD,
-    games.top_helpful_reviews: reports_sql.TOP_HELPFUL_REVIEWS,
-    games.rolling_game_approval: reports_sql.ROLLING_GAME_APPROVAL,
-    games.negative_review_bursts: reports_sql.NEGATIVE_REVIEW_BURSTS,
-    games.reviews_by_game_age: reports_sql.REVIEWS_BY_GAME_AGE,
-    accounts.latest_review_per_user_game: reports_sql.LATEST_REVIEW_PER_USER_GAME,
-    accounts.library_size_segments: reports_sql.LIBRARY_SIZE_SEGMENTS,
-    accounts.reviewer_cohort_retention: reports_sql.REVIEWER_COHORT_RETENTION,
-    tags.top_games_per_tag: reports_sql.TOP_GAMES_PER_TAG,
-    tags.price_tag_cube: reports_sql.PRICE_TAG_CUBE,
-    tags.tag_monthly_trend: reports_sql.TAG_MONTHLY_TREND,
-    tags.tag_cooccurrence: reports_sql.TAG_COOCCURRENCE,
-    playtime.average_rank: reports_sql.AVERAGE_RANK,
-    playtime.hours_percentiles_per_game: reports_sql.HOURS_PERCENTILES_PER_GAME,
-    playtime.approval_by_playtime_decile: reports_sql.APPROVAL_BY_PLAYTIME_DECILE,
-    playtime.spearman_correlation: reports_sql.SPEARMAN_CORRELATION,
-    playtime.game_level_correlation: reports_sql.GAME_LEVEL_CORRELATION,
-    playtime.tag_rating_hours_correlation: reports_sql.TAG_RATING_HOURS_CORRELATION,
-    neighbours.co_recommended_games: models_sql.CO_RECOMMENDED_GAMES,
-    network.review_graph_components: models_sql.GAME_COMPONENTS,
-    tag_patterns.frequent_tag_sets: models_sql.FREQUENT_TAG_SETS,
-    tag_patterns.similar_games_by_tags: models_sql.SIMILAR_GAMES,
+    quality.clean_games: quality_sql.CLEAN_GAMES,
+    quality.clean_reviews: quality_sql.CLEAN_REVIEWS,
+    quality.clean_users: quality_sql.CLEAN_USERS,
+    quality.cleaning_losses: quality_sql.CLEANING_LOSSES,
+    quality.delivery_profile: quality_sql.DELIVERY_PROFILE,
+    quality.game_price_changes: quality_sql.GAME_PRICE_CHANGES,
+    quality.key_integrity_audit: quality_sql.KEY_INTEGRITY_AUDIT,
+    quality.user_review_reconciliation: quality_sql.USER_REVIEW_RECONCILIATION,
+    quality.rejection_reasons: quality_sql.REJECTION_REASONS,
+    quality.unbanded_prices: quality_sql.UNBANDED_PRICES,
+    quality.tag_spelling_variants: quality_sql.TAG_SPELLING_VARIANTS,
+    quality.cleaning_effect_on_hours: quality_sql.CLEANING_EFFECT_ON_HOURS,
+    quality.review_changes: quality_sql.REVIEW_CHANGES,
+    reports.game_scorecard: reports_sql.GAME_SCORECARD,
+    reports.top_helpful_reviews: reports_sql.TOP_HELPFUL_REVIEWS,
+    reports.rolling_game_approval: reports_sql.ROLLING_GAME_APPROVAL,
+    reports.negative_review_bursts: reports_sql.NEGATIVE_REVIEW_BURSTS,
+    reports.reviews_by_game_age: reports_sql.REVIEWS_BY_GAME_AGE,
+    reports.price_band_approval: reports_sql.PRICE_BAND_APPROVAL,
+    reports.latest_review_per_user_game: reports_sql.LATEST_REVIEW_PER_USER_GAME,
+    reports.library_size_segments: reports_sql.LIBRARY_SIZE_SEGMENTS,
+    reports.reviewer_cohort_retention: reports_sql.REVIEWER_COHORT_RETENTION,
+    reports.top_games_per_tag: reports_sql.TOP_GAMES_PER_TAG,
+    reports.price_tag_cube: reports_sql.PRICE_TAG_CUBE,
+    reports.tag_monthly_trend: reports_sql.TAG_MONTHLY_TREND,
+    reports.tag_cooccurrence: reports_sql.TAG_COOCCURRENCE,
+    reports.average_rank: reports_sql.AVERAGE_RANK,
+    reports.hours_percentiles_per_game: reports_sql.HOURS_PERCENTILES_PER_GAME,
+    reports.approval_by_playtime_decile: reports_sql.APPROVAL_BY_PLAYTIME_DECILE,
+    reports.spearman_correlation: reports_sql.SPEARMAN_CORRELATION,
+    reports.game_level_correlation: reports_sql.GAME_LEVEL_CORRELATION,
+    reports.tag_rating_hours_correlation: reports_sql.TAG_RATING_HOURS_CORRELATION,
+    models.co_recommended_games: models_sql.CO_RECOMMENDED_GAMES,
+    models.review_graph_components: models_sql.GAME_COMPONENTS,
+    models.frequent_tag_sets: models_sql.FREQUENT_TAG_SETS,
+    models.game_families: models_sql.GAME_FAMILIES,
+    models.similar_games_by_tags: models_sql.SIMILAR_GAMES,
     writes.appended_reviews: steps_sql.APPENDED_REVIEWS,
     writes.replaced_users: jobs_sql.ACCEPTED_USERS,
     writes.stored_game_playtime: steps_sql.WHOLE_HOUR_PLAYTIME,
@@ -130,12 +133,13 @@ WITH_LOOKUPS = (
     jobs.append_reviews_by_month,
     jobs.insert_ignore_conflicts,
     rows.reviews_of_retained_games,
-    playtime.average_rank,
-    playtime.spearman_correlation,
-    playtime.tag_rating_hours_correlation,
-    neighbours.co_recommended_games,
-    network.review_graph_components,
-    tag_patterns.similar_games_by_tags,
+    quality.review_changes,
+    reports.average_rank,
+    reports.spearman_correlation,
+    reports.tag_rating_hours_correlation,
+    models.co_recommended_games,
+    models.review_graph_components,
+    models.similar_games_by_tags,
 )
 
 
@@ -157,7 +161,7 @@ def test_result_is_the_same_when_nothing_can_be_broadcast(spark, query, awkward_
     assert_matches_sql(query(spark, awkward_data), EXPECTED[query], awkward_data)
 
 
-@pytest.mark.parametrize("query", [jobs.core_games, jobs.core_reviews, deliveries.clean_games, rows.accepted_tag_lists])
+@pytest.mark.parametrize("query", [jobs.core_games, jobs.core_reviews, quality.clean_games, rows.accepted_tag_lists])
 def test_result_is_the_same_without_ansi_mode(spark, query, awkward_data, configure):
     configure("spark.sql.ansi.enabled", "false")
     assert_matches_sql(query(spark, awkward_data), EXPECTED[query], awkward_data)

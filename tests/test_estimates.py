@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from playmill.plans.duckdb_sql import GAME_PLAYTIME, RATING_HOURS_CORRELATION, RETAINED_GAMES
-from playmill.reports import estimates, playtime
+from playmill.reports import estimates
+from playmill.reports import queries as reports
 from playmill.reports.duckdb_sql import DISTINCT_GAME_TAGS
 from tests.comparing import exact_rows, rows_of
 
@@ -24,7 +25,7 @@ def test_reviewers_per_tag(spark, any_data):
     SELECT tag, count(*), count(DISTINCT user_id) FROM recommendations JOIN ({DISTINCT_GAME_TAGS}) USING (app_id)
     WHERE user_id IS NOT NULL GROUP BY tag
     """
-    assert_close_counts(rows_of(estimates.approx_reviewers_per_tag(spark, any_data)), exact_rows(sql, any_data))
+    assert_close_counts(rows_of(reports.approx_reviewers_per_tag(spark, any_data)), exact_rows(sql, any_data))
 
 
 def test_reviewer_rollup(spark, any_data):
@@ -35,7 +36,7 @@ def test_reviewer_rollup(spark, any_data):
         """
         for level, form in {"month": "%Y-%m", "year": "%Y", "all": "all"}.items()
     )
-    assert_close_counts(rows_of(estimates.approx_reviewer_rollup(spark, any_data)), exact_rows(sql, any_data))
+    assert_close_counts(rows_of(reports.approx_reviewer_rollup(spark, any_data)), exact_rows(sql, any_data))
 
 
 def test_hours_quantiles(spark, any_data):
@@ -45,7 +46,7 @@ def test_hours_quantiles(spark, any_data):
     WHERE ratio IS NOT NULL AND hours IS NOT NULL GROUP BY ratio
     """
     groups = {ratio: np.array(hours) for ratio, hours in exact_rows(sql, any_data)}
-    estimated = rows_of(estimates.approx_hours_quantiles(spark, any_data))
+    estimated = rows_of(reports.approx_hours_quantiles(spark, any_data))
     assert {ratio: count for ratio, count, *_ in estimated} == {ratio: len(hours) for ratio, hours in groups.items()}
     for ratio, count, *quantiles in estimated:
         assert quantiles == sorted(quantiles)
@@ -60,7 +61,7 @@ def test_most_reviewed_games(spark, any_data):
     SELECT year(date), app_id, count(*) AS reviews, sum(count(*)) OVER (PARTITION BY year(date)) AS total
     FROM recommendations WHERE app_id IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2 QUALIFY reviews >= {} * total
     """
-    found = set(rows_of(estimates.approx_most_reviewed_games(spark, any_data)))
+    found = set(rows_of(reports.approx_most_reviewed_games(spark, any_data)))
     assert set(exact_rows(sql.format(0.002), any_data)) <= found <= set(exact_rows(sql.format(0.001), any_data))
 
 
@@ -78,7 +79,7 @@ def assert_close_correlations(result, table):
 
 def test_rank_correlations(spark, any_data):
     reviews = pd.read_parquet(f"{any_data}/recommendations.parquet")
-    assert_close_correlations(estimates.approx_spearman(spark, any_data), reviews)
+    assert_close_correlations(reports.approx_spearman(spark, any_data), reviews)
 
 
 def test_rank_correlations_with_a_narrow_range_rare_values_and_few_complete_rows(spark):
@@ -103,14 +104,14 @@ def test_bootstrap_interval_matches_an_independent_resampling(spark, medium_data
         differences = pd.Series(levels[kept]).rank() - pd.Series(sums[kept] / counts[kept]).round(6).rank()
         coefficients.append(1 - 6 * (differences**2).sum() / (kept.sum() ** 3 - kept.sum()))
 
-    ((coefficient, lower, upper),) = rows_of(playtime.correlation_bootstrap(spark, medium_data))
+    ((coefficient, lower, upper),) = rows_of(reports.correlation_bootstrap(spark, medium_data))
     assert coefficient == pytest.approx(exact_rows(RATING_HOURS_CORRELATION, medium_data)[0][1])
     assert np.quantile(coefficients, 0.005) <= lower <= np.quantile(coefficients, 0.07)
     assert np.quantile(coefficients, 0.93) <= upper <= np.quantile(coefficients, 0.995)
 
 
 def test_bootstrap_does_not_depend_on_partitioning(spark, awkward_data, empty_data, configure):
-    first = rows_of(playtime.correlation_bootstrap(spark, awkward_data))
+    first = rows_of(reports.correlation_bootstrap(spark, awkward_data))
     configure("spark.sql.shuffle.partitions", "3")
-    assert rows_of(playtime.correlation_bootstrap(spark, awkward_data)) == first
-    assert rows_of(playtime.correlation_bootstrap(spark, empty_data)) == [(None, None, None)]
+    assert rows_of(reports.correlation_bootstrap(spark, awkward_data)) == first
+    assert rows_of(reports.correlation_bootstrap(spark, empty_data)) == [(None, None, None)]

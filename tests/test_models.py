@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playmill.models import genres, neighbours, network, recommender, tag_patterns, tag_suggestions, verdicts
+from playmill.models import neighbours, tag_patterns, tag_suggestions, verdicts
+from playmill.models import queries as models
 from playmill.models.duckdb_sql import CO_RECOMMENDED_GAMES, SIMILAR_GAMES
 from playmill.operators import pairs
 from playmill.reports.duckdb_sql import DISTINCT_GAME_TAGS
@@ -49,7 +50,7 @@ def test_pagerank_matches_power_iteration(spark, any_data):
         user_scores = 0.15 + 0.85 * np.bincount(users, (scores / fans)[games])
         scores = 0.15 + 0.85 * np.bincount(games, (user_scores / likes)[users])
     expected = zip(game_ids, fans.tolist(), scores.tolist(), strict=True)
-    assert_rows(network.game_pagerank(spark, any_data), expected, 1e-3)
+    assert_rows(models.game_pagerank(spark, any_data), expected, 1e-3)
 
 
 def test_adjusted_playtime_matches_alternating_least_squares(spark, any_data):
@@ -64,7 +65,7 @@ def test_adjusted_playtime_matches_alternating_least_squares(spark, any_data):
         habits = np.bincount(users, targets - effects[games]) / (np.bincount(users) + 5)
         effects = np.bincount(games, targets - habits[users]) / (counts + 5)
     expected = zip(game_ids, counts.tolist(), np.exp(effects).tolist(), strict=True)
-    assert_rows(network.adjusted_game_playtime(spark, any_data), expected, 1e-3)
+    assert_rows(models.adjusted_game_playtime(spark, any_data), expected, 1e-3)
 
 
 @pytest.mark.parametrize("collectors", [1, 2, 5, 70])
@@ -79,7 +80,7 @@ def test_neighbours_stay_exact_with_collectors(spark, tmp_path, monkeypatch, col
         for game in draw.sample(range(90), size)
     ]
     data = write_dataset(tmp_path, recommendations=reviews)
-    assert_matches_sql(neighbours.co_recommended_games(spark, data), CO_RECOMMENDED_GAMES, data)
+    assert_matches_sql(models.co_recommended_games(spark, data), CO_RECOMMENDED_GAMES, data)
 
 
 def test_bots_that_like_the_whole_catalog_cause_no_quadratic_work(spark):
@@ -94,7 +95,15 @@ def test_groups_of_games_with_equal_tags_are_spelled_out_in_full(spark, tmp_path
     lists = [list("abcde")] * 40 + [list("fedcba")] * 5 + [list("abcdefg"), list("abcd"), list("abcd"), list("vwxyz")]
     random.Random(0).shuffle(lists)
     data = write_dataset(tmp_path, games_metadata=enumerate(lists))
-    assert_matches_sql(tag_patterns.similar_games_by_tags(spark, data), SIMILAR_GAMES, data)
+    assert_matches_sql(models.similar_games_by_tags(spark, data), SIMILAR_GAMES, data)
+
+
+def test_a_family_follows_chains_and_takes_any_number_of_copies(spark):
+    copies = 300_000
+    tags = "CASE WHEN id < 4 THEN sequence(id, id + 9) WHEN id = 4 THEN sequence(50, 55) ELSE sequence(4, 13) END"
+    metadata = spark.range(copies + 5).selectExpr("id AS app_id", f"CAST({tags} AS array<string>) AS tags")
+    families = tag_patterns.game_families(metadata).groupBy("family_id", "family_size").count()
+    assert_rows(families, [(0, copies + 4, copies + 4), (4, 1, 1)])
 
 
 def test_recommendations_are_whole_lists_that_beat_popularity(spark, any_data):
@@ -103,7 +112,7 @@ def test_recommendations_are_whole_lists_that_beat_popularity(spark, any_data):
     later = grouped(exact_rows(sql.format("date >= '2023-07-01'"), any_data))
     fans = Counter(game for games in liked.values() for game in games)
     lists = defaultdict(list)
-    for user, place, game, score in sorted(rows_of(recommender.recommend_games(spark, any_data))):
+    for user, place, game, score in sorted(rows_of(models.recommend_games(spark, any_data))):
         assert place == len(lists[user]) + 1 and math.isfinite(score)
         assert game in fans and game not in liked[user]
         assert place == 1 or score <= lists[user][-1][1]
@@ -122,7 +131,7 @@ def test_recommendations_are_whole_lists_that_beat_popularity(spark, any_data):
 
 
 def test_verdict_probabilities_beat_the_base_rate(spark, any_data):
-    scored = rows_of(verdicts.predict_recommendation(spark, any_data))
+    scored = rows_of(models.predict_recommendation(spark, any_data))
     sql = """
     SELECT review_id, app_id, user_id, is_recommended FROM recommendations WHERE is_recommended NOT NULL AND date {}
     """
@@ -154,7 +163,7 @@ def test_tag_effects_match_the_normal_equations(spark, any_data):
     targets = np.array([target_of[game] for game in tags_of])
     weights = np.linalg.solve(centred.T @ centred + 10 * np.eye(len(vocabulary)), centred.T @ targets)
     expected = zip(vocabulary, has_tag.sum(axis=0).astype(int).tolist(), np.exp(weights).tolist(), strict=True)
-    assert_rows(genres.tag_playtime_regression(spark, any_data), expected, 1e-6)
+    assert_rows(models.tag_playtime_regression(spark, any_data), expected, 1e-6)
 
 
 @pytest.mark.parametrize("dataset", ["small_data", "medium_data", "awkward_data"])
@@ -163,7 +172,7 @@ def test_clusters_are_tight_and_distances_exact(spark, request, dataset):
     tags_of = grouped(sorted(exact_rows(DISTINCT_GAME_TAGS, data)))
     _, has_tag = tag_matrix(tags_of)
     vectors = has_tag / np.linalg.norm(has_tag, axis=1, keepdims=True)
-    games, clusters, distances = zip(*sorted(rows_of(genres.cluster_games_by_tags(spark, data))), strict=True)
+    games, clusters, distances = zip(*sorted(rows_of(models.cluster_games_by_tags(spark, data))), strict=True)
     assert list(games) == list(tags_of) and set(clusters) <= set(range(12))
 
     used, own = np.unique(clusters, return_inverse=True)
@@ -176,7 +185,7 @@ def test_clusters_are_tight_and_distances_exact(spark, request, dataset):
 
 @pytest.mark.parametrize("lists", [[], [["a"]], [list("abcdef")], [["a", "b"], ["b", None, "a"], ["c"], [None], []]])
 def test_clustering_fewer_tag_sets_than_clusters(spark, tmp_path, lists):
-    clustered = genres.cluster_games_by_tags(spark, write_dataset(tmp_path, games_metadata=enumerate(lists)))
+    clustered = models.cluster_games_by_tags(spark, write_dataset(tmp_path, games_metadata=enumerate(lists)))
     assert_rows(clustered.drop("cluster_id"), [(game, 0.0) for game, tags in enumerate(lists) if any(tags)])
 
 
@@ -195,6 +204,6 @@ def test_suggested_tags_recover_hidden_ones_better_than_the_commonest_tags(spark
 
 def test_suggestions_are_for_untagged_games_only(spark, any_data):
     tagged = {game for game, _ in exact_rows(DISTINCT_GAME_TAGS, any_data)}
-    for game, place, tag, score, account_count in rows_of(tag_suggestions.suggest_missing_tags(spark, any_data)):
+    for game, place, tag, score, account_count in rows_of(models.suggest_missing_tags(spark, any_data)):
         assert game is not None and game not in tagged and tag is not None
         assert 1 <= place <= 5 and 0 < score <= 1 and account_count >= 0

@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from playmill.quality import deliveries, integrity
-from playmill.reports import accounts, estimates, games, playtime, tags
+from playmill.quality import queries as quality
+from playmill.reports import queries as reports
 from playmill.steps import rows, summaries
 
 SINGLE_PLAN_QUERIES = (
@@ -15,19 +15,19 @@ SINGLE_PLAN_QUERIES = (
     summaries.ordered_bands,
     summaries.playtime_per_tag,
     rows.winning_tag_lists,
-    deliveries.clean_reviews,
-    deliveries.delivery_profile,
-    integrity.key_integrity_audit,
-    integrity.user_review_reconciliation,
-    games.game_scorecard,
-    games.rolling_game_approval,
-    accounts.reviewer_cohort_retention,
-    tags.price_tag_cube,
-    tags.tag_monthly_trend,
-    tags.tag_cooccurrence,
-    playtime.average_rank,
-    estimates.approx_hours_quantiles,
-    estimates.approx_reviewers_per_tag,
+    quality.clean_reviews,
+    quality.delivery_profile,
+    quality.key_integrity_audit,
+    quality.user_review_reconciliation,
+    reports.game_scorecard,
+    reports.rolling_game_approval,
+    reports.reviewer_cohort_retention,
+    reports.price_tag_cube,
+    reports.tag_monthly_trend,
+    reports.tag_cooccurrence,
+    reports.average_rank,
+    reports.approx_hours_quantiles,
+    reports.approx_reviewers_per_tag,
 )
 
 
@@ -61,13 +61,13 @@ def test_marts_read_two_review_columns_once_and_reduce_them_before_any_shuffle(p
     assert "partial_" in above_scan.rpartition("Exchange")[2]
 
 
-@pytest.mark.parametrize("query", [games.top_helpful_reviews, tags.top_games_per_tag])
+@pytest.mark.parametrize("query", [reports.top_helpful_reviews, reports.top_games_per_tag])
 def test_top_lists_are_cut_before_the_shuffle(plan_of, query):
     assert re.search("WindowGroupLimit .*Partial", plan_of(query))
 
 
 def test_filters_reach_the_scan(plan_of):
-    pushed = re.search(r"PushedFilters: \[(.*?)\]", plan_of(games.negative_review_bursts))[1]
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", plan_of(reports.negative_review_bursts))[1]
     assert "EqualTo(is_recommended" in pushed and "IsNotNull(date)" in pushed
 
 

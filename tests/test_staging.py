@@ -34,8 +34,8 @@ def write(tmp_path):
 @pytest.fixture
 def tiny_splits(monkeypatch, configure):
     """Treat every file as too large for one task."""
-    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 0)
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    for limit in ("SPLIT_ABOVE_BYTES", "WHOLE_FILE_BYTES", "MULTILINE_SPLIT_COST"):
+        monkeypatch.setattr(csv_files, limit, 0)
     configure("spark.sql.files.maxPartitionBytes", "200")
 
 
@@ -94,7 +94,8 @@ def test_records_that_span_lines_and_splits_are_put_together(spark, tmp_path, ti
     draw, expected = random.Random(0), []
 
     def field():
-        text = "".join(draw.choices(['""', ",", "\n", "\r\n", "é", "a", " ", "\\"], k=draw.choice([1, 2, 5] * 9 + [500])))
+        length = draw.choice([1, 2, 5] * 9 + [500])
+        text = "".join(draw.choices(['""', ",", "\n", "\r\n", "é", "a", " ", "\\"], k=length))
         return draw.choice([f'"{text}"', f'"{text}"', "plain é", '5" disk', ""])
 
     for name in ("a.csv", "b.csv"):
