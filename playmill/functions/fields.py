@@ -2,7 +2,7 @@
 
 Spark's casts are more generous than a load should be: they read ``1d`` and ``Infinity`` as numbers
 and ``2023`` as a time. Each parser here checks the format first and gives null for anything else.
-Spaces around a number, flag or time mean nothing.
+Spaces around a number, flag or time mean nothing. The usual spellings are cheap to recognise and tried first.
 
 A field is given by its SQL name, and the parsers are written in Spark SQL. Put together from ``Column``
 methods, the parsers for one wide record would take seconds of calls into the JVM to build.
@@ -81,7 +81,12 @@ def parse_text(text: str) -> Column:
 def parse_number(text: str) -> Column:
     """A finite double, written with an optional sign, decimal point and exponent."""
     is_number, value = _matches(text, f"{_MANTISSA}{_EXPONENT}?"), f"try_cast({text} AS DOUBLE)"
-    return F.expr(f"CASE WHEN {is_number} AND abs({value}) < double('Infinity') THEN {value} END")
+    return F.expr(rf"""
+        CASE
+            WHEN {text} RLIKE r'\A[0-9]{{1,18}}+\.[0-9]++\z' THEN {value}
+            WHEN {is_number} AND abs({value}) < double('Infinity') THEN {value}
+        END
+    """)
 
 
 def parse_integer(text: str, data_type: DataType = LongType(), *, cut_fraction: bool = False) -> Column:
@@ -110,8 +115,14 @@ def parse_integer(text: str, data_type: DataType = LongType(), *, cut_fraction:
 
 def parse_flag(text: str) -> Column:
     """A boolean, written as true/t/yes/y/1 or false/f/no/n/0 in any case."""
-    is_true, is_false = (_is_one_of(f"lower(trim({text}))", tokens) for tokens in (TRUE_TOKENS, FALSE_TOKENS))
-    return F.expr(f"CASE WHEN {is_true} THEN true WHEN {is_false} THEN false END")
+    is_true, is_false = (_matches(text, "(?i)" + "|".join(tokens)) for tokens in (TRUE_TOKENS, FALSE_TOKENS))
+    return F.expr(f"""
+        CASE
+            WHEN {text} IN ('true', 'false') THEN {text} = 'true'
+            WHEN {is_true} THEN true
+            WHEN {is_false} THEN false
+        END
+    """)
 
 
 def parse_time(text: str) -> Column:

@@ -29,6 +29,11 @@ def comparable_mean(mean: Column | str) -> Column:
     return F.round(mean, TIE_DECIMALS)
 
 
+def repeatable_score(score: Column, decimals: int) -> Column:
+    """A sum rounded so that the order of adding it up can't change a list. ``round`` would be many times slower."""
+    return F.rint(score * 10.0**decimals) / 10.0**decimals
+
+
 def clip(value: Column | str, low: float, high: float) -> Column:
     """The value, or the nearer end if it lies outside the range; null for null."""
     number = F.col(value) if isinstance(value, str) else value

@@ -24,4 +24,4 @@ def is_add_on(title: str) -> Column:
 
 def equals_ignoring_case(text: str, word: str) -> Column:
     """Whether the text is exactly the word, in any case; null for null."""
-    return F.col(text).rlike(rf"(?i)\A{re.escape(word)}\z")
+    return (F.col(text) == word) | F.col(text).rlike(rf"(?i)\A{re.escape(word)}\z")

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmill.functions.numbers import repeatable_score
 from playmill.models.neighbours import COLLECTOR_LIKES, nearest_games
 from playmill.operators.ranking import top_per_group, with_positions
 from playmill.operators.sizing import task_count, with_known_size
@@ -37,9 +38,8 @@ def _popular_offers(likes: DataFrame, accounts: DataFrame, limit: int) -> DataFr
 
 
 def _best_unliked(offers: DataFrame, limit: int) -> DataFrame:
-    # Sums are rounded so that the order of adding them up can't change a list.
     totals = offers.groupBy("user_id", "app_id").agg(
-        (F.rint(F.sum("score") * 1e12) / 1e12).alias("score"), F.bool_or(F.isnull("score")).alias("is_liked")
+        repeatable_score(F.sum("score"), 12).alias("score"), F.bool_or(F.isnull("score")).alias("is_liked")
     )
     best = top_per_group(totals.filter(~F.col("is_liked")), ["user_id"], [F.desc("score"), "app_id"], limit)
     return best.select("user_id", "place", "app_id", "score")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmill.functions.numbers import clip
+from playmill.functions.numbers import clip, repeatable_score
 from playmill.models.network import links
 from playmill.operators.ranking import top_per_group
 from playmill.operators.skew import lookup_join
@@ -66,7 +66,7 @@ def suggest_tags(metadata: DataFrame, reviews: DataFrame, limit: int = 5) -> Dat
     scored = (
         lookup_join(tallies, materialize(shares.join(usual, "tag")), "tag")
         .join(turnout, "app_id")
-        .withColumn("score", F.round(clip(F.col("share") + SIGNAL_GAIN * surplus, 1e-6, 1.0), 9))
+        .withColumn("score", repeatable_score(clip(F.col("share") + SIGNAL_GAIN * surplus, 1e-6, 1.0), 9))
     )
     top = top_per_group(scored, ["app_id"], [F.desc("score"), "tag"], limit)
     return top.select("app_id", "place", "tag", "score", "account_count")

@@ -31,7 +31,10 @@ def unbanded_prices(games: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def tag_spelling_variants(metadata: DataFrame) -> DataFrame:
-    """The rows of the tag mart that differ from a commoner ``usual_tag`` only in case, padding or Unicode form."""
+    """The rows of the tag mart that differ from a commoner ``usual_tag`` only in spelling.
+
+    Case, padding, Unicode form and invisible characters count as spelling; accents don't.
+    """
     counts = tag_occurrences(metadata).groupBy("tag").agg(F.count("*").alias("game_count"))
     spellings = Window.partitionBy(F.collate(F.trim("tag"), "UNICODE_CI")).orderBy(F.desc("game_count"), "tag")
     usual = {"usual_tag": F.first("tag").over(spellings), "usual_game_count": F.first("game_count").over(spellings)}

@@ -141,8 +141,11 @@ FROM recommendations JOIN (
 ) USING (app_id) GROUP BY reason
 """
 
-TAG_SPELLING_VARIANTS = f"""
-WITH tags AS (SELECT tag, game_count, lower(nfc_normalize(trim(tag, ' '))) AS plain FROM ({jobs.TAGS_SUMMARY}))
+TAG_SPELLING_VARIANTS = rf"""
+WITH tags AS (
+    SELECT *, lower(nfc_normalize(regexp_replace(trim(tag, ' '), '[\x00-\x08\x0E-\x1F\p{{Cf}}]', '', 'g'))) AS plain
+    FROM ({jobs.TAGS_SUMMARY})
+)
 SELECT t.tag, t.game_count, usual.tag AS usual_tag, usual.game_count AS usual_game_count
 FROM tags t JOIN (SELECT DISTINCT ON (plain) * FROM tags ORDER BY plain, game_count DESC, tag) usual USING (plain)
 WHERE t.tag <> usual.tag

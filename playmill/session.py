@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams and iterative jobs run the same plans again and again; the default of 100 has them recompiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every restarted stream would compile its plans again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Streaming state has a row per game and week, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as files arrive.
 
 No job uses a watermark: reviews arrive up to years late and none may be dropped. Each job's result is the
-same however its input is split into batches, and after any number of restarts.
+same however its input is split into batches, and after any number of restarts. Only tag lists depend on order:
+their files should arrive in the order of their names.
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,15 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# The tests run thousands of tiny plans once each, for which the optimising compiler never pays off, and Hadoop's
+# local file system starts a process for every file that it writes.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,8 +43,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny plans once each, for which the optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         },
     )
     session.sparkContext.setLogLevel("OFF")
