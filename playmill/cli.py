@@ -56,6 +56,15 @@ REPORTS = {
     )
 }
 
+_CSV_LOADERS = {
+    "games": staging.load_games,
+    "games-strict": staging.load_games_strictly,
+    "users": staging.load_users,
+    "users-inferred": staging.load_users_inferred,
+    "reviews": staging.load_reviews,
+    "reviews-of-games": staging.load_reviews_of_games,
+}
+
 # Streams of typed reviews, each with the staging tables that it takes as fixed.
 _REVIEW_STREAMS = {
     "distinct-reviews": (ingest.start_review_dedupe, []),
@@ -111,6 +120,20 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     load_summary(spark, refresh.refresh(_warehouse(spark, args), args.input, options)).show(truncate=False)
 
 
+def _stage(spark: SparkSession, args: Arguments) -> None:
+    """Replace one staging table from its file."""
+    if args.loader == "tags":
+        staging.load_metadata(_warehouse(spark, args), args.input)
+    else:
+        _CSV_LOADERS[args.loader](_warehouse(spark, args), args.input, encoding=args.encoding)
+
+
+def _rebuild(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild core, the marts and the coefficient from what staging holds now."""
+    loads = refresh.rebuild(_warehouse(spark, args), fail_on_reject=args.fail_on_reject)
+    load_summary(spark, loads).show(truncate=False)
+
+
 def _load_csv(spark: SparkSession, args: Arguments) -> None:
     """Append any headed CSV input to a table."""
     staging.append_csv(_table(spark, args), args.input, encoding=args.encoding)
@@ -225,6 +248,8 @@ def _parser() -> argparse.ArgumentParser:
     stored, loading = ("--warehouse", "--name"), ("--warehouse", "--name", "--input")
     add("check", _check, *loading, "--encoding", "--rows")
     add("refresh", _refresh, *loading, "--encoding", "--clean", "--filter-reviews", "--fail-on-reject")
+    add("stage", _stage, *loading, "--encoding").add_argument("loader", choices=[*_CSV_LOADERS, "tags"])
+    add("rebuild", _rebuild, *stored, "--fail-on-reject")
     add("load-csv", _load_csv, *loading, "--table", "--encoding")
     add("load-json", _load_json, *loading, "--table", "--fail-on-reject")
     add("add-tags", _add_tags, *loading, "--delivery-id")

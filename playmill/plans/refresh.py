@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmill.errors import MissingTableError
 from playmill.plans import core, marts, staging
 from playmill.plans.journal import Journal
 from playmill.schemas import CORE, MART, STAGING
@@ -29,6 +30,9 @@ TABLES = (
 
 Step = Callable[[], LoadReport]
 
+# Steps by the table that they build. Those of one phase are independent, and need all earlier phases.
+Phase = dict[str, Step]
+
 
 @dataclass(frozen=True)
 class RefreshOptions:
@@ -47,10 +51,7 @@ class RefreshOptions:
     encoding: str = LATIN_1
 
 
-def _phases(
-    warehouse: Warehouse, sources: Mapping[str, CheckedInput], options: RefreshOptions
-) -> list[dict[str, Step]]:
-    """The steps of a refresh. Those of one phase are independent, and need all earlier phases."""
+def _staging_phases(warehouse: Warehouse, sources: Mapping[str, CheckedInput], options: RefreshOptions) -> list[Phase]:
     csv = {"encoding": options.encoding, "clean": options.clean}
     strict = {"fail_on_reject": options.fail_on_reject}
 
@@ -64,12 +65,15 @@ def _phases(
         "staging.users": partial(staging.load_users, warehouse, sources["users"], **csv, **strict),
         "staging.metadata": partial(staging.load_metadata, warehouse, sources["metadata"], **strict),
     }
+    return [other_files, reviews] if options.filter_reviews else [reviews | other_files]
+
+
+def _later_phases(warehouse: Warehouse, fail_on_reject: bool) -> list[Phase]:
     return [
-        *([other_files, reviews] if options.filter_reviews else [reviews | other_files]),
         {
-            "core.recommendations": partial(core.build_core_reviews, warehouse, **strict),
-            "core.games": partial(core.build_core_games, warehouse, **strict),
-            "core.users": partial(core.build_core_users, warehouse, **strict),
+            "core.recommendations": partial(core.build_core_reviews, warehouse, fail_on_reject=fail_on_reject),
+            "core.games": partial(core.build_core_games, warehouse, fail_on_reject=fail_on_reject),
+            "core.users": partial(core.build_core_users, warehouse, fail_on_reject=fail_on_reject),
             "core.metadata": partial(core.build_core_metadata, warehouse),
         },
         {
@@ -110,7 +114,7 @@ def refresh(
             logger.warning("%s failed and is tried again: %s", name, error)
             run(name, step, retries - 1)
 
-    for phase in _phases(warehouse, sources, options):
+    for phase in [*_staging_phases(warehouse, sources, options), *_later_phases(warehouse, options.fail_on_reject)]:
         unfinished = {name: partial(run, name, step) for name, step in phase.items() if name not in journal.finished}
         run_together(spark, unfinished)
     if is_resumed:
@@ -119,6 +123,19 @@ def refresh(
     return journal.finished
 
 
+def rebuild(warehouse: Warehouse, *, fail_on_reject: bool = False) -> dict[str, LoadReport]:
+    """Replace core, the marts and the coefficient from staging, as single loads and streams have left it.
+
+    Nothing is written if a staging table is missing.
+    """
+    if absent := [name for name in DELIVERED_FILES if not warehouse.table(STAGING, name).exists()]:
+        raise MissingTableError(f"Staging lacks {', '.join(absent)} in {warehouse.root}")
+    reports = {}
+    for phase in _later_phases(warehouse, fail_on_reject):
+        reports |= run_together(warehouse.spark, phase)
+    return reports
+
+
 def register_tables(warehouse: Warehouse) -> None:
     """Put a warehouse's tables and its view in the catalog of a session that didn't build them."""
     warehouse.publish_stored_tables()

@@ -104,9 +104,10 @@ def load_reviews(
 
 
 def load_reviews_of_games(
-    warehouse: Warehouse, source: Input, of_games: DataFrame, *, encoding: str = LATIN_1
+    warehouse: Warehouse, source: Input, of_games: DataFrame | None = None, *, encoding: str = LATIN_1
 ) -> LoadReport:
-    """Stage every review of the given games. Nothing is rejected: bad fields become null."""
+    """Stage every review of the given games, or else the staged ones. Nothing is rejected: bad fields become null."""
+    of_games = retained_game_ids(warehouse) if of_games is None else of_games
     records = read_records(warehouse.spark, source, REVIEWS.names, encoding=encoding)
     reviews = _only_of_games(convert_leniently(records, REVIEWS), of_games, records)
     return warehouse.table(STAGING, "recommendations").replace(reviews)

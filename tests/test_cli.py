@@ -8,10 +8,10 @@ from playmill.cli import main
 from playmill.plans.incremental import review_store
 from playmill.plans.marts import HOURS_MART
 from playmill.plans.staging import load_games
-from playmill.schemas import MART, REVIEWS, STAGING
+from playmill.schemas import CORE, MART, REVIEWS, STAGING
 from playmill.sources.jdbc import Database, read_query
 from tests import deliveries
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, exact_rows
 
 
 @pytest.fixture
@@ -82,6 +82,30 @@ def test_single_files_and_streams_load_without_a_refresh(warehouse, run, deliver
     assert [warehouse.table(STAGING, name).read().count() for name in tables] == [3, 10, 7, 2]
 
 
+def test_tables_staged_one_by_one_rebuild_into_the_marts(warehouse, run, delivery, more_reviews, capsys):
+    files = {"games": "games.csv", "users-inferred": "users.csv", "reviews-of-games": "recommendations.csv"}
+    for loader, file in files.items():
+        assert run("stage", loader, "--input", delivery / file) == 0
+    assert run("rebuild") == 1
+    assert not warehouse.table(CORE, "games").exists()
+    assert run("stage", "tags", "--input", delivery / "games_metadata.json") == 0
+    assert run("stream", "stage-reviews", "--input", more_reviews.parent) == 0
+    assert run("rebuild") == 0
+    assert_rows(warehouse.table(MART, HOURS_MART).read(), (dict(deliveries.HOURS_MART) | {30: 3.0}).items())
+
+    assert run("check", "--input", delivery) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert all(row in shown for row in ("|new|NULL|2|0|", "|unchanged|NULL|5|5|", "|edited|app_id,date,hours|1|3|"))
+
+
+def test_a_model_learns_up_to_the_given_day(spark, small_data, tmp_path):
+    scores = str(tmp_path / "scores")
+    report = ["report", "predict_recommendation", "--data", small_data, "--output", scores]
+    assert main([*report, "--learn-before", "2022-01-01"], spark) == 0
+    held_out = "SELECT review_id FROM recommendations WHERE date >= '2022-01-01' AND is_recommended IS NOT NULL"
+    assert_rows(spark.read.parquet(scores).select("review_id"), exact_rows(held_out, small_data))
+
+
 def test_expected_failures_end_with_a_message_and_a_status(run, tmp_path, caplog):
     assert run("refresh", "--input", tmp_path / "nowhere") == 1
     assert run("sql", "SELECT 1") == 1
