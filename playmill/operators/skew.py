@@ -6,6 +6,8 @@ every lookup in this library is. Hot keys are therefore salted explicitly.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +19,13 @@ from playmill.session import shuffle_partitions
 SALT = "join_salt"
 
 _SAMPLE_FRACTION = 0.02
-_MAX_HOT_KEYS = 1000
 _RANGE_CHUNK = 10_000
 
 # Salts are hashed to partitions, so with only one each a third of the partitions would get none.
-_SALTS_PER_PARTITION = 8
+_SALTS_PER_PARTITION = 4
+
+# In sampled rows. A key that is seen only a few times is too small to matter.
+_LEAST_FAIR_SHARE = 4
 
 
 def _repeatable_columns(rows: DataFrame) -> list[str]:
@@ -33,17 +37,24 @@ class HotKeys:
     """The keys of a fact table that would each fill half a shuffle partition or more.
 
     They are found in a sample. The sample only steers where rows are sent, never which rows are joined.
+    There can't be more than two such keys per partition. Each gets salts in proportion to its share of the
+    rows, so all of them together have at most eight per partition.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
         partitions = shuffle_partitions(facts.sparkSession)
-        self._spread = _SALTS_PER_PARTITION * partitions
-        self._key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-        sample = facts.select(self._key_hash.alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
-        counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-        fair_share = counts.pop(None, 0) / partitions
-        self._hashes = [key_hash for key_hash, count in counts.items() if count > max(fair_share / 2, 1)]
-        self.join_columns = [*keys, SALT] if self._hashes else list(keys)
+        key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+        sample = facts.select(key_hash.alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
+        counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(2 * partitions + 1))
+        fair_share = max(counts.pop(None, 0) / partitions, _LEAST_FAIR_SHARE)
+        # Rounding up to powers of two keeps the expression to a few set lookups, however many keys are hot.
+        by_salts = defaultdict(list)
+        for hot_hash, count in counts.items():
+            if count > fair_share / 2:
+                by_salts[2 ** math.ceil(math.log2(_SALTS_PER_PARTITION * count / fair_share))].append(hot_hash)
+        options = [F.when(key_hash.isin(hashes), salts) for salts, hashes in by_salts.items()]
+        self._salts = F.coalesce(*options, F.lit(1)) if options else None
+        self.join_columns = [*keys, SALT] if options else list(keys)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Give each row of a hot key one salt value.
@@ -51,20 +62,18 @@ class HotKeys:
         The salt depends on the row and its input partition, not on row order or chance. Identical rows are
         still spread, and a task that is run again sends every row where it went before.
         """
-        if not self._hashes:
+        if self._salts is None:
             return facts
-        salt = F.pmod(F.hash(*_repeatable_columns(facts), F.spark_partition_id()), F.lit(self._spread))
-        return facts.withColumn(SALT, F.when(self._key_hash.isin(self._hashes), salt).otherwise(0))
+        return facts.withColumn(SALT, F.pmod(F.hash(*_repeatable_columns(facts), F.spark_partition_id()), self._salts))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Repeat each row of a hot key for every salt value."""
-        if not self._hashes:
+        """Repeat each row of a hot key for every salt value of that key."""
+        if self._salts is None:
             return lookup
-        last_salt = F.when(self._key_hash.isin(self._hashes), self._spread - 1).otherwise(0)
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on the keys, with every hot key spread over all shuffle partitions."""
+        """Join on the keys, with every hot key spread over its share of the shuffle partitions."""
         return self.scatter(facts).join(self.replicate(lookup), self.join_columns, how).drop(SALT)
 
 
