@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playmill.operators.sizing import fits_broadcast, task_count
 from playmill.operators.skew import HotKeys
-from playmill.sources.scratch import materialize, materialize_measuring
+from playmill.sources.scratch import free, materialize, materialize_measuring
 
 logger = logging.getLogger(__name__)
 
@@ -39,6 +39,7 @@ class _Edges:
     def __exit__(self, *failure: object) -> None:
         for _, cached in self._layouts.values():
             cached.unpersist()
+        free(self._edges)
 
     def _layout(self, key: str) -> tuple[HotKeys, DataFrame]:
         if key not in self._layouts:
@@ -106,10 +107,10 @@ def solve_for_items(
 
     with _Edges(edges) as graph:
         equations = _item_equations(graph, penalty, constant, coupling)
-        items, best = materialize_measuring(equations, level=F.sum("right_side") / F.sum("row_sum"))
+        stored, best = materialize_measuring(equations, level=F.sum("right_side") / F.sum("row_sum"))
         # Start from the best solution that is the same for all items; its residual costs no pass.
         level = F.lit(best["level"]).cast("double")
-        items = items.withColumns(
+        items = stored.withColumns(
             {"solution": level, "residual": F.col("right_side") - level * F.col("row_sum"), "direction": F.lit(0.0)}
         )
         previous_norm = float("inf")
@@ -120,7 +121,8 @@ def solve_for_items(
                 return items.select("item", "degree", "solution")
             items = items.withColumn("direction", correction + norm / previous_norm * direction)
             multiplied = _with_image(graph, items, penalty, coupling)
-            items, along = materialize_measuring(multiplied, curvature=F.sum(direction * image))
-            step, previous_norm = norm / along["curvature"], norm
-            items = items.withColumns({"solution": solution + step * direction, "residual": residual - step * image})
+            multiplied, along = materialize_measuring(multiplied, curvature=F.sum(direction * image))
+            free(stored)
+            stored, step, previous_norm = multiplied, norm / along["curvature"], norm
+            items = stored.withColumns({"solution": solution + step * direction, "residual": residual - step * image})
     raise ArithmeticError(f"No solution within {tolerance} after {MAX_PASSES} passes")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmill.operators.skew import lookup_join
-from playmill.sources.scratch import materialize, materialize_measuring
+from playmill.sources.scratch import free, materialize, materialize_measuring
 
 logger = logging.getLogger(__name__)
 
@@ -66,9 +66,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = _simple_graph(edges)
     while remaining or not passes:
         passes.append(_choose_labels(edges, seed=len(passes)))
-        edges, remaining = _simple_graph(_relabel(edges, ["first", "second"], passes[-1]))
+        contracted, remaining = _simple_graph(_relabel(edges, ["first", "second"], passes[-1]))
+        free(edges)
+        edges = contracted
+    free(edges)
     logger.info("Contracted the graph in %d passes", len(passes))
     labels = passes.pop()
     while passes:
-        labels = materialize(_relabel(passes.pop(), ["label"], labels))
+        earlier, later = passes.pop(), labels
+        labels = materialize(_relabel(earlier, ["label"], later))
+        free(earlier, later)
     return labels.select("node", "label")

@@ -69,11 +69,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Set the content of a small UTF-8 file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Set the content of a small file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,6 +15,7 @@ from playmill.errors import MissingSettingError
 from playmill.sources import files
 
 _releases: ContextVar[ExitStack | None] = ContextVar("scratch_releases", default=None)
+_materialized: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -22,15 +23,12 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_single_process(spark):
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. A local session without one uses ``spark.sql.warehouse.dir``."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_single_process(spark):
         raise MissingSettingError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playmill-"))
-    return context.getCheckpointDir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 @contextmanager
@@ -41,25 +39,33 @@ def scope() -> Iterator[None]:
         yield
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application, or the ``scope``."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/playmill-{purpose}-{uuid.uuid4().hex}"
+def _make_folder(spark: SparkSession, purpose: str, scoped: bool) -> tuple[str, Callable[[], None]]:
+    folder = f"{shared_folder(spark)}/playmill-{purpose}-{uuid.uuid4().hex}"
     release = files.make_temporary_folder(spark, folder)
-    if releases := _releases.get():
+    if scoped and (releases := _releases.get()):
         releases.callback(release)
-    return folder
+    return folder, release
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def new_folder(spark: SparkSession, purpose: str, *, scoped: bool = True) -> str:
+    """A new, empty folder in the shared folder that lasts as long as the application or, if ``scoped``, the scope."""
+    return _make_folder(spark, purpose, scoped)[0]
+
+
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute the rows once into shared Parquet files and read them back, in another session if one is given.
 
     This cuts the lineage in a way that survives lost executors, and tells Spark the rows' true size, on
-    which it bases the choice between broadcasting and shuffling them.
+    which it bases the choice between broadcasting and shuffling them. ``options`` go to the Parquet writer.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder, release = _make_folder(spark, "rows", scoped=True)
+    rows.write.mode("append").options(**(options or {})).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _materialized[stored] = release
+    return stored
 
 
 def materialize_measuring(
@@ -69,3 +75,9 @@ def materialize_measuring(
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return materialize(observed, spark), observation.get
+
+
+def free(*stored: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again."""
+    for rows in stored:
+        _materialized.pop(rows)()
