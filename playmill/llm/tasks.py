@@ -114,4 +114,4 @@ def with_results(nested: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns, which travelled in the struct ``row``, and then the results, which win a name clash."""
     names = [name for name in nested.schema["row"].dataType.names if name.lower() not in results]
     own = [F.col("row").getField(name).alias(name) for name in names]
-    return nested.select(*own, *(result.alias(name) for name, result in results.items()))
+    return nested.select("row", *(result.alias(name) for name, result in results.items())).select(*own, *results)
