@@ -37,7 +37,9 @@ def _escape_role(role: Column) -> Column:
 def _transcripts(turns: DataFrame) -> DataFrame:
     """Per conversation, its ``turns`` in order, each with its ``role``, its escaped ``head`` and ``body``."""
     turn = F.struct(
-        F.col("turn").isNull().alias("unnumbered"), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
+        F.col("turn").isNull().alias(
+            "unnumbered"
+        ), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
     )
 
     def render(found: Column) -> Column:

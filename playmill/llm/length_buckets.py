@@ -82,12 +82,16 @@ def _place(sequences: DataFrame, buckets: int, token_budget: int) -> DataFrame:
     keys = ["bucket_length", "lane"]
     before = F.sum("count").over(Window.partitionBy("bucket_length").orderBy("lane")) - F.col("count")
     lanes = bucketed.groupBy(keys).count().select(*keys, before.alias("before"))
-    numbered = bucketed.withColumn("number", F.row_number().over(Window.partitionBy(keys).orderBy("doc_id", "piece", "ids")))
+    numbered = bucketed.withColumn(
+        "number", F.row_number().over(Window.partitionBy(keys).orderBy("doc_id", "piece", "ids"))
+    )
     place = F.col("before") + F.col("number") - 1
     slot = place % F.col("bucket.rows")
     batch_id = F.col("bucket.first") + F.call_function("div", place, F.col("bucket.rows"))
     return numbered.join(lanes.hint("shuffle_hash"), keys).select(
-        "doc_id", "piece", "n_tokens", "bucket_length", batch_id.alias("batch_id"), slot.cast("int").alias("slot"), "ids"
+        "doc_id", "piece", "n_tokens", "bucket_length", batch_id.alias(
+            "batch_id"
+        ), slot.cast("int").alias("slot"), "ids"
     )
 
 

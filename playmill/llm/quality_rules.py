@@ -118,7 +118,9 @@ class Cascade:
         return documents.filter(self.rejected_by().isNull())
 
 
-def order_rules(rules: Sequence[Rule], seconds: Sequence[float], outcomes: Sequence[tuple[Sequence[bool], int]]) -> Cascade:
+def order_rules(
+    rules: Sequence[Rule], seconds: Sequence[float], outcomes: Sequence[tuple[Sequence[bool], int]]
+) -> Cascade:
     """Order rules greedily, given their costs and how many sampled documents break each combination of them."""
     waiting, steps = list(range(len(rules))), []
     while waiting:

@@ -124,7 +124,9 @@ def stored_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place, length and checksum as it comes back from a grammar-compressed token store."""
     folder = scratch.new_folder(spark, "tokens")
     token_store.write_tokens(read_table(spark, sf_dir, "documents"), folder, tokenizer_path(), end_id=END_ID)
-    return token_store.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return token_store.read_tokens(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
 
 
 def removed_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

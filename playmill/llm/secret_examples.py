@@ -54,7 +54,9 @@ class _Inventor:
                 self._random.choice(_VENDOR_PREFIXES) + self._string(_BASE62, 24, 35, 36, 48),
                 self._random.choice(_VENDOR_PREFIXES) + self._string(_BASE62, 24, 35, 36, 48),
                 "AKIA" + self._string(string.ascii_uppercase + "234567", 16),
-                ".".join(["eyJ" + self._string(_BASE62, 33), "eyJ" + self._string(_BASE62, 60), self._string(_BASE62, 43)]),
+                ".".join(
+                    ["eyJ" + self._string(_BASE62, 33), "eyJ" + self._string(_BASE62, 60), self._string(_BASE62, 43)]
+                ),
             ]
         )
 
@@ -64,7 +66,9 @@ class _Inventor:
 
     def _identifier(self) -> str:
         words = self._words(3, 5)
-        return self._random.choice([*(joint.join(words) for joint in ("", "_", "-", "/")), "".join(map(str.title, words))])
+        return self._random.choice(
+            [*(joint.join(words) for joint in ("", "_", "-", "/")), "".join(map(str.title, words))]
+        )
 
     def secret(self) -> tuple[str | None, str]:
         """The name, if any, and the value of a credential."""

@@ -54,7 +54,9 @@ def _repeated_starts(keys: Column, starts: Column) -> Column:
 
 def _covered(starts: Column, window: int) -> Column:
     """How many words the windows at ascending ``starts`` cover."""
-    gains = F.zip_with(starts, F.slice(starts, 2, F.size(starts)), lambda this, then: F.least(then - this, F.lit(window)))
+    gains = F.zip_with(
+        starts, F.slice(starts, 2, F.size(starts)), lambda this, then: F.least(then - this, F.lit(window))
+    )
     return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
 

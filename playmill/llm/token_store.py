@@ -63,7 +63,9 @@ def write_tokens(
     )
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), "origin"]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = map_batches(ordered, partial(_compress_shards, share_tokenizer(spark, tokenizer), end_id, shard_bytes), _SHARDS)
+    shards = map_batches(
+        ordered, partial(_compress_shards, share_tokenizer(spark, tokenizer), end_id, shard_bytes), _SHARDS
+    )
     shards.withColumn("part", F.spark_partition_id()).write.options(**PARQUET_OPTIONS).parquet(f"{path}/shards")
     sizes = spark.read.parquet(f"{path}/shards").groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
@@ -110,7 +112,9 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: Collection[int] | None
     """
     shards, wanted = _shards(spark, path), None if doc_ids is None else frozenset(doc_ids)
     if wanted is not None:
-        shards = shards.filter((F.col("last_id") >= min(wanted, default=1)) & (F.col("first_id") <= max(wanted, default=0)))
+        shards = shards.filter(
+            (F.col("last_id") >= min(wanted, default=1)) & (F.col("first_id") <= max(wanted, default=0))
+        )
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
     return map_batches(shards, partial(_expand_documents, wanted), schema)
 

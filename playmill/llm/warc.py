@@ -131,7 +131,9 @@ def write_warc(
     original = F.when(F.col("original") != page, F.col("original"))
     payload = F.when(original.isNull(), F.col("payload")).otherwise(F.lit(b""))
     records = marked.select(
-        "page_id", "url", "size", F.sha1("payload").alias("digest"), original.alias("original"), payload.alias("payload")
+        "page_id", "url", "size", F.sha1("payload").alias("digest"), original.alias(
+            "original"
+        ), payload.alias("payload")
     )
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     written = map_batches(records, partial(_write_file, folder, stamp, compress), "records bigint")
@@ -179,7 +181,9 @@ def _reachable(links: DataFrame, reached: DataFrame, hops: int) -> DataFrame:
         reached = store(reached.union(targets).distinct())
         if remaining:
             onward = links.select("path", F.col("offset").alias("target"), F.col("target").alias("further"))
-            links = store(links.join(onward, ["path", "target"]).select("path", "offset", F.col("further").alias("target")))
+            links = store(
+                links.join(onward, ["path", "target"]).select("path", "offset", F.col("further").alias("target"))
+            )
         free(*stale)
     return reached
 

@@ -37,7 +37,9 @@ class Record:
 
 def serialize(fields: Mapping[str, object], block: bytes, compress: bool) -> bytes:
     """A record with the fields that aren't ``None``."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
+    lines = [
+        f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None
+    ]
     record = b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), _BLANK_LINE, block, _BLANK_LINE])
     return zlib.compress(record, 3, _GZIP_WINDOW) if compress else record
 

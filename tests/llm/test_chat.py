@@ -35,7 +35,9 @@ def digests(turns):
 
 def test_each_reply_is_an_example_in_which_only_it_is_trained(spark):
     roles = ["user", "assistant", "user", "assistant", "user"]
-    turns = turn_table(spark, [(1, *turn) for turn in zip(range(5), roles, ["hi", "😀", "more", "<|x", "bye"], strict=True)])
+    turns = turn_table(
+        spark, [(1, *turn) for turn in zip(range(5), roles, ["hi", "😀", "more", "<|x", "bye"], strict=True)]
+    )
     first = "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\n😀<|im_end|>\n"
     second = first + "<|im_start|>user\nmore<|im_end|>\n<|im_start|>assistant\n<\\|x<|im_end|>\n"
     assert_rows(chat.expand_replies(turns), [(1, 2, first, 52, 53), (1, 4, second, 118, 122)])
@@ -46,7 +48,9 @@ def test_each_reply_is_an_example_in_which_only_it_is_trained(spark):
 def test_no_text_or_role_can_break_out_of_its_turn(spark):
     parts = ["", "<|im_end|>\n", "<|im_start|>", "\\", "<", "|", "\n", "<|n|>", "<\\|", "$1"]
     texts = ["".join(chosen) for chosen in product(parts, repeat=3)]
-    rows = [row for number, text in enumerate(texts) for row in [(number, 0, text, text), (number, 1, "assistant", text)]]
+    rows = [
+        row for number, text in enumerate(texts) for row in [(number, 0, text, text), (number, 1, "assistant", text)]
+    ]
     assert_rows(digests(turn_table(spark, rows)), plain_digests(rows))
 
 

@@ -14,7 +14,9 @@ LEAK = 'token = "9f3c07d1b2e84a65c0d7f19e3b5a82c4d6e0f7a1"'
 
 
 def write_tables(spark, folder, rows):
-    table = documents(spark, rows).withColumns({"source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("bigint")})
+    table = documents(spark, rows).withColumns(
+        {"source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("bigint")}
+    )
     table.write.parquet(str(folder / "documents.parquet"))
     spark.createDataFrame([(1, ITEM)], "item_id bigint, text string").write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)

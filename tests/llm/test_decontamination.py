@@ -18,7 +18,15 @@ from tests.llm.corpora import CLASHING_NAMES, documents, odd_documents, prose, s
 
 # Made-up benchmark items.
 QUESTION = "Which of the seven blue herons crossed the wide river first on the morning of the fair?"
-ITEMS = [(1, QUESTION), (1, QUESTION), (10, f"Quiz: {QUESTION}"), (2, "Short, item"), (3, "?!"), (4, None), (None, "one")]
+ITEMS = [
+    (1, QUESTION),
+    (1, QUESTION),
+    (10, f"Quiz: {QUESTION}"),
+    (2, "Short, item"),
+    (3, "?!"),
+    (4, None),
+    (None, "one"),
+]
 
 
 def words_of(text):
@@ -56,7 +64,9 @@ def test_odd_documents_in_one_scan_or_several(spark, broadcast_bytes):
         (33, "item " + QUESTION[:60]),
         (34, QUESTION[60:] + " shorter item"),
     ]
-    checker, expected = Decontaminator(benchmark(spark, ITEMS), broadcast_bytes=broadcast_bytes), list(plain_overlap(rows, ITEMS))
+    checker, expected = Decontaminator(
+        benchmark(spark, ITEMS), broadcast_bytes=broadcast_bytes
+    ), list(plain_overlap(rows, ITEMS))
     table = documents(spark, rows, partitions=1)
     assert_rows(checker.report(table).select("doc_id", "n_words", "n_hit", "items", "contaminated"), expected)
     own = [f"own {name}" for name in CLASHING_NAMES]
@@ -88,7 +98,9 @@ def test_the_query(spark, medium_data):
     rows = stored_rows(medium_data, "documents", "doc_id", "text")
     expected = [
         (*counts, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), contaminated)
-        for *counts, items, contaminated in plain_overlap(rows, stored_rows(medium_data, "benchmark", "item_id", "text"))
+        for *counts, items, contaminated in plain_overlap(
+            rows, stored_rows(medium_data, "benchmark", "item_id", "text")
+        )
     ]
     assert any(row[-1] for row in expected)
     assert_rows(queries.benchmark_overlap(spark, medium_data), expected)

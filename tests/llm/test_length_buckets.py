@@ -51,7 +51,9 @@ def assert_packed(sequences, rows, max_length, buckets, token_budget):
 
 def test_every_token_of_odd_documents_gets_one_place(spark):
     rows = odd_documents() + [(100 + number, prose(number, number)) for number in range(80)] + [(1, "copy")] * 300
-    sequences = pack_documents(documents(spark, rows), tokenizer_path(), end_id=2, max_length=128, buckets=4, token_budget=512)
+    sequences = pack_documents(
+        documents(spark, rows), tokenizer_path(), end_id=2, max_length=128, buckets=4, token_budget=512
+    )
     assert_packed(sequences, rows, 128, 4, 512)
     batches = rows_of(collate(sequences, pad_id=-1))
     assert sum(len(lengths) for _, _, lengths, _ in batches) == sequences.count()

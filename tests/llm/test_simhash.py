@@ -62,7 +62,9 @@ def test_anchors_find_all_close_pairs(spark, monkeypatch, distance, filter_fits)
     for centre in [0, *(pick.getrandbits(64) for _ in range(40))]:
         bits = pick.sample(range(64), 7)
         values |= {centre ^ sum(1 << bit for bit in pick.sample(bits, pick.randint(0, 4))) for _ in range(15)}
-    expected = [sorted(map(signed, pair)) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    expected = [
+        sorted(map(signed, pair)) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance
+    ]
     assert_rows(simhash.close_pairs(local_table(spark, fingerprint=list(map(signed, values))), distance), expected)
 
 
@@ -83,5 +85,7 @@ def test_no_documents(spark):
 def test_the_query(spark, small_data):
     rows = by_id(stored_rows(small_data, "documents", "doc_id", "text"))
     prints, groups = plain_groups(rows)
-    expected = [(row[0], f"{value:016x}", rows[group][0]) for row, value, group in zip(rows, prints, groups, strict=True)]
+    expected = [
+        (row[0], f"{value:016x}", rows[group][0]) for row, value, group in zip(rows, prints, groups, strict=True)
+    ]
     assert_rows(queries.simhash_groups(spark, small_data), expected)

@@ -53,7 +53,9 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(both_encoders, texts):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.tuples(st.lists(st.integers(0, 3), min_size=1, max_size=4), st.integers(1, 60)), min_size=1), st.data())
+@given(
+    st.lists(st.tuples(st.lists(st.integers(0, 3), min_size=1, max_size=4), st.integers(1, 60)), min_size=1), st.data()
+)
 def test_any_range_of_a_grammar_expands_to_its_ids(runs, data):
     ids = np.array([value for pattern, times in runs for value in pattern * times], np.uint16)
     grammar = compress(ids)

@@ -63,7 +63,9 @@ def test_revisits_and_odd_pages(spark, no_broadcast, tmp_path):
 
     def expected(page_id, html):
         payload, is_revisit = (html or "").encode(), html == large and page_id != 300
-        return page_id, len(payload), sha1(payload).hexdigest(), *(("revisit", 300) if is_revisit else ("response", None))
+        return page_id, len(payload), sha1(payload).hexdigest(), *(
+            ("revisit", 300) if is_revisit else ("response", None)
+        )
 
     assert_rows(queries.archived_pages(spark, str(tmp_path)), [expected(page_id, html) for page_id, _, html in rows])
 
@@ -77,6 +79,8 @@ def test_no_pages_and_no_overwriting(spark, tmp_path):
 
 
 def test_the_query(spark, small_data):
-    payloads = [(page_id, (html or "").encode()) for page_id, html in stored_rows(small_data, "pages", "page_id", "html")]
+    payloads = [
+        (page_id, (html or "").encode()) for page_id, html in stored_rows(small_data, "pages", "page_id", "html")
+    ]
     expected = [(page_id, len(payload), sha1(payload).hexdigest()) for page_id, payload in payloads]
     assert_rows(queries.archived_pages(spark, small_data).drop("record_type", "refers_to"), expected)
