@@ -72,6 +72,8 @@ def _fit_clusters(vectors: DataFrame, clusters: int) -> KMeansModel:
             logger.info("Clustering %d cut the cost from %.1f to %.1f", seed, one_cluster_cost, cost)
             if cost <= (1 - MIN_EXPLAINED) * one_cluster_cost:
                 break
+        else:
+            logger.warning("None of %d clusterings explains %.0f%% of the spread", MAX_STARTS, 100 * MIN_EXPLAINED)
     finally:
         points.unpersist()
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -1,8 +1,9 @@
 """For each game, the games that share the most fans with it. The lists are exact, and every fan counts.
 
 An account that likes ``n`` games contributes to ``n²`` pairs, so a few collectors or bots would dominate the
-work. Their likes are never paired. Each game instead carries a bit mask of the collectors who like it, and
-the collectors that two games share are counted by intersecting the masks.
+work. Their likes are never paired. Collectors with equal likes form one class, weighted by their number, and each
+game carries a mask: the list of the classes that like it. The collectors that two games share are counted by
+intersecting their masks. There is no limit to the number of collectors.
 """
 
 from __future__ import annotations
@@ -12,81 +13,111 @@ from pyspark.sql import functions as F
 
 from playmill.models import network
 from playmill.operators.pairs import both_directions, tiled_pairs
-from playmill.operators.ranking import top_per_group
+from playmill.operators.ranking import top_per_group, with_positions
 from playmill.operators.skew import lookup_join
-from playmill.sources.scratch import materialize
+from playmill.sources.scratch import materialize, materialize_measuring
 
 MIN_SHARED = 2
 
-# Of the accounts with more likes than this, the largest get a bit each. Any others are paired in tiles.
+# An account with more likes than this is a collector.
 COLLECTOR_LIKES = 1000
-_MASK_BITS = 63
 
+# An entry of a mask is the place of its class, largest first, followed by this many bits for its weight.
+_WEIGHT_BITS = 32
 
-def _collectors(likes: DataFrame) -> list[int]:
-    sizes = likes.groupBy("user_id").count().filter(F.col("count") > COLLECTOR_LIKES)
-    return [row["user_id"] for row in sizes.orderBy(F.desc("count"), "user_id").take(_MASK_BITS)]
 
+def _collectors(likes: DataFrame) -> DataFrame:
+    """Each collector with its number of likes, and 128 bits of hashes that stand for them."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "app_id")).alias(f"half_{seed}") for seed in range(2)))
+    accounts = likes.groupBy("user_id").agg(F.count("*").alias("like_count"), digest.alias("digest"))
+    return accounts.filter(F.col("like_count") > COLLECTOR_LIKES)
 
-def _collector_bit(collectors: list[int]) -> Column:
-    bits = (F.when(F.col("user_id") == user, 1 << bit) for bit, user in enumerate(collectors))
-    return F.coalesce(*bits, F.lit(0)).cast("bigint")
+
+def _class_likes(likes: DataFrame, collectors: DataFrame) -> DataFrame:
+    """The ``entry`` of each class of collectors with each ``app_id`` that it likes."""
+    classes = collectors.groupBy((-F.col("like_count")).alias("order"), "digest").agg(
+        F.min("user_id").alias("user_id"), F.count("*").alias("weight"), F.lit(1).alias("ties")
+    )
+    entry = F.shiftleft("below", _WEIGHT_BITS) + F.col("weight")
+    entries = materialize(with_positions(classes, "order", then_by=["user_id"]).select("user_id", entry.alias("entry")))
+    return materialize(lookup_join(likes, entries, "user_id").select("entry", "app_id"))
+
+
+def _shared_collectors(mask: str, other_mask: str) -> Column:
+    common = F.coalesce(F.array_intersect(mask, other_mask), F.array())
+    return F.aggregate(common, F.lit(0).cast("bigint"), lambda total, entry: total + entry % (1 << _WEIGHT_BITS))
 
 
-def _neighbours_through_collectors(games: DataFrame, limit: int) -> DataFrame:
+def _attach(rows: DataFrame, key: str, games: DataFrame, name: str, likes: DataFrame) -> DataFrame:
+    """Add the second column of ``games``, or null, under a ``name``."""
+    return lookup_join(rows, games.toDF(key, name), key, "left", keys_from=likes.select(F.col("app_id").alias(key)))
+
+
+def _neighbours_through_collectors(class_likes: DataFrame, masks: DataFrame, limit: int) -> DataFrame:
     """Each game's best neighbours when only collectors are counted.
 
-    Games with the same mask are interchangeable here, so masks are compared instead of games, and only the
-    lowest ids of a mask can make a list. Two masks with two bits in common share one that is not the lowest
-    of either, so the largest collector never causes a comparison.
+    Games with the same mask are interchangeable here, so masks are compared instead of games, and only the lowest
+    ids of a mask can make a list. Of the games with which a mask shares just one class, only that class's lowest
+    ids can. Two masks with two classes in common share one that is not the first of either, so the largest class
+    never causes a comparison.
     """
-    mask, other_mask = F.col("mask"), F.col("other_mask")
-    collected = games.filter(F.bit_count(mask) >= MIN_SHARED).select("app_id", "mask")
-    leaders = materialize(top_per_group(collected, ["mask"], ["app_id"], limit + 1))
-    masks = leaders.filter(F.col("place") == 1).select("mask")
-    bits = masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
-    higher_bits = bits.filter(F.bit_get(mask.bitwiseAND(mask - 1), "bit") == 1)
-    related = both_directions(tiled_pairs(higher_bits, "bit", "mask").distinct(), "mask", "other_mask")
-    offers = (
-        related.union(masks.select(mask, mask))
-        .join(leaders.select(mask.alias("other_mask"), F.col("app_id").alias("other_app_id")), "other_mask")
-        .withColumn("shared_users", F.bit_count(mask.bitwiseAND(other_mask)).cast("bigint"))
+    keyed = masks.withColumn("key", F.md5(F.col("mask").cast("string")))
+    leaders = materialize(top_per_group(keyed, ["key"], ["app_id"], limit + 1))
+    distinct = leaders.filter("place = 1").select("key", "mask")
+    entries = distinct.select("key", F.posexplode("mask").alias("index", "entry"))
+    related = both_directions(tiled_pairs(entries.filter("index > 0"), "entry", "key").distinct(), "key", "other_key")
+    by_mask = lookup_join(
+        related.union(distinct.select("key", "key")), leaders.select(
+            F.col("key").alias("other_key"), "app_id"
+        ), "other_key"
+    )
+    by_class = lookup_join(entries, materialize(top_per_group(class_likes, ["entry"], ["app_id"], limit + 1)), "entry")
+    offered = materialize(by_mask.select("key", "app_id").union(by_class.select("key", "app_id")).distinct())
+    offers = _attach(lookup_join(offered, distinct, "key"), "app_id", masks, "other_mask", offered).select(
+        "key", F.col("app_id").alias("other_app_id"), _shared_collectors("mask", "other_mask").alias("shared_users")
     )
-    best = materialize(top_per_group(offers, ["mask"], [F.desc("shared_users"), "other_app_id"], limit + 1))
-    neighbours = lookup_join(collected, best, "mask").filter(F.col("app_id") != F.col("other_app_id"))
+    best = materialize(top_per_group(offers, ["key"], [F.desc("shared_users"), "other_app_id"], limit + 1))
+    neighbours = lookup_join(keyed.drop("mask"), best, "key").filter(F.col("app_id") != F.col("other_app_id"))
     return neighbours.select("app_id", "other_app_id", "shared_users")
 
 
+def shared_fans(likes: DataFrame, group: str = "user_id") -> DataFrame:
+    """For each pair of games ``first`` < ``second``, the number of ``shared_users``: the groups that like both."""
+    return tiled_pairs(likes, group, "app_id").groupBy("first", "second").agg(F.count("*").alias("shared_users"))
+
+
+def _candidates(likes: DataFrame, limit: int) -> DataFrame:
+    collectors, found = materialize_measuring(_collectors(likes), count=F.count("*"))
+    if not found["count"]:
+        return both_directions(shared_fans(likes), "app_id", "other_app_id")
+    class_likes = _class_likes(likes, collectors)
+    masks = materialize(class_likes.groupBy("app_id").agg(F.sort_array(F.collect_list("entry")).alias("mask")))
+    pairs = shared_fans(materialize(lookup_join(likes, collectors.select("user_id"), "user_id", "left_anti")))
+    masked = _attach(_attach(pairs, "first", masks, "mask", likes), "second", masks, "other_mask", likes)
+    shared = (F.col("shared_users") + _shared_collectors("mask", "other_mask")).alias("shared_users")
+    return (
+        both_directions(masked.select("first", "second", shared), "app_id", "other_app_id")
+        .unionByName(_neighbours_through_collectors(class_likes, masks, limit))
+        .filter(F.col("shared_users") >= MIN_SHARED)
+        .groupBy("app_id", "other_app_id")
+        .agg(F.max("shared_users").alias("shared_users"))
+    )
+
+
+def best_neighbours(candidates: DataFrame, likes: DataFrame, limit: int) -> DataFrame:
+    """Each game's first ``limit`` candidates with enough ``shared_users``, with both games' numbers of fans."""
+    fans = materialize(likes.groupBy("app_id").count())
+    enough = candidates.filter(F.col("shared_users") >= MIN_SHARED)
+    top = top_per_group(enough, ["app_id"], [F.desc("shared_users"), "other_app_id"], limit)
+    return _attach(_attach(top, "app_id", fans, "fans", likes), "other_app_id", fans, "other_fans", likes)
+
+
 def nearest_games(likes: DataFrame, limit: int = 10) -> DataFrame:
     """Per game, up to ``limit`` others with at least two shared fans, with both games' numbers of fans.
 
     ``likes`` holds distinct pairs of ``user_id`` and ``app_id``, and should be materialized.
     """
-    collectors = _collectors(likes)
-    games = materialize(
-        likes.groupBy("app_id").agg(F.count("*").alias("fans"), F.bit_or(_collector_bit(collectors)).alias("mask"))
-    )
-
-    def attach(rows: DataFrame, key: str, column: str, name: str) -> DataFrame:
-        popularity = likes.select(F.col("app_id").alias(key))
-        return lookup_join(rows, games.select("app_id", column).toDF(key, name), key, keys_from=popularity)
-
-    ordinary = likes.filter(~F.col("user_id").isin(collectors))
-    shared_fans = tiled_pairs(ordinary, "user_id", "app_id")
-    pairs = shared_fans.groupBy("first", "second").agg(F.count("*").alias("shared_users"))
-    if collectors:
-        masked = attach(attach(pairs, "first", "mask", "first_mask"), "second", "mask", "second_mask")
-        shared = F.col("shared_users") + F.bit_count(F.col("first_mask").bitwiseAND(F.col("second_mask")))
-        pairs = masked.select("first", "second", shared.alias("shared_users"))
-    candidates = both_directions(pairs.filter(F.col("shared_users") >= MIN_SHARED), "app_id", "other_app_id")
-    if len(collectors) >= MIN_SHARED:
-        candidates = (
-            candidates.unionByName(_neighbours_through_collectors(games, limit))
-            .groupBy("app_id", "other_app_id")
-            .agg(F.max("shared_users").alias("shared_users"))
-        )
-    top = top_per_group(candidates, ["app_id"], [F.desc("shared_users"), "other_app_id"], limit)
-    return attach(attach(top, "app_id", "fans", "fans"), "other_app_id", "fans", "other_fans")
+    return best_neighbours(_candidates(likes, limit), likes, limit)
 
 
 def co_recommended_games(reviews: DataFrame, limit: int = 10) -> DataFrame:

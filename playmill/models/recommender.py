@@ -1,6 +1,7 @@
 """Item-based recommendations: an account is offered the nearest neighbours of the games it likes.
 
-Each like proposes a fixed number of games, so the work grows with the likes and not with accounts times games.
+Neighbours are learned from baskets of likes of a bounded size, and each like proposes a fixed number of games.
+All the work therefore grows in proportion to the likes, however many of them one account has.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmill.functions.numbers import repeatable_score
-from playmill.models.neighbours import COLLECTOR_LIKES, nearest_games
+from playmill.models.neighbours import COLLECTOR_LIKES, best_neighbours, shared_fans
+from playmill.operators.pairs import both_directions
 from playmill.operators.ranking import top_per_group, with_positions
 from playmill.operators.sizing import task_count, with_known_size
 from playmill.operators.skew import explode_range, lookup_join
@@ -18,6 +20,18 @@ from playmill.sources.scratch import materialize
 # Added to a game's number of fans, so that the neighbours of a little-known game are trusted less.
 SHRINKAGE = 10
 
+# A larger account's likes are dealt into baskets of about this size. Each like still counts, but says no more
+# about the game's neighbours than one of a smaller account does.
+BASKET_LIKES = 50
+
+
+def _nearest_in_baskets(likes: DataFrame, accounts: DataFrame, limit: int) -> DataFrame:
+    large = with_known_size(accounts.filter(F.col("like_count") > BASKET_LIKES))
+    baskets = F.coalesce(F.ceil(F.col("like_count") / BASKET_LIKES), F.lit(1))
+    basket = F.xxhash64("user_id", F.pmod(F.xxhash64("user_id", "app_id"), baskets)).alias("basket")
+    dealt = lookup_join(likes, large, "user_id", "left").select(basket, "app_id")
+    return best_neighbours(both_directions(shared_fans(dealt, "basket"), "app_id", "other_app_id"), likes, limit)
+
 
 def _neighbour_offers(likes: DataFrame, neighbours: DataFrame, keys_from: DataFrame) -> DataFrame:
     """For each like, the game's scored neighbours, and the game itself without a score to strike it out."""
@@ -54,8 +68,9 @@ def recommend(likes: DataFrame, limit: int = 10) -> DataFrame:
     likes = materialize(likes)
     score = F.col("shared_users") / (F.col("fans") + SHRINKAGE)
     offer = F.struct(F.col("other_app_id").alias("app_id"), score.alias("score"))
-    neighbours = materialize(nearest_games(likes, limit).groupBy("app_id").agg(F.collect_list(offer).alias("offers")))
-    accounts = likes.groupBy("user_id").agg(F.count("*").alias("like_count"))
+    accounts = materialize(likes.groupBy("user_id").agg(F.count("*").alias("like_count")))
+    nearest = _nearest_in_baskets(likes, accounts, limit)
+    neighbours = materialize(nearest.groupBy("app_id").agg(F.collect_list(offer).alias("offers")))
 
     # An ordinary account's likes go to one task, which then sums and ranks its offers without shuffling them.
     collectors = with_known_size(accounts.filter(F.col("like_count") > COLLECTOR_LIKES))

@@ -33,10 +33,13 @@ def _ballots(reviewed: DataFrame, tagged: DataFrame, untagged_links: DataFrame)
     sources = materialize(with_null_tag.join(audiences, "app_id"))
     informants = lookup_join(reviewed, untagged_links.select("user_id").distinct(), "user_id", "left_semi")
     evidence = lookup_join(informants, sources, "app_id", keys_from=reviewed)
-    tastes = materialize(tag_occurrences(evidence).groupBy("user_id", "tag").agg(F.sum("weight").alias("weight")))
-    totals = tastes.filter(F.isnull("tag")).select("user_id", F.col("weight").alias("total"))
-    voters = lookup_join(untagged_links, totals, "user_id")
-    ballots = lookup_join(voters, tastes, "user_id", keys_from=untagged_links)
+    weights = tag_occurrences(evidence).groupBy("user_id", "tag").agg(F.sum("weight").alias("weight"))
+    # One row per account, no longer than the list of all tags, so that a salted join repeats it only once.
+    total = F.max(F.when(F.isnull("tag"), F.col("weight"))).alias("total")
+    tastes = materialize(
+        weights.groupBy("user_id").agg(F.collect_list(F.struct("tag", "weight")).alias("taste"), total)
+    )
+    ballots = lookup_join(untagged_links, tastes, "user_id").select("app_id", "total", F.inline("taste"))
     return ballots.select("app_id", "tag", (F.col("weight") / F.col("total")).alias("votes"))
 
 

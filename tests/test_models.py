@@ -10,11 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playmill.models import neighbours, tag_patterns, tag_suggestions, verdicts
+from playmill.models import neighbours, recommender, tag_patterns, tag_suggestions, verdicts
 from playmill.models import queries as models
 from playmill.models.duckdb_sql import CO_RECOMMENDED_GAMES, SIMILAR_GAMES
 from playmill.operators import pairs
 from playmill.reports.duckdb_sql import DISTINCT_GAME_TAGS
+from playmill.sources import files, scratch
 from playmill.sources.dataset import Dataset
 from tests.comparing import assert_matches_sql, assert_rows, exact_rows, rows_of
 from tests.datasets import write_dataset
@@ -83,11 +84,27 @@ def test_neighbours_stay_exact_with_collectors(spark, tmp_path, monkeypatch, col
     assert_matches_sql(models.co_recommended_games(spark, data), CO_RECOMMENDED_GAMES, data)
 
 
-def test_bots_that_like_the_whole_catalog_cause_no_quadratic_work(spark):
+@pytest.mark.parametrize("bots", [3, 200])
+def test_bots_that_like_the_whole_catalog_cause_no_quadratic_work(spark, bots):
     games = 200_000
-    likes = spark.range(3 * games).selectExpr(f"id DIV {games} AS user_id", f"id % {games} AS app_id")
+    likes = spark.range(bots * games).selectExpr(f"id DIV {games} AS user_id", f"id % {games} AS app_id")
     nearest = neighbours.nearest_games(likes)
-    assert_rows(nearest.agg(F.count("*"), F.max("other_app_id"), F.min("shared_users")), [(10 * games, 10, 3)])
+    assert_rows(nearest.agg(F.count("*"), F.max("other_app_id"), F.min("shared_users")), [(10 * games, 10, bots)])
+
+
+def test_recommending_takes_linear_work_for_bots_that_all_differ(spark):
+    games, bots = 20_000, 8
+    likes = spark.range(bots * games).selectExpr(f"id DIV {games} AS user_id", f"id % {games} AS app_id")
+    lists = recommender.recommend(likes.filter("app_id != user_id"))
+    assert_rows(lists.select("user_id", "app_id"), [(bot, bot) for bot in range(bots)])
+
+
+@pytest.mark.parametrize("model", [models.game_pagerank, models.review_graph_components])
+def test_iterative_models_free_their_finished_passes(spark, small_data, model):
+    pattern = f"{scratch.shared_folder(spark)}/*"
+    before = set(files.matching(spark, pattern))
+    assert not model(spark, small_data).isEmpty()
+    assert len(set(files.matching(spark, pattern)) - before) <= 4
 
 
 def test_groups_of_games_with_equal_tags_are_spelled_out_in_full(spark, tmp_path, monkeypatch):

@@ -19,7 +19,7 @@ from playmill.operators.bipartite import solve_for_items
 from playmill.operators.components import connected_components
 from playmill.operators.correlation import pearson, spearman
 from playmill.operators.similarity import similar_sets
-from playmill.operators.skew import explode_range, lookup_join
+from playmill.operators.skew import HotKeys, explode_range, lookup_join
 from tests.comparing import assert_rows, rows_of
 from tests.datasets import BIG, frame
 
@@ -96,6 +96,16 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, no_broadcast,
     assert largest_task_share(lookup_join(facts, lookup, "key", "left")) < 0.25
 
 
+def test_every_hot_key_gets_salts_in_proportion_to_its_share(spark, configure):
+    partitions, warm_keys = 8000, 1500
+    configure("spark.sql.shuffle.partitions", str(partitions))
+    facts = spark.range(9_000_000, numPartitions=4).selectExpr(f"IF(id % 3 = 0, -1, id DIV 3 % {warm_keys}) AS key")
+    lookup = spark.range(-1, 9000).toDF("key")
+    salts = Counter(key for key, _ in rows_of(HotKeys(facts, ["key"]).replicate(lookup)))
+    assert salts.total() - len(salts) <= 8 * partitions
+    assert salts[-1] > partitions and all(1 < salts[key] <= 32 for key in range(warm_keys)) and salts[warm_keys] == 1
+
+
 def test_a_long_range_is_whole_and_shared_between_tasks(spark):
     numbers = explode_range(frame(spark, "size int", [(0,), (None,), (2,), (300_001,)]), F.col("size"), "number")
     totals = numbers.groupBy("size").agg(F.count_distinct("number"), F.count("*"), F.min("number"), F.max("number"))
