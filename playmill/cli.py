@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
 from functools import partial
 from types import ModuleType
@@ -14,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playmill.errors import PlaymillError
+from playmill.errors import MissingTableError, PlaymillError
 from playmill.models import queries as models
 from playmill.plans import incremental, queries, refresh, staging
 from playmill.plans.per_game import without_add_ons
@@ -24,8 +25,9 @@ from playmill.quality.loads import load_summary
 from playmill.reports import queries as reports
 from playmill.schemas import REVIEWS, STAGING
 from playmill.session import build_session
-from playmill.sources.csv_files import LATIN_1, export_csv, read_records, stream_records
+from playmill.sources.csv_files import LATIN_1, export_csv, read_records
 from playmill.sources.delivery import read_delivery
+from playmill.sources.inputs import stream_files
 from playmill.sources.jdbc import Database, append_rows, bulk_load
 from playmill.sources.json_lines import read_lines, stream_lines
 from playmill.sources.tables import Table
@@ -50,19 +52,21 @@ REPORTS = {
         queries.tags_summary,
         queries.rating_hours_correlation,
         queries.review_facts,
+        queries.backfill_mart_history,
         *_queries_in(quality),
         *_queries_in(reports),
         *_queries_in(models),
     )
 }
 
-_CSV_LOADERS = {
+_LOADERS = {
     "games": staging.load_games,
     "games-strict": staging.load_games_strictly,
     "users": staging.load_users,
     "users-inferred": staging.load_users_inferred,
     "reviews": staging.load_reviews,
     "reviews-of-games": staging.load_reviews_of_games,
+    "tags": staging.load_metadata,
 }
 
 # Streams of typed reviews, each with the staging tables that it takes as fixed.
@@ -75,6 +79,9 @@ _REVIEW_STREAMS = {
     "sessions": (sessions.start_sessions, []),
 }
 
+# What streams keep outside the catalog. The sql command offers them as temporary views.
+_STREAM_VIEWS = {marts.WEEKLY_REVIEWS: marts.weekly_reviews, sessions.REVIEW_SESSIONS: sessions.review_sessions}
+
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.name)
@@ -94,7 +101,7 @@ def _present(result: DataFrame, args: Arguments) -> None:
 
 def _receive_reviews(warehouse: Warehouse, args: Arguments) -> DataFrame:
     records = read_records(warehouse.spark, args.input, REVIEWS.names, encoding=args.encoding, in_order=True)
-    return incremental.receive_reviews(warehouse, records, args.delivery_id)
+    return incremental.receive_reviews(warehouse, records, args.delivery_id, args.date_format)
 
 
 def _check(spark: SparkSession, args: Arguments) -> None:
@@ -116,16 +123,17 @@ def _check(spark: SparkSession, args: Arguments) -> None:
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the warehouse from a folder with the four delivered files, or resume a rebuild that stopped."""
-    options = refresh.RefreshOptions(args.clean, args.filter_reviews, args.fail_on_reject, args.encoding)
+    options = refresh.RefreshOptions(
+        args.clean, args.filter_reviews, args.fail_on_reject, args.encoding, args.date_format
+    )
     load_summary(spark, refresh.refresh(_warehouse(spark, args), args.input, options)).show(truncate=False)
 
 
 def _stage(spark: SparkSession, args: Arguments) -> None:
     """Replace one staging table from its file."""
-    if args.loader == "tags":
-        staging.load_metadata(_warehouse(spark, args), args.input)
-    else:
-        _CSV_LOADERS[args.loader](_warehouse(spark, args), args.input, encoding=args.encoding)
+    load = _LOADERS[args.loader]
+    taken = {"encoding", "date_format", "fail_on_reject"} & set(inspect.signature(load).parameters)
+    load(_warehouse(spark, args), args.input, **{name: getattr(args, name) for name in taken})
 
 
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
@@ -150,29 +158,30 @@ def _add_tags(spark: SparkSession, args: Arguments) -> None:
     incremental.add_tag_lists(_warehouse(spark, args), read_lines(spark, args.input), delivery_id=args.delivery_id)
 
 
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Merge a folder with the four delivered files into staging, and bring core and the marts up to date."""
+    delivery = read_delivery(spark, args.input, encoding=args.encoding)
+    incremental.merge_delivery(_warehouse(spark, args), delivery, args.delivery_id, args.date_format)
+
+
 def _merge_reviews(spark: SparkSession, args: Arguments) -> None:
-    """Merge a CSV delivery into the monthly review store, which starts as a copy of the staged reviews."""
+    """Merge a CSV delivery into the staged reviews. The next rebuild carries it to the marts."""
     warehouse = _warehouse(spark, args)
-    delivery = _receive_reviews(warehouse, args)
-    if not incremental.review_store(warehouse).exists():
-        incremental.create_review_store(warehouse, warehouse.table(STAGING, "recommendations").read())
     apply = incremental.append_unseen_reviews if args.only_unseen else incremental.merge_reviews
-    apply(warehouse, delivery)
+    apply(warehouse, _receive_reviews(warehouse, args))
 
 
 def _update_hours(spark: SparkSession, args: Arguments) -> None:
-    """Count a CSV delivery of reviews into the hours mart; the staged reviews are read only the first time."""
+    """Append a CSV delivery to the staged reviews, and count it into the hours mart without a rebuild."""
     warehouse = _warehouse(spark, args)
-    staged = warehouse.table(STAGING, "recommendations").read()
-    batches = {"staged": staged, f"delivery-{args.delivery_id}": _receive_reviews(warehouse, args)}
-    incremental.update_hours_mart(warehouse, warehouse.table(STAGING, "games").read(), batches)
+    incremental.append_to_hours_mart(warehouse, _receive_reviews(warehouse, args), args.delivery_id)
 
 
 def _start_stream(warehouse: Warehouse, args: Arguments) -> StreamingQuery:
     spark = warehouse.spark
     if args.stream == "stage-reviews":
-        records = stream_records(spark, args.input, REVIEWS.names, encoding=args.encoding)
-        return ingest.start_review_staging(warehouse, records, every=args.every)
+        options = {"encoding": args.encoding, "date_format": args.date_format, "every": args.every}
+        return ingest.start_review_staging(warehouse, stream_files(spark, args.input), **options)
     if args.stream == "stage-tags":
         return ingest.start_tag_list_staging(warehouse, stream_lines(spark, args.input), every=args.every)
     start, fixed_tables = _REVIEW_STREAMS[args.stream]
@@ -198,7 +207,11 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a SQL query on the warehouse, whose tables are called <name>_<layer>.<table>."""
-    refresh.register_tables(_warehouse(spark, args))
+    warehouse = _warehouse(spark, args)
+    refresh.register_tables(warehouse)
+    for name, read in _STREAM_VIEWS.items():
+        with suppress(MissingTableError):
+            read(warehouse).createOrReplaceTempView(name)
     _present(spark.sql(args.query), args)
 
 
@@ -217,6 +230,7 @@ _OPTIONS = {
     "--table": {"required": True, "help": "layer.table; the layer defaults to staging"},
     "--delivery-id": {"required": True, "help": "names the delivery, so that offering it again changes nothing"},
     "--encoding": {"default": LATIN_1, "help": "the character set of CSV input"},
+    "--date-format": {"help": "how CSV input spells dates, as a Spark pattern such as dd/MM/yyyy; ISO by default"},
     "--clean": {"action": "store_true", "help": "drop incomplete, repeated and unconvertible records"},
     "--filter-reviews": {"action": "store_true", "help": "load only the reviews of retained games"},
     "--fail-on-reject": {"action": "store_true", "help": "stop at a bad record instead of quarantining it"},
@@ -247,15 +261,17 @@ def _parser() -> argparse.ArgumentParser:
 
     stored, loading = ("--warehouse", "--name"), ("--warehouse", "--name", "--input")
     add("check", _check, *loading, "--encoding", "--rows")
-    add("refresh", _refresh, *loading, "--encoding", "--clean", "--filter-reviews", "--fail-on-reject")
-    add("stage", _stage, *loading, "--encoding").add_argument("loader", choices=[*_CSV_LOADERS, "tags"])
+    spelling = ("--encoding", "--date-format")
+    add("refresh", _refresh, *loading, *spelling, "--clean", "--filter-reviews", "--fail-on-reject")
+    add("stage", _stage, *loading, *spelling, "--fail-on-reject").add_argument("loader", choices=_LOADERS)
     add("rebuild", _rebuild, *stored, "--fail-on-reject")
     add("load-csv", _load_csv, *loading, "--table", "--encoding")
     add("load-json", _load_json, *loading, "--table", "--fail-on-reject")
     add("add-tags", _add_tags, *loading, "--delivery-id")
-    add("merge-reviews", _merge_reviews, *loading, "--delivery-id", "--encoding", "--only-unseen")
-    add("update-hours", _update_hours, *loading, "--delivery-id", "--encoding")
-    stream = add("stream", _stream, *loading, "--encoding", "--every")
+    add("merge", _merge, *loading, *spelling, "--delivery-id")
+    add("merge-reviews", _merge_reviews, *loading, *spelling, "--delivery-id", "--only-unseen")
+    add("update-hours", _update_hours, *loading, *spelling, "--delivery-id")
+    stream = add("stream", _stream, *loading, *spelling, "--every")
     stream.add_argument("stream", choices=["stage-reviews", "stage-tags", *_REVIEW_STREAMS])
     target = add("export", _export, *stored, "--table").add_mutually_exclusive_group(required=True)
     target.add_argument("--csv", help="the folder to write")

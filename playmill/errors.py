@@ -14,7 +14,14 @@ class ColumnMismatchError(PlaymillError, ValueError):
 
 
 class RejectedRecordError(PlaymillError, ValueError):
-    """A load that was told to fail on bad records met one. The table is as it was before."""
+    """A load that may not go past a bad record met one. The table is as it was before.
+
+    ``record_number`` is the place of the input's first such record, from 1 and without headers, if it is known.
+    """
+
+    def __init__(self, message: str, record_number: int | None = None) -> None:
+        super().__init__(message)
+        self.record_number = record_number
 
 
 class InvalidNameError(PlaymillError, ValueError):

@@ -35,7 +35,9 @@ def always_fits(source: DataType, target: DataType) -> bool:
     return source == target
 
 
-def assign(column: str, source: DataType, target: DataType, *, cut_fraction: bool = False) -> Column:
+def assign(
+    column: str, source: DataType, target: DataType, *, cut_fraction: bool = False, date_format: str | None = None
+) -> Column:
     """The column with this SQL name, of the ``source`` type, as the ``target`` type; null where it doesn't fit.
 
     Text is read by the formats of delivered fields, except that it goes into bounded text unchanged.
@@ -46,8 +48,8 @@ def assign(column: str, source: DataType, target: DataType, *, cut_fraction: boo
         return text if always_fits(source, target) else F.when(F.length(text) <= target.length, text)
     if isinstance(source, StringType):
         if isinstance(target, DateType):
-            return parse_time(column).cast(target)
-        return parse_field(column, target, cut_fraction=cut_fraction)
+            return parse_time(column, date_format).cast(target)
+        return parse_field(column, target, cut_fraction=cut_fraction, date_format=date_format)
     if isinstance(source, DoubleType) and isinstance(target, IntegralType):
         return nearest_integer(column, target)
     if isinstance(source, DoubleType) and isinstance(target, DecimalType):

@@ -49,6 +49,20 @@ _EXPONENT = r"(?:[eE][+-]?[0-9]++)"
 _ZERO = rf"[+-]?(?:0++(?:\.0*+)?|\.0++){_EXPONENT}?"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)?"
 
+# In a CSV record a quote opens a field only at the field's start; anywhere else it is plain text.
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+_CSV_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
+
+
+def leaves_quote_open(record: Column) -> Column:
+    """Whether the text of a CSV record ends inside a quoted field."""
+    return record.contains('"') & ~record.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
+
+
+def field_count(record: Column) -> Column:
+    """The number of fields in the text of a CSV record, or null if it leaves a quote open."""
+    return F.when(~leaves_quote_open(record), F.regexp_count(record, F.lit(rf"\G{_CSV_FIELD},")) + 1)
+
 
 def quoted(name: str) -> str:
     """The SQL name of a column whose own name, coming from a file, may hold spaces, dots or backticks."""
@@ -125,17 +139,35 @@ def parse_flag(text: str) -> Column:
     """)
 
 
-def parse_time(text: str) -> Column:
-    """A timestamp without zone, from an ISO day with an optional time; fractions of a second are cut."""
+def _parse_spelled_time(text: str, date_format: str) -> Column:
+    # Reading the text as UTC and counting from the epoch keeps the session's time zone out of it.
+    given = F.trim(F.expr(text))
+    instant = F.try_to_timestamp(F.concat(given, F.lit(" Z")), F.lit(f"{date_format} X"))
+    value = F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+    respelled = F.to_json(F.array(value), {"timestampNTZFormat": date_format})
+    return F.when((respelled == F.to_json(F.array(given))) & (F.year(value) > 0), value)
+
+
+def parse_time(text: str, date_format: str | None = None) -> Column:
+    """A timestamp without zone, from an ISO day with an optional time; fractions of a second are cut.
+
+    With a ``date_format``, a Spark pattern such as ``dd/MM/yyyy``, only a real time spelled exactly so is read.
+    """
+    if date_format:
+        return _parse_spelled_time(text, date_format)
     value = f"try_cast(substring_index({text}, '.', 1) AS TIMESTAMP_NTZ)"
     return F.expr(f"CASE WHEN {_matches(text, _TIME)} THEN {value} END")
 
 
-def parse_field(text: str, data_type: DataType, *, cut_fraction: bool = False) -> Column:
+def parse_field(
+    text: str, data_type: DataType, *, cut_fraction: bool = False, date_format: str | None = None
+) -> Column:
     """Read a field as ``data_type``; null if it is missing, unreadable or doesn't fit."""
     if isinstance(data_type, IntegralType):
         return parse_integer(text, data_type, cut_fraction=cut_fraction)
-    parsers = {StringType: parse_text, DoubleType: parse_number, BooleanType: parse_flag, TimestampNTZType: parse_time}
+    if isinstance(data_type, TimestampNTZType):
+        return parse_time(text, date_format)
+    parsers = {StringType: parse_text, DoubleType: parse_number, BooleanType: parse_flag}
     if type(data_type) not in parsers:
         raise TypeError(f"There is no text format for {data_type.simpleString()} columns")
     return parsers[type(data_type)](text)

@@ -36,11 +36,6 @@ def month_start(moment: str) -> Column:
     return F.trunc(calendar_day(moment), "month")
 
 
-def quarter_start(moment: str) -> Column:
-    """The first day of the calendar quarter."""
-    return F.trunc(calendar_day(moment), "quarter")
-
-
 def months_apart(later: str, earlier: str) -> Column:
     """The difference in calendar months: 0 within one month, whatever the days."""
     end, start = calendar_day(later), calendar_day(earlier)

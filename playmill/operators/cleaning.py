@@ -15,8 +15,7 @@ from pyspark.sql.types import StructType
 
 from playmill.functions.assignment import is_absent
 from playmill.operators import screening
-from playmill.operators.conversion import typed_columns
-from playmill.schemas import MALFORMED
+from playmill.operators.conversion import malformed_text, typed_columns
 
 INCOMPLETE = "incomplete"
 DUPLICATE = "duplicate"
@@ -24,30 +23,36 @@ UNCONVERTIBLE = "unconvertible"
 KEPT = "kept"
 
 
-def _judge(records: DataFrame, schema: StructType) -> DataFrame:
+def _judge(records: DataFrame, schema: StructType, date_format: str | None) -> DataFrame:
     """One row per different record: its typed columns, ``texts``, number of copies and first copy's ``fate``."""
-    is_malformed = (F.isnotnull(MALFORMED) if MALFORMED in records.columns else F.lit(False)).alias("is_malformed")
-    different = records.groupBy(*schema.names, is_malformed).agg(F.count("*").alias(screening.COPIES))
-    typed = different.select(
-        *typed_columns(records, schema), F.struct(*schema.names).alias("texts"), screening.COPIES, "is_malformed"
+    same_text = records.groupBy(*schema.names, malformed_text(records).alias("malformed"))
+    typed = same_text.agg(F.count("*").alias(screening.COPIES)).select(
+        *typed_columns(records, schema, date_format=date_format),
+        F.struct(*schema.names).alias("texts"),
+        screening.COPIES,
+        "malformed",
     )
-    has_fault = reduce(or_, map(F.isnull, schema.names), F.col("is_malformed"))
     gaps = (is_absent(f"texts.{field.name}", records.schema[field.name].dataType, field.dataType) for field in schema)
-    fate = F.when(~has_fault, KEPT).when(reduce(or_, gaps), INCOMPLETE).otherwise(UNCONVERTIBLE)
-    return typed.withColumn("fate", fate).drop("is_malformed")
+    fate = (
+        F.when(F.isnotnull("malformed"), UNCONVERTIBLE)
+        .when(~reduce(or_, map(F.isnull, schema.names)), KEPT)
+        .when(reduce(or_, gaps), INCOMPLETE)
+        .otherwise(UNCONVERTIBLE)
+    )
+    return typed.withColumn("fate", fate).drop("malformed")
 
 
-def screen_by_cleaning(records: DataFrame, schema: StructType) -> DataFrame:
+def screen_by_cleaning(records: DataFrame, schema: StructType, date_format: str | None = None) -> DataFrame:
     """Screen records so that a load stores the clean ones and counts all others as filtered or repeated."""
-    return screening.leave_out(_judge(records, schema), F.col("fate") != KEPT).drop("texts", "fate")
+    return screening.leave_out(_judge(records, schema, date_format), F.col("fate") != KEPT).drop("texts", "fate")
 
 
-def clean_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """The typed rows that survive cleaning. None of their values is null."""
-    return screening.accepted(screen_by_cleaning(records, schema))
+def clean_records(records: DataFrame, schema: StructType, date_format: str | None = None) -> DataFrame:
+    """The typed rows that survive cleaning. None of their values is null. Dates are ISO unless a format is given."""
+    return screening.accepted(screen_by_cleaning(records, schema, date_format))
 
 
-def trace_cleaning(records: DataFrame, schema: StructType) -> DataFrame:
+def trace_cleaning(records: DataFrame, schema: StructType, date_format: str | None = None) -> DataFrame:
     """Where every record ends up, as rows of ``step``, ``record`` (JSON text, null if kept) and ``record_count``.
 
     Identical records share a row per step. All copies of an incomplete record go in the first step; of a
@@ -61,7 +66,7 @@ def trace_cleaning(records: DataFrame, schema: StructType) -> DataFrame:
     )
     record = F.when(F.col("step") != KEPT, screening.as_json("texts"))
     return (
-        _judge(records, schema)
+        _judge(records, schema, date_format)
         .select("texts", F.inline(shares))
         .filter(F.col("record_count") > 0)
         .select("step", record.alias("record"), "record_count")

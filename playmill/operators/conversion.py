@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +19,28 @@ from pyspark.sql.types import (
 )
 
 from playmill.functions.assignment import always_fits, assign, is_absent
-from playmill.functions.fields import DIGITS, has_format, is_missing, parse_field, quoted
+from playmill.functions.fields import DIGITS, has_format, is_missing, leaves_quote_open, parse_field, quoted
 from playmill.operators import screening
 from playmill.schemas import MALFORMED
 
 NUMBER_TYPES = (LongType(), DoubleType())
 INFERRED_TYPES = (*NUMBER_TYPES, BooleanType())
 
+OPEN_QUOTE = "a quote is never closed"
 
-def typed_columns(rows: DataFrame, schema: StructType, *, cut_fraction: bool = False) -> list[Column]:
+# A double tells all whole numbers of 15 digits apart, and needs at most 17 digits to be written down.
+_WHOLE_DIGITS, _FRACTION_DIGITS = 15, 17
+
+
+def typed_columns(
+    rows: DataFrame, schema: StructType, *, cut_fraction: bool = False, date_format: str | None = None
+) -> list[Column]:
     """One expression per declared field: the column of that name in the field's type, null where it doesn't fit."""
-    columns = []
-    for field in schema:
-        value = assign(quoted(field.name), rows.schema[field.name].dataType, field.dataType, cut_fraction=cut_fraction)
-        columns.append(value.alias(field.name))
-    return columns
+    convert = partial(assign, cut_fraction=cut_fraction, date_format=date_format)
+    return [
+        convert(quoted(field.name), rows.schema[field.name].dataType, field.dataType).alias(field.name)
+        for field in schema
+    ]
 
 
 def convert_leniently(records: DataFrame, schema: StructType) -> DataFrame:
@@ -40,6 +48,23 @@ def convert_leniently(records: DataFrame, schema: StructType) -> DataFrame:
     return records.select(typed_columns(records, schema))
 
 
+def malformed_text(records: DataFrame) -> Column:
+    """The text of each malformed record, and null for the others and for rows that didn't come from a file."""
+    return F.col(MALFORMED) if MALFORMED in records.columns else F.lit(None).cast("string")
+
+
+def screen_leniently(
+    records: DataFrame, schema: StructType, *, carry: Sequence[Column | str] = (), date_format: str | None = None
+) -> DataFrame:
+    """Screen records as ``convert_leniently`` types them, and count those with the wrong number of fields.
+
+    Only a line whose quote is never closed is rejected, as there is no telling what record it was meant to be.
+    """
+    malformed, typed = malformed_text(records), typed_columns(records, schema, date_format=date_format)
+    columns = [*typed, *carry, malformed.isNotNull().alias(screening.IS_RAGGED)]
+    return screening.screen(records, columns, reason=F.when(leaves_quote_open(malformed), OPEN_QUOTE), record=malformed)
+
+
 def _screen_fields(
     rows: DataFrame,
     schema: StructType,
@@ -48,15 +73,15 @@ def _screen_fields(
     checked: Collection[str],
     cut_fraction: bool,
     carry: Sequence[str] = (),
+    date_format: str | None = None,
 ) -> DataFrame:
-    malformed = F.col(MALFORMED) if MALFORMED in rows.columns else F.lit(None).cast("string")
     typed = rows.select(
-        *typed_columns(rows, schema, cut_fraction=cut_fraction),
+        *typed_columns(rows, schema, cut_fraction=cut_fraction, date_format=date_format),
         *carry,
-        F.struct(*(quoted(name) for name in rows.columns if name != MALFORMED)).alias(screening.RECORD),
-        malformed.alias(MALFORMED),
+        F.struct(*(quoted(name) for name in rows.columns if name not in (MALFORMED, *carry))).alias(screening.RECORD),
+        malformed_text(rows).alias(MALFORMED),
     )
-    checks = {"wrong number of fields": F.col(MALFORMED).isNotNull()}
+    checks = {OPEN_QUOTE: leaves_quote_open(F.col(MALFORMED)), "wrong number of fields": F.isnotnull(MALFORMED)}
     for field in schema:
         name, expected = field.name, field.dataType.simpleString()
         if name in required:
@@ -73,7 +98,12 @@ def _screen_fields(
 
 
 def convert_strictly(
-    records: DataFrame, schema: StructType, *, lenient: Collection[str] = (), carry: Sequence[str] = ()
+    records: DataFrame,
+    schema: StructType,
+    *,
+    lenient: Collection[str] = (),
+    carry: Sequence[str] = (),
+    date_format: str | None = None,
 ) -> DataFrame:
     """Screen records against declared types.
 
@@ -89,6 +119,7 @@ def convert_strictly(
         checked=[field.name for field in strict if not isinstance(field.dataType, BooleanType)],
         cut_fraction=True,
         carry=carry,
+        date_format=date_format,
     )
 
 
@@ -97,23 +128,30 @@ def convert_for_insert(rows: DataFrame, schema: StructType) -> DataFrame:
     return _screen_fields(rows, schema, required=(), checked=schema.names, cut_fraction=False)
 
 
-def _fits(text: str, data_type: DataType) -> Column:
+def _fits(text: str, data_type: DataType, keep_digits: bool) -> Column:
     if isinstance(data_type, IntegralType):
         return has_format(text, DIGITS) & F.col(text).try_cast(data_type).isNotNull()
-    return parse_field(text, data_type).isNotNull()
+    is_readable = parse_field(text, data_type).isNotNull()
+    if keep_digits and isinstance(data_type, DoubleType):
+        digits = F.length(F.btrim(F.regexp_replace(text, "[eE].*|[^0-9]", ""), F.lit("0")))
+        return is_readable & (digits <= F.when(has_format(text, DIGITS), _WHOLE_DIGITS).otherwise(_FRACTION_DIGITS))
+    return is_readable
 
 
-def infer_schema(records: DataFrame, candidates: Sequence[DataType] = INFERRED_TYPES) -> StructType:
+def infer_schema(
+    records: DataFrame, candidates: Sequence[DataType] = INFERRED_TYPES, *, keep_digits: bool = True
+) -> StructType:
     """Give each column the first candidate type that fits all of its non-missing fields, and text if none does.
 
     Every record is looked at, so the answer doesn't depend on their order. Only plain digits make an integer.
+    With ``keep_digits``, a number that has more digits than a double, such as a long id, doesn't fit a double.
     """
     names = [name for name in records.columns if name != MALFORMED]
     fields = records.select(F.posexplode(F.array(*map(quoted, names))).alias("index", "text"))
     verdicts = (
         fields.filter(~is_missing("text"))
         .groupBy("index")
-        .agg(F.array(*(F.bool_and(_fits("text", candidate)) for candidate in candidates)))
+        .agg(F.array(*(F.bool_and(_fits("text", candidate, keep_digits)) for candidate in candidates)))
     )
     inferred = {index: candidates[fits.index(True)] for index, fits in verdicts.take(len(names)) if any(fits)}
     return StructType([StructField(name, inferred.get(index, StringType())) for index, name in enumerate(names)])

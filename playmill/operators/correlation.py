@@ -66,7 +66,7 @@ def rank_difference_measures() -> list[Column]:
     return [F.count("*").alias("n"), squares.alias("sum_d_squared"), coefficient.alias("spearman_corr")]
 
 
-def spearman(rows: DataFrame, x: str, y: str) -> DataFrame:
-    """One row with the rank-difference Spearman coefficient of two columns; see ``rank_difference_measures``."""
-    pairs = rows.select(F.col(x).alias("x"), F.col(y).alias("y"))
-    return with_rank_pair(pairs, "x", "y").agg(*rank_difference_measures())
+def spearman(rows: DataFrame, x: str, y: str, groups: Sequence[str] = ()) -> DataFrame:
+    """One row per group with the Spearman coefficient of two columns; see ``rank_difference_measures``."""
+    pairs = rows.select(*groups, F.col(x).alias("x"), F.col(y).alias("y"))
+    return with_rank_pair(pairs, "x", "y", groups).groupBy(*groups).agg(*rank_difference_measures())

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from typing import Any
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.operators import screening
+from playmill.operators.screening import LOAD_ID
 from playmill.operators.skew import lookup_join
-from playmill.sources.tables import LoadReport, PartitionedTable, Table
+from playmill.sources.scratch import materialize, materialize_measuring
+from playmill.sources.tables import LoadReport, Table
+
+
+@dataclass(frozen=True)
+class MergeReport:
+    """How many keys of a delivery were new, and how many took the place of stored rows."""
+
+    inserted: int
+    replaced: int
 
 
 def insert_new_keys(table: Table, screened: DataFrame, key: str, *, quarantine_id: str | None = None) -> LoadReport:
@@ -25,14 +34,22 @@ def insert_new_keys(table: Table, screened: DataFrame, key: str, *, quarantine_i
     return table.append(screened, quarantine_id=quarantine_id)
 
 
-def replace_keys(table: PartitionedTable, outdated: DataFrame, rows: DataFrame, partitions: Collection[Any]) -> None:
-    """Remove the stored rows that match a row of ``outdated`` in all its columns, and add ``rows``.
+def upsert(table: Table, rows: DataFrame, key: str, filed_under: Column) -> MergeReport:
+    """Make each of the rows, whose keys are different and not null, the table's only row with its key.
 
-    Only ``partitions`` are read and rewritten. They must cover both the new and the outdated rows.
+    A row goes into the load that ``filed_under`` names for it. The table's key column is scanned to find the loads
+    that hold old versions. Only those and the loads of the new rows are rewritten, except that the first merge
+    after a ``replace`` files all rows.
     """
     table.finish_pending()
-    if not table.exists():
-        table.append(rows)
-    elif partitions:
-        kept = lookup_join(table.read_partitions(partitions), outdated, outdated.columns, "left_anti")
-        table.replace_partitions(kept.select(rows.columns).unionByName(rows), partitions)
+    loads = F.collect_set(LOAD_ID)
+    rows, incoming = materialize_measuring(rows.withColumn(LOAD_ID, filed_under), keys=F.count("*"), loads=loads)
+    stored = table.read_filed()
+    outdated = materialize(lookup_join(stored.select(key, LOAD_ID), rows.select(key), key, "left_semi").distinct())
+    replaced, old_loads = outdated.agg(F.count_distinct(key), loads).first()
+    if touched := {*old_loads, *incoming["loads"]}:
+        affected = stored if table.has_unfiled_rows() else table.read_filed(touched)
+        # Few delivered keys are stored already. Whole rows meet only those, which spares most merges a shuffle.
+        kept = lookup_join(affected, outdated.select(key), key, "left_anti").select(stored.columns)
+        table.rewrite_loads(kept.withColumn(LOAD_ID, F.coalesce(LOAD_ID, filed_under)).unionByName(rows), touched)
+    return MergeReport(inserted=incoming["keys"] - replaced, replaced=replaced)

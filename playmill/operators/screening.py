@@ -11,13 +11,17 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-OUTCOME = "load_outcome"
+OUTCOME = "playmill_outcome"
 REASON = "reject_reason"
 RECORD = "rejected_record"
 # How many input records a row stands for, where repeats were merged; one if the column is absent.
-COPIES = "record_copies"
-LOAD_ID = "load_id"
-RESERVED_COLUMNS = (OUTCOME, REASON, RECORD, COPIES, LOAD_ID)
+COPIES = "playmill_copies"
+# Whether a lenient load kept the row although not all fields of its record could be placed.
+IS_RAGGED = "playmill_is_ragged"
+LOAD_ID = "playmill_load"
+RESERVED_COLUMNS = (OUTCOME, REASON, RECORD, COPIES, IS_RAGGED, LOAD_ID)
+
+REJECTION_NOTICE = "Rejected record: "
 
 LOADED = "loaded"
 REJECTED = "rejected"
@@ -66,6 +70,22 @@ def leave_out(rows: DataFrame, condition: Column, outcome: str = FILTERED) -> Da
     return rows.withColumn(OUTCOME, F.when((current == LOADED) & condition, outcome).otherwise(current))
 
 
+def failing_on_reject(screened: DataFrame) -> DataFrame:
+    """The same rows, except that a job which reads the outcome of a rejected one fails and says why."""
+    if REASON not in screened.columns:
+        return screened
+    notice = F.concat(F.lit(REJECTION_NOTICE), REASON, F.lit(": "), RECORD)
+    return screened.withColumn(
+        OUTCOME, F.when(F.col(OUTCOME) == REJECTED, F.raise_error(notice)).otherwise(F.col(OUTCOME))
+    )
+
+
+def verdicts(screened: DataFrame, *columns: Column | str, fail_on_reject: bool = False) -> DataFrame:
+    """The ``columns`` of every row with its ``outcome`` and the ``reason`` for a rejection, or else a failure."""
+    screened = failing_on_reject(screened) if fail_on_reject else screened
+    return screened.select(*columns, F.col(OUTCOME).alias("outcome"), F.col(REASON).alias("reason"))
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     """The rows that a load would store, without the screening columns."""
     return computed_once(screened).filter(outcome_of(screened) == LOADED).drop(*RESERVED_COLUMNS)

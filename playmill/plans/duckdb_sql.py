@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from playmill.functions.duckdb_sql import NOT_ADD_ON, band, cut, flag, number, readable, time
+from collections.abc import Callable
+
+from playmill.functions.duckdb_sql import NOT_ADD_ON, band, cut, flag, number, readable, text, time, whole
 
 RETAINED_GAMES = f"SELECT * FROM games WHERE {NOT_ADD_ON}"
 
@@ -120,6 +122,40 @@ def core_reviews(reviews: str) -> str:
     """
 
 
+def typed_games(integer: Callable[[str, str], str], released: str, decoded: Callable[[str], str] = str) -> str:
+    return f"""
+    SELECT line_no, {integer("r.app_id", "BIGINT")} AS app_id, {decoded(text("r.title"))} AS title,
+           {released} AS date_release,
+           {flag("r.win")} AS win, {flag("r.mac")} AS mac, {flag("r.linux")} AS linux,
+           {decoded(text("r.rating"))} AS rating, {integer("r.positive_ratio", "BIGINT")} AS positive_ratio,
+           {integer("r.user_reviews", "BIGINT")} AS user_reviews, {number("r.price_final")} AS price_final,
+           {number("r.price_original")} AS price_original, {number("r.discount")} AS discount,
+           {flag("r.steam_deck")} AS steam_deck
+    FROM raw_games r
+    """
+
+
+def layers(games: str, reviews: str, metadata: str = FIRST_TAG_LISTS) -> str:
+    return f"""
+    WITH staged_games AS MATERIALIZED ({games}), staged_reviews AS MATERIALIZED ({reviews}),
+    staged_metadata AS MATERIALIZED ({metadata}),
+    core_games AS ({core_games("FROM staged_games")}),
+    core_reviews AS ({core_reviews("FROM staged_reviews")}),
+    hours_mart AS ({hours_mart("FROM staged_games", "FROM staged_reviews")}),
+    price_mart AS ({price_mart("FROM core_games", "FROM core_reviews")}),
+    tags_mart AS ({tags_mart("FROM staged_metadata", "FROM core_reviews")})
+    """
+
+
+OVERVIEW = f"""
+SELECT 'price' AS mart, price_category AS group_key, game_count, total_reviews_count, positive_reviews_count,
+       NULL::DOUBLE AS value
+FROM price_mart
+UNION ALL SELECT 'hours', positive_ratio::VARCHAR, NULL, NULL, NULL, avg_hours FROM hours_mart
+UNION ALL SELECT 'tags', tag, game_count, NULL, NULL, avg_hours FROM tags_mart
+UNION ALL SELECT 'correlation', NULL, NULL, NULL, NULL, spearman_corr FROM ({coefficient("FROM hours_mart")})
+"""
+
 HOURS_BY_RATING = hours_mart(RETAINED_GAMES, "FROM recommendations")
 
 PRICE_REVIEW_SUMMARY = price_mart(RETAINED_GAMES, "FROM recommendations")
@@ -167,3 +203,24 @@ FROM (
 """
 
 HOURS_BY_RATING_AFTER_DELIVERY = hours_mart(RETAINED_GAMES, f"FROM recommendations UNION ALL {ACCEPTED_REVIEWS}")
+
+MERGED_GAMES = f"""
+WITH latest AS (
+    SELECT DISTINCT ON (app_id) * FROM ({typed_games(whole, text("r.date_release"))})
+    WHERE app_id IS NOT NULL AND ({NOT_ADD_ON}) ORDER BY app_id, line_no DESC
+)
+SELECT * FROM ({RETAINED_GAMES}) ANTI JOIN latest USING (app_id)
+UNION ALL SELECT * EXCLUDE (line_no) FROM latest
+"""
+
+MARTS_AFTER_MERGE = layers(MERGED_GAMES, MERGED_REVIEWS, METADATA_WITH_NEW_GAMES) + OVERVIEW
+
+
+def marts_until(month: str) -> str:
+    """One snapshot of the marts' history, for the first day of its month."""
+    reviews = f"FROM recommendations WHERE date_trunc('month', date) <= DATE '{month}'"
+    return f"""
+    WITH hours_mart AS ({hours_mart(RETAINED_GAMES, reviews)}), price_mart AS ({price_mart(RETAINED_GAMES, reviews)}),
+    tags_mart AS ({tags_mart("FROM games_metadata", reviews)})
+    SELECT DATE '{month}' AS snapshot_month, * FROM ({OVERVIEW})
+    """

@@ -1,34 +1,37 @@
-"""Applying a delivery to stored tables instead of rebuilding them. Applying one twice changes nothing."""
+"""Applying a delivery to the staging tables instead of replacing them. Applying one twice changes nothing.
+
+Staging is the only store: rebuilds, reports and later merges all see what was applied here.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.functions.temporal import month_start
+from playmill.operators.conversion import convert_leniently
 from playmill.operators.dedupe import first_by_key, last_by_key
-from playmill.operators.merge import insert_new_keys, replace_keys
+from playmill.operators.merge import MergeReport, insert_new_keys, upsert
+from playmill.operators.screening import LOAD_ID
 from playmill.operators.skew import lookup_join
 from playmill.plans.marts import HOURS_MART, HOURS_TOTALS, hours_mart
-from playmill.plans.staging import first_tag_lists, screen_reviews
-from playmill.schemas import CORE, MART, STAGING, STATE
-from playmill.sources.scratch import materialize, materialize_measuring
-from playmill.sources.tables import LoadReport, PartitionedTable
+from playmill.plans.refresh import rebuild, require_staging
+from playmill.plans.staging import first_tag_lists, screen_games, screen_reviews, screen_users
+from playmill.schemas import MART, STAGING, STATE
+from playmill.session import run_together
+from playmill.sources.delivery import Delivery
+from playmill.sources.scratch import materialize
+from playmill.sources.tables import LoadReport, Table
 from playmill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class MergeReport:
-    """How many review ids of a delivery were new, and how many took the place of stored rows."""
-
-    inserted: int
-    replaced: int
+# Games and accounts are filed by the hash of their id, in this many loads.
+_ID_BUCKETS = 8
 
 
 def add_tag_lists(warehouse: Warehouse, lines: DataFrame, *, delivery_id: str | None = None) -> LoadReport:
@@ -40,66 +43,108 @@ def add_tag_lists(warehouse: Warehouse, lines: DataFrame, *, delivery_id: str |
     return insert_new_keys(metadata, first_tag_lists(lines), "app_id", quarantine_id=delivery_id)
 
 
-def receive_reviews(warehouse: Warehouse, records: DataFrame, delivery_id: str) -> DataFrame:
-    """Type a delivery of review records, quarantine the bad ones and return the others with their ``position``."""
-    deliveries = warehouse.table(STAGING, "review_deliveries")
-    deliveries.append(screen_reviews(records, "position"), load_id=delivery_id)
+def _receive(warehouse: Warehouse, name: str, screened: DataFrame, delivery_id: str) -> DataFrame:
+    deliveries = warehouse.table(STAGING, f"{name}_deliveries")
+    deliveries.append(screened, load_id=delivery_id)
     return deliveries.read_load(delivery_id)
 
 
-def review_store(warehouse: Warehouse) -> PartitionedTable:
-    """The table of all reviews, with one folder per ``review_month``."""
-    return warehouse.partitioned_table(CORE, "reviews_by_month", "review_month")
+def receive_reviews(
+    warehouse: Warehouse, records: DataFrame, delivery_id: str, date_format: str | None = None
+) -> DataFrame:
+    """Type a delivery of review records, quarantine the bad ones and return the others with their ``position``."""
+    return _receive(warehouse, "review", screen_reviews(records, "position", date_format=date_format), delivery_id)
+
 
+def review_store(warehouse: Warehouse) -> Table:
+    """The staged reviews. Merges file them in one load per month."""
+    return warehouse.table(STAGING, "recommendations")
 
-def _with_month(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumn("review_month", month_start("date"))
+
+def _month_load() -> Column:
+    return F.concat(
+        F.lit("month-"), F.coalesce(F.replace(month_start("date").cast("string"), F.lit("+")), F.lit("none"))
+    )
 
 
 def create_review_store(warehouse: Warehouse, reviews: DataFrame) -> None:
-    """Start the review store afresh from typed reviews."""
-    review_store(warehouse).replace(_with_month(reviews))
+    """Stage typed reviews by month in a warehouse that has none yet."""
+    review_store(warehouse).add_to_loads(reviews.withColumn(LOAD_ID, _month_load()))
 
 
-def merge_reviews(warehouse: Warehouse, delivery: DataFrame) -> MergeReport:
-    """Make each review id's last delivered record the only stored row with that id.
+def _forget_hours_totals(warehouse: Warehouse) -> None:
+    """Have the next update of the hours mart count the staged reviews afresh, since they are about to change."""
+    warehouse.table(STATE, HOURS_TOTALS).clear()
 
-    The store's id column is scanned to find the months that hold old versions. Only those months, and the
-    months of the new rows, are rewritten.
-    """
-    store = review_store(warehouse)
-    store.finish_pending()
-    latest = _with_month(last_by_key(delivery, "review_id", "position"))
-    latest, incoming = materialize_measuring(latest, ids=F.count("*"), months=store.partition_set())
-    stored = store.read().select("review_id", "review_month")
-    outdated = materialize(lookup_join(stored, latest.select("review_id"), "review_id", "left_semi").distinct())
-    replaced, old_months = outdated.agg(F.count_distinct("review_id"), store.partition_set()).first()
-    # Few delivered ids are stored already. Whole rows meet only those, which spares most merges a shuffle.
-    months = {month for (month,) in [*old_months, *incoming["months"]]}
-    replace_keys(store, outdated.select("review_id"), latest, months)
-    report = MergeReport(inserted=incoming["ids"] - replaced, replaced=replaced)
-    logger.info("Merged reviews: %d inserted, %d replaced", report.inserted, report.replaced)
+
+def _merge(table: Table, delivery: DataFrame, key: str, filed_under: Column) -> MergeReport:
+    table.finish_pending()
+    latest, stored = last_by_key(delivery.dropna(subset=key), key, "position"), table.read()
+    # A table that was loaded strictly, cleaned or by inference has types of its own.
+    latest = latest if latest.dtypes == stored.dtypes else convert_leniently(latest, stored.schema)
+    report = upsert(table, latest, key, filed_under)
+    logger.info("Merged %s: %d inserted, %d replaced", table.name, report.inserted, report.replaced)
     return report
 
 
+def merge_reviews(warehouse: Warehouse, delivery: DataFrame) -> MergeReport:
+    """Make each review id's last delivered record the only staged row with that id."""
+    _forget_hours_totals(warehouse)
+    return _merge(review_store(warehouse), delivery, "review_id", _month_load())
+
+
 def append_unseen_reviews(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     """File the first delivered record of each unknown review id under its own month; return the rows added."""
+    _forget_hours_totals(warehouse)
     store = review_store(warehouse)
     store.finish_pending()
     firsts = materialize(first_by_key(delivery, "review_id", "position"))
     # Narrowing the stored ids to the delivered ones first spares shuffling the whole store for a small delivery.
     seen = lookup_join(store.read().select("review_id"), firsts.select("review_id"), "review_id", "left_semi")
-    added = materialize(_with_month(firsts.join(seen.distinct(), "review_id", "left_anti")))
-    store.append(added)
+    added = materialize(firsts.join(seen.distinct(), "review_id", "left_anti").select(firsts.columns))
+    store.add_to_loads(added.withColumn(LOAD_ID, _month_load()))
     return added
 
 
 def monthly_counts(warehouse: Warehouse, added: DataFrame) -> DataFrame:
     """Per month of the store, its ``review_count`` and the ``added_count`` of those that just came in."""
-    stored = review_store(warehouse).read().groupBy("review_month").agg(F.count("*").alias("review_count"))
-    new = added.groupBy(F.col("review_month").alias("added_month")).agg(F.count("*").alias("added_count"))
-    joined = stored.join(new, F.col("review_month").eqNullSafe(F.col("added_month")), "left")
-    return joined.drop("added_month").fillna({"added_count": 0})
+    dates = review_store(warehouse).read().select("date", F.lit(False).alias("is_added"))
+    months = dates.union(added.select("date", F.lit(True))).groupBy(month_start("date").alias("review_month"))
+    return months.agg(F.count_if(~F.col("is_added")).alias("review_count"), F.count_if("is_added").alias("added_count"))
+
+
+def merge_delivery(
+    warehouse: Warehouse, delivery: Delivery, delivery_id: str, date_format: str | None = None
+) -> dict[str, MergeReport]:
+    """Merge a whole delivery into staging, then bring core, the marts and the coefficient up to date.
+
+    The last record of each game, account and review replaces all stored rows of its id. Records without an id
+    are ignored, add-ons are left out, and known games keep their tag lists. Rejected records go to the quarantines
+    of the ``*_deliveries`` tables and of the metadata. After a stop, call it again with the same id.
+    """
+    require_staging(warehouse)
+
+    def by_id(name: str, key: str, screened: DataFrame) -> MergeReport:
+        bucket = F.concat(F.lit("ids-"), F.pmod(F.hash(key), F.lit(_ID_BUCKETS)).cast("string"))
+        return _merge(
+            warehouse.table(STAGING, f"{name}s"), _receive(warehouse, name, screened, delivery_id), key, bucket
+        )
+
+    def reviews() -> MergeReport:
+        return merge_reviews(warehouse, receive_reviews(warehouse, delivery.reviews, delivery_id, date_format))
+
+    def tag_lists() -> MergeReport:
+        return MergeReport(add_tag_lists(warehouse, delivery.metadata, delivery_id=delivery_id).rows_loaded, 0)
+
+    merges = {
+        "games": partial(by_id, "game", "app_id", screen_games(delivery.games, "position", date_format=date_format)),
+        "users": partial(by_id, "user", "user_id", screen_users(delivery.users, "position")),
+        "recommendations": reviews,
+        "metadata": tag_lists,
+    }
+    reports = run_together(warehouse.spark, merges)
+    rebuild(warehouse)
+    return reports
 
 
 def update_hours_mart(warehouse: Warehouse, games: DataFrame, deliveries: Mapping[str, DataFrame]) -> LoadReport:
@@ -116,3 +161,18 @@ def update_hours_mart(warehouse: Warehouse, games: DataFrame, deliveries: Mappin
     mean = F.try_divide(F.sum("hours_sum"), F.sum("hours_count"))
     playtime = totals.read().groupBy("app_id").agg(mean.alias("avg_hours"))
     return warehouse.table(MART, HOURS_MART).replace(hours_mart(games, playtime))
+
+
+def append_to_hours_mart(warehouse: Warehouse, reviews: DataFrame, delivery_id: str) -> LoadReport:
+    """Append typed reviews to staging, where rebuilds keep them, and count them into the hours mart at once.
+
+    The reviews that are already staged are read only for the first delivery after a rebuild or a merge.
+    """
+    store, load_id = review_store(warehouse), f"delivery-{delivery_id}"
+    store.finish_pending()
+    staged = store.read()
+    new = {} if store.has_load(load_id) else {load_id: reviews}
+    report = update_hours_mart(warehouse, warehouse.table(STAGING, "games").read(), {"staged": staged, **new})
+    if new:
+        store.append(reviews.select(staged.columns), load_id=load_id)
+    return report

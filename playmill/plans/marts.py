@@ -8,6 +8,7 @@ hours mart, is left out of the price mart, and is counted but not averaged in th
 from __future__ import annotations
 
 import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,10 +102,22 @@ def tags_mart(metadata: DataFrame, playtime: DataFrame) -> DataFrame:
     )
 
 
-def rating_correlation(hours: DataFrame) -> DataFrame:
-    """One row with ``n`` and ``spearman_corr`` between approval and playtime, over the rows of the hours mart."""
-    comparable = hours.select("positive_ratio", comparable_mean("avg_hours").alias("avg_hours"))
-    return spearman(comparable, "positive_ratio", "avg_hours").select("n", "spearman_corr")
+def rating_correlation(hours: DataFrame, *keys: str) -> DataFrame:
+    """``n`` and ``spearman_corr`` between approval and playtime over the rows of the hours mart, one row per keys."""
+    comparable = hours.select(*keys, "positive_ratio", comparable_mean("avg_hours").alias("avg_hours"))
+    return spearman(comparable, "positive_ratio", "avg_hours", keys).select(*keys, "n", "spearman_corr")
+
+
+def overview(hours: DataFrame, price: DataFrame, tags: DataFrame, correlation: DataFrame, *keys: str) -> DataFrame:
+    """The rows of all marts and the coefficient in one table; columns that don't apply to a mart are null."""
+    counts = ["game_count", "total_reviews_count", "positive_reviews_count"]
+    parts = [
+        price.selectExpr(*keys, "'price' AS mart", "price_category AS group_key", *counts),
+        hours.selectExpr(*keys, "'hours' AS mart", "string(positive_ratio) AS group_key", "avg_hours AS value"),
+        tags.selectExpr(*keys, "'tags' AS mart", "tag AS group_key", "game_count", "avg_hours AS value"),
+        correlation.selectExpr(*keys, "'correlation' AS mart", "spearman_corr AS value"),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def publish_hours_view(reviews: Table) -> str:

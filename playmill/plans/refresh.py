@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmill.errors import MissingTableError
+from playmill.errors import MissingTableError, PlaymillError
 from playmill.plans import core, marts, staging
 from playmill.plans.journal import Journal
 from playmill.schemas import CORE, MART, STAGING
@@ -43,26 +43,29 @@ class RefreshOptions:
         filter_reviews: stage only the reviews of staged games.
         fail_on_reject: stop at the first rejected record instead of quarantining it.
         encoding: the character set of the CSV files.
+        date_format: how the files spell dates, as a Spark pattern; ISO by default.
     """
 
     clean: bool = False
     filter_reviews: bool = False
     fail_on_reject: bool = False
     encoding: str = LATIN_1
+    date_format: str | None = None
 
 
 def _staging_phases(warehouse: Warehouse, sources: Mapping[str, CheckedInput], options: RefreshOptions) -> list[Phase]:
-    csv = {"encoding": options.encoding, "clean": options.clean}
     strict = {"fail_on_reject": options.fail_on_reject}
+    csv = {"encoding": options.encoding, "clean": options.clean, **strict}
+    dated = {**csv, "date_format": options.date_format}
 
     def load_reviews() -> LoadReport:
         of_games = staging.retained_game_ids(warehouse) if options.filter_reviews else None
-        return staging.load_reviews(warehouse, sources["recommendations"], of_games=of_games, **csv, **strict)
+        return staging.load_reviews(warehouse, sources["recommendations"], of_games=of_games, **dated)
 
     reviews = {"staging.recommendations": load_reviews}
     other_files = {
-        "staging.games": partial(staging.load_games, warehouse, sources["games"], **csv),
-        "staging.users": partial(staging.load_users, warehouse, sources["users"], **csv, **strict),
+        "staging.games": partial(staging.load_games, warehouse, sources["games"], **dated),
+        "staging.users": partial(staging.load_users, warehouse, sources["users"], **csv),
         "staging.metadata": partial(staging.load_metadata, warehouse, sources["metadata"], **strict),
     }
     return [other_files, reviews] if options.filter_reviews else [reviews | other_files]
@@ -94,9 +97,9 @@ def refresh(
 ) -> dict[str, LoadReport]:
     """Replace every table from the files in ``input_folder``, and return a report per ``layer.table``.
 
-    Nothing is written if a file is missing or empty. A step that fails is tried once more and then stops the
-    run; calling again with the same files and options skips the steps that had finished. ``before_step`` is
-    told of each attempt and may raise to call it off.
+    Nothing is written if a file is missing or empty. A step that fails is tried once more, unless the input is
+    at fault, and then stops the run; calling again with the same files and options skips the steps that had
+    finished. ``before_step`` is told of each attempt and may raise to call it off.
     """
     spark = warehouse.spark
     sources = check_delivery(spark, input_folder)
@@ -109,7 +112,7 @@ def refresh(
             before_step(name)
             journal.record(name, step())
         except Exception as error:
-            if not retries:
+            if not retries or isinstance(error, PlaymillError):
                 raise
             logger.warning("%s failed and is tried again: %s", name, error)
             run(name, step, retries - 1)
@@ -123,13 +126,21 @@ def refresh(
     return journal.finished
 
 
+def require_staging(warehouse: Warehouse) -> None:
+    """Complete any merge into staging that was stopped, and raise unless all four tables are there."""
+    tables = [warehouse.table(STAGING, name) for name in DELIVERED_FILES]
+    for table in tables:
+        table.finish_pending()
+    if absent := [table.name for table in tables if not table.exists()]:
+        raise MissingTableError(f"Staging lacks {', '.join(absent)} in {warehouse.root}")
+
+
 def rebuild(warehouse: Warehouse, *, fail_on_reject: bool = False) -> dict[str, LoadReport]:
     """Replace core, the marts and the coefficient from staging, as single loads and streams have left it.
 
     Nothing is written if a staging table is missing.
     """
-    if absent := [name for name in DELIVERED_FILES if not warehouse.table(STAGING, name).exists()]:
-        raise MissingTableError(f"Staging lacks {', '.join(absent)} in {warehouse.root}")
+    require_staging(warehouse)
     reports = {}
     for phase in _later_phases(warehouse, fail_on_reject):
         reports |= run_together(warehouse.spark, phase)
@@ -155,17 +166,6 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
 
 
 def mart_overview(warehouse: Warehouse) -> DataFrame:
-    """The rows of all marts and the coefficient in one table; columns that don't apply to a mart are null."""
-    value = F.col("avg_hours").alias("value")
-    price_counts = ["game_count", "total_reviews_count", "positive_reviews_count"]
-    parts = {
-        "price": (marts.PRICE_MART, [F.col("price_category").alias("group_key"), *price_counts]),
-        "hours": (marts.HOURS_MART, [F.col("positive_ratio").cast("string").alias("group_key"), value]),
-        "tags": (marts.TAGS_MART, [F.col("tag").alias("group_key"), "game_count", value]),
-        "correlation": (marts.CORRELATION, [F.col("spearman_corr").alias("value")]),
-    }
-    tables = (
-        warehouse.table(MART, name).read().select(F.lit(label).alias("mart"), *columns)
-        for label, (name, columns) in parts.items()
-    )
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    """The stored rows of all marts and the coefficient in one table."""
+    names = (marts.HOURS_MART, marts.PRICE_MART, marts.TAGS_MART, marts.CORRELATION)
+    return marts.overview(*(warehouse.table(MART, name).read() for name in names))

@@ -1,19 +1,22 @@
 """Loading delivered files into the staging layer.
 
-Every loader takes a file, folder or pattern, fails if it is missing or empty, and replaces one staging
-table in a single pass over the input. Rejected records go to the table's quarantine; with
-``fail_on_reject`` the first one stops the load and the old table stays.
+Every loader takes a file, folder or pattern, fails if it is missing or empty, and replaces one staging table.
+Rejected records go to the table's quarantine. With ``fail_on_reject`` one of them stops the load instead, the
+old table stays, and the error points out the earliest. The lenient loaders reject no record, only a line that
+is none because its quote is never closed. Dates are ISO unless a ``date_format`` is given.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from playmill.errors import ColumnMismatchError
-from playmill.functions.fields import DIGITS, has_format, parse_integer
+from playmill.errors import ColumnMismatchError, RejectedRecordError
+from playmill.functions.fields import DIGITS, has_format, parse_integer, parse_time
 from playmill.functions.json_objects import member, string_list
 from playmill.functions.text import is_add_on
 from playmill.operators import screening
@@ -24,25 +27,79 @@ from playmill.operators.conversion import (
     convert_leniently,
     convert_strictly,
     infer_schema,
+    malformed_text,
+    screen_leniently,
 )
 from playmill.operators.dedupe import load_first_by_key
 from playmill.operators.skew import lookup_join
 from playmill.plans.per_game import game_ids
 from playmill.schemas import DATED_GAMES, GAMES, MALFORMED, REVIEWS, STAGING, USERS
 from playmill.session import run_together
-from playmill.sources.csv_files import LATIN_1, read_inferred, read_records
-from playmill.sources.inputs import Input, check_inputs
+from playmill.sources.csv_files import LATIN_1, load_records, read_records
+from playmill.sources.inputs import Input, check_input, check_inputs
 from playmill.sources.json_lines import NOT_AN_OBJECT, profile_fields, read_lines, screen_objects, with_members
 from playmill.sources.scratch import materialize
 from playmill.sources.tables import LoadReport, Table
 from playmill.sources.warehouse import Warehouse
 
+# Screens records, and passes along the columns that are named after them.
+Screen = Callable[..., DataFrame]
 
-def load_games(warehouse: Warehouse, source: Input, *, encoding: str = LATIN_1, clean: bool = False) -> LoadReport:
+
+def _first_rejection(source: Input, screened: DataFrame) -> RejectedRecordError:
+    """The error for the earliest rejected one of all the records of an input, which carry their ``position``."""
+    verdicts = materialize(screened.select("position", screening.REASON, screening.RECORD))
+    rejected = F.when(F.isnotnull(screening.REASON), F.struct("position", screening.REASON, screening.RECORD))
+    position, reason, record = verdicts.agg(F.min(rejected)).first()[0]
+    limit = F.struct(*(F.lit(value).alias(name) for name, value in position.asDict().items()))
+    number = verdicts.filter(F.col("position") <= limit.cast(verdicts.schema["position"].dataType)).count()
+    return RejectedRecordError(f"Record {number} of {source} is rejected, {reason}: {record}", number)
+
+
+def _load_csv(
+    table: Table, source: Input, schema: StructType, screen: Screen, encoding: str, fail_on_reject: bool
+) -> LoadReport:
+    def replace(records: DataFrame) -> LoadReport:
+        return table.replace(screen(records), fail_on_reject=fail_on_reject)
+
+    source = check_input(table.spark, source)
+    try:
+        return load_records(table.spark, source, schema.names, replace, encoding=encoding)
+    except RejectedRecordError as error:
+        in_order = read_records(table.spark, source, schema.names, encoding=encoding, in_order=True)
+        raise _first_rejection(source, screen(in_order, "position")) from error
+
+
+def screen_games(records: DataFrame, *carry: str, date_format: str | None = None) -> DataFrame:
+    """Type game records leniently and filter out the add-ons. Dates in the given format are respelled as ISO.
+
+    Where the title couldn't be placed, the whole record is searched for the marks of an add-on.
+    """
+    if date_format:
+        respelled = parse_time("date_release", date_format).cast("string")
+        records = records.withColumn("date_release", F.coalesce(respelled, "date_release"))
+    named = F.coalesce("title", malformed_text(records)).alias("named")
+    return screening.leave_out(
+        screen_leniently(records, GAMES, carry=[*carry, named]), is_add_on("named")
+    ).drop("named")
+
+
+def load_games(
+    warehouse: Warehouse,
+    source: Input,
+    *,
+    encoding: str = LATIN_1,
+    date_format: str | None = None,
+    clean: bool = False,
+    fail_on_reject: bool = False,
+) -> LoadReport:
     """Stage the games that are not add-ons. Bad fields become null, unless ``clean`` drops their records."""
-    records = read_records(warehouse.spark, source, GAMES.names, encoding=encoding)
-    games = screen_by_cleaning(records, DATED_GAMES) if clean else convert_leniently(records, GAMES)
-    return warehouse.table(STAGING, "games").replace(screening.leave_out(games, is_add_on("title")))
+
+    def cleaned(records: DataFrame) -> DataFrame:
+        return screening.leave_out(screen_by_cleaning(records, DATED_GAMES, date_format), is_add_on("title"))
+
+    screen = cleaned if clean else partial(screen_games, date_format=date_format)
+    return _load_csv(warehouse.table(STAGING, "games"), source, GAMES, screen, encoding, fail_on_reject)
 
 
 def retained_game_ids(warehouse: Warehouse) -> DataFrame:
@@ -51,32 +108,50 @@ def retained_game_ids(warehouse: Warehouse) -> DataFrame:
 
 
 def load_games_strictly(
-    warehouse: Warehouse, source: Input, *, encoding: str = LATIN_1, fail_on_reject: bool = False
+    warehouse: Warehouse,
+    source: Input,
+    *,
+    encoding: str = LATIN_1,
+    date_format: str | None = None,
+    fail_on_reject: bool = False,
 ) -> LoadReport:
     """Stage all games, add-ons too, rejecting those with a bad id, count, price or release date."""
-    records = read_records(warehouse.spark, source, GAMES.names, encoding=encoding)
-    games = convert_strictly(records, DATED_GAMES)
-    return warehouse.table(STAGING, "games").replace(games, fail_on_reject=fail_on_reject)
+
+    def screen(records: DataFrame, *carry: str) -> DataFrame:
+        return convert_strictly(records, DATED_GAMES, carry=carry, date_format=date_format)
+
+    return _load_csv(warehouse.table(STAGING, "games"), source, GAMES, screen, encoding, fail_on_reject)
+
+
+def screen_users(records: DataFrame, *carry: str) -> DataFrame:
+    """Type account records as three integers, rejecting those that lack one."""
+    return convert_strictly(records, USERS, carry=carry)
 
 
 def load_users(
     warehouse: Warehouse, source: Input, *, encoding: str = LATIN_1, clean: bool = False, fail_on_reject: bool = False
 ) -> LoadReport:
-    """Stage accounts as three integers, rejecting records that lack one."""
-    records = read_records(warehouse.spark, source, USERS.names, encoding=encoding)
-    users = screen_by_cleaning(records, USERS) if clean else convert_strictly(records, USERS)
-    return warehouse.table(STAGING, "users").replace(users, fail_on_reject=fail_on_reject)
+    """Stage accounts as ``screen_users`` types them."""
+    screen = partial(screen_by_cleaning, schema=USERS) if clean else screen_users
+    return _load_csv(warehouse.table(STAGING, "users"), source, USERS, screen, encoding, fail_on_reject)
 
 
-def load_users_inferred(warehouse: Warehouse, source: Input, *, encoding: str = LATIN_1) -> LoadReport:
+def load_users_inferred(
+    warehouse: Warehouse, source: Input, *, encoding: str = LATIN_1, fail_on_reject: bool = False
+) -> LoadReport:
     """Stage every account record, with each column stored as integer, float or text, whichever fits all of it."""
-    users = read_inferred(warehouse.spark, source, encoding=encoding, types=NUMBER_TYPES)
-    return warehouse.table(STAGING, "users").replace(users)
+    infer = partial(infer_schema, candidates=NUMBER_TYPES, keep_digits=False)
+    schema = load_records(warehouse.spark, source, None, infer, encoding=encoding)
+
+    def screen(records: DataFrame, *carry: str) -> DataFrame:
+        return screen_leniently(records, schema, carry=carry)
 
+    return _load_csv(warehouse.table(STAGING, "users"), source, schema, screen, encoding, fail_on_reject)
 
-def screen_reviews(records: DataFrame, *carry: str) -> DataFrame:
+
+def screen_reviews(records: DataFrame, *carry: str, date_format: str | None = None) -> DataFrame:
     """Type review records, rejecting those with a bad id, vote count or playtime. A bad date only becomes null."""
-    return convert_strictly(records, REVIEWS, lenient=["date"], carry=carry)
+    return convert_strictly(records, REVIEWS, lenient=["date"], carry=carry, date_format=date_format)
 
 
 def _only_of_games(reviews: DataFrame, ids: DataFrame, records: DataFrame) -> DataFrame:
@@ -91,35 +166,63 @@ def load_reviews(
     source: Input,
     *,
     encoding: str = LATIN_1,
+    date_format: str | None = None,
     clean: bool = False,
     of_games: DataFrame | None = None,
     fail_on_reject: bool = False,
 ) -> LoadReport:
     """Stage reviews as ``screen_reviews`` types them; if ``of_games`` is given, only those with one of its ids."""
-    records = read_records(warehouse.spark, source, REVIEWS.names, encoding=encoding)
-    reviews = screen_by_cleaning(records, REVIEWS) if clean else screen_reviews(records)
-    if of_games is not None:
-        reviews = _only_of_games(reviews, of_games, records)
-    return warehouse.table(STAGING, "recommendations").replace(reviews, fail_on_reject=fail_on_reject)
+
+    def screen(records: DataFrame, *carry: str) -> DataFrame:
+        if clean:
+            reviews = screen_by_cleaning(records, REVIEWS, date_format)
+        else:
+            reviews = screen_reviews(records, *carry, date_format=date_format)
+        return reviews if of_games is None else _only_of_games(reviews, of_games, records)
+
+    return _load_csv(warehouse.table(STAGING, "recommendations"), source, REVIEWS, screen, encoding, fail_on_reject)
 
 
 def load_reviews_of_games(
-    warehouse: Warehouse, source: Input, of_games: DataFrame | None = None, *, encoding: str = LATIN_1
+    warehouse: Warehouse,
+    source: Input,
+    of_games: DataFrame | None = None,
+    *,
+    encoding: str = LATIN_1,
+    date_format: str | None = None,
+    fail_on_reject: bool = False,
 ) -> LoadReport:
-    """Stage every review of the given games, or else the staged ones. Nothing is rejected: bad fields become null."""
-    of_games = retained_game_ids(warehouse) if of_games is None else of_games
-    records = read_records(warehouse.spark, source, REVIEWS.names, encoding=encoding)
-    reviews = _only_of_games(convert_leniently(records, REVIEWS), of_games, records)
-    return warehouse.table(STAGING, "recommendations").replace(reviews)
+    """Stage every review of the given games, or else the staged ones. Bad fields become null."""
+    ids = retained_game_ids(warehouse) if of_games is None else of_games
+
+    def screen(records: DataFrame, *carry: str) -> DataFrame:
+        return _only_of_games(screen_leniently(records, REVIEWS, carry=carry, date_format=date_format), ids, records)
+
+    return _load_csv(warehouse.table(STAGING, "recommendations"), source, REVIEWS, screen, encoding, fail_on_reject)
 
 
 def load_csv_delivery(
-    warehouse: Warehouse, *, games: Input, users: Input, reviews: Input, encoding: str = LATIN_1
+    warehouse: Warehouse,
+    *,
+    games: Input,
+    users: Input,
+    reviews: Input,
+    encoding: str = LATIN_1,
+    date_format: str | None = None,
+    fail_on_reject: bool = False,
 ) -> dict[str, LoadReport]:
-    """Check the three CSV inputs, then stage them side by side. Returns a report per table."""
+    """Check the three CSV inputs, then stage them side by side. Returns a report per table.
+
+    A load that stops at a bad record doesn't hold up the other two.
+    """
     sources = check_inputs(warehouse.spark, {"games": games, "users": users, "recommendations": reviews})
-    loaders = {"games": load_games, "users": load_users, "recommendations": load_reviews}
-    loads = {table: partial(load, warehouse, sources[table], encoding=encoding) for table, load in loaders.items()}
+    loaders = {
+        "games": partial(load_games, date_format=date_format),
+        "users": load_users,
+        "recommendations": partial(load_reviews, date_format=date_format),
+    }
+    options = {"encoding": encoding, "fail_on_reject": fail_on_reject}
+    loads = {table: partial(load, warehouse, sources[table], **options) for table, load in loaders.items()}
     return run_together(warehouse.spark, loads)
 
 
@@ -160,21 +263,27 @@ def first_tag_lists(lines: DataFrame) -> DataFrame:
 
 def load_metadata(warehouse: Warehouse, source: Input, *, fail_on_reject: bool = False) -> LoadReport:
     """Stage one tag list per game from JSON lines. Several files count in the order of their names."""
-    tag_lists = first_tag_lists(read_lines(warehouse.spark, source))
-    return warehouse.table(STAGING, "metadata").replace(tag_lists, fail_on_reject=fail_on_reject)
+    lines = read_lines(warehouse.spark, source)
+    try:
+        return warehouse.table(STAGING, "metadata").replace(first_tag_lists(lines), fail_on_reject=fail_on_reject)
+    except RejectedRecordError as error:
+        raise _first_rejection(source, screen_tag_lists(lines)) from error
 
 
 def append_csv(table: Table, source: Input, *, encoding: str = LATIN_1) -> LoadReport:
     """Append any headed CSV input to a table; no key is checked, so a second load doubles the rows.
 
-    The first load infers the column types. If a later field doesn't fit them, nothing is appended and
-    ``RejectedRecordError`` is raised.
+    Unnamed and repeated columns get names of their own. The first load infers types in which no value loses
+    digits. If a later field doesn't fit them, nothing is appended and ``RejectedRecordError`` is raised.
     """
-    records = read_records(table.spark, source, encoding=encoding)
-    schema = table.read().schema if table.exists() else infer_schema(records)
-    if mismatched := {*schema.names, MALFORMED} ^ set(records.columns):
-        raise ColumnMismatchError(f"The file and {table.layer}.{table.name} differ in {sorted(mismatched)}")
-    return table.append(convert_for_insert(records, schema), fail_on_reject=True)
+
+    def append(records: DataFrame) -> LoadReport:
+        schema = table.read().schema if table.exists() else infer_schema(records)
+        if mismatched := {*schema.names, MALFORMED} ^ set(records.columns):
+            raise ColumnMismatchError(f"The file and {table.layer}.{table.name} differ in {sorted(mismatched)}")
+        return table.append(convert_for_insert(records, schema), fail_on_reject=True)
+
+    return load_records(table.spark, source, None, append, encoding=encoding)
 
 
 def load_json_table(table: Table, source: Input, *, fail_on_reject: bool = False) -> tuple[LoadReport, DataFrame]:
@@ -185,4 +294,4 @@ def load_json_table(table: Table, source: Input, *, fail_on_reject: bool = False
     lines = read_lines(table.spark, source)
     profile = materialize(profile_fields(lines))
     report = table.replace(screen_objects(lines, profile), fail_on_reject=fail_on_reject)
-    return report, profile.drop("is_oversized")
+    return report, profile.drop("needs_text", "shape")

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import fields
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmill.errors import RejectedRecordError
 from playmill.functions.fields import quoted
-from playmill.session import local_table
-from playmill.sources.tables import LoadReport
+from playmill.functions.temporal import calendar_day
+from playmill.plans import staging
+from playmill.schemas import STAGING
+from playmill.session import local_table, run_together
+from playmill.sources.delivery import check_delivery
+from playmill.sources.inputs import Input
+from playmill.sources.tables import LoadReport, Table
+from playmill.sources.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
 
 _PLAIN_TYPE_NAMES = {"bigint": "integer", "double": "float", "string": "text"}
 
@@ -33,3 +44,56 @@ def describe_columns(table: DataFrame) -> DataFrame:
         for name, data_type in table.dtypes
     )
     return table.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
+
+
+def count_values(table: DataFrame) -> DataFrame:
+    """Per column, in order, the table's rows and the column's nulls and different other values."""
+    counts = (
+        F.struct(
+            F.lit(position).alias("column_position"),
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(quoted(name))).alias("null_count"),
+            F.count_distinct(quoted(name)).alias("distinct_count"),
+        )
+        for position, name in enumerate(table.columns)
+    )
+    return table.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+
+
+def rows_per_day(table: Table, column: str) -> DataFrame:
+    """How many stored rows fall on each day, undated ones too. Days and months that were swapped show here."""
+    days = table.read().groupBy(F.lit(table.name).alias("table_name"), calendar_day(column).alias("stored_day"))
+    return days.agg(F.count("*").alias("row_count"))
+
+
+def load_or_stop(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Load each file of a delivery all or nothing, whatever becomes of the others.
+
+    Per ``table_name``: the ``status``, the number of the ``first_bad_record`` if it was stopped, and ``rows_stored``.
+    """
+    loaders = {
+        "games": staging.load_games,
+        "users": staging.load_users,
+        "recommendations": staging.load_reviews,
+        "metadata": staging.load_metadata,
+    }
+
+    def attempt(name: str, source: Input) -> DataFrame:
+        first_bad_record = None
+        try:
+            loaders[name](warehouse, source, fail_on_reject=True)
+        except RejectedRecordError as error:
+            logger.warning("%s", error)
+            first_bad_record = error.record_number
+        return warehouse.table(STAGING, name).read().agg(
+            F.lit(name).alias("table_name"),
+            F.lit("stopped" if first_bad_record else "loaded").alias("status"),
+            F.lit(first_bad_record).cast("bigint").alias("first_bad_record"),
+            F.count("*").alias("rows_stored"),
+        )
+
+    attempts = {
+        name: partial(attempt, name, source) for name, source in check_delivery(warehouse.spark, folder).items()
+    }
+    return reduce(DataFrame.union, run_together(warehouse.spark, attempts).values())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmill.operators.correlation import spearman
 from playmill.operators.ranking import with_average_rank
-from playmill.reports import accounts, estimates, games, playtime, prices, tags
+from playmill.reports import accounts, estimates, games, playtime, prices, significance, tags
 from playmill.schemas import STATE
 from playmill.sources.dataset import Dataset
 from playmill.sources.warehouse import Warehouse
@@ -79,6 +79,12 @@ def tag_monthly_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tags.tag_monthly_trend(data.metadata, data.reviews)
 
 
+def tag_playtime_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which tags go with longer or shorter playtime than chance explains, allowing for the number of tags tested."""
+    data = Dataset(spark, sf_dir)
+    return significance.tag_playtime_significance(data.metadata, data.reviews)
+
+
 def tag_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which tags go together, and how long the games with both are played."""
     data = Dataset(spark, sf_dir)

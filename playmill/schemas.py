@@ -29,8 +29,8 @@ QUARANTINE = "quarantine"
 
 MAX_TEXT_LENGTH = 255
 
-# An extra column of CSV records: the text of one that has more or fewer fields than the header, else null.
-MALFORMED = "malformed_record"
+# An extra column of CSV records: the text of one with an open quote or the wrong number of fields, else null.
+MALFORMED = "playmill_malformed"
 
 
 def _columns(**types: DataType) -> StructType:

@@ -1,77 +1,138 @@
-"""Headed CSV files as records of text fields, and headerless CSV exports for bulk loaders."""
+"""Headed CSV files as records of text fields, and headerless CSV exports for bulk loaders.
+
+The rules are the same at every size, in batches and in streams. Outside quotes LF, CRLF and CR each end a record,
+and lines of white space are skipped. Inside quotes they are text. A line whose quote is never properly closed is
+a malformed record by itself. Files are always divided between tasks, unless they are gzipped or in UTF-16 or 32.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import csv
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, TimestampNTZType
 
-from playmill.errors import ColumnMismatchError
-from playmill.functions.fields import quoted
+from playmill.errors import ColumnMismatchError, EmptyInputError
+from playmill.functions.fields import field_count, leaves_quote_open, quoted
 from playmill.functions.temporal import timestamp_text
 from playmill.operators.conversion import INFERRED_TYPES, convert_leniently, infer_schema
-from playmill.operators.screening import RESERVED_COLUMNS
+from playmill.operators.screening import RESERVED_COLUMNS, computed_once
 from playmill.schemas import MALFORMED, text_columns
-from playmill.session import shuffle_partitions
 from playmill.sources import files
-from playmill.sources.csv_lines import has_multiline_record, read_record_texts
-from playmill.sources.inputs import ORIGIN, CheckedInput, Input, check_input, with_position
+from playmill.sources.csv_lines import has_plain_line_ends, read_record_texts
+from playmill.sources.inputs import ORIGIN, Input, check_input, with_position
 
-LATIN_1 = "ISO-8859-1"
+Result = TypeVar("Result")
 
-# Files up to this size are read by one task each.
-SPLIT_ABOVE_BYTES = 32 * 1024**2
+LATIN_1 = "ISO-8859-1"
 
-# The same where records span lines, and about how many times the work it is to split such a file.
-WHOLE_FILE_BYTES = 512 * 1024**2
-MULTILINE_SPLIT_COST = 12
+# With Unicode's non-characters as its marks, Spark's CSV reader hands over whole lines. It still decodes them,
+# skips blank ones, and checks and drops the header of every file.
+_WHOLE_LINES = {"sep": "\uffff", "quote": "\ufffe", "escape": "\ufffe", "enforceSchema": "false"}
 
-# Quotes inside a field are doubled, and every file's header must match the column order that is read.
-_DIALECT = {"header": "true", "escape": '"', "enforceSchema": "false", "columnNameOfCorruptRecord": MALFORMED}
+# Quotes inside a field are doubled.
+_DIALECT = {"escape": '"', "multiLine": "true"}
 
 # A UTF-8 byte order mark, as UTF-8 and as Latin-1 decode it.
 _BYTE_ORDER_MARKS = ("\ufeff", "\xef\xbb\xbf")
 
+# An open quote among this many first lines saves a load the attempt to do without looking for them.
+_FIRST_LINES = 2000
+_OPEN_QUOTE_NOTICE = "A line leaves a quote open, so the input is read again with its lines joined"
 
-def _is_worth_splitting(source: CheckedInput, encoding: str) -> bool:
-    """Whether a file is large, and in an encoding whose line ends can be found without decoding it."""
-    return source.largest_file_bytes > SPLIT_ABOVE_BYTES and "\n".encode(encoding) == b"\n"
-
-
-def _holds_up_the_load(spark: SparkSession, source: CheckedInput) -> bool:
-    """Whether one task would need longer for the largest file than all tasks for splitting every file."""
-    shared_work = MULTILINE_SPLIT_COST * source.total_bytes / shuffle_partitions(spark)
-    return source.largest_file_bytes > max(WHOLE_FILE_BYTES, shared_work)
 
+def column_names(headings: Sequence[str]) -> list[str]:
+    """A name of its own for each heading, also where case is ignored.
 
-def _without_byte_order_mark(name: str) -> str:
-    for mark in _BYTE_ORDER_MARKS:
-        name = name.removeprefix(mark)
-    return name
-
-
-def _find_columns(path: str, header: Sequence[str], columns: Sequence[str] | None) -> dict[str, str]:
-    """Each wanted column with its name as the header writes it."""
-    written_as = {_without_byte_order_mark(name): name for name in header}
-    columns = list(columns or written_as)
-    if absent := [name for name in columns if name not in written_as]:
-        raise ColumnMismatchError(f"{path} has no column {', '.join(absent)}")
-    if reserved := [name for name in columns if name.lower() in (MALFORMED, *RESERVED_COLUMNS)]:
-        raise ColumnMismatchError(f"{path} uses the reserved column name {', '.join(reserved)}")
-    return {name: written_as[name] for name in columns}
-
-
-def _parse_record_texts(texts: DataFrame, schema: StructType, written_as: Mapping[str, str]) -> DataFrame:
-    """The ``fields`` and ``position`` of the records below the headers, all of which must have the same columns."""
-    fields = F.from_csv("text", schema.toDDL(), {**_DIALECT, "multiLine": "true"})
-    is_header = F.col("record") == 0
-    headings = F.array(*(fields[written] for written in written_as.values()))
-    mismatch = F.concat(F.lit("CSV header does not conform to the schema in "), "file_path")
-    checked = F.when(is_header, F.assert_true(headings == F.lit(list(written_as)), mismatch).isNotNull())
-    position = F.struct("file_path", F.lit(0).cast("bigint").alias("file_block_start"), F.col("record").alias("row"))
-    return texts.filter(checked.otherwise(True)).select(fields.alias("fields"), position.alias("position"))
+    An empty heading gives ``Unnamed: i``, by its place from 0. A name that is taken gets ``.1``, ``.2`` and so on,
+    passing over what other headings say.
+    """
+    written, taken = {heading.lower() for heading in headings}, {MALFORMED, *RESERVED_COLUMNS}
+    names = []
+    for place, heading in enumerate(headings):
+        name = stem = heading or f"Unnamed: {place}"
+        copy = 0
+        while name.lower() in taken or (name != heading and name.lower() in written):
+            copy += 1
+            name = f"{stem}.{copy}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
+class _Reader:
+    """The records of one input, in two ways that agree wherever the first one gets through."""
+
+    def __init__(self, spark: SparkSession, source: Input, columns: Sequence[str] | None, encoding: str) -> None:
+        self._spark, self._source, self._columns, self._encoding = spark, check_input(spark, source), columns, encoding
+        self._first_line, self.shows_open_quote = None, True
+        if has_plain_line_ends(encoding):
+            first = self._scan("text", header=False).select("text", leaves_quote_open(F.col("text"))).take(_FIRST_LINES)
+            self.shows_open_quote = not first or any(is_open for _, is_open in first)
+            self._first_line = first[0][0] if first and not first[0][1] else None
+
+    def line_by_line(self) -> DataFrame:
+        """One scan, which fails at the first line that leaves a quote open."""
+        text = F.when(leaves_quote_open(F.col("text")), F.raise_error(_OPEN_QUOTE_NOTICE)).otherwise(F.col("text"))
+        return self._split(self._lines().withColumn("text", text), self._first_line, in_order=False)
+
+    def with_joined_lines(self, in_order: bool) -> DataFrame:
+        """A scan for open quotes, and more work for the files that have one."""
+        if self._first_line is None:
+            joined = read_record_texts(self._spark, self._source.paths, None, self._encoding)
+            if (first := joined.filter("is_header").first()) is None:
+                raise EmptyInputError(f"Input has only blank lines: {self._source}")
+            return self._split(self._below_headers(joined, first["text"]), first["text"], in_order)
+        lines = self._lines()
+        affected = lines.filter(leaves_quote_open(F.col("text"))).agg(F.collect_set("file_path")).first()[0]
+        texts = with_position(lines.filter(~F.col("file_path").isin(affected)))
+        if affected:
+            joined = read_record_texts(self._spark, self._source.paths, affected, self._encoding)
+            texts = texts.union(self._below_headers(joined, self._first_line))
+        return self._split(texts, self._first_line, in_order)
+
+    def _scan(self, name: str, *, header: bool) -> DataFrame:
+        reader = self._spark.read.options(**_WHOLE_LINES, header=header, encoding=self._encoding)
+        return reader.schema(text_columns([name])).csv(list(self._source.paths))
+
+    def _lines(self) -> DataFrame:
+        return self._scan(self._first_line, header=True).select(F.col(quoted(self._first_line)).alias("text"), *ORIGIN)
+
+    @staticmethod
+    def _below_headers(records: DataFrame, header: str) -> DataFrame:
+        mismatch = F.concat(F.lit("CSV header does not conform to the schema in "), "position.file_path")
+        checked = F.assert_true(F.lower("text") == F.lower(F.lit(header)), mismatch).isNotNull()
+        return computed_once(records).filter(F.when(F.col("is_header"), checked).otherwise(True)).drop("is_header")
+
+    def _split(self, texts: DataFrame, header: str, in_order: bool) -> DataFrame:
+        for mark in _BYTE_ORDER_MARKS:
+            header = header.removeprefix(mark)
+        names = column_names(next(csv.reader([header])))
+        if absent := [name for name in self._columns or () if name not in names]:
+            raise ColumnMismatchError(f"{self._source} has no column {', '.join(absent)}")
+        text, has_quotes, count = F.col("text"), F.col("text").contains('"'), F.col("count")
+        slots = text_columns(f"_{place}" for place in range(len(names))).toDDL()
+        plain = texts.withColumn("plain", F.when(~has_quotes, F.split(text, ",")))
+        parsed = plain.withColumns(
+            {
+                "quoted": F.when(has_quotes, F.from_csv(text, slots, _DIALECT)),
+                "count": F.when(has_quotes, field_count(text)).otherwise(F.size("plain")),
+            }
+        )
+
+        def field(name: str) -> str:
+            place = names.index(name)
+            value = f"coalesce(nullif(get(plain, {place}), ''), quoted._{place})"
+            return f"IF({place} = 0 OR count <= {len(names)}, {value}, NULL) AS {quoted(name)}"
+
+        malformed = F.when(~count.eqNullSafe(len(names)), text).alias(MALFORMED)
+        fields = [F.expr(field(name)) for name in self._columns or names]
+        return parsed.select(*fields, malformed, *(["position"] if in_order else []))
 
 
 def read_records(
@@ -84,40 +145,43 @@ def read_records(
 ) -> DataFrame:
     """One row of unparsed text fields per record, plus ``MALFORMED`` and, if read ``in_order``, ``position``.
 
-    The declared ``columns`` are found by name, wherever the header has them; without any, all columns are
-    read. The files of one input must share their header. Quoted fields may hold line breaks.
+    The declared ``columns`` are found by name, wherever the header has them; without any, all columns are read
+    under their ``column_names``. The files of one input must share their header. A record with too few fields
+    lacks the last ones. In one with too many, or with an open quote, only the first field can be placed.
     """
-    source = check_input(spark, source)
-    is_large = _is_worth_splitting(source, encoding)
-    may_span_lines = not is_large or has_multiline_record(spark, source.path)
-    options = {**_DIALECT, "encoding": encoding, "multiLine": may_span_lines}
-    header = spark.read.options(**options).csv(source.path).columns
-    written_as, schema = _find_columns(source.path, header, columns), text_columns([*header, MALFORMED])
-    fields = [*(f"{quoted(written)} AS {quoted(name)}" for name, written in written_as.items()), MALFORMED]
+    return _Reader(spark, source, columns, encoding).with_joined_lines(in_order)
 
-    if is_large and may_span_lines and _holds_up_the_load(spark, source):
-        parsed = _parse_record_texts(read_record_texts(spark, source.path, encoding), schema, written_as)
-        return parsed.selectExpr(*(f"fields.{field}" for field in fields), *(["position"] if in_order else []))
-    records = spark.read.options(**options).schema(schema).csv(source.path)
-    return with_position(records.selectExpr(*fields, *ORIGIN)) if in_order else records.selectExpr(*fields)
+
+def load_records(
+    spark: SparkSession,
+    source: Input,
+    columns: Sequence[str] | None,
+    load: Callable[[DataFrame], Result],
+    *,
+    encoding: str = LATIN_1,
+) -> Result:
+    """Call ``load`` with the rows of ``read_records``, without a scan of its own if no line leaves a quote open.
+
+    If one does, the first call fails there and ``load`` is called again, so it must change nothing when it fails.
+    """
+    reader = _Reader(spark, source, columns, encoding)
+    if not reader.shows_open_quote:
+        try:
+            return load(reader.line_by_line())
+        except (PySparkException, Py4JJavaError) as error:
+            if f"USER_RAISED_EXCEPTION] {_OPEN_QUOTE_NOTICE}" not in str(error):
+                raise
+    return load(reader.with_joined_lines(in_order=False))
 
 
 def read_inferred(
     spark: SparkSession, source: Input, *, encoding: str = LATIN_1, types: Sequence[DataType] = INFERRED_TYPES
 ) -> DataFrame:
-    """Any headed CSV input, with each column in the first of ``types`` that fits all its fields, or else as text."""
+    """Any headed CSV input, with each column in the first of ``types`` that holds all its fields, or else as text."""
     records = read_records(spark, source, encoding=encoding)
     return convert_leniently(records, infer_schema(records, types))
 
 
-def stream_records(
-    spark: SparkSession, folder: str, columns: Sequence[str], *, encoding: str = LATIN_1, **source_options: str
-) -> DataFrame:
-    """The records of CSV files as they arrive in a folder. A file with another header stops the stream."""
-    reader = spark.readStream.options(**{**_DIALECT, "encoding": encoding, "multiLine": "true", **source_options})
-    return reader.schema(text_columns([*columns, MALFORMED])).csv(folder)
-
-
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Write headerless UTF-8 CSV files for a database's bulk loader, in place of an earlier export.
 

@@ -1,104 +1,136 @@
-"""Reading a very large CSV file in parallel although its quoted fields hold line breaks.
+"""Putting together, in parallel, the CSV records whose quoted fields hold line breaks.
 
-Spark gives such a file to one task, because a split can't know whether it begins inside quotes. Here each line
-says whether it ends inside quotes in either case: ``from_outside`` and ``from_inside``. These answers are
-chained within each split, and then over the one row per split, which settles where every split begins.
+A line that leaves a quote open begins such a record only if the next unpaired quote closes the field properly,
+that is, before a comma or a line end. Otherwise the line is a broken record by itself, and the next line starts
+afresh. Only lines with quotes take part in deciding this, and only the lines of such records are shuffled.
 """
 
 from __future__ import annotations
 
 import codecs
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmill.functions.fields import QUOTED_TEXT, leaves_quote_open
 from playmill.sources.inputs import ORIGIN
 from playmill.sources.scratch import materialize
 
-# A quote opens a field only at the field's start; anywhere else it is plain text.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# Lines are searched for quotes in stretches of this many, side by side.
+STRETCH_LINES = 100_000
 
-# A record with more lines than this in one split is taken for a quote that was never closed.
-MAX_RECORD_LINES = 100_000
+_SPLIT = ["file_path", "file_block_start"]
 
-_SPLIT = ("file_path", "file_block_start")
 
+def has_plain_line_ends(encoding: str) -> bool:
+    """Whether line ends can be found without decoding, which they can't in UTF-16 or UTF-32."""
+    return "\n".encode(encoding) == b"\n"
 
-def _leaves_quote_open(line: Column) -> Column:
-    return line.contains('"') & ~line.rlike(_WHOLE_RECORD)
 
+def _decoded(content: Column, encoding: str) -> Column:
+    if codecs.lookup(encoding).name == "utf-8":
+        return F.make_valid_utf8(content.cast("string"))
+    return F.decode(content.cast("binary"), encoding)
 
-def has_multiline_record(spark: SparkSession, path: str) -> bool:
-    """Whether any quoted field in the files holds a line break."""
-    return not spark.read.text(path).filter(_leaves_quote_open(F.col("value"))).isEmpty()
 
+def _is_blank(line: Column) -> Column:
+    return ~line.rlike(r"[^\x00-\x20]")
 
-def _chain(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Make each piece's two answers hold for all the text from the first piece up to and including itself."""
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_outside, from_inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
-    # A piece whose answers agree settles the state. Any other piece keeps it or flips it.
-    settled = F.last(F.when(from_outside == from_inside, from_outside != flipped), ignorenulls=True)
-    return (
-        pieces.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1)
-        .withColumn("settled", settled.over(so_far))
-        .withColumn("from_outside", F.coalesce("settled", F.lit(False)) != flipped)
-        .withColumn("from_inside", F.coalesce("settled", F.lit(True)) != flipped)
+
+def _numbered_lines(spark: SparkSession, paths: Sequence[str], files: Sequence[str] | None, encoding: str) -> DataFrame:
+    """Each ``line`` with its line end, its ``number`` in its file, and the ``header_number`` of that file."""
+    if has_plain_line_ends(encoding):
+        scan, content = spark.read.text(list(paths), lineSep="\n"), F.concat("value", F.lit("\n"))
+    else:
+        scan, content = spark.read.format("binaryFile").load(list(paths)), F.col("content")
+    scan = scan if files is None else scan.filter(F.col(ORIGIN[0]).isin(files))
+    line = F.explode(F.regexp_extract_all(_decoded(content, encoding), F.lit(r"[^\r\n]*+(?:\r\n?|\n)|[^\r\n]++"), 0))
+    lines = materialize(scan.select(*ORIGIN, line.alias("line")).withColumn("row", F.monotonically_increasing_id()))
+
+    first_text = F.min(F.when(~_is_blank(F.col("line")), F.col("row")))
+    splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max("row").alias("last"), first_text.alias("text"))
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    shifts = splits.withColumn("shift", F.sum("size").over(in_file) - F.col("last")).select(
+        *_SPLIT, "shift", F.min(F.col("text") + F.col("shift")).over(in_file).alias("header_number")
     )
+    return lines.join(shifts, _SPLIT).select("file_path", "line", F.expr("row + shift AS number"), "header_number")
 
 
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per split of chained lines, whether it ``starts_inside`` quotes and the number of ``records_before`` it."""
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.max_by("from_outside", "row").alias("from_outside"),
-        F.max_by("from_inside", "row").alias("from_inside"),
-        F.count_if(~F.col("from_outside") & F.col("has_text")).alias("ends_from_outside"),
-        F.count_if(~F.col("from_inside") & F.col("has_text")).alias("ends_from_inside"),
+def _closable_lines(lines: DataFrame) -> DataFrame:
+    """The lines that leave a quote open which the line ``last`` would close, and whether each itself ``closes``."""
+    line = F.col("line")
+    # What the line does to a field that is open before it: true ends the record, false breaks it, null goes on.
+    closes = F.when(line.rlike(rf'\A{QUOTED_TEXT}"[^,\r\n]'), False).when(
+        ~leaves_quote_open(F.concat(F.lit('"'), line)), True
     )
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    ends = F.expr("IF(starts_inside, ends_from_inside, ends_from_outside)")
-    return (
-        _chain(splits, in_file)
-        .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
-        .select(*_SPLIT, "starts_inside", (F.sum(ends).over(in_file) - ends).alias("records_before"))
+    quotes = lines.filter(line.contains('"')).select(
+        "file_path",
+        "number",
+        F.floor(F.col("number") / STRETCH_LINES).alias("stretch"),
+        leaves_quote_open(line).alias("opens"),
+        closes.alias("closes"),
     )
+    verdict = F.when(F.isnotnull("closes"), F.struct("number", "closes"))
 
+    def nearest(value: Column, order: str, *within: str) -> Column:
+        later = Window.partitionBy(*within).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(later)
 
-def _decoded(text: Column, encoding: str) -> Column:
-    if codecs.lookup(encoding).name == "utf-8":
-        return F.make_valid_utf8(text)
-    return F.decode(text.cast("binary"), encoding)
-
-
-def read_record_texts(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """The whole ``text`` of each record, with its ``file_path`` and its ``record`` number, which is 0 for a header."""
-    line = F.col("value")
-    in_split = Window.partitionBy(*_SPLIT).orderBy("row")
-    scanned = spark.read.text(path, lineSep="\n").select(
-        line,
-        *ORIGIN,
-        F.monotonically_increasing_id().alias("row"),
-        (~line.isin("", "\r")).alias("has_text"),
-        _leaves_quote_open(line).alias("from_outside"),
-        (~line.contains('"') | _leaves_quote_open(F.concat(F.lit('"'), line))).alias("from_inside"),
+    stretches = quotes.groupBy("file_path", "stretch").agg(F.min(verdict).alias("first"))
+    beyond = stretches.select("file_path", "stretch", nearest(F.col("first"), "stretch", "file_path").alias("beyond"))
+    return (
+        quotes.withColumn("next", nearest(verdict, "number", "file_path", "stretch"))
+        .filter("opens")
+        .join(beyond, ["file_path", "stretch"])
+        .withColumn("next", F.coalesce("next", "beyond"))
+        .filter("next.closes")
+        .select("file_path", "number", "closes", F.col("next.number").alias("last"))
     )
-    lines = _chain(scanned, in_split)
-
-    is_open, earlier = F.col("is_open"), in_split.rowsBetween(Window.unboundedPreceding, -1)
-    last_end = F.coalesce(F.max(F.when(~is_open, F.col("row"))).over(earlier), F.min("row").over(earlier), "row")
-    runaway = F.concat(F.lit("A quote is never closed in "), "file_path")
-    numbered = (
-        lines.join(materialize(_split_starts(lines)), list(_SPLIT))
-        .withColumn("is_open", F.expr("IF(starts_inside, from_inside, from_outside)"))
-        .filter(is_open | F.col("has_text"))
-        .withColumns({"record": F.col("records_before") + F.count_if(~is_open).over(earlier), "last_end": last_end})
-        .filter(F.assert_true(F.col("row") - F.col("last_end") <= MAX_RECORD_LINES, runaway).isNull())
+
+
+def _spans(closable: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of each record that has several.
+
+    The earliest line that ``last`` would close is the first, unless that line ends the record before. In a chain
+    of such doubtful cases every other one is a record. Only these chains are followed through a whole file.
+    """
+    candidates = closable.groupBy("file_path", "last").agg(
+        F.min(F.when(F.col("closes"), F.col("number"))).alias("doubtful"),
+        F.min(F.when(~F.col("closes").eqNullSafe(True), F.col("number"))).alias("sure"),
     )
-    without_line_end = F.when(is_open, line).otherwise(F.rtrim(line, F.lit("\r")))
-    parts = F.sort_array(F.collect_list(F.struct("file_block_start", "row", without_line_end.alias("part"))))
+    followers = candidates.select("file_path", F.col("doubtful").alias("last"), F.lit(True).alias("is_followed"))
+    in_chain = F.isnotnull("doubtful") | F.isnotnull("is_followed")
+    in_order = Window.partitionBy("file_path", F.when(~in_chain, F.col("last"))).orderBy("last")
+    follows = F.coalesce(F.lag("last").over(in_order) == F.col("doubtful"), F.lit(False))
+    settled = F.max(F.when(~F.col("follows") | F.isnotnull("sure"), F.col("place"))).over(in_order)
+    is_taken = F.col("follows") & F.lag("is_record").over(in_order)
     return (
-        numbered.withColumn("value", _decoded(line, encoding))
-        .groupBy("file_path", "record")
-        .agg(F.array_join(parts["part"], "\n").alias("text"))
+        candidates.join(followers, ["file_path", "last"], "left")
+        .withColumns({"follows": follows, "place": F.row_number().over(in_order)})
+        .withColumn("is_record", (F.col("place") - settled) % 2 == 0)
+        .withColumn("first", F.when(is_taken, F.col("sure")).otherwise(F.least("doubtful", "sure")))
+        .filter("is_record")
+        .select("file_path", "first", "last")
+    )
+
+
+def read_record_texts(
+    spark: SparkSession, paths: Sequence[str], files: Sequence[str] | None, encoding: str
+) -> DataFrame:
+    """Each record's ``text`` and ``position``, and whether it ``is_header``, in the named ``files`` or else all."""
+    lines = _numbered_lines(spark, paths, files, encoding)
+    members = _spans(_closable_lines(lines)).withColumn("number", F.explode(F.sequence("first", "last")))
+    marked = lines.join(materialize(members.drop("last")), ["file_path", "number"], "left")
+    parts = F.sort_array(F.collect_list(F.struct("number", "line")))
+    joined = marked.filter("first IS NOT NULL").groupBy("file_path", "first", "header_number")
+    single = marked.filter(F.isnull("first") & ~_is_blank(F.col("line")))
+    records = single.select("file_path", "number", "header_number", "line").union(
+        joined.agg(F.concat_ws("", parts["line"]))
+    )
+    start = F.lit(0).cast("bigint").alias("file_block_start")
+    return records.select(
+        F.rtrim("line", F.lit("\r\n")).alias("text"),
+        F.struct("file_path", start, F.col("number").alias("row")).alias("position"),
+        (F.col("number") == F.col("header_number")).alias("is_header"),
     )

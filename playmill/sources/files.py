@@ -31,9 +31,9 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def holds_data(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder exists and holds more than the hidden files that an unfinished write leaves."""
-    file_system, location = _resolve(spark, f"{folder}/[^_.]*")
+def holds_data(spark: SparkSession, folder: str, pattern: str = "[^_.]*") -> bool:
+    """Whether a folder holds a match of the pattern: by default, more than an unfinished write's hidden files."""
+    file_system, location = _resolve(spark, f"{folder}/{pattern}")
     return bool(file_system.globStatus(location))
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmill.errors import EmptyInputError
@@ -19,20 +20,25 @@ ORIGIN = ("_metadata.file_path", "_metadata.file_block_start")
 
 @dataclass(frozen=True)
 class CheckedInput:
-    """A file, folder or glob pattern that is known to hold data.
+    """Files, folders or glob patterns that are known to hold data.
 
     ``fingerprint`` changes when a file is added, removed, resized or rewritten.
     """
 
-    path: str
-    total_bytes: int
-    largest_file_bytes: int
+    paths: tuple[str, ...]
     fingerprint: int
 
+    def __str__(self) -> str:
+        return ", ".join(self.paths)
+
 
 Input = str | CheckedInput
 
 
+def _fingerprint() -> Column:
+    return F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+
+
 def check_input(spark: SparkSession, source: Input) -> CheckedInput:
     """Raise ``FileNotFoundError`` for a missing input and ``EmptyInputError`` for an empty one.
 
@@ -46,12 +52,23 @@ def check_input(spark: SparkSession, source: Input) -> CheckedInput:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"Input not found: {source}") from None
         raise
-    total, largest, fingerprint = listing.agg(
-        F.sum("length"), F.max("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    ).first()
-    if not largest:
+    size, fingerprint = listing.agg(F.sum("length"), _fingerprint()).first()
+    if not size:
         raise EmptyInputError(f"Input is empty: {source}")
-    return CheckedInput(source, total, largest, fingerprint)
+    return CheckedInput((source,), fingerprint)
+
+
+def stream_files(spark: SparkSession, folder: str, **source_options: str) -> DataFrame:
+    """The listing of the files that arrive in a folder, so that each batch can be read as any other input is."""
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
+    return reader.format("binaryFile").options(**source_options).load(folder).drop("content")
+
+
+def arrived_files(batch: DataFrame) -> CheckedInput | None:
+    """The files in a batch of ``stream_files``, or ``None`` if all are empty."""
+    paths, fingerprint = batch.filter("length > 0").agg(F.collect_list("path"), _fingerprint()).first()
+    literal = (re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in sorted(paths))
+    return CheckedInput(tuple(literal), fingerprint) if paths else None
 
 
 def check_inputs(spark: SparkSession, sources: Mapping[str, Input]) -> dict[str, CheckedInput]:

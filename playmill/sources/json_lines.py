@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from playmill.functions.json_objects import last_members, member, object_members
 from playmill.operators import screening
@@ -13,14 +25,13 @@ from playmill.sources.inputs import ORIGIN, Input, check_input, with_position
 
 NOT_AN_OBJECT = "not a JSON object"
 
-# The most common fields get a column each; any others share the OTHER_FIELDS map.
-MAX_COLUMNS = 500
-OTHER_FIELDS = "other_fields"
+# The only column of a table whose records are all empty objects.
+NO_FIELDS = "no_fields"
 
 
 def read_lines(spark: SparkSession, source: Input) -> DataFrame:
     """Every ``line`` of the input, blank ones too, with its ``position``."""
-    text = spark.read.text(check_input(spark, source).path, lineSep="\n")
+    text = spark.read.text(list(check_input(spark, source).paths), lineSep="\n")
     return with_position(text.select(F.col("value").alias("line"), *ORIGIN))
 
 
@@ -36,20 +47,46 @@ def with_members(lines: DataFrame) -> DataFrame:
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
-    """Per top-level field and type of JSON value: its ``record_count``, and whether a number ``is_oversized``."""
+    """Per top-level field and type of JSON value: its ``record_count``, whether a value ``needs_text`` because no
+    other type holds it, and the ``shape`` that all its lists or objects share.
+    """
     text, json_type = F.col("text"), F.col("json_type")
-    oversized_integer = (json_type == "integer") & text.try_cast("bigint").isNull()
-    oversized_float = (json_type == "float") & text.try_cast("double").isNull()
+    needs_text = (
+        F.when(json_type == "integer", text.try_cast("bigint").isNull())
+        .when(json_type == "float", text.try_cast("double").isNull())
+        .otherwise(json_type.isin("array", "object") & F.isnull("nested"))
+    )
     return (
         with_members(lines)
         .select(F.inline(last_members("members")))
+        .withColumn("nested", F.when(json_type.isin("array", "object"), F.try_parse_json(text)))
         .groupBy(F.col("name").alias("field_name"), "json_type")
-        .agg(F.count("*").alias("record_count"), F.bool_or(oversized_integer | oversized_float).alias("is_oversized"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.bool_or(needs_text).alias("needs_text"),
+            F.schema_of_variant_agg("nested").alias("shape"),
+        )
     )
 
 
-def _typed(text: Column, json_types: Iterable[str]) -> Column:
-    """A field in the narrowest type that holds all of its values, and as text if they are of mixed kinds."""
+def _storable(found: DataType) -> DataType:
+    """A type that Parquet can hold: objects without keys, or with keys that differ only in case, stay variants."""
+    if isinstance(found, ArrayType):
+        return ArrayType(_storable(found.elementType))
+    if isinstance(found, StructType):
+        if not found.names or len({name.lower() for name in found.names if name}) < len(found.names):
+            return VariantType()
+        return StructType([StructField(field.name, _storable(field.dataType)) for field in found])
+    if isinstance(found, DecimalType) and found.scale:
+        return DoubleType()
+    return StringType() if isinstance(found, NullType) else found
+
+
+def _typed(text: Column, json_types: Iterable[str], shape: str | None) -> Column:
+    """A field in the narrowest type that holds all of its values, and as text if they are of mixed kinds.
+
+    Inside lists and objects, values of mixed kinds are variants.
+    """
     kinds = set(json_types) - {"null"}
     if kinds == {"integer"}:
         return text.cast("bigint")
@@ -57,16 +94,15 @@ def _typed(text: Column, json_types: Iterable[str]) -> Column:
         return text.cast("double")
     if kinds == {"boolean"}:
         return text.cast("boolean")
-    if kinds == {"array"}:
-        return F.from_json(text, "array<string>")
-    if kinds == {"object"}:
-        return F.from_json(text, "map<string,string>")
+    if kinds in ({"array"}, {"object"}):
+        as_ddl = re.sub("(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", shape)
+        return F.parse_json(text).cast(_storable(DataType.fromDDL(as_ddl)))
     return text
 
 
 def _column_names(fields: Iterable[str]) -> dict[str, str]:
     """A distinct column name per field. JSON keys differ by case, but column names don't."""
-    taken = {"", OTHER_FIELDS, *screening.RESERVED_COLUMNS}
+    taken = {"", *screening.RESERVED_COLUMNS}
     names = {}
     for field in fields:
         name = field
@@ -79,21 +115,13 @@ def _column_names(fields: Iterable[str]) -> dict[str, str]:
 
 def screen_objects(lines: DataFrame, profile: DataFrame) -> DataFrame:
     """One screened row per line, with a column per field of their profile. A line that is no object is rejected."""
-    kind = F.when(F.col("is_oversized"), "string").otherwise(F.col("json_type"))
-    commonest = (
-        profile.groupBy("field_name")
-        .agg(F.collect_set(kind), F.sum("record_count").alias("records"))
-        .orderBy(F.desc("records"), "field_name")
-        .take(MAX_COLUMNS + 1)
-    )
-    kinds = {field: field_kinds for field, field_kinds, _ in commonest[:MAX_COLUMNS]}
+    kind = F.when(F.col("needs_text"), "string").otherwise(F.col("json_type"))
+    shape = F.max(F.when(kind.isin("array", "object"), F.col("shape")))
+    fields = profile.groupBy("field_name").agg(F.collect_set(kind), shape, F.sum("record_count").alias("records"))
+    found = {name: facts for name, *facts, _ in fields.orderBy(F.desc("records"), "field_name").collect()}
     columns = [
-        _typed(member("members", field)["text"], kinds[field]).alias(name)
-        for field, name in _column_names(kinds).items()
-    ]
-    if len(commonest) > MAX_COLUMNS or not columns:
-        others = F.filter(last_members("members"), lambda entry: ~entry["name"].isin(list(kinds)))
-        entries = F.transform(others, lambda entry: F.struct(entry["name"], entry["text"]))
-        columns.append(F.map_from_entries(entries).alias(OTHER_FIELDS))
+        _typed(member("members", field)["text"], *found[field]).alias(name)
+        for field, name in _column_names(found).items()
+    ] or [F.lit(None).cast("string").alias(NO_FIELDS)]
     reason = F.when(F.isnull("members"), NOT_AN_OBJECT)
     return screening.screen(with_members(lines), columns, reason=reason, record=F.col("line"))

@@ -6,16 +6,17 @@ the job has succeeded. A failed load therefore keeps the old table, and no reade
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from typing import TYPE_CHECKING, Any
+from typing import TYPE_CHECKING
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,13 +24,16 @@ from playmill.errors import ColumnMismatchError, InvalidNameError, MissingTableE
 from playmill.operators.screening import (
     COPIES,
     FILTERED,
+    IS_RAGGED,
     LOAD_ID,
     LOADED,
     OUTCOME,
     REASON,
     RECORD,
     REJECTED,
+    REJECTION_NOTICE,
     RESERVED_COLUMNS,
+    failing_on_reject,
     outcome_of,
 )
 from playmill.schemas import QUARANTINE, STATE, text_columns
@@ -41,19 +45,19 @@ if TYPE_CHECKING:
 logger = logging.getLogger(__name__)
 
 _QUARANTINE_COLUMNS = text_columns([REASON, RECORD])
-_REJECTION_NOTICE = "Rejected record: "
 _LOAD_ID_PATTERN = r"[\w.-]+"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_TARGET_LOAD = "playmill_target_load"
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What became of the records of one load."""
+    """What became of the records of one load. ``rows_ragged`` of the loaded ones had fields missing or to spare."""
 
     rows_read: int
     rows_filtered: int
     rows_rejected: int
     rows_loaded: int
+    rows_ragged: int = 0
 
     @property
     def rows_submitted(self) -> int:
@@ -69,7 +73,7 @@ class LoadReport:
         return (
             f"{self.rows_read} read, {self.rows_filtered} filtered, {self.rows_rejected} rejected, "
             f"{self.rows_submitted} submitted, {self.rows_loaded} loaded"
-        )
+        ) + (f" ({self.rows_ragged} with the wrong number of fields)" if self.rows_ragged else "")
 
 
 def checked_name(name: str, pattern: str = r"\w+") -> str:
@@ -84,10 +88,11 @@ def _swap_in(rows: DataFrame, folder: str, *partition_by: str) -> None:
     rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
 
 
-class _StoredTable:
-    """Where a table lives, and how it is read."""
+class Table:
+    """A table with a quarantine. Its writes take plain or screened rows.
 
-    partition_by: str | None = None
+    Rows that were appended or filed lie in one folder per load, which can be rewritten without the others.
+    """
 
     def __init__(self, warehouse: Warehouse, layer: str, name: str, schema: StructType | None = None) -> None:
         self.warehouse = warehouse
@@ -108,32 +113,19 @@ class _StoredTable:
         if not self.warehouse.is_published(self._catalog_name):
             if not self.exists():
                 raise MissingTableError(f"{self.layer}.{self.name} has not been built in {self.warehouse.root}")
-            reader = self.spark.read.option("recursiveFileLookup", self.partition_by is None)
-            self._publish(reader.parquet(self.rows_folder))
+            self._publish(self.spark.read.parquet(self.rows_folder, recursiveFileLookup=True))
         return self._catalog_name
 
     def read(self) -> DataFrame:
         """The stored rows."""
         return self.spark.table(self.sql_name())
 
-    def _publish(self, rows: DataFrame) -> None:
-        schema = self._declared or rows.drop(*RESERVED_COLUMNS).schema
-        self.warehouse.publish(self.layer, self.name, self.rows_folder, schema, self.partition_by)
-
-    def _write_nothing(self, schema: StructType, folder: str) -> None:
-        """Empty one of the table's folders, which a dynamic overwrite without rows for it leaves as it was."""
-        nothing = self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        nothing.write.mode("overwrite").parquet(folder)
-
-
-class Table(_StoredTable):
-    """A table with a quarantine. Its writes take plain or screened rows."""
-
     def replace(self, rows: DataFrame, *, fail_on_reject: bool = False) -> LoadReport:
         """Replace the table and its quarantine.
 
         With ``fail_on_reject`` a rejected record raises ``RejectedRecordError`` and nothing changes.
         """
+        self.finish_pending()
         report = self._write(rows, [OUTCOME], fail_on_reject)
         if not report.rows_loaded:
             self._write_nothing(rows.drop(*RESERVED_COLUMNS).schema, self.rows_folder)
@@ -156,6 +148,7 @@ class Table(_StoredTable):
         Rows appended under a ``load_id`` take the place of earlier rows with that id, so a load that is run
         again is stored once. A ``quarantine_id`` does the same for the rejected records alone.
         """
+        self.finish_pending()
         load_id = checked_name(load_id or uuid.uuid4().hex, _LOAD_ID_PATTERN)
         quarantine_id = checked_name(quarantine_id or load_id, _LOAD_ID_PATTERN)
         filed_under = F.when(outcome_of(rows) == REJECTED, quarantine_id).otherwise(load_id)
@@ -189,6 +182,54 @@ class Table(_StoredTable):
             return stored.limit(0)
         return self.spark.read.schema(stored.schema).parquet(self._load_folder(load_id))
 
+    def has_unfiled_rows(self) -> bool:
+        """Whether there are files outside the folders of loads, as there are after ``replace``."""
+        return files.holds_data(self.spark, self.rows_folder, "part-*")
+
+    def read_filed(self, load_ids: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given loads, or else all, with their load in ``LOAD_ID``, which is null if unfiled."""
+        folders = [self.rows_folder] if load_ids is None else [self._load_folder(load_id) for load_id in load_ids]
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        rows = self.spark.read.schema(self.read().schema).parquet(*present, recursiveFileLookup=True)
+        load_id = F.regexp_extract("_metadata.file_path", f"/{LOAD_ID}=([^/]+)/[^/]+$", 1)
+        return rows.withColumn(LOAD_ID, F.nullif(load_id, F.lit("")))
+
+    def add_to_loads(self, rows: DataFrame) -> None:
+        """Add files to the loads that the rows name in ``LOAD_ID``, creating the table on first use."""
+        self.finish_pending()
+        rows.hint("rebalance", LOAD_ID).write.partitionBy(LOAD_ID).mode("append").parquet(self.rows_folder)
+        self._publish(rows)
+
+    def rewrite_loads(self, rows: DataFrame, load_ids: Collection[str]) -> None:
+        """Make the rows, which name their load in ``LOAD_ID``, the whole content of the given loads.
+
+        Unfiled rows are dropped, so they must be among the rows. These may be computed from the table itself.
+        Folders are swapped one after another, and a stop in the middle of a swap would lose one, so the rows are
+        kept in a pending table until all are in place.
+        """
+        self._pending.replace(rows.withColumnRenamed(LOAD_ID, _TARGET_LOAD))
+        files.write_text(self.spark, self._pending_note, json.dumps(sorted(load_ids)))
+        self.finish_pending()
+
+    def finish_pending(self) -> None:
+        """Complete a ``rewrite_loads`` that was stopped. Call this before reading the table to change it."""
+        note = files.read_text(self.spark, self._pending_note) if files.exists(self.spark, self._pending_note) else ""
+        # A note that is empty was dealt with, and one that is cut short was never acted on.
+        if not note.endswith("]"):
+            return
+        rows, written = self._pending.read().withColumnRenamed(_TARGET_LOAD, LOAD_ID), Observation()
+        observed = rows.hint("rebalance", LOAD_ID).observe(written, F.collect_set(LOAD_ID).alias("load_ids"))
+        if self.has_unfiled_rows():
+            writer = observed.write.partitionBy(LOAD_ID).option("partitionOverwriteMode", "static")
+            writer.mode("overwrite").parquet(self.rows_folder)
+        else:
+            _swap_in(observed, self.rows_folder, LOAD_ID)
+        for emptied in set(json.loads(note)) - set(written.get["load_ids"]):
+            self._write_nothing(rows.drop(LOAD_ID).schema, self._load_folder(checked_name(emptied, _LOAD_ID_PATTERN)))
+        self._publish(rows)
+        files.write_text(self.spark, self._pending_note, "")
+        self._pending.clear()
+
     def quarantine(self) -> DataFrame:
         """The rejected records as they were delivered, each with the reason."""
         folders = [self._quarantine_folder] if files.exists(self.spark, self._quarantine_folder) else []
@@ -202,28 +243,44 @@ class Table(_StoredTable):
     def _quarantine_folder(self) -> str:
         return f"{self.folder}/{OUTCOME}={REJECTED}"
 
+    @property
+    def _pending(self) -> Table:
+        return self.warehouse.table(STATE, f"pending_{self.layer}_{self.name}")
+
+    @property
+    def _pending_note(self) -> str:
+        return f"{self.folder}/_pending_loads.json"
+
     def _load_folder(self, load_id: str) -> str:
         return f"{self.rows_folder}/{LOAD_ID}={load_id}"
 
+    def _publish(self, rows: DataFrame) -> None:
+        schema = self._declared or rows.drop(*RESERVED_COLUMNS).schema
+        self.warehouse.publish(self.layer, self.name, self.rows_folder, schema)
+
+    def _write_nothing(self, schema: StructType, folder: str) -> None:
+        """Empty one of the table's folders, which a dynamic overwrite without rows for it leaves as it was."""
+        nothing = self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+        nothing.write.mode("overwrite").parquet(folder)
+
     def _write(self, rows: DataFrame, partition_by: list[str], fail_on_reject: bool) -> LoadReport:
-        decided = outcome_of(rows)
-        if fail_on_reject and REASON in rows.columns:
-            notice = F.concat(F.lit(_REJECTION_NOTICE), REASON, F.lit(": "), RECORD)
-            decided = F.when(decided == REJECTED, F.raise_error(notice)).otherwise(decided)
+        rows = failing_on_reject(rows) if fail_on_reject else rows
         outcome = F.col(OUTCOME)
         copies = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+        is_ragged = F.col(IS_RAGGED) if IS_RAGGED in rows.columns else F.lit(False)
         counts = Observation()
-        counted = rows.withColumn(OUTCOME, decided).observe(
+        counted = rows.withColumn(OUTCOME, outcome_of(rows)).observe(
             counts,
             F.sum(copies).alias("rows_read"),
             F.sum(F.when(outcome == FILTERED, copies)).alias("rows_filtered"),
             F.count_if(outcome == REJECTED).alias("rows_rejected"),
             F.count_if(outcome == LOADED).alias("rows_loaded"),
+            F.count_if((outcome == LOADED) & is_ragged).alias("rows_ragged"),
         )
         try:
-            _swap_in(counted.filter(outcome.isin(LOADED, REJECTED)).drop(COPIES), self.folder, *partition_by)
+            _swap_in(counted.filter(outcome.isin(LOADED, REJECTED)).drop(COPIES, IS_RAGGED), self.folder, *partition_by)
         except (PySparkException, Py4JJavaError) as error:
-            if rejection := re.search(rf"USER_RAISED_EXCEPTION\] {_REJECTION_NOTICE}(.*?) SQLSTATE", str(error), re.S):
+            if rejection := re.search(rf"USER_RAISED_EXCEPTION\] {REJECTION_NOTICE}(.*?) SQLSTATE", str(error), re.S):
                 raise RejectedRecordError(f"{self.layer}.{self.name}: {rejection[1]}") from error
             raise
         report = LoadReport(**{name: count or 0 for name, count in counts.get.items()})
@@ -231,64 +288,3 @@ class Table(_StoredTable):
             self.publish_quarantine()
         logger.info("%s.%s: %s", self.layer, self.name, report)
         return report
-
-
-class PartitionedTable(_StoredTable):
-    """A table whose folders can be added to and rewritten one by one. The partition column comes last."""
-
-    def __init__(self, warehouse: Warehouse, layer: str, name: str, partition_by: str) -> None:
-        super().__init__(warehouse, layer, name)
-        self.partition_by = checked_name(partition_by)
-        self._pending = warehouse.table(STATE, f"pending_{layer}_{name}")
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table. Unlike the other writes, one that fails leaves the table empty."""
-        self.finish_pending()
-        writer = self._cluster(rows).write.partitionBy(self.partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.rows_folder)
-        self._publish(rows)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add files to the partitions that the rows fall in; no other folder is touched."""
-        self.finish_pending()
-        self._cluster(rows).write.partitionBy(self.partition_by).mode("append").parquet(self.rows_folder)
-        self._publish(rows)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Any] = ()) -> None:
-        """Replace the partitions that the rows fall in, and empty those of ``partitions`` that get no row.
-
-        The rows may be computed from the table itself. Partitions are swapped one after another, and a stop
-        in the middle of a swap would lose one, so the rows are kept in a pending table until all are in place.
-        """
-        self._pending.replace(rows)
-        self._apply_pending(partitions)
-
-    def finish_pending(self) -> None:
-        """Complete a ``replace_partitions`` that was stopped. Call this before reading the table to change it."""
-        if self._pending.exists() and not self._pending.read().isEmpty():
-            logger.warning("%s.%s: completing an interrupted change", self.layer, self.name)
-            self._apply_pending(())
-
-    def partition_set(self) -> Column:
-        """An aggregate for the partition values that occur, each in a one-field row so that null is kept."""
-        return F.collect_set(F.struct(self.partition_by))
-
-    def read_partitions(self, partitions: Collection[Any]) -> DataFrame:
-        """The rows of the given partition values, of which null may be one; no other folder is scanned."""
-        column = F.col(self.partition_by)
-        listed = column.isin([value for value in partitions if value is not None])
-        return self.read().filter(listed | column.isNull() if None in partitions else listed)
-
-    def _apply_pending(self, partitions: Collection[Any]) -> None:
-        rows, written = self._pending.read(), Observation()
-        observed = self._cluster(rows).observe(written, self.partition_set().alias("partitions"))
-        _swap_in(observed, self.rows_folder, self.partition_by)
-        for emptied in set(partitions) - {value for (value,) in written.get["partitions"]}:
-            folder = f"{self.rows_folder}/{self.partition_by}={_NULL_PARTITION if emptied is None else emptied}"
-            self._write_nothing(rows.drop(self.partition_by).schema, folder)
-        self._publish(rows)
-        self._pending.clear()
-
-    def _cluster(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together for few, large files; Spark splits oversized partitions again."""
-        return rows.hint("rebalance", self.partition_by)

@@ -1,7 +1,7 @@
 """A warehouse: Parquet tables under one root folder, published in the session's catalog.
 
-    <root>/<layer>/<table>/load_outcome=loaded/      catalog table <name>_<layer>.<table>
-    <root>/<layer>/<table>/load_outcome=rejected/    catalog table <name>_quarantine.<layer>_<table>
+    <root>/<layer>/<table>/playmill_outcome=loaded/      catalog table <name>_<layer>.<table>
+    <root>/<layer>/<table>/playmill_outcome=rejected/    catalog table <name>_quarantine.<layer>_<table>
 
 The files are the source of truth: a session that doesn't know a table yet registers it on first use, so no
 lasting metastore is needed.
@@ -15,20 +15,28 @@ from typing import ClassVar
 from weakref import WeakValueDictionary
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from playmill.errors import InvalidNameError, MissingTableError
 from playmill.functions.fields import quoted
-from playmill.operators.screening import LOAD_ID, OUTCOME, REJECTED
+from playmill.operators.screening import OUTCOME, REJECTED
 from playmill.schemas import VIEWS
 from playmill.sources import files, scratch
-from playmill.sources.tables import PartitionedTable, Table, checked_name
+from playmill.sources.tables import Table, checked_name
 
 
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _sql_type(data_type: DataType) -> str:
+    if isinstance(data_type, ArrayType):
+        return f"array<{_sql_type(data_type.elementType)}>"
+    if isinstance(data_type, StructType):
+        return f"struct<{', '.join(f'{quoted(field.name)}: {_sql_type(field.dataType)}' for field in data_type)}>"
+    return data_type.simpleString()
+
+
 def _drop_temporary_namespaces(spark: SparkSession, name: str) -> None:
     """Keep a lasting metastore free of entries for scratch files, unless the session was already stopped."""
     if spark.sparkContext._jsc is not None:
@@ -59,26 +67,21 @@ class Warehouse:
         """A table, which needn't exist yet. Without a declared schema it takes that of the rows written."""
         return Table(self, layer, name, schema)
 
-    def partitioned_table(self, layer: str, name: str, partition_by: str) -> PartitionedTable:
-        """A table with one folder per value of a date or integer column."""
-        return PartitionedTable(self, layer, name, partition_by)
-
     def replace_view(self, name: str, query: str) -> str:
         """Create or replace a named query and return its full name."""
         view = f"{self._create_namespace(VIEWS)}.{checked_name(name)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return view
 
-    def publish(self, layer: str, name: str, path: str, schema: StructType, partition_by: str | None = None) -> None:
+    def publish(self, layer: str, name: str, path: str, schema: StructType) -> None:
         """Make the Parquet files at ``path`` the catalog table of this name, without copying them."""
         table = f"{self._create_namespace(layer)}.{checked_name(name)}"
-        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-        layout = f"PARTITIONED BY ({partition_by})" if partition_by else "OPTIONS (recursiveFileLookup 'true')"
+        columns = ", ".join(f"{quoted(field.name)} {_sql_type(field.dataType)}" for field in schema)
         location = _sql_text(files.qualify(self.spark, path))
         self._withdraw(table)
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {location}")
-        if partition_by:
-            self.spark.catalog.recoverPartitions(table)
+        self.spark.sql(
+            f"CREATE TABLE {table} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {location}"
+        )
         self._publishers[table] = self
 
     def publish_stored_tables(self) -> None:
@@ -88,13 +91,10 @@ class Warehouse:
             raise MissingTableError(f"The warehouse in {self.root} has not been built")
         for folder in folders:
             *_, layer, name, outcome = folder.split("/")
+            table = self.table(layer, name)
             if outcome == f"{OUTCOME}={REJECTED}":
-                self.table(layer, name).publish_quarantine()
-                continue
-            subfolders = files.matching(self.spark, f"{folder}/*=*")
-            keys = {subfolder.rpartition("/")[2].partition("=")[0] for subfolder in subfolders} - {LOAD_ID}
-            table = self.partitioned_table(layer, name, *keys) if keys else self.table(layer, name)
-            if table.exists():
+                table.publish_quarantine()
+            elif table.exists():
                 table.sql_name()
 
     def is_published(self, table: str) -> bool:

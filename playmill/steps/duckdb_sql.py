@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from playmill.functions.duckdb_sql import band, flag, number, text, time
+from playmill.functions.duckdb_sql import band, flag, number, readable, text, time
 from playmill.plans import duckdb_sql as jobs
 
 DELIVERED_NUMBERS = f"""
@@ -24,14 +24,39 @@ REVIEW_DATES_AS_TEXT = "SELECT review_id, strftime(date, '%Y-%m-%d %H:%M:%S') AS
 
 WHOLE_HOURS = "SELECT review_id, TRY_CAST(round_even(hours, 0) AS INT) AS hours FROM recommendations"
 
-RELEASE_DAYS = f"SELECT app_id, {time('date_release')}::DATE AS date_release FROM games"
+_WITH_OUTCOME = "SELECT * EXCLUDE (reason), IF(reason IS NULL, 'loaded', 'rejected') AS outcome, reason FROM ({})"
+
+RELEASE_DAYS = _WITH_OUTCOME.format(f"""
+SELECT app_id, {time("g.date_release")}::DATE AS date_release,
+       IF({readable("g.date_release", time("g.date_release"))}, NULL, 'date_release is not a valid date') AS reason
+FROM games g
+""")
 
 EXACT_PRICES = "SELECT app_id, TRY_CAST(price_final::VARCHAR AS DECIMAL(38, 18)) AS price_final FROM games"
 
-BOUNDED_TITLES = """
-SELECT app_id, CASE WHEN length(title) <= 255 THEN title END AS title,
-       CASE WHEN length(rating) <= 255 THEN rating END AS rating
-FROM games
+BOUNDED_TITLES = _WITH_OUTCOME.format("""
+SELECT app_id, CASE WHEN length(g.title) <= 255 THEN g.title END AS title,
+       CASE WHEN length(g.rating) <= 255 THEN g.rating END AS rating, steam_deck::VARCHAR AS steam_deck,
+       CASE WHEN length(g.title) > 255 THEN 'title' WHEN length(g.rating) > 255 THEN 'rating' END
+           || ' is not a valid varchar(255)' AS reason
+FROM games g
+""")
+
+EXTRACTED_TAG_LISTS = f"""
+WITH judged AS (
+    SELECT line_no, app_id, tags,
+           kind IS NULL OR tags IS NULL
+               OR (kind = 'VARCHAR' AND NOT regexp_full_match(value ->> '$', ' *[+-]?[0-9]+ *')) AS is_skipped,
+           CASE WHEN NOT CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
+                    THEN 'not a JSON object'
+                WHEN NOT is_skipped AND app_id IS NULL THEN 'app_id is not a 64-bit integer' END AS reason
+    FROM raw_metadata
+    LEFT JOIN (SELECT * FROM ({jobs.JSON_MEMBERS}) WHERE name = 'app_id') USING (line_no)
+    LEFT JOIN ({jobs.JSON_GAME_IDS}) USING (line_no) LEFT JOIN ({jobs.JSON_TAGS}) USING (line_no)
+)
+SELECT line_no, app_id, coalesce(tags, []) AS tags,
+       CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN is_skipped THEN 'filtered' ELSE 'loaded' END AS outcome, reason
+FROM judged
 """
 
 PRICE_BANDS = f"SELECT app_id, price_final, {band('price_final')} AS price_category FROM games"

@@ -57,10 +57,11 @@ def lines_with_both_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     return complete.select(F.col("position").alias("line_no"), "line")
 
 
-def accepted_tag_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The game id and tags of every JSON line that is neither rejected nor skipped."""
-    accepted = screening.accepted(staging.screen_tag_lists(Dataset(spark, sf_dir).raw_metadata))
-    return accepted.select(F.col("position").alias("line_no"), "app_id", "tags")
+def extracted_tag_lists(spark: SparkSession, sf_dir: str, fail_on_reject: bool = False) -> DataFrame:
+    """Every JSON line's game id and tags, and whether it is loaded, filtered or rejected, which fails on request."""
+    screened = staging.screen_tag_lists(Dataset(spark, sf_dir).raw_metadata)
+    line_no = F.col("position").alias("line_no")
+    return screening.verdicts(screened, line_no, "app_id", "tags", fail_on_reject=fail_on_reject)
 
 
 def winning_tag_lists(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from playmill.functions.bands import price_band
 from playmill.functions.fields import parse_flag, parse_number, parse_time
 from playmill.functions.json_objects import member, string_list
 from playmill.operators import screening
-from playmill.operators.conversion import convert_leniently, convert_strictly
+from playmill.operators.conversion import convert_for_insert, convert_leniently, convert_strictly
 from playmill.plans.marts import with_parsed_verdict
 from playmill.plans.staging import game_id_from_json
 from playmill.schemas import CORE_GAMES, CORE_REVIEWS, USERS
@@ -55,9 +56,11 @@ def whole_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
     return convert_leniently(Dataset(spark, sf_dir).reviews, CORE_REVIEWS).select("review_id", "hours")
 
 
-def release_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each listing's release as a calendar day; null where missing or unreadable."""
-    return convert_leniently(Dataset(spark, sf_dir).games, CORE_GAMES).select("app_id", "date_release")
+def release_days(spark: SparkSession, sf_dir: str, fail_on_reject: bool = False) -> DataFrame:
+    """Each listing's release as a calendar day. Unreadable text is rejected with its reason, or fails on request."""
+    schema = StructType([CORE_GAMES["app_id"], CORE_GAMES["date_release"]])
+    screened = convert_for_insert(Dataset(spark, sf_dir).games, schema)
+    return screening.verdicts(screened, *schema.names, fail_on_reject=fail_on_reject)
 
 
 def exact_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,9 +68,15 @@ def exact_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return convert_leniently(Dataset(spark, sf_dir).games, CORE_GAMES).select("app_id", "price_final")
 
 
-def bounded_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each listing's title and rating as bounded text. One that is too long is null, never shortened."""
-    return convert_leniently(Dataset(spark, sf_dir).games, CORE_GAMES).select("app_id", "title", "rating")
+def bounded_titles(spark: SparkSession, sf_dir: str, fail_on_reject: bool = False) -> DataFrame:
+    """Each listing's title, rating and handheld flag as bounded text.
+
+    Text that is too long is never shortened: its row is rejected with the reason, or fails on request.
+    """
+    flag = StructField("steam_deck", CORE_GAMES["rating"].dataType)
+    schema = StructType([CORE_GAMES["app_id"], CORE_GAMES["title"], CORE_GAMES["rating"], flag])
+    screened = convert_for_insert(Dataset(spark, sf_dir).games, schema)
+    return screening.verdicts(screened, *schema.names, fail_on_reject=fail_on_reject)
 
 
 def price_bands(spark: SparkSession, sf_dir: str) -> DataFrame:

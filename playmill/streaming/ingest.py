@@ -3,35 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmill.plans.incremental import add_tag_lists
 from playmill.plans.staging import screen_reviews
-from playmill.schemas import STAGING
-from playmill.sources.inputs import with_position
-from playmill.sources.scratch import materialize_measuring
+from playmill.schemas import REVIEWS, STAGING
+from playmill.sources.csv_files import LATIN_1, load_records
+from playmill.sources.inputs import arrived_files, with_position
 from playmill.sources.warehouse import Warehouse
 from playmill.streaming.runner import start
+from playmill.streaming.runs import SortedRuns, with_key_ranges
 
 DISTINCT_REVIEWS = "distinct_reviews"
 
 
-def start_review_staging(warehouse: Warehouse, records: DataFrame, *, every: str | None = None) -> StreamingQuery:
-    """Append a stream of CSV review records to staging, typed and quarantined as in the batch load."""
+def start_review_staging(
+    warehouse: Warehouse,
+    arrivals: DataFrame,
+    *,
+    encoding: str = LATIN_1,
+    date_format: str | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append the CSV files that ``stream_files`` lists to staging, read, typed and quarantined as in the batch load."""
     table = warehouse.table(STAGING, "recommendations")
 
-    def store(batch: DataFrame, load_id: str) -> None:
-        table.append(batch, load_id=load_id)
+    def store(listing: DataFrame, batch: int) -> None:
+        def append(records: DataFrame) -> None:
+            table.append(screen_reviews(records, date_format=date_format), load_id=f"review_staging-{batch}")
 
-    return start(warehouse, "review_staging", screen_reviews(records), store, every=every)
+        if source := arrived_files(listing):
+            load_records(warehouse.spark, source, REVIEWS.names, append, encoding=encoding)
+
+    return start(warehouse, "review_staging", arrivals, store, every=every)
 
 
 def start_tag_list_staging(warehouse: Warehouse, lines: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Keep the first tag list of each game from a stream of JSON lines. Within a batch, files count by name."""
 
-    def store(batch: DataFrame, load_id: str) -> None:
-        add_tag_lists(warehouse, with_position(batch), delivery_id=load_id)
+    def store(rows: DataFrame, batch: int) -> None:
+        add_tag_lists(warehouse, with_position(rows), delivery_id=f"tag_list_staging-{batch}")
 
     return start(warehouse, "tag_list_staging", lines, store, every=every)
 
@@ -39,19 +50,19 @@ def start_tag_list_staging(warehouse: Warehouse, lines: DataFrame, *, every: str
 def start_review_dedupe(warehouse: Warehouse, reviews: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Append each different, complete review once, however far apart its copies arrive.
 
-    The table itself is the memory of what has been seen. A state store without a watermark would have to hold
-    a second copy of it, and would send all copies of a row to one task.
+    What has been seen is also kept sorted by review id, and a batch reads only the ranges of ids that occur in it.
     """
     table = warehouse.table(STAGING, DISTINCT_REVIEWS)
-
-    def store(batch: DataFrame, load_id: str) -> None:
-        fresh = batch.distinct()
-        if table.exists():
-            fresh, ids = materialize_measuring(fresh, lowest=F.min("review_id"), highest=F.max("review_id"))
-            # Parquet statistics skip the history outside the id range. The semi join lets Spark broadcast a small
-            # batch, so that the rest of the history is scanned but not shuffled.
-            nearby = table.read().filter(F.col("review_id").between(ids["lowest"], ids["highest"]))
-            fresh = fresh.join(nearby.join(fresh, batch.columns, "left_semi"), batch.columns, "left_anti")
-        table.append(fresh)
+    seen = SortedRuns(warehouse, DISTINCT_REVIEWS, "review_id", combine=lambda rows: rows)
+
+    def store(rows: DataFrame, batch: int) -> None:
+        fresh, load_id = rows.distinct(), f"review_dedupe-{batch}"
+        if batch:
+            fresh, nearby = with_key_ranges(fresh, "review_id")
+            # The semi join lets Spark broadcast a small batch, so that the history is not shuffled.
+            known = seen.before(batch).filter(nearby).join(fresh, rows.columns, "left_semi")
+            fresh = fresh.join(known, rows.columns, "left_anti")
+        table.append(fresh, load_id=load_id)
+        seen.add(table.read_load(load_id), batch)
 
     return start(warehouse, "review_dedupe", reviews.dropna(), store, every=every)

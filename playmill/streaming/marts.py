@@ -1,90 +1,97 @@
-"""Streams that keep the marts and the weekly figures current.
+"""Streams that keep the marts and the weekly figures current at about the cost of each batch.
 
-Spark's state store holds the running aggregates and rolls them back with a failed batch, so no review is
-counted twice. The state has one row per game, or per game and week, however many reviews have come.
+A mart's stream keeps totals per game and sums per group. A batch looks up the totals and groups of its own games
+and applies the difference to the sums. Whenever the number of batches reaches a power of two, the sums are worked
+out afresh from all totals and the catalog, so rounding errors don't pile up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmill.functions.nulls import not_null
-from playmill.functions.temporal import quarter_start, week_start
-from playmill.operators.merge import replace_keys
-from playmill.plans import marts, per_game
+from playmill.functions.temporal import week_start
+from playmill.plans import mart_sums
+from playmill.plans.mart_sums import SUMS, TOTALS, SummedMart, add_up, game_totals, sum_changes, sums_without_reviews
+from playmill.plans.per_game import without_add_ons
 from playmill.schemas import MART
-from playmill.sources.scratch import materialize, materialize_measuring
-from playmill.sources.tables import PartitionedTable
 from playmill.sources.warehouse import Warehouse
 from playmill.streaming.runner import start
+from playmill.streaming.runs import SortedRuns, with_key_ranges, write_sorted
 
+WEEKLY_REVIEWS = "weekly_game_reviews"
 
-def _start_mart(
-    warehouse: Warehouse, name: str, summary: DataFrame, build: Callable[[DataFrame], DataFrame], every: str | None
-) -> StreamingQuery:
-    def store(all_games: DataFrame, load_id: str) -> None:
-        # The state is only committed if the batch is read in full, which a join with an empty side wouldn't do.
-        warehouse.table(MART, name).replace(build(materialize(all_games)))
 
-    return start(warehouse, name, summary, store, output_mode="complete", every=every)
+def _totals(warehouse: Warehouse, name: str) -> SortedRuns:
+    return SortedRuns(warehouse, name, "app_id", partial(add_up, columns=TOTALS))
+
+
+def _start_mart(warehouse: Warehouse, mart: SummedMart, reviews: DataFrame, every: str | None) -> StreamingQuery:
+    totals, read = _totals(warehouse, mart.name), warehouse.spark.read.parquet
+    catalog = f"{totals.folder}/catalog"
+
+    def sums_folder(batch: int) -> str:
+        # Two folders take turns, so that a batch which runs again still finds the sums before it.
+        return f"{totals.folder}/sums-{batch % 2}"
+
+    def recounted(new: DataFrame, batch: int) -> DataFrame:
+        totals.add(new, batch)
+        write_sorted(mart.weights, "app_id", catalog)
+        weights, everything = read(catalog), totals.before(batch + 1).withColumn("sign", F.lit(1))
+        return sums_without_reviews(weights).unionByName(sum_changes(weights, everything))
+
+    def updated(new: DataFrame, batch: int) -> DataFrame:
+        new, nearby = with_key_ranges(new, "app_id")
+        totals.add(new, batch)
+        old = add_up(totals.before(batch).filter(nearby).join(new, "app_id", "left_semi"), TOTALS)
+        current = add_up(old.unionByName(new), TOTALS)
+        signed = old.withColumn("sign", F.lit(-1)).unionByName(current.withColumn("sign", F.lit(1)))
+        return read(sums_folder(batch - 1)).unionByName(sum_changes(read(catalog).filter(nearby), signed))
+
+    def store(rows: DataFrame, batch: int) -> None:
+        apply = updated if batch & (batch + 1) else recounted
+        add_up(apply(game_totals(rows, mart.hours), batch), SUMS).write.mode("overwrite").parquet(sums_folder(batch))
+        warehouse.table(MART, mart.name).replace(mart.present(read(sums_folder(batch))))
+
+    return start(warehouse, mart.name, reviews, store, every=every)
 
 
 def start_hours_mart(
     warehouse: Warehouse, games: DataFrame, reviews: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
     """Replace the hours mart after every batch of reviews. Add-ons are left out of the fixed ``games``."""
-    build = partial(marts.hours_mart, per_game.without_add_ons(games))
-    return _start_mart(warehouse, marts.HOURS_MART, per_game.playtime_per_game(reviews), build, every)
+    return _start_mart(warehouse, mart_sums.hours_mart(without_add_ons(games)), reviews, every)
 
 
 def start_price_mart(
     warehouse: Warehouse, games: DataFrame, reviews: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
     """Replace the price mart after every batch of reviews. Add-ons are left out of the fixed ``games``."""
-    build = partial(marts.price_mart, per_game.without_add_ons(games))
-    return _start_mart(warehouse, marts.PRICE_MART, per_game.review_counts_per_game(reviews), build, every)
+    return _start_mart(warehouse, mart_sums.price_mart(without_add_ons(games)), reviews, every)
 
 
 def start_tags_mart(
     warehouse: Warehouse, metadata: DataFrame, reviews: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
     """Replace the tag mart after every batch of reviews, for the fixed tag lists in ``metadata``."""
-    playtime = per_game.whole_hour_playtime_per_game(reviews)
-    return _start_mart(warehouse, marts.TAGS_MART, playtime, partial(marts.tags_mart, metadata), every)
-
-
-def weekly_table(warehouse: Warehouse) -> PartitionedTable:
-    """The table with one current row per game and week, in one folder per ``quarter``."""
-    return warehouse.partitioned_table(MART, "weekly_game_reviews", "quarter")
+    return _start_mart(warehouse, mart_sums.tags_mart(metadata), reviews, every)
 
 
 def weekly_reviews(warehouse: Warehouse) -> DataFrame:
-    """The current figures per game and week."""
-    return weekly_table(warehouse).read().drop("quarter")
+    """The current figures, one row per game and week."""
+    weeks = _totals(warehouse, WEEKLY_REVIEWS).read()
+    return weeks.withColumn("avg_hours", F.try_divide("hours_sum", "hours_count")).drop("hours_sum", "hours_count")
 
 
 def start_weekly_reviews(warehouse: Warehouse, reviews: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Keep each game's weekly review counts and playtime. A late review corrects the week of its date."""
-    table = weekly_table(warehouse)
-    weekly = (
-        reviews.filter(not_null("app_id", "date"))
-        .groupBy("app_id", week_start("date").alias("week_start"))
-        .agg(
-            F.count("*").alias("review_count"),
-            F.count_if("is_recommended").alias("positive_count"),
-            F.avg("hours").alias("avg_hours"),
-        )
-        .withColumn("quarter", quarter_start("week_start"))
-    )
-
-    def store(changed: DataFrame, load_id: str) -> None:
-        # A stateful batch comes in a session without adaptive execution, which the merge needs.
-        changed, touched = materialize_measuring(changed, warehouse.spark, quarters=F.collect_set("quarter"))
-        replace_keys(table, changed.select("app_id", "week_start"), changed, touched["quarters"])
-
-    return start(warehouse, table.name, weekly, store, output_mode="update", every=every)
+    weeks = _totals(warehouse, WEEKLY_REVIEWS)
+
+    def store(rows: DataFrame, batch: int) -> None:
+        weeks.add(game_totals(rows, F.col("hours"), "week_start"), batch)
+
+    dated = reviews.withColumn("week_start", week_start("date")).dropna(subset="week_start")
+    return start(warehouse, WEEKLY_REVIEWS, dated, store, every=every)

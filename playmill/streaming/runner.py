@@ -21,26 +21,24 @@ def start(
     warehouse: Warehouse,
     name: str,
     rows: DataFrame,
-    store_batch: Callable[[DataFrame, str], object],
+    store_batch: Callable[[DataFrame, int], object],
     *,
-    output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
     """Start the stream of this name, or resume it where it stopped.
 
-    ``store_batch`` gets each batch with a load id. A batch that was cut short comes again with the same id,
+    ``store_batch`` gets each batch with its number, from 0. A batch that was cut short comes again as it was,
     so storing it must be repeatable. With ``every``, such as ``"5 minutes"``, the stream keeps running;
     without, it ends once the files that have arrived are done.
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch.scope():
-            store_batch(batch, f"{name}-{batch_id}")
+            store_batch(batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.queryName(f"{warehouse.name}_{name}")
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .foreachBatch(run_batch)
         .trigger(**trigger)

@@ -2,7 +2,8 @@
 
 A session goes on while each review follows the last within 24 hours. Reviews of one calendar day are thus
 always in one session, so they are summarised per account and day first. That bounds an account's rows by
-the calendar, whatever its number of reviews.
+the calendar, whatever its number of reviews. Each batch stores its own sessions. Those that touch are joined
+when their runs are merged or read, so a batch never looks at the history.
 """
 
 from __future__ import annotations
@@ -14,25 +15,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmill.functions.nulls import not_null
-from playmill.functions.temporal import calendar_day, quarter_start
-from playmill.operators.merge import replace_keys
-from playmill.schemas import MART, STATE
-from playmill.sources.scratch import materialize_measuring
-from playmill.sources.tables import PartitionedTable
+from playmill.functions.temporal import calendar_day
 from playmill.sources.warehouse import Warehouse
 from playmill.streaming.runner import start
+from playmill.streaming.runs import SortedRuns
 
+REVIEW_SESSIONS = "review_sessions"
 SESSION_GAP = timedelta(hours=24)
 
 
-def session_table(warehouse: Warehouse) -> PartitionedTable:
-    """All sessions, short and still open ones too, in one folder per ``quarter``."""
-    return warehouse.partitioned_table(MART, "review_sessions", "quarter")
+def _stored(warehouse: Warehouse) -> SortedRuns:
+    return SortedRuns(warehouse, REVIEW_SESSIONS, "user_id", _join_spans)
+
+
+def review_sessions(warehouse: Warehouse) -> DataFrame:
+    """All sessions, short and still open ones too."""
+    return _stored(warehouse).read()
 
 
 def sprees(warehouse: Warehouse, min_reviews: int = 3) -> DataFrame:
     """The stored sessions with at least ``min_reviews`` reviews."""
-    return session_table(warehouse).read().filter(F.col("review_count") >= min_reviews).drop("start_day", "quarter")
+    return review_sessions(warehouse).filter(F.col("review_count") >= min_reviews)
 
 
 def _daily_spans(reviews: DataFrame) -> DataFrame:
@@ -51,8 +54,8 @@ def _daily_spans(reviews: DataFrame) -> DataFrame:
 
 
 def _join_spans(spans: DataFrame) -> DataFrame:
-    """Join each account's spans that overlap or follow within the gap, keeping those with a part that ``is_new``."""
-    in_order = Window.partitionBy("user_id").orderBy("session_start", "is_new")
+    """Join each account's spans that overlap or follow within the gap."""
+    in_order = Window.partitionBy("user_id").orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("follows_gap", F.col("session_start") > reached + F.lit(SESSION_GAP))
@@ -63,41 +66,15 @@ def _join_spans(spans: DataFrame) -> DataFrame:
             F.max("session_end").alias("session_end"),
             F.sum("review_count").alias("review_count"),
             F.sum("negative_count").alias("negative_count"),
-            F.bool_or("is_new").alias("is_new"),
         )
-        .filter("is_new")
-        .drop("session", "is_new")
+        .drop("session")
     )
 
 
-def _changed_sessions(table: PartitionedTable, batch: DataFrame) -> DataFrame:
-    """The sessions that a batch of reviews begins, extends or joins. Stored ones outside its dates aren't read."""
-    spans = _daily_spans(batch).withColumn("is_new", F.lit(True))
-    if table.exists():
-        earliest, latest = F.min(calendar_day("session_start")) - 1, F.max(calendar_day("session_end")) + 1
-        spans, days = materialize_measuring(spans, earliest=earliest, latest=latest)
-        ends_in_time = F.col("session_end") >= F.lit(days["earliest"]).cast("timestamp_ntz")
-        nearby = table.read().filter(ends_in_time & (F.col("start_day") <= days["latest"]))
-        affected = nearby.join(spans.select("user_id"), "user_id", "left_semi")
-        spans = spans.unionByName(affected.withColumn("is_new", F.lit(False)).select(spans.columns))
-    filed_by = {"start_day": calendar_day("session_start"), "quarter": quarter_start("session_start")}
-    return _join_spans(spans).withColumns(filed_by)
+def start_sessions(warehouse: Warehouse, reviews: DataFrame, *, every: str | None = None) -> StreamingQuery:
+    """Keep the sessions current. A late review may extend a past session or join two into one."""
 
+    def store(rows: DataFrame, batch: int) -> None:
+        _stored(warehouse).add(_join_spans(_daily_spans(rows)), batch)
 
-def start_sessions(warehouse: Warehouse, reviews: DataFrame, *, every: str | None = None) -> StreamingQuery:
-    """Keep the session table current. A late review may extend a past session or join two into one."""
-    table, last_changes = session_table(warehouse), warehouse.table(STATE, "session_changes")
-
-    def store(batch: DataFrame, load_id: str) -> None:
-        # Changes are kept until the next batch: worked out again from a changed table, they would count twice.
-        if not last_changes.has_load(load_id):
-            last_changes.clear()
-            last_changes.append(_changed_sessions(table, batch), load_id=load_id)
-        changed = last_changes.read_load(load_id)
-        # Any stored session that starts on a day which a changed session covers is now a part of it.
-        covered_days = F.explode(F.sequence("start_day", calendar_day("session_end"))).alias("start_day")
-        quarters = F.collect_set(quarter_start("start_day"))
-        absorbed, touched = materialize_measuring(changed.select("user_id", covered_days), quarters=quarters)
-        replace_keys(table, absorbed, changed, touched["quarters"])
-
-    return start(warehouse, table.name, reviews, store, every=every)
+    return start(warehouse, REVIEW_SESSIONS, reviews, store, every=every)

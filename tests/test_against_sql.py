@@ -26,6 +26,7 @@ EXPECTED = {
     jobs.price_review_summary: jobs_sql.PRICE_REVIEW_SUMMARY,
     jobs.tags_summary: jobs_sql.TAGS_SUMMARY,
     jobs.rating_hours_correlation: jobs_sql.RATING_HOURS_CORRELATION,
+    jobs.incremental_refresh: jobs_sql.MARTS_AFTER_MERGE,
     jobs.core_games: jobs_sql.CORE_GAMES,
     jobs.core_reviews: jobs_sql.CORE_REVIEWS,
     jobs.core_users: jobs_sql.CORE_USERS,
@@ -80,7 +81,7 @@ EXPECTED = {
     writes.inserted_games: steps_sql.INSERTED_GAMES,
     writes.published_hours_view: jobs_sql.GAME_PLAYTIME,
     writes.review_load_report: steps_sql.REVIEW_LOAD_REPORT,
-    rows.accepted_tag_lists: jobs_sql.ACCEPTED_TAG_LISTS,
+    rows.extracted_tag_lists: steps_sql.EXTRACTED_TAG_LISTS,
     rows.core_game_columns: steps_sql.CORE_GAME_COLUMNS,
     rows.retained_games: jobs_sql.RETAINED_GAMES,
     rows.complete_reviews: steps_sql.COMPLETE_REVIEWS,
@@ -161,7 +162,20 @@ def test_result_is_the_same_when_nothing_can_be_broadcast(spark, query, awkward_
     assert_matches_sql(query(spark, awkward_data), EXPECTED[query], awkward_data)
 
 
-@pytest.mark.parametrize("query", [jobs.core_games, jobs.core_reviews, quality.clean_games, rows.accepted_tag_lists])
+@pytest.mark.parametrize("query", [jobs.core_games, jobs.core_reviews, quality.clean_games, rows.extracted_tag_lists])
 def test_result_is_the_same_without_ansi_mode(spark, query, awkward_data, configure):
     configure("spark.sql.ansi.enabled", "false")
     assert_matches_sql(query(spark, awkward_data), EXPECTED[query], awkward_data)
+
+
+@pytest.mark.parametrize(
+    ("query", "reason"),
+    [
+        (values.release_days, "not a valid date"),
+        (values.bounded_titles, "not a valid varchar"),
+        (rows.extracted_tag_lists, "not a JSON object|not a 64-bit integer"),
+    ],
+)
+def test_a_bad_value_fails_its_step_on_request(spark, awkward_data, query, reason):
+    with pytest.raises(Exception, match=reason):
+        query(spark, awkward_data, fail_on_reject=True).collect()

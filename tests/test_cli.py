@@ -6,7 +6,7 @@ import pytest
 
 from playmill.cli import main
 from playmill.plans.incremental import review_store
-from playmill.plans.marts import HOURS_MART
+from playmill.plans.marts import HOURS_MART, PRICE_MART, TAGS_MART
 from playmill.plans.staging import load_games
 from playmill.schemas import CORE, MART, REVIEWS, STAGING
 from playmill.sources.jdbc import Database, read_query
@@ -46,13 +46,44 @@ def test_a_refreshed_warehouse_answers_sql_reports_and_exports(spark, warehouse,
     assert_rows(read_query(spark, Database.from_settings(spark), "SELECT * FROM hours_mart"), deliveries.HOURS_MART)
 
 
-def test_later_deliveries_update_a_refreshed_warehouse(warehouse, run, delivery, more_reviews):
+def test_merged_reviews_reach_all_marts_and_outlast_a_rebuild(warehouse, run, delivery, more_reviews):
     run("refresh", "--input", delivery)
     for _ in range(2):
         assert run("merge-reviews", "--input", more_reviews, "--delivery-id", "february") == 0
-        assert run("update-hours", "--input", more_reviews, "--delivery-id", "february") == 0
     assert_rows(review_store(warehouse).read().filter("review_id = 1").select("app_id", "hours"), [(50, 4.0)])
-    assert_rows(warehouse.table(MART, HOURS_MART).read().filter("positive_ratio IN (30, 90)"), [(30, 3.0), (90, 2.5)])
+    assert run("rebuild") == 0
+    assert_rows(warehouse.table(MART, HOURS_MART).read().filter("positive_ratio IN (30, 90)"), [(30, 4.0), (90, 3.0)])
+    assert_rows(warehouse.table(MART, PRICE_MART).read().filter("price_category = 'e'"), [("e", 1, 1, 1)])
+    assert_rows(warehouse.table(MART, TAGS_MART).read().filter("tag = 'Puzzle'"), [("Puzzle", 1, 4.0)])
+
+
+def test_a_whole_delivery_merges_once_and_only_if_it_is_complete(warehouse, run, delivery):
+    run("refresh", "--input", delivery)
+    deliveries.add_line(delivery / "games.csv", "70,Late,2020-07-01,true,false,false,Mixed,55,10,3.5,300.0,0.0,true")
+    deliveries.add_line(delivery / "recommendations.csv", "70,0,0,2022-02-01,false,7,1,9")
+    deliveries.add_line(delivery / "users.csv", "3,5,5\n4,many,0")
+    deliveries.add_line(delivery / "games_metadata.json", '{"app_id": 70, "tags": ["Puzzle"]}')
+    for _ in range(2):
+        assert run("merge", "--input", delivery, "--delivery-id", "february") == 0
+    assert_rows(warehouse.table(MART, HOURS_MART).read(), [*deliveries.HOURS_MART[1:], (55, 7.0)])
+    assert_rows(warehouse.table(MART, PRICE_MART).read(), [*deliveries.PRICE_MART, ("c", 1, 1, 0)])
+    assert_rows(warehouse.table(MART, TAGS_MART).read(), [*deliveries.TAGS_MART[:2], ("Puzzle", 2, 7.0)])
+    assert_rows(warehouse.table(CORE, "users").read(), [(1, 12, 3), (2, 7, 3), (3, 5, 5)])
+    assert warehouse.table(STAGING, "user_deliveries").quarantine().count() == 1
+    (delivery / "users.csv").write_text("")
+    assert run("merge", "--input", delivery, "--delivery-id", "march") == 1
+    assert not warehouse.table(STAGING, "game_deliveries").has_load("march")
+
+
+def test_updates_of_the_hours_mart_count_once_and_outlast_a_rebuild(warehouse, run, delivery, more_reviews):
+    run("refresh", "--input", delivery)
+    update = ("update-hours", "--input", more_reviews, "--delivery-id", "february")
+    for command in (update, update, ["rebuild"], update):
+        assert run(*command) == 0
+        assert_rows(
+            warehouse.table(MART, HOURS_MART).read().filter("positive_ratio IN (30, 90)"), [(30, 3.0), (90, 2.5)]
+        )
+    assert review_store(warehouse).read().count() == 10
 
     deliveries.add_line(delivery / "recommendations.csv", "50,0,0,2022-01-09,true,9,1,9")
     run("refresh", "--input", delivery)

@@ -6,8 +6,10 @@ from datetime import date, datetime
 
 import pytest
 
+from playmill.functions.temporal import month_start
+from playmill.operators.merge import MergeReport
+from playmill.operators.screening import LOAD_ID
 from playmill.plans import incremental
-from playmill.plans.incremental import MergeReport
 from playmill.plans.marts import HOURS_MART
 from playmill.schemas import GAMES, MART, METADATA, REVIEWS, STAGING, text_columns
 from playmill.sources import tables
@@ -40,11 +42,11 @@ def received(spark, warehouse):
 
 
 def contents(warehouse):
-    return incremental.review_store(warehouse).read().select("review_id", "review_month", "hours")
+    return incremental.review_store(warehouse).read().select("review_id", month_start("date"), "hours")
 
 
 def files_of(warehouse, month):
-    return {path for path in contents(warehouse).inputFiles() if f"review_month={month}" in path}
+    return {path for path in contents(warehouse).inputFiles() if f"month-{month}" in path}
 
 
 def test_a_merge_rewrites_only_the_months_it_changes(warehouse, received):
@@ -61,9 +63,9 @@ def test_a_merge_that_stops_in_the_middle_of_a_swap_loses_nothing(spark, warehou
     swap_in = tables._swap_in
 
     def stop_with_january_gone(rows, folder, *partition_by):
-        if partition_by != ("review_month",):
+        if partition_by != (LOAD_ID,):
             return swap_in(rows, folder, *partition_by)
-        frame(spark, REVIEWS, []).write.mode("overwrite").parquet(f"{folder}/review_month={JANUARY}")
+        frame(spark, REVIEWS, []).write.mode("overwrite").parquet(f"{folder}/{LOAD_ID}=month-{JANUARY}")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

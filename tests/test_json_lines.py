@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playmill.errors import RejectedRecordError
 from playmill.functions.json_objects import object_members
+from playmill.operators.screening import OUTCOME
 from playmill.plans import staging
 from playmill.schemas import STAGING
 from playmill.sources import json_lines
@@ -54,7 +55,7 @@ def test_each_kind_of_id_is_loaded_filtered_or_rejected(spark):
         **{text: ("rejected", None) for text in ["null", "[1]", "{}", str(BIG + 1), f'"{BIG + 1}"', "1e400"]},
     }
     screened = staging.screen_tag_lists(lines_of(spark, (f'{{"app_id": {text}, "tags": []}}' for text in cases)))
-    assert rows_of(screened.orderBy("position").select("load_outcome", "app_id")) == list(cases.values())
+    assert rows_of(screened.orderBy("position").select(OUTCOME, "app_id")) == list(cases.values())
 
 
 def test_tags_keep_their_exact_elements(spark):
@@ -94,7 +95,7 @@ def test_any_json_lines_become_a_table_of_inferred_types(warehouse, tmp_path):
         "score": "double",
         "ok": "boolean",
         "tags": "array<string>",
-        "more": "map<string,string>",
+        "more": "struct<k:bigint>",
         **dict.fromkeys(["ID_", "mixed", "huge", "a.b"], "string"),
     }
     assert_rows(table.read().select("id", "score", "mixed"), [(1, 2.0, "1"), (2, 2.5, "x")])
@@ -103,14 +104,35 @@ def test_any_json_lines_become_a_table_of_inferred_types(warehouse, tmp_path):
         staging.load_json_table(table, str(path), fail_on_reject=True)
 
 
-def test_fields_beyond_the_column_limit_are_kept_in_a_map(spark, monkeypatch):
-    monkeypatch.setattr(json_lines, "MAX_COLUMNS", 1)
-    lines = lines_of(spark, ['{"a": 1, "b": 2}', '{"a": 3, "c": [4]}'])
-    records = json_lines.screen_objects(lines, json_lines.profile_fields(lines))
-    assert_rows(records.select("a", json_lines.OTHER_FIELDS), [(1, [("b", "2")]), (3, [("c", "[4]")])])
+def test_every_field_gets_a_typed_column_however_many_there_are(warehouse, tmp_path):
+    record = {f"field {number}": [number, f"{number}", number + 0.5][number % 3] for number in range(600)}
+    (tmp_path / "wide.json").write_text(json.dumps(record))
+    table = warehouse.table(STAGING, "wide")
+    staging.load_json_table(table, str(tmp_path))
+    assert dict(table.read().dtypes) == dict(zip(record, ["bigint", "string", "double"] * 200, strict=True))
+    assert table.read().first().asDict() == record
+
+
+def test_lists_and_objects_keep_their_types(warehouse, tmp_path):
+    (tmp_path / "nested.json").write_text(
+        '{"ids": [1, 2], "deep": {"a b": [1.5, 2], "OBJECT<": null}, "mixed": [1, "x"], "bare": {}, "none": []}\n'
+        '{"ids": [], "deep": {"c": {"d": true}}, "twice": {"k": 1, "k": 2}}\n'
+    )
+    table = warehouse.table(STAGING, "nested")
+    staging.load_json_table(table, str(tmp_path))
+    assert dict(table.read().dtypes) == {
+        "ids": "array<bigint>",
+        "deep": "struct<OBJECT<:string,a b:array<double>,c:struct<d:boolean>>",
+        "mixed": "array<variant>",
+        "bare": "variant",
+        "none": "array<string>",
+        "twice": "string",
+    }
+    values = table.read().selectExpr("ids", "deep.`a b`", "deep.c.d", "to_json(mixed)")
+    assert_rows(values, [([1, 2], [1.5, 2.0], None, '[1,"x"]'), ([], None, True, None)])
 
 
 def test_field_types_count_only_the_last_of_a_repeated_key(spark):
     lines = ['{"a": 1, "a": 1.0, "b": {"c": 1}}', '{"\\u0061": 1e2, "A": null}', "broken"]
-    profile = json_lines.profile_fields(lines_of(spark, lines)).drop("is_oversized")
+    profile = json_lines.profile_fields(lines_of(spark, lines)).drop("needs_text", "shape")
     assert_rows(profile, [("a", "float", 2), ("b", "object", 1), ("A", "null", 1)])

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import csv
 import gzip
-import io
-import random
 from datetime import datetime
 
 import pytest
@@ -13,7 +10,6 @@ import pytest
 from playmill.errors import ColumnMismatchError, EmptyInputError, RejectedRecordError
 from playmill.plans import staging
 from playmill.schemas import GAMES, REVIEWS, STAGING
-from playmill.sources import csv_files, csv_lines
 from playmill.sources.tables import LoadReport
 from tests.comparing import assert_rows, rows_of
 
@@ -31,14 +27,6 @@ def write(tmp_path):
     return write_lines
 
 
-@pytest.fixture
-def tiny_splits(monkeypatch, configure):
-    """Treat every file as too large for one task."""
-    for limit in ("SPLIT_ABOVE_BYTES", "WHOLE_FILE_BYTES", "MULTILINE_SPLIT_COST"):
-        monkeypatch.setattr(csv_files, limit, 0)
-    configure("spark.sql.files.maxPartitionBytes", "200")
-
-
 def game(app_id, title, released="2020-01-01", price="1"):
     return f"{app_id},{title},{released},true,maybe,,Mixed,50,10,{price},1,0,true"
 
@@ -60,9 +48,7 @@ def test_a_pattern_takes_several_files_compressed_or_not(warehouse, write, tmp_p
     assert_rows(warehouse.table(STAGING, "users").read(), [(1, 2, 3), (4, 5, 6)])
 
 
-@pytest.mark.parametrize("split_above", [0, csv_files.SPLIT_ABOVE_BYTES])
-def test_columns_are_bound_by_name(warehouse, write, monkeypatch, split_above):
-    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", split_above)
+def test_columns_are_bound_by_name(warehouse, write):
     header = "\N{ZERO WIDTH NO-BREAK SPACE}reviews,extra,user_id,products"
     staging.load_users(warehouse, write("users.csv", header, "3,x,1,2"))
     assert_rows(warehouse.table(STAGING, "users").read(), [(1, 2, 3)])
@@ -78,35 +64,8 @@ def test_files_that_disagree_on_the_header_fail(warehouse, write, tmp_path):
     assert not warehouse.table(STAGING, "users").exists()
 
 
-def test_a_large_file_is_split_unless_a_record_spans_lines(spark, write, monkeypatch, configure):
-    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 1000)
-    configure("spark.sql.files.maxPartitionBytes", "1000")
-    plain = [f'{number},"a ""b"", c"' for number in range(500)]
-    records = csv_files.read_records(spark, write("plain.csv", "id,text", *plain))
-    assert records.rdd.getNumPartitions() > 5
-    assert_rows(records.groupBy("text").count(), [('a "b", c', 500)])
-    records = csv_files.read_records(spark, write("broken.csv", "id,text", *plain, '500,"two\nlines"'))
-    assert_rows(records.groupBy("text").count(), [('a "b", c', 500), ("two\nlines", 1)])
-
-
-@pytest.mark.parametrize(("encoding", "line_end"), [("ISO-8859-1", "\n"), ("UTF-8", "\r\n")])
-def test_records_that_span_lines_and_splits_are_put_together(spark, tmp_path, tiny_splits, encoding, line_end):
-    draw, expected = random.Random(0), []
-
-    def field():
-        length = draw.choice([1, 2, 5] * 9 + [500])
-        text = "".join(draw.choices(['""', ",", "\n", "\r\n", "é", "a", " ", "\\"], k=length))
-        return draw.choice([f'"{text}"', f'"{text}"', "plain é", '5" disk', ""])
-
-    for name in ("a.csv", "b.csv"):
-        records = [f"{field()},{field()},{field()}{line_end * draw.choice([1, 1, 2])}" for _ in range(60)]
-        (tmp_path / name).write_bytes(f"x.y,text,z{line_end}{''.join(records)}".encode(encoding))
-        expected += [(row[2] or None, row[0] or None, None) for row in csv.reader(io.StringIO("".join(records))) if row]
-    read = csv_files.read_records(spark, str(tmp_path), ["z", "x.y"], encoding=encoding, in_order=True)
-    assert rows_of(read.orderBy("position").drop("position")) == expected
-
-
-def test_a_split_file_loads_like_a_whole_one(warehouse, write, tmp_path, tiny_splits):
+def test_a_split_file_loads_like_a_whole_one(warehouse, write, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "20")
     path = write("a.csv", "\N{ZERO WIDTH NO-BREAK SPACE}" + USERS_HEADER, '1,"2\n2",3', "3,1,204,3", "4,5,6")
     assert staging.load_users(warehouse, path) == LoadReport(3, 0, 2, 1)
     write("b.csv", "reviews,products,user_id", "3,2,1")
@@ -115,10 +74,34 @@ def test_a_split_file_loads_like_a_whole_one(warehouse, write, tmp_path, tiny_sp
     assert_rows(warehouse.table(STAGING, "users").read(), [(4, 5, 6)])
 
 
-def test_a_quote_that_is_never_closed_does_not_swallow_the_file(warehouse, write, tiny_splits, monkeypatch):
-    monkeypatch.setattr(csv_lines, "MAX_RECORD_LINES", 10)
-    with pytest.raises(Exception, match="never closed"):
-        staging.load_users(warehouse, write("users.csv", USERS_HEADER, '1,"2,3', *["4,5,6"] * 100))
+def test_a_quote_that_is_never_closed_does_not_swallow_the_file(warehouse, write):
+    users = write("users.csv", USERS_HEADER, '1,"2,3', *["4,5,6"] * 1000)
+    assert staging.load_users(warehouse, users) == LoadReport(1001, 0, 1, 1000)
+    games = write("games.csv", GAMES_HEADER, game(1, '"Open'), game(2, "A DLC"), *[game(3, '"Fine, too"')] * 1000)
+    assert staging.load_games(warehouse, games) == LoadReport(1002, 1, 1, 1000)
+    with pytest.raises(RejectedRecordError, match="never closed"):
+        staging.load_games(warehouse, games, fail_on_reject=True)
+
+
+def test_a_lenient_load_shifts_no_column_and_reports_ragged_records(warehouse, write):
+    path = write("games.csv", GAMES_HEADER, game(1, "Hello, World"), game(2, "Hello, World DLC"), "3,Short")
+    assert staging.load_games(warehouse, path) == LoadReport(3, 1, 0, 2, rows_ragged=2)
+    assert_rows(warehouse.table(STAGING, "games").read(), [(1, *[None] * 12), (3, "Short", *[None] * 11)])
+
+
+def test_dates_are_read_only_in_the_declared_spelling(warehouse, write):
+    dates = [" 08/09/2016 02:30", "14/03/2021 02:30", "30/02/2023 00:00", "8/9/2016 02:30", "2016-09-08"]
+    path = write("reviews.csv", REVIEWS_HEADER, *(f"1,0,0,{date},true,1,1,{key}" for key, date in enumerate(dates)))
+    expected = [(0, datetime(2016, 9, 8, 2, 30)), (1, datetime(2021, 3, 14, 2, 30))]
+    for clean, undated in ((False, [(2, None), (3, None), (4, None)]), (True, [])):
+        staging.load_reviews(warehouse, path, date_format="dd/MM/yyyy HH:mm", clean=clean)
+        assert_rows(warehouse.table(STAGING, "recommendations").read().select("review_id", "date"), expected + undated)
+
+    path = write("games.csv", GAMES_HEADER, game(1, "A", '"Sep 8, 2016"'), game(2, "B", "31/12/2023"))
+    assert staging.load_games_strictly(warehouse, path, date_format="MMM d, yyyy") == LoadReport(2, 0, 1, 1)
+    staging.load_games(warehouse, path, date_format="MMM d, yyyy")
+    released = warehouse.table(STAGING, "games").read().select("date_release")
+    assert_rows(released, [("2016-09-08 00:00:00",), ("31/12/2023",)])
 
 
 def test_games_lose_add_ons_and_nothing_else(warehouse, write):
@@ -159,10 +142,13 @@ def test_a_bad_record_is_quarantined_and_does_not_cut_off_later_ones(warehouse,
     )
 
 
-def test_failing_on_request_keeps_the_old_table(warehouse, write):
+def test_failing_on_request_keeps_the_old_table(warehouse, write, configure):
     staging.load_users(warehouse, write("good.csv", USERS_HEADER, "1,2,3"), fail_on_reject=True)
-    with pytest.raises(RejectedRecordError, match="reviews is missing"):
-        staging.load_users(warehouse, write("bad.csv", USERS_HEADER, "4,5,6", "7,8,x"), fail_on_reject=True)
+    configure("spark.sql.files.maxPartitionBytes", "100")
+    bad = write("bad.csv", USERS_HEADER, *["4,5,6"] * 70, "", "7,8,x", *["x,8,9"] * 70)
+    with pytest.raises(RejectedRecordError, match="Record 71 of .*bad.csv.* reviews is missing") as stop:
+        staging.load_users(warehouse, bad, fail_on_reject=True)
+    assert stop.value.record_number == 71
     assert_rows(warehouse.table(STAGING, "users").read(), [(1, 2, 3)])
 
 
@@ -209,6 +195,12 @@ def test_any_csv_appends_to_any_table(warehouse, write):
         staging.append_csv(table, write("misfit.csv", "id,price,in stock,name", "3,1,true,a", "3.5,1,true,a"))
     with pytest.raises(ValueError, match="colour"):
         staging.append_csv(table, write("wider.csv", "id,price,in stock,name,colour", "3,1,true,a,red"))
-    with pytest.raises(ColumnMismatchError, match="reserved"):
-        staging.append_csv(table, write("reserved.csv", "id,load_id", "1,2"))
     assert len(rows_of(table.read())) == len(expected)
+
+
+def test_any_header_loads_and_no_value_loses_digits(warehouse, write):
+    table, long_ids = warehouse.table("uploads", "things"), ["12345678901234567890", "12345678901234567891"]
+    records = (f"0,{key},0.30000000000000004,x,1" for key in long_ids)
+    staging.append_csv(table, write("things.csv", ",a,a,load_id,count", *records))
+    assert table.read().columns == ["Unnamed: 0", "a", "a.1", "load_id", "count"]
+    assert_rows(table.read(), [(0, key, 0.1 + 0.2, "x", 1) for key in long_ids])

@@ -16,12 +16,13 @@ from playmill.plans import marts as batch_marts
 from playmill.plans import per_game
 from playmill.schemas import MART, REVIEWS, STAGING
 from playmill.sources import files
-from playmill.sources.csv_files import stream_records
 from playmill.sources.dataset import Dataset
+from playmill.sources.inputs import stream_files
 from playmill.sources.json_lines import stream_lines
 from playmill.streaming import ingest, marts, runner, sessions
 from tests.comparing import assert_rows, rows_of
 from tests.datasets import as_arrow, awkward_reviews, frame
+from tests.measuring import measured
 
 ROWS = awkward_reviews(random.Random(3), 500)
 WAVES = [ROWS[:200], [], ROWS[200:]]
@@ -32,8 +33,8 @@ def run_with_a_stop(monkeypatch):
     """Runs a stream that stops after storing its batch but before recording that, and then runs it again."""
 
     def start_and_stop(warehouse, name, rows, store_batch, **options):
-        def store_and_stop(batch, load_id):
-            store_batch(batch, load_id)
+        def store_and_stop(batch, number):
+            store_batch(batch, number)
             raise InterruptedError
 
         return runner.start(warehouse, name, rows, store_and_stop, **options)
@@ -66,7 +67,7 @@ def test_each_csv_record_is_staged_or_quarantined_once(spark, warehouse, tmp_pat
         records = [",".join(REVIEWS.names), "1,0,0,,true,1.5,1,7", f"1,0,0,,true,1.5,1,{wave}"]
         records += ['1,"0\n0",0,,true,1,1,9']
         (tmp_path / f"wave-{wave}.csv").write_text("\n".join(records))
-        arriving = stream_records(spark, str(tmp_path), REVIEWS.names)
+        arriving = stream_files(spark, str(tmp_path))
         run_with_a_stop(partial(ingest.start_review_staging, warehouse, arriving))
     table = warehouse.table(STAGING, "recommendations")
     assert_rows(table.read().select("review_id"), [(7,), (7,), (0,), (1,)])
@@ -142,7 +143,37 @@ def test_a_late_review_joins_two_sessions_across_the_new_year(warehouse, feed):
     waves = feed(partial(sessions.start_sessions, warehouse), [[one, three, apart], [late]])
     for _, expected in zip(waves, [[], [(1, first, moments[2], 3, 0)]], strict=True):
         assert_rows(sessions.sprees(warehouse), expected)
-    assert sessions.session_table(warehouse).read().count() == 2
+    assert sessions.review_sessions(warehouse).count() == 2
+
+
+@pytest.mark.parametrize(
+    ("start", "needs_catalog"),
+    [
+        (marts.start_hours_mart, True),
+        (marts.start_price_mart, True),
+        (marts.start_tags_mart, True),
+        (marts.start_weekly_reviews, False),
+        (ingest.start_review_dedupe, False),
+        (sessions.start_sessions, False),
+    ],
+)
+def test_a_small_batch_after_a_long_history_reads_and_writes_little(spark, warehouse, tmp_path, start, needs_catalog):
+    size = 400_000
+    listing = ["id AS app_id", "'A' AS title", "id % 9 AS positive_ratio", "double(id % 9) AS price_final"]
+    fixed = [spark.range(size).selectExpr(*listing, "array(string(id % 9)) AS tags")] if needs_catalog else []
+
+    def deliver(ids):
+        moment = "timestampadd(MINUTE, id, TIMESTAMP_NTZ'2020-01-01')"
+        reviews = ids.selectExpr("id", "0", "0", moment, "true", "1.5D", "id", "id").toDF(*REVIEWS.names)
+        reviews.write.mode("append").parquet(str(tmp_path))
+        with measured(spark) as work:
+            start(warehouse, *fixed, runner.stream_reviews(spark, str(tmp_path))).awaitTermination()
+        return work
+
+    deliver(spark.range(1))
+    deliver(spark.range(size))
+    work = deliver(spark.range(0, size, size // 10))
+    assert sum(work.read) < size / 10 and work.written < 100
 
 
 def test_batches_leave_no_scratch_folders_behind(spark, warehouse, feed):

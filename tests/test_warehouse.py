@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -11,12 +12,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmill.errors import InvalidNameError, MissingTableError
+from playmill.errors import InvalidNameError, MissingSettingError, MissingTableError
 from playmill.operators.conversion import convert_for_insert
+from playmill.operators.screening import LOAD_ID
 from playmill.schemas import CORE, CORE_GAMES, MART, REVIEWS
 from playmill.sources import scratch
 from playmill.sources.csv_files import export_csv
 from playmill.sources.dataset import Dataset
+from playmill.sources.jdbc import Database
 from playmill.sources.tables import LoadReport
 from playmill.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
@@ -81,11 +84,11 @@ def test_the_leftovers_of_an_unfinished_write_are_not_a_table(warehouse):
 
 def test_a_new_session_can_publish_every_table_and_quarantine(spark, warehouse):
     warehouse.table(CORE, "numbers").append(screened_ids(spark, "1", "x"))
-    warehouse.partitioned_table(MART, "parts", "part").replace(frame(spark, "id int, part int", [(1, 2), (3, None)]))
+    warehouse.table(MART, "parts").add_to_loads(frame(spark, f"id int, {LOAD_ID} string", [(1, "a"), (3, "b")]))
     Warehouse(spark, warehouse.root, "discovered").publish_stored_tables()
     assert_rows(spark.table("discovered_core.numbers"), [(1,)])
     assert_rows(spark.table("discovered_quarantine.core_numbers"), [("id is not a valid bigint", '{"id":"x"}')])
-    assert_rows(spark.table("discovered_mart.parts"), [(1, 2), (3, None)])
+    assert_rows(spark.table("discovered_mart.parts"), [(1,), (3,)])
 
 
 def test_a_name_that_is_reused_for_another_root_never_serves_the_wrong_rows(spark, tmp_path):
@@ -120,13 +123,25 @@ def test_names_cannot_leave_the_warehouse(spark, warehouse, name):
         warehouse.table(CORE, name)
 
 
-def test_partitions_are_replaced_and_emptied_one_by_one(spark, warehouse):
-    table = warehouse.partitioned_table(CORE, "numbers", "part")
-    table.replace(frame(spark, "id int, part int", [(1, 1), (2, 2), (3, 3), (4, None)]))
-    table.replace_partitions(table.read_partitions([1]).withColumn("id", F.col("id") + 10), [1, 2, None])
-    assert_rows(table.read(), [(11, 1), (3, 3)])
-    reopened = Warehouse(spark, warehouse.root, "reopened").partitioned_table(CORE, "numbers", "part")
-    assert_rows(reopened.read(), [(11, 1), (3, 3)])
+def test_loads_are_replaced_and_emptied_one_by_one(spark, warehouse):
+    table = warehouse.table(CORE, "numbers")
+    table.add_to_loads(frame(spark, f"id int, {LOAD_ID} string", enumerate("abcd", start=1)))
+    table.rewrite_loads(table.read_filed(["a"]).withColumn("id", F.col("id") + 10), ["a", "b", "d"])
+    assert_rows(table.read(), [(11,), (3,)])
+    reopened = Warehouse(spark, warehouse.root, "reopened").table(CORE, "numbers")
+    assert_rows(reopened.read_filed(), [(11, "a"), (3, "c")])
+
+
+def test_only_a_local_session_may_do_without_a_checkpoint_folder(spark, monkeypatch):
+    plain = Mock(conf={"spark.sql.warehouse.dir": "file:/catalog"})
+    plain.sparkContext.getCheckpointDir.return_value, plain.sparkContext.master = None, "local[2]"
+    assert scratch.shared_folder(plain) == "file:/catalog"
+    plain.sparkContext.master = "yarn"
+    with pytest.raises(MissingSettingError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(plain)
+    monkeypatch.setattr(scratch, "is_single_process", lambda session: False)
+    with pytest.raises(MissingSettingError, match="jdbc.url"):
+        Database.from_settings(spark)
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
