@@ -25,10 +25,13 @@ Batches = Iterable[pa.RecordBatch]
 # Text is processed this much at a time, so that arrays with an entry per byte stay small.
 CHUNK_BYTES = 256 * 1024
 
-# Parquet checks the size of a page only every hundred rows by default, and a row here may hold megabytes.
+# A row here may hold megabytes. Parquet would check sizes only every hundred rows, and Spark reads thousands of a
+# row group's rows at once.
 PARQUET_OPTIONS = {
     "compression": "zstd",
+    "parquet.block.size": str(4 * 1024 * 1024),
     "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
 }
 
@@ -106,7 +109,10 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Materialize bulky rows compactly, and give back the disk that their shuffles took at once."""
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with (
+        setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"),
+    ):
         return scratch.materialize(rows, options=PARQUET_OPTIONS)
 
 
