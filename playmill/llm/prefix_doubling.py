@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmill.llm.arrays import bytes_of, changes, ranges
@@ -20,14 +20,17 @@ from playmill.llm.tasks import Batches, chunks, map_batches, store
 from playmill.session import local_table
 from playmill.sources.scratch import free
 
-# The first sort compares this many bytes at most, read as two 64-bit numbers.
-_SEED_BYTES = 16
+# The first sort compares this many bytes at most, read as 64-bit numbers.
+_SEED_BYTES = 32
 
 # A rank is the number of the sorted partition, followed by this many bits for the row within it.
 _ROW_BITS = 40
 
-_PAIRS = "first bigint, second bigint, document bigint, start int"
-_RANKS = "document bigint, start int, rank bigint, leads boolean, first bigint, second bigint"
+# Two bits of ``roles`` per doubling say whether a position then begins a longer string, and whether it ends one.
+_POSITION = {"document": "bigint", "start": "int", "roles": "bigint"}
+_POSITION_TYPES = ", ".join(f"{name} {kind}" for name, kind in _POSITION.items())
+_SEEDS = ", ".join([*(f"word_{number} bigint" for number in range(_SEED_BYTES // 8)), _POSITION_TYPES])
+_RANKS = f"{_POSITION_TYPES}, rank bigint, leads boolean, edge_key binary"
 
 
 def _prefix_lengths(length: int) -> list[int]:
@@ -35,90 +38,98 @@ def _prefix_lengths(length: int) -> list[int]:
     return [length] if length <= _SEED_BYTES else [*_prefix_lengths((length + 1) // 2), length]
 
 
-def _seed_pairs(lengths: list[int], batches: Batches) -> Batches:
-    """The first bytes of every position whose rank goes into that of a string of the full length."""
+def _roles(offsets: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in consecutive fragments whose ranks go into those of full-length strings, and their roles."""
+    needed, roles = np.zeros(offsets[-1], bool), np.zeros(offsets[-1], np.int64)
+    needed[ranges(offsets[:-1], np.maximum(np.diff(offsets) - lengths[-1] + 1, 0))] = True
+    for doubling, step in reversed(list(enumerate(np.diff(lengths)))):
+        beginnings = np.flatnonzero(needed)
+        roles[beginnings] |= 1 << 2 * doubling
+        roles[beginnings + step] |= 2 << 2 * doubling
+        needed[beginnings + step] = True
+    return np.flatnonzero(needed), roles[needed]
+
+
+def _seeds(lengths: list[int], batches: Batches) -> Batches:
+    """The first bytes of every position that is needed."""
     for batch in batches:
         for rows in chunks(batch["content"]):
             content, offsets = bytes_of(batch["content"][rows])
-            needed = np.zeros(len(content), bool)
-            needed[ranges(offsets[:-1], np.maximum(np.diff(offsets) - lengths[-1] + 1, 0))] = True
-            for step in np.diff(lengths):
-                needed[step:] |= needed[:-step].copy()
-            positions = np.flatnonzero(needed)
+            positions, roles = _roles(offsets, lengths)
             seeds = np.zeros((len(positions), _SEED_BYTES), np.uint8)
             for byte in range(lengths[0]):
                 seeds[:, byte] = content[positions + byte]
             # Flipping the top bit makes signed numbers sort as the bytes do.
-            first, second = (seeds.view(">u8") ^ np.uint64(1 << 63)).astype(np.int64).T
+            words = (seeds.view(">u8") ^ np.uint64(1 << 63)).astype(np.int64).T
             fragment = np.searchsorted(offsets, positions, side="right") - 1
             start = (batch["start"][rows].to_numpy()[fragment] + positions - offsets[fragment]).astype(np.int32)
-            document = batch["document"][rows].take(fragment)
-            yield pa.record_batch({"first": first, "second": second, "document": document, "start": start})
+            keys = {f"word_{number}": word for number, word in enumerate(words)}
+            yield pa.record_batch(
+                keys | {"document": batch["document"][rows].take(fragment), "start": start, "roles": roles}
+            )
 
 
-def _rank_sorted_pairs(batches: Batches) -> Batches:
-    """Rank a sorted partition. Its outermost rows keep their pair, as their equals may lie in other partitions."""
-    seen, last_pair, last_rank, last_row = 0, None, 0, None
+def _rank_sorted(keys: list[str], batches: Batches) -> Batches:
+    """Rank a sorted partition. Its outermost keys are reported too, as their equals may lie in other partitions."""
+    seen, last_key, last_rank, schema = 0, None, 0, None
     for batch in batches:
-        first, second, document, start, partition = (column.to_numpy() for column in batch.columns)
-        leads = changes(first, second)
-        leads[0] = (first[0], second[0]) != last_pair
-        places = (int(partition[0]) << _ROW_BITS) + seen + np.arange(len(batch))
-        rank = np.maximum.accumulate(np.where(leads, places, last_rank))
-        inner = np.arange(seen, seen + len(batch)) > 0
-        columns = {"document": document, "start": start, "rank": rank, "leads": leads}
-        ranked = pa.record_batch(columns | {"first": pa.array(first, mask=inner), "second": pa.array(second, mask=inner)})
-        unique = leads & np.append(leads[1:], False) & inner
-        yield ranked.filter(~unique)
-        seen, last_pair, last_rank = seen + len(batch), (first[-1], second[-1]), rank[-1]
-        last_row = pa.RecordBatch.from_pylist(
-            [{"rank": last_rank, "first": first[-1], "second": second[-1]}], ranked.schema
-        )
-    if last_row is not None:
-        yield last_row
-
-
-def _rerank(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Positions with the ``rank`` of their pair and whether each ``leads`` its rank, and the files behind them."""
-    ordered = pairs.repartitionByRange(*pairs.columns).sortWithinPartitions(*pairs.columns)
-    stored = store(map_batches(ordered.withColumn("partition", F.spark_partition_id()), _rank_sorted_pairs, _RANKS))
-    # Two rows per partition show which runs of equal pairs were divided.
+        columns = [batch[name].to_numpy() for name in keys]
+        first_key, final_key = (b"".join(column[row].tobytes() for column in columns) for row in (0, -1))
+        leads = changes(*columns)
+        leads[0] = first_key != last_key
+        places = np.arange(seen, seen + len(batch))
+        rank = np.maximum.accumulate(np.where(leads, (batch["partition"][0].as_py() << _ROW_BITS) + places, last_rank))
+        results = {"rank": rank, "leads": leads, "edge_key": pa.nulls(len(batch), pa.binary())}
+        ranked = pa.record_batch({name: batch[name] for name in _POSITION} | results)
+        is_unique = leads & np.append(leads[1:], False) & (places > 0)
+        yield ranked.filter(~is_unique)
+        if not seen:
+            schema = ranked.schema
+            yield pa.RecordBatch.from_pylist([{"rank": rank[0], "edge_key": first_key}], schema)
+        seen, last_key, last_rank = seen + len(batch), final_key, rank[-1]
+    if seen:
+        yield pa.RecordBatch.from_pylist([{"rank": last_rank, "edge_key": last_key}], schema)
+
+
+def _rerank(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Positions with the ``rank`` of their other columns and whether each ``leads`` it, and the files behind them."""
+    keys = [name for name in keyed.columns if name not in _POSITION]
+    order = [*keys, "document", "start"]
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = ordered.withColumn("partition", F.spark_partition_id())
+    stored = store(map_batches(numbered, partial(_rank_sorted, keys), _RANKS))
+    # Two rows per partition show which runs of equal keys were divided.
     lowest, corrections = {}, {}
-    for rank, *pair in sorted(stored.filter("first IS NOT NULL").select("rank", "first", "second").collect()):
-        if lowest.setdefault(tuple(pair), rank) != rank:
-            corrections[rank] = lowest[tuple(pair)]
-    ranks = stored.filter("document IS NOT NULL").select("document", "start", "rank", "leads")
+    for rank, key in sorted(stored.select("rank", F.hex("edge_key")).dropna().collect()):
+        if lowest.setdefault(key, rank) != rank:
+            corrections[rank] = lowest[key]
+    ranks = stored.filter("edge_key IS NULL").drop("edge_key")
     if corrections:
-        moves = local_table(pairs.sparkSession, rank=list(corrections), lowest=list(corrections.values()))
+        moves = local_table(keyed.sparkSession, rank=list(corrections), lowest=list(corrections.values()))
         corrected = {"rank": F.coalesce("lowest", "rank"), "leads": F.col("leads") & F.col("lowest").isNull()}
         ranks = ranks.join(F.broadcast(moves), "rank", "left").withColumns(corrected).drop("lowest")
     return ranks, stored
 
 
-def _pair_up(ranks: DataFrame, step: int) -> DataFrame:
+def _pair_up(ranks: DataFrame, doubling: int, step: int) -> DataFrame:
     """Each position's rank beside that of the position ``step`` bytes on, where both are left."""
-    stride = Window.partitionBy("document", "phase").orderBy("start")
-    paired = ranks.withColumn("phase", F.col("start") % step).select(
-        F.col("rank").alias("first"),
-        F.when(F.lead("start").over(stride) == F.col("start") + step, F.lead("rank").over(stride)).alias("second"),
-        "document",
-        "start",
-    )
-    return paired.filter("second IS NOT NULL")
+    begins, ends = (ranks.filter(F.bit_get("roles", F.lit(2 * doubling + role)) == 1) for role in range(2))
+    onward = ends.select("document", (F.col("start") - step).alias("start"), F.col("rank").alias("next_rank"))
+    return begins.join(onward.hint("shuffle_hash"), ["document", "start"]).drop("leads")
 
 
 def repeated_starts(fragments: DataFrame, length: int) -> DataFrame:
     """The ``document`` and ``start`` of each string of ``length`` bytes that also starts at an earlier position.
 
     A fragment is the non-null bytes ``content`` found at ``start`` in a numbered ``document``. Fragments must not
-    overlap. Only strings that lie within one fragment are sure to be compared.
+    overlap, and only strings that lie within one are compared.
     """
     lengths = _prefix_lengths(length)
-    ranks, stored = _rerank(map_batches(fragments, partial(_seed_pairs, lengths), _PAIRS))
-    for step in np.diff(lengths).tolist():
+    ranks, stored = _rerank(map_batches(fragments, partial(_seeds, lengths), _SEEDS))
+    for doubling, step in enumerate(np.diff(lengths).tolist()):
         if ranks.filter("NOT leads").isEmpty():
             break
-        pairs = store(_pair_up(ranks, step))
+        pairs = store(_pair_up(ranks, doubling, step))
         free(stored)
         ranks, stored = _rerank(pairs)
         free(pairs)

@@ -18,18 +18,22 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmill.llm.arrays import SpanHasher, bytes_of, changes, ranges
+from playmill.llm.arrays import SpanHasher, bytes_of, changes, lists_of, merge_spans, ranges
 from playmill.llm.prefix_doubling import repeated_starts
 from playmill.llm.spans import replace_spans
-from playmill.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, store, utf8, with_results
+from playmill.llm.tasks import CHUNK_BYTES, Batches, bind, chunks, map_batches, store, utf8, with_results
+from playmill.operators.skew import HotKeys
 from playmill.sources.scratch import free
 
 _PIECES = "anchor bigint, piece bigint, document bigint, start int, size int"
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
+# The share of the fragments in which hot anchors are looked for. It only steers where pieces are sent.
+_HOT_SAMPLE = 0.1
+
 
 def _anchor_positions(hashes: np.ndarray, choices: int) -> np.ndarray:
     """Where the least of each ``choices`` consecutive hashes lies, the leftmost of equal ones."""
@@ -66,46 +70,76 @@ def _cut_pieces(length: int, anchor_length: int, batches: Batches) -> Batches:
             )
 
 
-def _sift_sorted_pieces(batches: Batches) -> Batches:
-    """The pieces that are copies or have to be ranked. An anchor at a batch's edge may go on, so it is ranked."""
+def _sift_pieces(batches: Batches) -> Batches:
+    """Of pieces sorted by anchor, those that are copies or have to be ranked.
+
+    An anchor that is hot, or at the edge of a batch, has pieces elsewhere too, so it counts as contested.
+    """
     for batch in batches:
-        anchor, piece = batch["anchor"].to_numpy(), batch["piece"].to_numpy()
-        is_copy = ~changes(anchor, piece)
-        group = np.cumsum(changes(anchor)) - 1
-        contested = np.bincount(group[~is_copy]) > 1
+        group = np.cumsum(changes(batch["anchor"].to_numpy())) - 1
+        contested = np.bincount(group, batch["is_hot"].to_numpy(zero_copy_only=False)) > 0
         contested[[0, -1]] = True
-        places = batch.select(["document", "start", "size"]).append_column("is_copy", pa.array(is_copy))
-        yield places.filter(is_copy | contested[group])
+        rows = np.flatnonzero((contested | (np.bincount(group) > 1))[group])
+        piece, document, start = (batch[name].to_numpy() for name in ("piece", "document", "start"))
+        rows = rows[np.lexsort([start[rows], document[rows], piece[rows]])]
+        is_copy = ~changes(group[rows], piece[rows])
+        contested |= np.bincount(group[rows][~is_copy]) > 1
+        places = batch.select(["document", "start", "size"]).take(rows).append_column("is_copy", pa.array(is_copy))
+        yield places.filter(is_copy | contested[group[rows]])
+
+
+def _merge_stretches(batches: Batches) -> Batches:
+    for batch in batches:
+        stretches, rows = batch["stretches"].flatten().to_numpy(), batch["stretches"].value_parent_indices().to_numpy()
+        starts = (rows.astype(np.int64) << 32) + (stretches >> 32)
+        starts, ends = merge_spans(starts, starts + stretches.astype(np.int32))
+        spans = pa.record_batch({"start": starts.astype(np.int32), "end": ends.astype(np.int32)}).to_struct_array()
+        yield pa.record_batch({"document": batch["document"], "spans": lists_of(spans, np.bincount(starts >> 32))})
 
 
 def _merged(stretches: DataFrame) -> DataFrame:
     """Per ``document``, the ascending maximal ``spans`` that its stretches of ``start`` and ``size`` cover."""
-    before = Window.partitionBy("document").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    reaching = stretches.withColumn("end", F.col("start") + F.col("size")).withColumn("reach", F.max("end").over(before))
-    opens = F.col("reach").isNull() | (F.col("start") > F.col("reach"))
-    starts = F.sort_array(F.collect_list(F.when(opens, F.col("start"))))
-    ends = F.array_append(F.sort_array(F.collect_list(F.when(opens, F.col("reach")))), F.max("end"))
-    lists = reaching.groupBy("document").agg(starts.alias("start"), ends.alias("end"))
-    return lists.select("document", F.arrays_zip("start", "end").alias("spans"))
+    packed = stretches.select(
+        "document", (F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("size")).alias("both")
+    )
+    lists = packed.repartition("document").groupBy("document").agg(F.collect_list("both").alias("stretches"))
+    return map_batches(lists, _merge_stretches, "document bigint, spans array<struct<start: int, end: int>>")
 
 
 def _narrow(fragments: DataFrame, length: int, anchor_length: int) -> tuple[DataFrame, DataFrame]:
     """The parts of the fragments that have to be ranked, and the pieces that are copies of earlier ones."""
-    pieces = map_batches(fragments, partial(_cut_pieces, length, anchor_length), _PIECES)
-    order = ["anchor", "piece", "document", "start"]
-    ordered = pieces.repartitionByRange(*order).sortWithinPartitions(*order)
-    sifted = store(map_batches(ordered, _sift_sorted_pieces, "document bigint, start int, size int, is_copy boolean"))
-    wanted = _merged(sifted.filter("NOT is_copy")).hint("shuffle_hash")
-    joined = fragments.withColumn("end", F.col("start") + F.length("content")).join(wanted, "document")
-    inside = F.filter("spans", lambda span: (span.start >= F.col("start")) & (span.start < F.col("end")))
-    parts = joined.select("document", "start", "content", F.explode(inside).alias("span"))
-    content = F.substring("content", F.col("span.start") - F.col("start") + 1, F.col("span.end") - F.col("span.start"))
-    narrowed = store(parts.select("document", "span.start", content.alias("content")))
+    cut = partial(_cut_pieces, length, anchor_length)
+    hot = HotKeys(map_batches(fragments.sample(_HOT_SAMPLE, seed=0), cut, _PIECES), ["anchor"])
+    dealt = hot.scatter(map_batches(fragments, cut, _PIECES)).repartition(*hot.join_columns)
+    ordered = dealt.sortWithinPartitions("anchor").withColumn("is_hot", hot.is_hot())
+    sifted = store(map_batches(ordered, _sift_pieces, "document bigint, start int, size int, is_copy boolean"))
+
+    def parts(content: Column) -> Column:
+        def part(span: Column) -> Column:
+            own = F.substring(content, span.start - F.col("start") + 1, span.end - span.start)
+            return F.struct(span.start.alias("start"), own.alias("content"))
+
+        inside = F.filter("spans", lambda span: (span.start - F.col("start")).between(0, F.length(content) - 1))
+        return F.transform(inside, part)
+
+    joined = fragments.join(_merged(sifted.filter("NOT is_copy")).hint("shuffle_hash"), "document")
+    narrowed = store(joined.select("document", F.inline(bind(F.col("content"), parts))))
     return narrowed, sifted.filter("is_copy").drop("is_copy")
 
 
+def _numbered(documents: DataFrame) -> DataFrame:
+    """Every ``row`` with a ``document`` number of its own that rises with its id. Ids that are unique serve as is."""
+    number = F.col("doc_id").cast("bigint")
+    if documents.agg(F.count_distinct(number) == F.count("*")).first()[0]:
+        return documents.select(F.struct("*").alias("row"), number.alias("document"))
+    order = [F.col("row.doc_id").asc_nulls_last(), F.xxhash64("row.text"), "origin"]
+    nested = documents.select(F.struct("*").alias("row"), F.spark_partition_id().alias("origin"))
+    ordered = nested.repartitionByRange(*order).sortWithinPartitions(*order)
+    return store(ordered.select("row", F.monotonically_increasing_id().alias("document")))
+
+
 def remove_repeats(
-    documents: DataFrame, length: int = 100, anchor_shares: Sequence[float] = (0.37, 0.93)
+    documents: DataFrame, length: int = 100, anchor_shares: Sequence[float] = (0.37, 0.97)
 ) -> DataFrame:
     """Remove each byte of ``text`` that lies in a string of ``length`` bytes which also starts earlier.
 
@@ -114,7 +148,8 @@ def remove_repeats(
     byte spans, and ``kept``, the bytes that remain. A cut may fall inside a character, so ``kept`` is binary.
 
     The corpus is narrowed once for each of ``anchor_shares``, with anchors of that share of ``length``. Short
-    anchors make few pieces, and long ones leave little to rank. With none, every position is ranked.
+    anchors make few pieces, and long ones leave little to rank. With none, every position is ranked. The
+    documents are read several times, so they should come from storage.
 
     A null text is empty. Null ids come last, and rows with equal ids follow each other in a fixed order, so
     the second of two equal rows is a copy like any other. Other columns pass through, except that the two results
@@ -122,11 +157,7 @@ def remove_repeats(
     """
     if length < 1 or not all(0 < share <= 1 for share in anchor_shares):
         raise ValueError("The length must be positive, and anchors must have a share of it above 0 and at most 1")
-    order = [F.col("row.doc_id").asc_nulls_last(), F.xxhash64("row.text"), "origin"]
-    nested = documents.select(F.struct("*").alias("row"), F.spark_partition_id().alias("origin"))
-    ordered = nested.repartitionByRange(*order).sortWithinPartitions(*order)
-    corpus = store(ordered.select("row", F.monotonically_increasing_id().alias("document")))
-
+    corpus = _numbered(documents)
     fragments = corpus.select("document", F.lit(0).alias("start"), utf8("row.text").alias("content"))
     fragments, narrowed, repeats = fragments.filter(F.length("content") >= length), [], []
     for share in anchor_shares:

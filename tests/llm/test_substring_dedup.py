@@ -27,7 +27,7 @@ def plain_removal(rows, length):
         yield doc_id, spans, bytes(byte for byte, gone in zip(content, removed, strict=True) if not gone)
 
 
-@pytest.mark.parametrize("anchor_shares", [(), (0.37, 0.93)])
+@pytest.mark.parametrize("anchor_shares", [(), (0.37, 0.93), (0.37, 0.97)])
 def test_odd_documents_with_and_without_narrowing(spark, anchor_shares):
     passage = prose("edge", 40).encode()[:100].decode(errors="ignore").ljust(100, "z")
     rows = [*odd_documents(), (30, f"1{passage}2"), (31, f"3{passage}4"), (32, f"5{passage[:60]}"), (33, passage[60:])]
