@@ -1,7 +1,7 @@
 """Re-Pair (Larsson and Moffat, 1999) for one shard of token ids.
 
 The commonest pair of adjacent symbols is replaced by a new symbol, again and again. To suit array arithmetic, a
-pass replaces all pairs within a factor of four of the commonest, and of two that overlap the commoner wins.
+pass replaces all pairs above a count that falls from pass to pass, and of two that overlap the commoner wins.
 """
 
 from __future__ import annotations
@@ -9,8 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from playmill.llm.arrays import changes, offsets_of
 
@@ -20,8 +18,12 @@ MIN_USES = 4
 # The offset of every so many symbols is stored, to find a position without adding up all lengths before it.
 MARK_SPACING = 256
 
-_MAX_PASSES = 24
-_FREQUENCY_RATIO = 4
+# The count that a pair needs falls by this factor per pass. At its least, passes go on while they save this share.
+_FREQUENCY_RATIO = 6
+_LEAST_GAIN = 0.03
+
+_SLOT_BITS = 18
+_SLOT_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,8 @@ class Grammar:
             if overhangs:
                 inside = (offsets < size) & (offsets + lengths[symbols] > 0)
                 symbols, offsets = symbols[inside], offsets[inside]
-            leaves, rules = np.flatnonzero(symbols < len(self.terminals)), np.flatnonzero(symbols >= len(self.terminals))
+            is_rule = symbols >= len(self.terminals)
+            leaves, rules = np.flatnonzero(~is_rule), np.flatnonzero(is_rule)
             ids[offsets[leaves]] = self.terminals[symbols[leaves]]
             offsets, rules = offsets[rules], symbols[rules] - len(self.terminals)
             symbols = np.concatenate([self.lefts[rules], self.rights[rules]], dtype=np.intp)
@@ -60,11 +63,28 @@ class Grammar:
         return ids
 
 
-def _frequent_pairs(pairs: np.ndarray, room: int) -> np.ndarray:
-    """The pairs to replace in this pass, commonest first."""
-    distinct, counts = np.unique(pairs, return_counts=True)
-    frequent = np.flatnonzero(counts >= max(MIN_USES, counts.max(initial=0) // _FREQUENCY_RATIO))
-    return distinct[frequent[np.argsort(-counts[frequent], kind="stable")[:room]]]
+def _frequent_pairs(pairs: np.ndarray, last_floor: int) -> tuple[np.ndarray, int]:
+    """The pairs to replace in this pass, commonest first, and the count that they reach."""
+    ordered = np.sort(pairs)
+    # Each pair that has enough uses stays, once for every use beyond the first few.
+    ordered = ordered[MIN_USES - 1 :][ordered[MIN_USES - 1 :] == ordered[: 1 - MIN_USES]]
+    firsts = np.flatnonzero(changes(ordered))
+    counts = np.diff(firsts, append=len(ordered)) + MIN_USES - 1
+    floor = max(MIN_USES, min(last_floor, counts.max(initial=0)) // _FREQUENCY_RATIO)
+    frequent = np.flatnonzero(counts >= floor)
+    return ordered[firsts[frequent[np.argsort(-counts[frequent], kind="stable")]]], floor
+
+
+def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the chosen pairs, and their ranks. Of two that share a hash slot, the rarer waits for a pass."""
+    width = 8 * pairs.itemsize
+    multiplier = pairs.dtype.type(_SLOT_MULTIPLIER >> (64 - width))
+    slots, ranks = np.unique(chosen * multiplier >> (width - _SLOT_BITS), return_index=True)
+    rank_in = np.zeros(1 << _SLOT_BITS, np.int32)
+    rank_in[slots] = ranks
+    slots = pairs * multiplier >> (width - _SLOT_BITS)
+    places = np.flatnonzero(chosen[rank_in].take(slots) == pairs)
+    return places, rank_in.take(slots[places])
 
 
 def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -87,18 +107,19 @@ def compress(ids: np.ndarray) -> Grammar:
     symbol_type, pair_type = np.dtype(f"u{bits // 8}"), np.dtype(f"u{bits // 4}")
     sequence = (np.cumsum(occurs) - 1).astype(symbol_type)[ids]
     lengths, rules = np.ones(len(terminals), np.int64), np.empty(0, pair_type)
-    for _ in range(_MAX_PASSES):
+    floor, gain = len(ids), 1.0
+    while floor > MIN_USES or gain > _LEAST_GAIN:
         pairs = (sequence[:-1].astype(pair_type) << bits) | sequence[1:]
-        chosen = _frequent_pairs(pairs, room=(1 << bits) - len(lengths))
-        ranks = pc.index_in(pa.array(pairs), pa.array(chosen))
-        places, ranks = np.flatnonzero(ranks.is_valid()), ranks.drop_null().to_numpy()
+        chosen, floor = _frequent_pairs(pairs, floor)
+        if not len(chosen := chosen[: (1 << bits) - len(lengths)]):
+            break
+        places, ranks = _occurrences(pairs, chosen)
         winners = _without_overlaps(places, ranks)
         # A pair that its neighbours have used up gets no rule.
         used = np.bincount(ranks[winners], minlength=len(chosen)) >= MIN_USES
-        if not used.any():
-            break
         winners = winners[used[ranks[winners]]]
         sequence[places[winners]] = (len(lengths) + np.cumsum(used) - 1)[ranks[winners]]
+        gain = len(winners) / len(sequence)
         sequence = np.delete(sequence, places[winners] + 1)
         new = chosen[used]
         rules = np.append(rules, new)

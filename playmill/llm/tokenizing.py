@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 # The more text is tokenised at once, the fewer of its words are different.
 TOKENIZING_BYTES = 4 * 1024 * 1024
 
-_CACHED_WORDS = 300_000
+_CACHED_WORDS, _CACHED_LETTERS = 600_000, 13
 _LATIN_LETTERS = [chr(code) for code in range(0x250) if chr(code).isalpha()]
 _CLOSING_MARKS = ".,;:!?*#$%&"
 
@@ -43,12 +44,17 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
     return spark.sparkContext.broadcast(files.read_text(spark, path))
 
 
+def _once_each(words: pa.Array, encode: Callable[[np.ndarray], list[bytes]]) -> pa.Array:
+    distinct = words.dictionary_encode()
+    return pa.array(encode(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.binary()).take(distinct.indices)
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    If the tokenizer drops white space, the ids of a text are those of its words, and words are cached. Most time
-    then goes into normalising rare words, so a plain Latin word is respelled by a table, made with the tokenizer's
-    own normaliser, and handed straight to the model.
+    If the tokenizer drops white space, the ids of a text are those of its words. Most time then goes into
+    normalising rare words. So a plain word of Latin letters is parted from its closing marks, respelled by a table
+    made with the tokenizer's own normaliser, handed straight to the model, and cached.
     """
 
     def __init__(self, definition: str) -> None:
@@ -56,12 +62,12 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._cache: dict[str, bytes] = {"": b""}
+        self._cache: dict[str, bytes] = {}
         self._spellings = self._letter_spellings()
-        letters = "".join(map(chr, self._spellings))
-        self._plain_word = re.compile(f"([{letters}]+)([{_CLOSING_MARKS}]*)" if letters else "(?!)")
         probe = pa.array([_PROBE])
-        self._by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
+        self._by_word = ascii_letters.translate(self._spellings) == ascii_letters.lower() and np.array_equal(
+            self._encode_words(probe)[0], self._encode_whole(probe)[0]
+        )
 
     def _letter_spellings(self) -> dict[int, str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -75,24 +81,30 @@ class Encoder:
                 spellings[ord(letter)] = pieces[0][0][1:-1]
         return spellings
 
-    def _word_ids(self, word: str) -> bytes:
-        if plain := self._plain_word.fullmatch(word):
-            tokens = self._tokenizer.model.tokenize(plain[1].translate(self._spellings))
-            ids = array(self.id_type.char, [token.id for token in tokens]).tobytes()
-            if plain[2]:
-                ids += self._cache.get(plain[2]) or self._word_ids(plain[2])
-        else:
-            ids = array(self.id_type.char, self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if len(self._cache) < _CACHED_WORDS and len(word) <= 16:
-            self._cache[word] = ids
-        return ids
+    def _stem_ids(self, stems: np.ndarray) -> list[bytes]:
+        tokenize, code, known = self._tokenizer.model.tokenize, self.id_type.char, list(map(self._cache.get, stems))
+        new = [place for place, ids in enumerate(known) if ids is None]
+        for place, stem in zip(new, stems[new], strict=True):
+            tokens = tokenize(stem if stem.isascii() else stem.translate(self._spellings))
+            known[place] = array(code, [token.id for token in tokens]).tobytes()
+        if len(self._cache) < _CACHED_WORDS:
+            self._cache.update((stems[place], known[place]) for place in new if len(stems[place]) <= _CACHED_LETTERS)
+        return known
+
+    def _any_ids(self, words: np.ndarray) -> list[bytes]:
+        encode = self._tokenizer.encode
+        return [array(self.id_type.char, encode(word, add_special_tokens=False).ids).tobytes() for word in words]
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        cached, compute = self._cache.get, self._word_ids
-        known = [cached(word) or compute(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        content, offsets = bytes_of(pa.array(known, pa.large_binary()).take(words.indices))
+        split, letters = pc.ascii_split_whitespace(texts), "".join(map(chr, self._spellings))
+        occurrences = split.flatten().dictionary_encode()
+        words = occurrences.dictionary
+        is_plain = pc.match_substring_regex(words, f"^[{letters}]+[{_CLOSING_MARKS}]*$")
+        stems = _once_each(
+            pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _CLOSING_MARKS)), ""), self._stem_ids
+        )
+        rests = _once_each(pc.if_else(is_plain, pc.utf8_ltrim(words, letters), words), self._any_ids)
+        content, offsets = bytes_of(pc.binary_join_element_wise(stems, rests, b"").take(occurrences.indices))
         return content.view(self.id_type), np.diff(offsets[split.offsets.to_numpy()]) // self.id_type.itemsize
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
