@@ -12,6 +12,9 @@ from playmill.llm.arrays import SpanHasher, bytes_of, mix
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
+# Hashing takes 32 bytes of memory per byte, so a very long text is hashed in parts.
+_WORDS_AT_ONCE = 1 << 14
+
 
 @dataclass(frozen=True)
 class Words:
@@ -30,7 +33,12 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
-        return mix(SpanHasher(np.frombuffer(self.content, np.uint8)).spans(self.starts, self.ends))
+        content, hashes = np.frombuffer(self.content, np.uint8), np.empty(len(self.starts), np.uint64)
+        for first in range(0, len(hashes), _WORDS_AT_ONCE):
+            some, offset = slice(first, first + _WORDS_AT_ONCE), self.starts[first]
+            starts, ends = self.starts[some] - offset, self.ends[some] - offset
+            hashes[some] = SpanHasher(content[offset : offset + ends[-1]]).spans(starts, ends)
+        return mix(hashes)
 
     def text_of(self, words: np.ndarray) -> np.ndarray:
         """The number of the text that holds each of the numbered words."""
