@@ -10,6 +10,7 @@ return the columns that they were given, whatever their names, and an empty tabl
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,12 @@ from playmill.llm.quality_rules import plan_cascade
 from playmill.llm.queries import END_ID, read_table, starter_scanner
 from playmill.llm.secret_scan import REDACTED
 from playmill.llm.simhash import drop_near_duplicates
-from playmill.llm.tasks import spread, store
+from playmill.llm.tasks import spread
 from playmill.llm.tokenizing import tokenizer_path
 from playmill.session import build_session
-from playmill.sources.scratch import free
+from playmill.sources import scratch
+
+logger = logging.getLogger(__name__)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, replace its credentials by a marker and, where there is one, bring ``n_chars`` up to date."""
+    """Keep every row, null texts too, but replace credentials by a marker and correct those rows' ``n_chars``."""
     redacted = starter_scanner(spark).redact(docs, path="source")
     length = F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", length)
@@ -64,11 +67,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token sequences of the documents that pass all stages, each with its bucket, batch and slot."""
-    docs, finished = read_table(spark, sf_dir, "documents"), []
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-        free(*finished)
-        finished = [docs]
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch.new_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with scratch.scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%s gave %d rows", name, docs.count())
     return docs
 
 
@@ -77,4 +82,6 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed sequences")
     arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logger.setLevel(logging.INFO)
     run(build_session(), arguments.tables).write.parquet(arguments.output)
