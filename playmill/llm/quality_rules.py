@@ -76,15 +76,15 @@ def _has_odd_words(text: Column) -> Column:
 
 
 # After the filters of Rae et al. (2021), without those that hold only for English.
-PROSE_RULES = (
-    Rule("few_words", _has_few_words),
-    Rule("repeated_passages", _repeats_passages),
+BASE_RULES = (Rule("few_words", _has_few_words), Rule("repeated_passages", _repeats_passages))
+STYLE_RULES = (
     Rule("repeated_lines", _repeats_lines),
     Rule("symbols", _has_many_symbols),
     Rule("upper_case", _shouts),
     Rule("few_letters", _has_few_letters),
     Rule("odd_words", _has_odd_words),
 )
+PROSE_RULES = (*BASE_RULES, *STYLE_RULES)
 
 
 @dataclass(frozen=True)

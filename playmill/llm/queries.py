@@ -113,11 +113,12 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         n_dup_lines=text_measures.later_copies(text_measures.lines(text)),
         n_repeat_words=text_measures.repeated_words(words),
     )
-    kept = quality_rules.plan_cascade(documents).rejected_by().isNull()
-    measured = documents.withColumn("words", text_measures.words(text)).select("doc_id", *measures, kept.alias("kept"))
+    measured = documents.withColumn("words", text_measures.words(text)).select("doc_id", "text", *measures)
+    # The measures of the base rules are reported for every document, so the cascade needn't take them again.
     n_words = F.col("n_words")
     failed = (n_words < quality_rules.MIN_WORDS) | quality_rules.is_repetitive(F.col("n_repeat_words"), n_words)
-    return measured.select(*measured.columns[:-1], failed.alias("base_failed"), "kept")
+    passes = quality_rules.plan_cascade(documents, quality_rules.STYLE_RULES).rejected_by().isNull()
+    return measured.withColumns({"base_failed": failed, "kept": ~failed & passes}).drop("text")
 
 
 def stored_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -39,6 +39,19 @@ def later_copies(parts: Column) -> Column:
     return bind(parts, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
+def _window_hashes(found: Column, window: int) -> Column:
+    """A hash of each run of ``window`` words, made from those of two shorter runs, and so on down to single words."""
+    if window == 1:
+        return F.transform(found, lambda word: F.xxhash64(word))
+    step = window // 2
+
+    def pair_up(shorter: Column) -> Column:
+        halves = (F.slice(shorter, start, F.size(shorter) - step) for start in (1, 1 + step))
+        return F.zip_with(*halves, lambda first, second: F.xxhash64(first, second))
+
+    return bind(_window_hashes(found, window - step), pair_up)
+
+
 def _repeated_starts(keys: Column, starts: Column) -> Column:
     """The ascending ``starts`` whose key occurs more than once."""
 
@@ -77,7 +90,6 @@ def repeated_words(all_words: Column, window: int = REPEAT_WINDOW) -> Column:
             has_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
             return F.when(has_repeat, bind(_repeated_starts(hashes, starts), confirm)).otherwise(0)
 
-        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(found, start, window)))
-        return F.when(F.size(found) > window, bind(hashes, examine)).otherwise(0)
+        return F.when(F.size(found) > window, bind(_window_hashes(found, window), examine)).otherwise(0)
 
     return bind(all_words, count)
