@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmill.functions.fields import QUOTED_TEXT, leaves_quote_open
+from playmill.operators.screening import computed_once
+from playmill.operators.sizing import fits_broadcast
 from playmill.sources.inputs import ORIGIN
 from playmill.sources.scratch import materialize
 
@@ -47,6 +49,8 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str], files: Sequence[s
     scan = scan if files is None else scan.filter(F.col(ORIGIN[0]).isin(files))
     line = F.explode(F.regexp_extract_all(_decoded(content, encoding), F.lit(r"[^\r\n]*+(?:\r\n?|\n)|[^\r\n]++"), 0))
     lines = materialize(scan.select(*ORIGIN, line.alias("line")).withColumn("row", F.monotonically_increasing_id()))
+    # For few lines, one task does the same steps sooner than any shuffle would start.
+    lines = lines.coalesce(1) if fits_broadcast(lines) else lines
 
     first_text = F.min(F.when(~_is_blank(F.col("line")), F.col("row")))
     splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max("row").alias("last"), first_text.alias("text"))
@@ -71,21 +75,22 @@ def _closable_lines(lines: DataFrame) -> DataFrame:
         leaves_quote_open(line).alias("opens"),
         closes.alias("closes"),
     )
-    verdict = F.when(F.isnotnull("closes"), F.struct("number", "closes"))
+    verdict = F.when(F.isnotnull("closes"), F.struct("number", "closes", "opens"))
 
-    def nearest(value: Column, order: str, *within: str) -> Column:
-        later = Window.partitionBy(*within).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(value, ignorenulls=True).over(later)
+    def nearest(*within: Column | str) -> Column:
+        later = Window.partitionBy("file_path", *within).orderBy(F.desc("number"))
+        return F.last(verdict, ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, -1))
 
-    stretches = quotes.groupBy("file_path", "stretch").agg(F.min(verdict).alias("first"))
-    beyond = stretches.select("file_path", "stretch", nearest(F.col("first"), "stretch", "file_path").alias("beyond"))
+    # Only the first verdict of each stretch and the open lines after its last meet those of other stretches.
+    is_first = verdict == F.min(verdict).over(Window.partitionBy("file_path", "stretch"))
+    stays = F.isnotnull("next") & ~F.col("is_first").eqNullSafe(True)
     return (
-        quotes.withColumn("next", nearest(verdict, "number", "file_path", "stretch"))
-        .filter("opens")
-        .join(beyond, ["file_path", "stretch"])
-        .withColumn("next", F.coalesce("next", "beyond"))
-        .filter("next.closes")
-        .select("file_path", "number", "closes", F.col("next.number").alias("last"))
+        computed_once(quotes)
+        .withColumns({"next": nearest("stretch"), "is_first": is_first})
+        .filter("opens OR is_first")
+        .withColumn("next", F.coalesce("next", nearest(F.when(stays, F.col("stretch")))))
+        .filter("opens AND next.closes")
+        .selectExpr("file_path", "number", "closes", "next.number AS last", "next.opens AS last_opens")
     )
 
 
@@ -95,19 +100,17 @@ def _spans(closable: DataFrame) -> DataFrame:
     The earliest line that ``last`` would close is the first, unless that line ends the record before. In a chain
     of such doubtful cases every other one is a record. Only these chains are followed through a whole file.
     """
-    candidates = closable.groupBy("file_path", "last").agg(
+    candidates = closable.groupBy("file_path", "last", "last_opens").agg(
         F.min(F.when(F.col("closes"), F.col("number"))).alias("doubtful"),
         F.min(F.when(~F.col("closes").eqNullSafe(True), F.col("number"))).alias("sure"),
     )
-    followers = candidates.select("file_path", F.col("doubtful").alias("last"), F.lit(True).alias("is_followed"))
-    in_chain = F.isnotnull("doubtful") | F.isnotnull("is_followed")
+    in_chain = F.isnotnull("doubtful") | F.col("last_opens")
     in_order = Window.partitionBy("file_path", F.when(~in_chain, F.col("last"))).orderBy("last")
     follows = F.coalesce(F.lag("last").over(in_order) == F.col("doubtful"), F.lit(False))
     settled = F.max(F.when(~F.col("follows") | F.isnotnull("sure"), F.col("place"))).over(in_order)
     is_taken = F.col("follows") & F.lag("is_record").over(in_order)
     return (
-        candidates.join(followers, ["file_path", "last"], "left")
-        .withColumns({"follows": follows, "place": F.row_number().over(in_order)})
+        candidates.withColumns({"follows": follows, "place": F.row_number().over(in_order)})
         .withColumn("is_record", (F.col("place") - settled) % 2 == 0)
         .withColumn("first", F.when(is_taken, F.col("sure")).otherwise(F.least("doubtful", "sure")))
         .filter("is_record")

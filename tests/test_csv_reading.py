@@ -35,7 +35,7 @@ AWKWARD_FILE = (
 
 
 @pytest.fixture
-def tiny_splits(monkeypatch, configure):
+def tiny_splits(monkeypatch, configure, no_broadcast):
     monkeypatch.setattr(csv_lines, "STRETCH_LINES", 7)
     configure("spark.sql.files.maxPartitionBytes", "200")
 

@@ -72,4 +72,4 @@ def test_filters_reach_the_scan(plan_of):
 
 
 def test_json_lines_are_parsed_in_one_place(plan_of):
-    assert plan_of(rows.accepted_tag_lists).count("regexp_replace") == 1
+    assert plan_of(rows.extracted_tag_lists).count("regexp_replace") == 1
