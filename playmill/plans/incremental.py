@@ -23,6 +23,7 @@ from playmill.plans.refresh import rebuild, require_staging
 from playmill.plans.staging import first_tag_lists, screen_games, screen_reviews, screen_users
 from playmill.schemas import MART, STAGING, STATE
 from playmill.session import run_together
+from playmill.sources import files
 from playmill.sources.delivery import Delivery
 from playmill.sources.scratch import materialize
 from playmill.sources.tables import LoadReport, Table
@@ -72,11 +73,6 @@ def create_review_store(warehouse: Warehouse, reviews: DataFrame) -> None:
     review_store(warehouse).add_to_loads(reviews.withColumn(LOAD_ID, _month_load()))
 
 
-def _forget_hours_totals(warehouse: Warehouse) -> None:
-    """Have the next update of the hours mart count the staged reviews afresh, since they are about to change."""
-    warehouse.table(STATE, HOURS_TOTALS).clear()
-
-
 def _merge(table: Table, delivery: DataFrame, key: str, filed_under: Column) -> MergeReport:
     table.finish_pending()
     latest, stored = last_by_key(delivery.dropna(subset=key), key, "position"), table.read()
@@ -89,13 +85,11 @@ def _merge(table: Table, delivery: DataFrame, key: str, filed_under: Column) ->
 
 def merge_reviews(warehouse: Warehouse, delivery: DataFrame) -> MergeReport:
     """Make each review id's last delivered record the only staged row with that id."""
-    _forget_hours_totals(warehouse)
     return _merge(review_store(warehouse), delivery, "review_id", _month_load())
 
 
 def append_unseen_reviews(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     """File the first delivered record of each unknown review id under its own month; return the rows added."""
-    _forget_hours_totals(warehouse)
     store = review_store(warehouse)
     store.finish_pending()
     firsts = materialize(first_by_key(delivery, "review_id", "position"))
@@ -166,13 +160,17 @@ def update_hours_mart(warehouse: Warehouse, games: DataFrame, deliveries: Mappin
 def append_to_hours_mart(warehouse: Warehouse, reviews: DataFrame, delivery_id: str) -> LoadReport:
     """Append typed reviews to staging, where rebuilds keep them, and count them into the hours mart at once.
 
-    The reviews that are already staged are read only for the first delivery after a rebuild or a merge.
+    The staged reviews are read only if something else has changed them since the last call.
     """
-    store, load_id = review_store(warehouse), f"delivery-{delivery_id}"
+    store, totals = review_store(warehouse), warehouse.table(STATE, HOURS_TOTALS)
+    spark, note, load_id = warehouse.spark, f"{totals.folder}/_staged_version", f"delivery-{delivery_id}"
     store.finish_pending()
-    staged = store.read()
-    new = {} if store.has_load(load_id) else {load_id: reviews}
+    if not files.exists(spark, note) or files.read_text(spark, note) != store.version():
+        totals.clear()
+    files.write_text(spark, note, "")
+    staged, new = store.read(), {} if store.has_load(load_id) else {load_id: reviews}
     report = update_hours_mart(warehouse, warehouse.table(STAGING, "games").read(), {"staged": staged, **new})
     if new:
         store.append(reviews.select(staged.columns), load_id=load_id)
+    files.write_text(spark, note, store.version())
     return report

@@ -6,6 +6,7 @@ the job has succeeded. A failed load therefore keeps the old table, and no reade
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import re
@@ -120,6 +121,10 @@ class Table:
         """The stored rows."""
         return self.spark.table(self.sql_name())
 
+    def version(self) -> str:
+        """A digest of the names of the table's files, which every write changes."""
+        return hashlib.sha256("\n".join(sorted(self.read().inputFiles())).encode()).hexdigest()
+
     def replace(self, rows: DataFrame, *, fail_on_reject: bool = False) -> LoadReport:
         """Replace the table and its quarantine.
 
