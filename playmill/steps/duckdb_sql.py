@@ -134,6 +134,7 @@ INSERTED_GAMES = jobs.core_games(jobs.RETAINED_GAMES)
 
 REVIEW_LOAD_REPORT = f"""
 SELECT 'recommendations' AS table_name, records AS rows_read, 0::BIGINT AS rows_filtered,
-       records - loaded AS rows_rejected, loaded AS rows_loaded
+       records - loaded AS rows_rejected, loaded AS rows_loaded,
+       0::BIGINT AS rows_ragged
 FROM (SELECT (SELECT count(*) FROM raw_recommendations) AS records, count(*) AS loaded FROM ({jobs.ACCEPTED_REVIEWS}))
 """
