@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from weakref import WeakSet
@@ -107,12 +108,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows)) if 0 < len(rows.inputFiles()) < cores else rows
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Materialize bulky rows compactly, and give back the disk that their shuffles took at once."""
+@contextmanager
+def bulky_rows(spark: SparkSession) -> Iterator[None]:
+    """Have the actions within pass small batches to Python, and give back their shuffles' disk as soon as they end."""
     with (
-        setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
-        setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"),
+        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"),
+        setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
     ):
+        yield
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Materialize bulky rows compactly."""
+    with bulky_rows(rows.sparkSession):
         return scratch.materialize(rows, options=PARQUET_OPTIONS)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from playmill.errors import PlaymillError
 from playmill.llm import warc_records
-from playmill.llm.tasks import Batches, chunks, map_batches, store, utf8
+from playmill.llm.tasks import Batches, bulky_rows, chunks, map_batches, store, utf8
 from playmill.operators.skew import explode_range, lookup_join
 from playmill.session import shuffle_partitions
 from playmill.sources import files
@@ -137,7 +137,8 @@ def write_warc(
     )
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     written = map_batches(records, partial(_write_file, folder, stamp, compress), "records bigint")
-    count = written.agg(F.sum("records")).first()[0] or 0
+    with bulky_rows(spark):
+        count = written.agg(F.sum("records")).first()[0] or 0
     files.write_text(spark, f"{folder}/_SUCCESS", "")
     free(originals)
     return count
