@@ -1,92 +1,27 @@
 """Removing every later occurrence of a long substring (Lee et al., 2022) with a distributed suffix sort.
 
-Call a string of the threshold length a window. Prefix doubling finds the windows that repeat, but at the price of
-several sorted rows per byte. The corpus is therefore first narrowed to the text that has to be ranked:
-
-* A window's anchor is the least of its shorter substrings in hash order, so equal windows have equal anchors.
-  Consecutive windows with the same anchor form a piece.
-* Of equal pieces, only the earliest is ranked. The windows of the others repeat by definition.
-* If no different piece has the same anchor, none of that earliest piece's windows can repeat.
-
-Narrowing changes the cost and not the result, except that pieces are taken as equal by 128 bits of hashes.
+Prefix doubling finds the strings of the threshold length that repeat, but at the price of several sorted rows per
+byte. The corpus is therefore first narrowed by ``anchored_pieces``, which sets aside unique text and the insides of
+copied passages. Narrowing changes the cost and not the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmill.llm.arrays import SpanHasher, bytes_of, changes, lists_of, merge_spans, ranges
+from playmill.llm.anchored_pieces import shared_pieces
+from playmill.llm.arrays import lists_of, merge_spans
 from playmill.llm.prefix_doubling import repeated_starts
 from playmill.llm.spans import replace_spans
-from playmill.llm.tasks import CHUNK_BYTES, Batches, bind, chunks, map_batches, store, utf8, with_results
-from playmill.operators.skew import HotKeys
+from playmill.llm.tasks import Batches, bind, map_batches, store, utf8, with_results
 from playmill.sources.scratch import free
 
-_PIECES = "anchor bigint, piece bigint, document bigint, start int, size int"
-_POSITION_BITS = np.uint64(0xFFFFFFFF)
-
-# The share of the fragments in which hot anchors are looked for. It only steers where pieces are sent.
-_HOT_SAMPLE = 0.1
-
-
-def _anchor_positions(hashes: np.ndarray, choices: int) -> np.ndarray:
-    """Where the least of each ``choices`` consecutive hashes lies, the leftmost of equal ones."""
-    least = (hashes & ~_POSITION_BITS) | np.arange(len(hashes), dtype=np.uint64)
-    covered = 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
-    return (least & _POSITION_BITS).view(np.int64)
-
-
-def _cut_pieces(length: int, anchor_length: int, batches: Batches) -> Batches:
-    for batch in batches:
-        for rows in chunks(batch["content"], CHUNK_BYTES // 4):
-            content, offsets = bytes_of(batch["content"][rows])
-            hasher = SpanHasher(content)
-            hashes = hasher.windows(anchor_length)
-            anchors = np.empty(len(content), np.int64)
-            anchors[: len(content) - length + 1] = _anchor_positions(hashes, length - anchor_length + 1)
-            anchors[ranges(offsets[1:] - length + 1, np.full(len(offsets) - 1, length - 1))] = -1
-            cuts = np.append(np.flatnonzero(changes(anchors)), len(content))
-            is_piece = anchors[cuts[:-1]] >= 0
-            starts, ends = cuts[:-1][is_piece], cuts[1:][is_piece] + length - 1
-            fragment = np.searchsorted(offsets, starts, side="right") - 1
-            yield pa.record_batch(
-                {
-                    "anchor": hashes[anchors[starts]].view(np.int64),
-                    "piece": hasher.spans(starts, ends).view(np.int64),
-                    "document": batch["document"][rows].take(fragment),
-                    "start": (batch["start"][rows].to_numpy()[fragment] + starts - offsets[fragment]).astype(np.int32),
-                    "size": (ends - starts).astype(np.int32),
-                }
-            )
-
-
-def _sift_pieces(batches: Batches) -> Batches:
-    """Of pieces sorted by anchor, those that are copies or have to be ranked.
-
-    An anchor that is hot, or at the edge of a batch, has pieces elsewhere too, so it counts as contested.
-    """
-    for batch in batches:
-        group = np.cumsum(changes(batch["anchor"].to_numpy())) - 1
-        contested = np.bincount(group, batch["is_hot"].to_numpy(zero_copy_only=False)) > 0
-        contested[[0, -1]] = True
-        rows = np.flatnonzero((contested | (np.bincount(group) > 1))[group])
-        piece, document, start = (batch[name].to_numpy() for name in ("piece", "document", "start"))
-        rows = rows[np.lexsort([start[rows], document[rows], piece[rows]])]
-        is_copy = ~changes(group[rows], piece[rows])
-        contested |= np.bincount(group[rows][~is_copy]) > 1
-        places = batch.select(["document", "start", "size"]).take(rows).append_column("is_copy", pa.array(is_copy))
-        yield places.filter(is_copy | contested[group[rows]])
-
 
 def _merge_stretches(batches: Batches) -> Batches:
     for batch in batches:
@@ -94,37 +29,32 @@ def _merge_stretches(batches: Batches) -> Batches:
         starts = (rows.astype(np.int64) << 32) + (stretches >> 32)
         starts, ends = merge_spans(starts, starts + stretches.astype(np.int32))
         spans = pa.record_batch({"start": starts.astype(np.int32), "end": ends.astype(np.int32)}).to_struct_array()
-        yield pa.record_batch({"document": batch["document"], "spans": lists_of(spans, np.bincount(starts >> 32))})
+        yield batch.drop_columns("stretches").append_column("spans", lists_of(spans, np.bincount(starts >> 32)))
 
 
-def _merged(stretches: DataFrame) -> DataFrame:
-    """Per ``document``, the ascending maximal ``spans`` that its stretches of ``start`` and ``size`` cover."""
-    packed = stretches.select(
-        "document", (F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("size")).alias("both")
-    )
-    lists = packed.repartition("document").groupBy("document").agg(F.collect_list("both").alias("stretches"))
-    return map_batches(lists, _merge_stretches, "document bigint, spans array<struct<start: int, end: int>>")
+def _merged(stretches: DataFrame, *keys: str) -> DataFrame:
+    """Per value of the keys, the ascending maximal ``spans`` that its stretches of ``start`` and ``size`` cover."""
+    both = (F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("size")).alias("both")
+    lists = stretches.select(*keys, both).repartition(*keys).groupBy(*keys).agg(F.collect_list("both"))
+    schema = f"{stretches.select(*keys).schema.toDDL()}, spans array<struct<start: int, end: int>>"
+    return map_batches(lists.toDF(*keys, "stretches"), _merge_stretches, schema)
 
 
 def _narrow(fragments: DataFrame, length: int, anchor_length: int) -> tuple[DataFrame, DataFrame]:
     """The parts of the fragments that have to be ranked, and the pieces that are copies of earlier ones."""
-    cut = partial(_cut_pieces, length, anchor_length)
-    hot = HotKeys(map_batches(fragments.sample(_HOT_SAMPLE, seed=0), cut, _PIECES), ["anchor"])
-    dealt = hot.scatter(map_batches(fragments, cut, _PIECES)).repartition(*hot.join_columns)
-    ordered = dealt.sortWithinPartitions("anchor").withColumn("is_hot", hot.is_hot())
-    sifted = store(map_batches(ordered, _sift_pieces, "document bigint, start int, size int, is_copy boolean"))
 
     def parts(content: Column) -> Column:
         def part(span: Column) -> Column:
-            own = F.substring(content, span.start - F.col("start") + 1, span.end - span.start)
+            own = F.substring(content, span.start - F.col("fragment") + 1, span.end - span.start)
             return F.struct(span.start.alias("start"), own.alias("content"))
 
-        inside = F.filter("spans", lambda span: (span.start - F.col("start")).between(0, F.length(content) - 1))
-        return F.transform(inside, part)
+        return F.transform("spans", part)
 
-    joined = fragments.join(_merged(sifted.filter("NOT is_copy")).hint("shuffle_hash"), "document")
+    pieces, keys = store(shared_pieces(fragments, length, anchor_length)), ["document", "fragment"]
+    wanted = _merged(pieces.filter("NOT is_copy"), *keys).hint("shuffle_hash")
+    joined = fragments.withColumnRenamed("start", "fragment").join(wanted, keys)
     narrowed = store(joined.select("document", F.inline(bind(F.col("content"), parts))))
-    return narrowed, sifted.filter("is_copy").drop("is_copy")
+    return narrowed, pieces.filter("is_copy").select("document", "start", "size")
 
 
 def _numbered(documents: DataFrame) -> DataFrame:
@@ -168,6 +98,6 @@ def remove_repeats(
     repeats.append(repeated_starts(fragments, length).withColumn("size", F.lit(length)))
     free(*narrowed)
 
-    spans = _merged(reduce(DataFrame.unionByName, repeats)).hint("shuffle_hash")
+    spans = _merged(reduce(DataFrame.unionByName, repeats), "document").hint("shuffle_hash")
     marked = corpus.join(spans, "document", "left").withColumn("spans", F.coalesce("spans", F.array()))
     return with_results(marked, removed=F.col("spans"), kept=replace_spans(utf8("row.text"), F.col("spans")))

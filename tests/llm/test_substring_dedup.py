@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from playmill.llm import queries
+from playmill.llm import anchored_pieces, queries
 from playmill.llm.substring_dedup import remove_repeats
 from tests.comparing import assert_rows
 from tests.llm.corpora import CLASHING_NAMES, by_id, documents, odd_documents, prose, stored_rows
@@ -37,7 +37,10 @@ def test_odd_documents_with_and_without_narrowing(spark, anchor_shares):
 
 
 @pytest.mark.parametrize(("length", "anchor_shares"), [(1, (0.5,)), (17, ()), (35, (0.3,)), (70, (0.2, 0.8))])
-def test_runs_of_equal_strings_that_span_partitions_and_batches(spark, configure, no_broadcast, length, anchor_shares):
+def test_runs_of_equal_strings_that_span_partitions_and_batches(
+    spark, configure, monkeypatch, no_broadcast, length, anchor_shares
+):
+    monkeypatch.setattr(anchored_pieces, "PIECES_PER_SHARD", 50)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     pick = random.Random(length)
