@@ -56,10 +56,6 @@ class HotKeys:
         self._salts = F.coalesce(*options, F.lit(1)) if options else None
         self.join_columns = [*keys, SALT] if options else list(keys)
 
-    def is_hot(self) -> Column:
-        """Whether a row's key is one of the hot ones."""
-        return F.lit(False) if self._salts is None else self._salts > 1
-
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Give each row of a hot key one salt value.
 
