@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playmill.session import local_table
 
 _HEX, _BASE62 = "0123456789abcdef", string.ascii_letters + string.digits
+_BASE64 = _BASE62 + "+/"
+_KEY_HEADING = "-----BEGIN PRIVATE KEY-----"
 
 # Names under which credentials are stored, and names of harmless values that look just as random.
 _SECRET_NAMES = (
@@ -45,7 +47,7 @@ class _Inventor:
         return self._random.choices(self._dictionary, k=self._random.randint(least, most))
 
     def _random_value(self) -> str:
-        formats = [(_HEX, 32, 40, 64), (_HEX, 32, 40, 64), (_BASE62, 20, 24, 32, 48), (_BASE62 + "+/", 40, 44, 64)]
+        formats = [(_HEX, 32, 40, 64), (_HEX, 32, 40, 64), (_BASE62, 20, 24, 32, 48), (_BASE64, 40, 44, 64)]
         return self._string(*self._random.choice(formats))
 
     def _vendor_key(self) -> str:
@@ -75,7 +77,9 @@ class _Inventor:
         name = self._random.choice(_SECRET_NAMES)
         password = self._string(_BASE62 + "!#$%&*?@", *range(10, 21))
         options = [self._random_value(), self._random_value(), self._vendor_key(), password]
-        return self._random.choice([*((name, value) for value in options), (None, self._vendor_key())])
+        key_body = "\n".join(self._string(_BASE64, 64) for _ in range(self._random.randint(1, 12)))
+        named = [(name, value) for value in options]
+        return self._random.choice([*named, (None, self._vendor_key())] * 3 + [(_KEY_HEADING, key_body)])
 
     def look_alike(self) -> tuple[str | None, str]:
         """The name, if any, and the value of something harmless that the scan would flag."""
@@ -88,6 +92,7 @@ class _Inventor:
                 (choice([None, *_HARMLESS_NAMES]), str(uuid.UUID(int=self._random.getrandbits(128)))),
                 (choice([None, *self._words(1, 1)]), self._identifier()),
                 (None, self._string(_HEX, 32, 40, 64)),
+                ("data:image/png;base64,", self._string(_BASE64, 60, 200, 600)),
                 (None, self._string(string.digits, 16, 18, 20)),
                 (None, choice([str.lower, str.title, str.upper])(self._long_word())),
             ]

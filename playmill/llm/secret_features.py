@@ -11,9 +11,10 @@ from typing import NamedTuple
 
 CONTEXT_BYTES = 48
 
-# Any long run of the characters that keys are written in, and any shorter quoted value of an assignment.
+# The body of a private key, any quoted value of an assignment, and any long run of the characters of keys.
 _CANDIDATE = re.compile(
-    rb"""[=:][ \t]*["'](?P<quoted>[!#-&(-~]{8,}+)["']"""
+    rb"""PRIVATE KEY-----\s*+(?P<body>[\w+/=]{16,}+(?:\s++[\w+/=]++)*+)(?=\s*+-----END)"""
+    rb"""|[=:][ \t]*["'](?P<quoted>[!#-&(-~]{8,}+)["']"""
     rb"""|(?<![\w+/-])(?P<bare>[\w+/-]{16,}+(?:\.[\w+/-]{16,}+)*+(?:={1,2}(?![\w"']))?)"""
 )
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
