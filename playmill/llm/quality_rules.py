@@ -51,6 +51,13 @@ def _repeats_lines(text: Column) -> Column:
     return bind(measure.lines(text), mostly_copies)
 
 
+def _stutters(text: Column) -> Column:
+    def too_many(echoes: Column) -> Column:
+        return (echoes > 10) & (echoes > 0.3 * F.size(measure.words(text)))
+
+    return bind(measure.matches(text, r"\s(\S++)(?=\s++\1(?!\S))"), too_many)
+
+
 def _has_many_symbols(text: Column) -> Column:
     def too_many(symbols: Column) -> Column:
         return (symbols > 4) & (symbols > 0.1 * F.size(measure.words(text)))
@@ -79,6 +86,7 @@ def _has_odd_words(text: Column) -> Column:
 BASE_RULES = (Rule("few_words", _has_few_words), Rule("repeated_passages", _repeats_passages))
 STYLE_RULES = (
     Rule("repeated_lines", _repeats_lines),
+    Rule("stutter", _stutters),
     Rule("symbols", _has_many_symbols),
     Rule("upper_case", _shouts),
     Rule("few_letters", _has_few_letters),

@@ -46,6 +46,7 @@ def test_each_rule_rejects_its_kind_of_junk_and_no_prose(spark):
         "few_words": prose(1, 19),
         "repeated_passages": good.replace("\n", " ") * 2,
         "repeated_lines": "".join(f"{number}\nthe same line again\n" for number in range(30)),
+        "stutter": " ".join(word for word in good.split() for _ in range(3)),
         "symbols": good.replace(" ", " | "),
         "upper_case": good.upper(),
         "few_letters": " ".join(str(number * 7919) for number in range(100)),
