@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from datetime import date
 from functools import partial
 from types import ModuleType
@@ -160,8 +160,8 @@ def _add_tags(spark: SparkSession, args: Arguments) -> None:
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a folder with the four delivered files into staging, and bring core and the marts up to date."""
-    delivery = read_delivery(spark, args.input, encoding=args.encoding)
-    incremental.merge_delivery(_warehouse(spark, args), delivery, args.delivery_id, args.date_format)
+    spelling = {"encoding": args.encoding, "date_format": args.date_format}
+    incremental.merge_delivery(_warehouse(spark, args), args.input, args.delivery_id, **spelling)
 
 
 def _merge_reviews(spark: SparkSession, args: Arguments) -> None:
@@ -207,11 +207,14 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a SQL query on the warehouse, whose tables are called <name>_<layer>.<table>."""
-    warehouse = _warehouse(spark, args)
-    refresh.register_tables(warehouse)
+    warehouse, views = _warehouse(spark, args), []
     for name, read in _STREAM_VIEWS.items():
         with suppress(MissingTableError):
             read(warehouse).createOrReplaceTempView(name)
+            views.append(name)
+    # A warehouse may hold nothing but what these streams keep.
+    with suppress(MissingTableError) if views else nullcontext():
+        refresh.register_tables(warehouse)
     _present(spark.sql(args.query), args)
 
 

@@ -24,7 +24,8 @@ from playmill.plans.staging import first_tag_lists, screen_games, screen_reviews
 from playmill.schemas import MART, STAGING, STATE
 from playmill.session import run_together
 from playmill.sources import files
-from playmill.sources.delivery import Delivery
+from playmill.sources.csv_files import LATIN_1
+from playmill.sources.delivery import read_delivery
 from playmill.sources.scratch import materialize
 from playmill.sources.tables import LoadReport, Table
 from playmill.sources.warehouse import Warehouse
@@ -108,14 +109,16 @@ def monthly_counts(warehouse: Warehouse, added: DataFrame) -> DataFrame:
 
 
 def merge_delivery(
-    warehouse: Warehouse, delivery: Delivery, delivery_id: str, date_format: str | None = None
+    warehouse: Warehouse, folder: str, delivery_id: str, *, encoding: str = LATIN_1, date_format: str | None = None
 ) -> dict[str, MergeReport]:
-    """Merge a whole delivery into staging, then bring core, the marts and the coefficient up to date.
+    """Merge the four files in a folder into staging, then bring core, the marts and the coefficient up to date.
 
     The last record of each game, account and review replaces all stored rows of its id. Records without an id
     are ignored, add-ons are left out, and known games keep their tag lists. Rejected records go to the quarantines
-    of the ``*_deliveries`` tables and of the metadata. After a stop, call it again with the same id.
+    of the ``*_deliveries`` tables and of the metadata. Nothing is written if a file is missing or empty. After a
+    stop, call it again with the same id.
     """
+    delivery = read_delivery(warehouse.spark, folder, encoding=encoding)
     require_staging(warehouse)
 
     def by_id(name: str, key: str, screened: DataFrame) -> MergeReport:

@@ -6,14 +6,11 @@ tables stand for the staging layer, with add-ons not yet removed.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmill.plans import core, facts, history, incremental, marts, per_game, refresh
+from playmill.plans import core, facts, history, incremental, marts, per_game
 from playmill.schemas import CORE, MART, STAGING
-from playmill.session import run_together
 from playmill.sources.dataset import Dataset
 from playmill.sources.warehouse import Warehouse
 
@@ -141,17 +138,6 @@ def hours_by_rating_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.table(MART, marts.HOURS_MART).read()
 
 
-def incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All marts and the coefficient, after the whole delivery was merged into a warehouse of the typed tables."""
-    data, warehouse = Dataset(spark, sf_dir), Warehouse.temporary(spark)
-    games = per_game.without_add_ons(data.games)
-    staged = {"games": games, "users": data.users, "recommendations": data.reviews, "metadata": data.metadata}
-    run_together(spark, {name: partial(warehouse.table(STAGING, name).replace, rows) for name, rows in staged.items()})
-    refresh.rebuild(warehouse)
-    incremental.merge_delivery(warehouse, data.delivery, "delivery")
-    return refresh.mart_overview(warehouse)
-
-
 def backfill_mart_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The history table: all marts and the coefficient as they stood at the end of each month with reviews."""
     data = Dataset(spark, sf_dir)

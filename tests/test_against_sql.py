@@ -26,7 +26,6 @@ EXPECTED = {
     jobs.price_review_summary: jobs_sql.PRICE_REVIEW_SUMMARY,
     jobs.tags_summary: jobs_sql.TAGS_SUMMARY,
     jobs.rating_hours_correlation: jobs_sql.RATING_HOURS_CORRELATION,
-    jobs.incremental_refresh: jobs_sql.MARTS_AFTER_MERGE,
     jobs.core_games: jobs_sql.CORE_GAMES,
     jobs.core_reviews: jobs_sql.CORE_REVIEWS,
     jobs.core_users: jobs_sql.CORE_USERS,

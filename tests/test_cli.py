@@ -129,6 +129,23 @@ def test_tables_staged_one_by_one_rebuild_into_the_marts(warehouse, run, deliver
     assert all(row in shown for row in ("|new|NULL|2|0|", "|unchanged|NULL|5|5|", "|edited|app_id,date,hours|1|3|"))
 
 
+def test_a_single_load_takes_a_date_format_and_stops_on_request(warehouse, run, more_reviews, caplog):
+    stage = ("stage", "reviews", "--input", more_reviews, "--date-format", "yyyy-dd-MM", "--fail-on-reject")
+    assert run(*stage) == 0
+    deliveries.add_line(more_reviews, "50,many,0,2022-02-02,true,4,1,1")
+    assert run(*stage) == 1
+    assert "Record 3 of" in caplog.text
+    assert_rows(review_store(warehouse).read().selectExpr("month(date)"), [(1,), (2,)])
+
+
+def test_sql_finds_what_a_stream_keeps(spark, run, small_data, tmp_path, capsys):
+    reviews = spark.read.parquet(f"{small_data}/recommendations.parquet")
+    reviews.write.parquet(str(tmp_path / "inbox"))
+    assert run("stream", "weekly-reviews", "--input", tmp_path / "inbox") == 0
+    assert run("sql", "SELECT sum(review_count) FROM weekly_game_reviews") == 0
+    assert f"|{reviews.dropna(subset=['app_id', 'date']).count()} " in capsys.readouterr().out
+
+
 def test_a_model_learns_up_to_the_given_day(spark, small_data, tmp_path):
     scores = str(tmp_path / "scores")
     report = ["report", "predict_recommendation", "--data", small_data, "--output", scores]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmill.functions.temporal import month_start
 from playmill.operators.merge import MergeReport
@@ -59,6 +60,12 @@ def test_a_merge_rewrites_only_the_months_it_changes(warehouse, received):
     assert warehouse.table(STAGING, "review_deliveries").quarantine().count() == 1
 
 
+def test_a_merge_may_bring_nothing_but_a_new_month(warehouse, received):
+    april = received.filter("review_id = 5").withColumn("date", F.lit("2023-04-02").cast("timestamp_ntz"))
+    assert incremental.merge_reviews(warehouse, april) == MergeReport(inserted=1, replaced=0)
+    assert_rows(contents(warehouse), [*STORED, (5, date(2023, 4, 1), None)])
+
+
 def test_a_merge_that_stops_in_the_middle_of_a_swap_loses_nothing(spark, warehouse, received, monkeypatch):
     swap_in = tables._swap_in
 
