@@ -1,9 +1,9 @@
 """Sorting suffixes by prefix doubling (Manber and Myers, 1993) with discarding (Dementiev et al., 2008).
 
-A position is a row, and its ``rank`` orders the ``h`` bytes that start there. Spark sorts the rows by their own
-rank and that of the position ``h`` bytes on, and ranks them anew, which doubles ``h``. A position whose rank is
-unique can't be part of a repeat and is dropped. The sort key ends with the position itself, so a string that
-occurs a billion times is divided between tasks like any other range of rows.
+A position is a row, and its ``rank`` orders the ``h`` bytes that start there. At first those few bytes serve as their
+own rank. Spark sorts the rows by their rank and that of the position ``h`` bytes on, and ranks them anew, which
+doubles ``h``. A position whose rank is unique can't be part of a repeat and is dropped. The sort key ends with the
+position itself, so a string that occurs a billion times is divided between tasks like any other range of rows.
 """
 
 from __future__ import annotations
@@ -12,30 +12,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmill.llm.arrays import bytes_of, changes, ranges
+from playmill.llm.arrays import bytes_of, ranges
 from playmill.llm.tasks import Batches, chunks, map_batches, store
 from playmill.session import local_table
 from playmill.sources.scratch import free
 
-# The first sort compares this many bytes at most, read as 64-bit numbers.
-_SEED_BYTES = 32
-
 # A rank is the number of the sorted partition, followed by this many bits for the row within it.
 _ROW_BITS = 40
 
 # Two bits of ``roles`` per doubling say whether a position then begins a longer string, and whether it ends one.
 _POSITION = {"document": "bigint", "start": "int", "roles": "bigint"}
 _POSITION_TYPES = ", ".join(f"{name} {kind}" for name, kind in _POSITION.items())
-_SEEDS = ", ".join([*(f"word_{number} bigint" for number in range(_SEED_BYTES // 8)), _POSITION_TYPES])
-_RANKS = f"{_POSITION_TYPES}, rank bigint, leads boolean, edge_key binary"
+_SEED_PAIRS = f"rank binary, next_rank binary, {_POSITION_TYPES}"
+_RANKS = f"{_POSITION_TYPES}, rank bigint, leads boolean, edge_pair string"
+_PAIR = ["rank", "next_rank"]
 
 
-def _prefix_lengths(length: int) -> list[int]:
-    """Ascending lengths that end with ``length``, each at most twice the one before."""
-    return [length] if length <= _SEED_BYTES else [*_prefix_lengths((length + 1) // 2), length]
+def _prefix_lengths(length: int, seed_bytes: int) -> list[int]:
+    """Ascending lengths from a seed's up to ``length``, two at least, each at most twice the one before."""
+    half = (length + 1) // 2
+    return [half, length] if half <= seed_bytes else [*_prefix_lengths(half, seed_bytes), length]
 
 
 def _roles(offsets: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,62 +50,57 @@ def _roles(offsets: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndar
     return np.flatnonzero(needed), roles[needed]
 
 
-def _seeds(lengths: list[int], batches: Batches) -> Batches:
-    """The first bytes of every position that is needed."""
+def _seed_pairs(lengths: list[int], batches: Batches) -> Batches:
+    """The first two seeds of every position that is needed."""
     for batch in batches:
         for rows in chunks(batch["content"]):
             content, offsets = bytes_of(batch["content"][rows])
-            positions, roles = _roles(offsets, lengths)
-            seeds = np.zeros((len(positions), _SEED_BYTES), np.uint8)
-            for byte in range(lengths[0]):
-                seeds[:, byte] = content[positions + byte]
-            # Flipping the top bit makes signed numbers sort as the bytes do.
-            words = (seeds.view(">u8") ^ np.uint64(1 << 63)).astype(np.int64).T
+            positions, roles = _roles(offsets, lengths[1:])
+            seeds = np.lib.stride_tricks.sliding_window_view(content, lengths[0])
+            pair = {
+                name: pa.array(seeds[positions + shift].view(f"S{lengths[0]}").ravel(), pa.binary(lengths[0]))
+                for name, shift in zip(_PAIR, (0, lengths[1] - lengths[0]), strict=True)
+            }
             fragment = np.searchsorted(offsets, positions, side="right") - 1
             start = (batch["start"][rows].to_numpy()[fragment] + positions - offsets[fragment]).astype(np.int32)
-            keys = {f"word_{number}": word for number, word in enumerate(words)}
-            yield pa.record_batch(
-                keys | {"document": batch["document"][rows].take(fragment), "start": start, "roles": roles}
-            )
+            position = {"document": batch["document"][rows].take(fragment), "start": start, "roles": roles}
+            yield pa.record_batch({name: seed.cast(pa.binary()) for name, seed in pair.items()} | position)
 
 
-def _rank_sorted(keys: list[str], batches: Batches) -> Batches:
-    """Rank a sorted partition. Its outermost keys are reported too, as their equals may lie in other partitions."""
-    seen, last_key, last_rank, schema = 0, None, 0, None
+def _rank_sorted(batches: Batches) -> Batches:
+    """Rank a sorted partition. Its outermost pairs are reported too, as their equals may lie in other partitions."""
+    seen, last_pair, last_rank, schema = 0, None, 0, None
     for batch in batches:
-        columns = [batch[name].to_numpy() for name in keys]
-        first_key, final_key = (b"".join(column[row].tobytes() for column in columns) for row in (0, -1))
-        leads = changes(*columns)
-        leads[0] = first_key != last_key
+        first_pair, final_pair = (repr([batch[name][row].as_py() for name in _PAIR]) for row in (0, -1))
+        differs = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _PAIR))
+        leads = np.append(first_pair != last_pair, differs.to_numpy(zero_copy_only=False))
         places = np.arange(seen, seen + len(batch))
         rank = np.maximum.accumulate(np.where(leads, (batch["partition"][0].as_py() << _ROW_BITS) + places, last_rank))
-        results = {"rank": rank, "leads": leads, "edge_key": pa.nulls(len(batch), pa.binary())}
+        results = {"rank": rank, "leads": leads, "edge_pair": pa.nulls(len(batch), pa.string())}
         ranked = pa.record_batch({name: batch[name] for name in _POSITION} | results)
         is_unique = leads & np.append(leads[1:], False) & (places > 0)
         yield ranked.filter(~is_unique)
         if not seen:
             schema = ranked.schema
-            yield pa.RecordBatch.from_pylist([{"rank": rank[0], "edge_key": first_key}], schema)
-        seen, last_key, last_rank = seen + len(batch), final_key, rank[-1]
+            yield pa.RecordBatch.from_pylist([{"rank": rank[0], "edge_pair": first_pair}], schema)
+        seen, last_pair, last_rank = seen + len(batch), final_pair, rank[-1]
     if seen:
-        yield pa.RecordBatch.from_pylist([{"rank": last_rank, "edge_key": last_key}], schema)
+        yield pa.RecordBatch.from_pylist([{"rank": last_rank, "edge_pair": last_pair}], schema)
 
 
-def _rerank(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Positions with the ``rank`` of their other columns and whether each ``leads`` it, and the files behind them."""
-    keys = [name for name in keyed.columns if name not in _POSITION]
-    order = [*keys, "document", "start"]
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = ordered.withColumn("partition", F.spark_partition_id())
-    stored = store(map_batches(numbered, partial(_rank_sorted, keys), _RANKS))
-    # Two rows per partition show which runs of equal keys were divided.
+def _rerank(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Positions with the ``rank`` of their pair and whether each ``leads`` its rank, and the files behind them."""
+    order = [*_PAIR, "document", "start"]
+    ordered = pairs.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = store(map_batches(ordered.withColumn("partition", F.spark_partition_id()), _rank_sorted, _RANKS))
+    # Two rows per partition show which runs of equal pairs were divided.
     lowest, corrections = {}, {}
-    for rank, key in sorted(stored.select("rank", F.hex("edge_key")).dropna().collect()):
-        if lowest.setdefault(key, rank) != rank:
-            corrections[rank] = lowest[key]
-    ranks = stored.filter("edge_key IS NULL").drop("edge_key")
+    for rank, pair in sorted(stored.filter("edge_pair IS NOT NULL").select("rank", "edge_pair").collect()):
+        if lowest.setdefault(pair, rank) != rank:
+            corrections[rank] = lowest[pair]
+    ranks = stored.filter("edge_pair IS NULL").drop("edge_pair")
     if corrections:
-        moves = local_table(keyed.sparkSession, rank=list(corrections), lowest=list(corrections.values()))
+        moves = local_table(pairs.sparkSession, rank=list(corrections), lowest=list(corrections.values()))
         corrected = {"rank": F.coalesce("lowest", "rank"), "leads": F.col("leads") & F.col("lowest").isNull()}
         ranks = ranks.join(F.broadcast(moves), "rank", "left").withColumns(corrected).drop("lowest")
     return ranks, stored
@@ -118,15 +113,15 @@ def _pair_up(ranks: DataFrame, doubling: int, step: int) -> DataFrame:
     return begins.join(onward.hint("shuffle_hash"), ["document", "start"]).drop("leads")
 
 
-def repeated_starts(fragments: DataFrame, length: int) -> DataFrame:
+def repeated_starts(fragments: DataFrame, length: int, seed_bytes: int) -> DataFrame:
     """The ``document`` and ``start`` of each string of ``length`` bytes that also starts at an earlier position.
 
-    A fragment is the non-null bytes ``content`` found at ``start`` in a numbered ``document``. Fragments must not
-    overlap, and only strings that lie within one are compared.
+    A fragment is ``length`` or more bytes of ``content`` found at ``start`` in a numbered ``document``. Fragments
+    must not overlap, and only strings that lie within one are compared. Doubling begins at ``seed_bytes`` or fewer.
     """
-    lengths = _prefix_lengths(length)
-    ranks, stored = _rerank(map_batches(fragments, partial(_seeds, lengths), _SEEDS))
-    for doubling, step in enumerate(np.diff(lengths).tolist()):
+    lengths = _prefix_lengths(length, seed_bytes)
+    ranks, stored = _rerank(map_batches(fragments, partial(_seed_pairs, lengths), _SEED_PAIRS))
+    for doubling, step in enumerate(np.diff(lengths[1:]).tolist()):
         if ranks.filter("NOT leads").isEmpty():
             break
         pairs = store(_pair_up(ranks, doubling, step))

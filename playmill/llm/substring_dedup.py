@@ -69,7 +69,7 @@ def _numbered(documents: DataFrame) -> DataFrame:
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 100, anchor_shares: Sequence[float] = (0.37, 0.97)
+    documents: DataFrame, length: int = 100, anchor_shares: Sequence[float] = (0.37, 0.97), seed_bytes: int = 32
 ) -> DataFrame:
     """Remove each byte of ``text`` that lies in a string of ``length`` bytes which also starts earlier.
 
@@ -78,15 +78,15 @@ def remove_repeats(
     byte spans, and ``kept``, the bytes that remain. A cut may fall inside a character, so ``kept`` is binary.
 
     The corpus is narrowed once for each of ``anchor_shares``, with anchors of that share of ``length``. Short
-    anchors make few pieces, and long ones leave little to rank. With none, every position is ranked. The
-    documents are read several times, so they should come from storage.
+    anchors make few pieces, and long ones leave little to rank. With none, every position is ranked. Doubling
+    begins at ``seed_bytes`` or fewer. The documents are read several times, so they should come from storage.
 
     A null text is empty. Null ids come last, and rows with equal ids follow each other in a fixed order, so
     the second of two equal rows is a copy like any other. Other columns pass through, except that the two results
     replace columns of their names. An empty table gives no rows.
     """
-    if length < 1 or not all(0 < share <= 1 for share in anchor_shares):
-        raise ValueError("The length must be positive, and anchors must have a share of it above 0 and at most 1")
+    if min(length, seed_bytes) < 1 or not all(0 < share <= 1 for share in anchor_shares):
+        raise ValueError("Lengths must be positive, and the share of an anchor above 0 and at most 1")
     corpus = _numbered(documents)
     fragments = corpus.select("document", F.lit(0).alias("start"), utf8("row.text").alias("content"))
     fragments, narrowed, repeats = fragments.filter(F.length("content") >= length), [], []
@@ -95,7 +95,7 @@ def remove_repeats(
         free(*narrowed)
         narrowed = [fragments]
         repeats.append(copies)
-    repeats.append(repeated_starts(fragments, length).withColumn("size", F.lit(length)))
+    repeats.append(repeated_starts(fragments, length, seed_bytes).withColumn("size", F.lit(length)))
     free(*narrowed)
 
     spans = _merged(reduce(DataFrame.unionByName, repeats), "document").hint("shuffle_hash")

@@ -44,9 +44,9 @@ def test_runs_of_equal_strings_that_span_partitions_and_batches(
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     pick = random.Random(length)
-    parts = ["a" * 90, "ab" * 20, "é" * 9, "c", *(prose(number, 6) for number in range(6))]
+    parts = ["a" * 90, "ab" * 20, "é" * 9, "c", "\0\0", *(prose(number, 6) for number in range(6))]
     rows = [(number, "".join(pick.choices(parts, k=pick.randint(0, 9)))) for number in range(60)]
-    result = remove_repeats(documents(spark, rows), length, anchor_shares)
+    result = remove_repeats(documents(spark, rows), length, anchor_shares, seed_bytes=4)
     assert_rows(result.select("doc_id", "removed", "kept"), plain_removal(rows, length))
 
 
