@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from weakref import WeakSet
@@ -36,6 +39,9 @@ PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+# M_TRIM_THRESHOLD and M_MMAP_THRESHOLD of mallopt(3), with their values.
+_MALLOC_OPTIONS = {-1: 192 * 1024 * 1024, -3: 32 * 1024 * 1024}
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -61,10 +67,27 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+@cache
+def _reuse_freed_memory() -> None:
+    """Have this worker keep the memory of freed arrays, where the C library allows it.
+
+    Otherwise every array of a few megabytes goes back to the system, and its pages are faulted in anew for the next.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        for option, size in _MALLOC_OPTIONS.items():
+            ctypes.CDLL(None).mallopt(option, size)
+        pa.set_memory_pool(pa.system_memory_pool())
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        _reuse_freed_memory()
+        return iter(function(batches))
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: iter(function(batches)), schema)
+    return rows.mapInArrow(run, schema)
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:

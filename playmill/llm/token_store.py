@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from playmill.llm.arrays import offsets_of, pack, unpack
 from playmill.llm.grammar import Grammar, compress
-from playmill.llm.tasks import PARQUET_OPTIONS, Batches, chunks, map_batches, text_or_empty
+from playmill.llm.tasks import PARQUET_OPTIONS, Batches, bulky_rows, chunks, map_batches, text_or_empty
 from playmill.llm.tokenizing import TOKENIZING_BYTES, encoder_for, share_tokenizer
 
 _GRAMMAR = [field.name for field in fields(Grammar)]
@@ -66,7 +66,8 @@ def write_tokens(
     shards = map_batches(
         ordered, partial(_compress_shards, share_tokenizer(spark, tokenizer), end_id, shard_bytes), _SHARDS
     )
-    shards.withColumn("part", F.spark_partition_id()).write.options(**PARQUET_OPTIONS).parquet(f"{path}/shards")
+    with bulky_rows(spark):
+        shards.withColumn("part", F.spark_partition_id()).write.options(**PARQUET_OPTIONS).parquet(f"{path}/shards")
     sizes = spark.read.parquet(f"{path}/shards").groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     sizes.select("part", before.alias("part_start")).write.parquet(f"{path}/parts")
