@@ -221,10 +221,13 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 1024 * 1024) ->
     tasks = min(total or 1, shuffle_partitions(spark))
     splits = explode_range(archives, split_count, "number").withColumn("offset", (F.col("number") - 1) * split_bytes)
     find = partial(_find_candidates, split_bytes)
-    links = store(map_batches(splits.repartition(tasks), find, "path string, offset bigint, target bigint"))
+    candidates = store(map_batches(splits.repartition(tasks), find, "path string, offset bigint, target bigint"))
     starts = store(archives.select("path", F.lit(0).cast("bigint").alias("offset")))
+    # A chain enters a split only where another link ends, so about one candidate per split takes part.
+    entered = candidates.select("path", F.col("target").alias("offset")).union(starts).distinct()
+    links = store(candidates.join(entered.hint("shuffle_hash"), ["path", "offset"], "left_semi"))
     entries = _reachable(links, starts, hops=max((longest or 0) - 1, 1))
-    free(archives)
+    free(archives, candidates)
     records = map_batches(entries.repartition(tasks), partial(_read_records, split_bytes), _RECORDS)
     return records.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
