@@ -17,9 +17,12 @@ def _stages(spark):
 
 @contextmanager
 def measured(spark):
-    """Afterwards, each stage's rows ``read`` from files and number of ``tasks``, and all rows ``written``."""
+    """Afterwards, each stage's rows ``read`` from files and number of ``tasks``, and all rows ``written``.
+
+    ``shuffled`` and ``shuffled_bytes`` are what each stage sent to a shuffle.
+    """
     last = next((stage.stageId() for stage in _stages(spark)), -1)
-    work = SimpleNamespace(read=[], tasks=[], written=0)
+    work = SimpleNamespace(read=[], tasks=[], written=0, shuffled=[], shuffled_bytes=[])
     yield work
     for stage in _stages(spark):
         if stage.stageId() <= last:
@@ -27,3 +30,5 @@ def measured(spark):
         work.read.append(stage.inputRecords())
         work.tasks.append(stage.numCompleteTasks())
         work.written += stage.outputRecords()
+        work.shuffled.append(stage.shuffleWriteRecords())
+        work.shuffled_bytes.append(stage.shuffleWriteBytes())
