@@ -6,13 +6,14 @@ so no pair of games is ever formed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmill.functions.numbers import clip, repeatable_score
 from playmill.models.network import links
 from playmill.operators.ranking import top_per_group
-from playmill.operators.skew import lookup_join
+from playmill.operators.sizing import tasks_by_rows
+from playmill.operators.skew import HotKeys, lookup_join
 from playmill.plans.per_game import tag_occurrences, tag_sets
 from playmill.sources.scratch import materialize, materialize_measuring
 
@@ -22,25 +23,50 @@ PRIOR_ACCOUNTS = 10
 # Accounts also review games outside their taste, so a game's tags show in its audience at about half strength.
 SIGNAL_GAIN = 2
 
+# An account with more games than this is a collector, whose taste is summed by many tasks.
+COLLECTOR_GAMES = 1000
 
-def _ballots(reviewed: DataFrame, tagged: DataFrame, untagged_links: DataFrame) -> DataFrame:
-    """Per link to an untagged game, the account's taste as ``votes`` per tag, and exactly 1 for a null tag.
+# Each link stands for about ten tags, and one to an untagged game for a whole taste.
+LINKS_PER_TASK = 500_000
+
+
+def _tastes(evidence: DataFrame) -> DataFrame:
+    """One row per account: the arrays ``tag`` and ``weight``, no longer than the list of all tags, and a ``total``."""
+    weights = tag_occurrences(evidence).groupBy("user_id", "tag").agg(F.sum("weight").alias("weight"))
+    # Sorting puts equal weights side by side, where they take next to no room in a shuffle.
+    taste = F.sort_array(F.collect_list(F.struct("weight", "tag"))).alias("taste")
+    total = F.max(F.when(F.isnull("tag"), F.col("weight"))).alias("total")
+    return weights.groupBy("user_id").agg(taste, total).select("user_id", "taste.tag", "taste.weight", "total")
+
+
+def _ballots(reviewed: DataFrame, tagged: DataFrame, untagged_links: DataFrame, tasks: int) -> DataFrame:
+    """Each link to an untagged game with the account's taste, in which a null tag weighs exactly the total.
 
     Widely reviewed games weigh less in a taste, because they say little about it.
     """
     audiences = reviewed.groupBy("app_id").agg((1 / F.sqrt(F.count("*"))).alias("weight"))
     with_null_tag = tagged.withColumn("tags", F.array_append("tags", F.lit(None).cast("string")))
     sources = materialize(with_null_tag.join(audiences, "app_id"))
-    informants = lookup_join(reviewed, untagged_links.select("user_id").distinct(), "user_id", "left_semi")
-    evidence = lookup_join(informants, sources, "app_id", keys_from=reviewed)
-    weights = tag_occurrences(evidence).groupBy("user_id", "tag").agg(F.sum("weight").alias("weight"))
-    # One row per account, no longer than the list of all tags, so that a salted join repeats it only once.
-    total = F.max(F.when(F.isnull("tag"), F.col("weight"))).alias("total")
-    tastes = materialize(
-        weights.groupBy("user_id").agg(F.collect_list(F.struct("tag", "weight")).alias("taste"), total)
-    )
-    ballots = lookup_join(untagged_links, tastes, "user_id").select("app_id", "total", F.inline("taste"))
-    return ballots.select("app_id", "tag", (F.col("weight") / F.col("total")).alias("votes"))
+    voters = untagged_links.select("user_id").distinct()
+    informants = materialize(lookup_join(reviewed, voters, "user_id", "left_semi"))
+    collectors = materialize(informants.groupBy("user_id").count().filter(F.col("count") > COLLECTOR_GAMES))
+
+    def evidence(how: str) -> DataFrame:
+        return lookup_join(lookup_join(informants, collectors, "user_id", how), sources, "app_id", keys_from=informants)
+
+    # An ordinary account's games meet in one task before their tags are spelled out, and its taste stays there.
+    ordinary = _tastes(evidence("left_anti").repartition(tasks, "user_id"))
+    ballots = ordinary.join(untagged_links.repartition(tasks, "user_id").hint("shuffle_hash"), "user_id")
+    return ballots.unionByName(lookup_join(untagged_links, materialize(_tastes(evidence("left_semi"))), "user_id"))
+
+
+def _part_tallies(ballots: DataFrame, untagged_links: DataFrame, tasks: int) -> DataFrame:
+    """The ``votes`` per game and tag, in several parts for a widely reviewed game. Ballots travel in one piece."""
+    hot = HotKeys(untagged_links, ["app_id"])
+    gathered = hot.scatter(ballots).drop("user_id").repartition(tasks, *hot.join_columns)
+    opened = gathered.select(*hot.join_columns, "total", F.inline(F.arrays_zip("tag", "weight")))
+    votes = F.sum(F.col("weight") / F.col("total")).alias("votes")
+    return opened.groupBy(*hot.join_columns, "tag").agg(votes).select("app_id", "tag", "votes")
 
 
 def suggest_tags(metadata: DataFrame, reviews: DataFrame, limit: int = 5) -> DataFrame:
@@ -55,21 +81,22 @@ def suggest_tags(metadata: DataFrame, reviews: DataFrame, limit: int = 5) -> Dat
     shares = materialize(tag_occurrences(tagged).groupBy("tag").agg(share.alias("share")))
 
     commonest = F.lit([None, *(tag for tag, _ in shares.orderBy(F.desc("share"), "tag").take(limit))])
-    blanks = untagged_links.select("app_id", F.explode(commonest.cast("array<string>")), F.lit(0.0))
-    ballots = _ballots(reviewed, tagged, untagged_links).union(blanks)
-    tallies, cast = materialize_measuring(
-        ballots.groupBy("app_id", "tag").agg(F.sum("votes").alias("votes")),
+    games = untagged_links.select("app_id").distinct()
+    blanks = games.select("app_id", F.explode(commonest.cast("array<string>")), F.lit(0.0))
+    tasks = tasks_by_rows(reviewed, LINKS_PER_TASK)
+    parts, cast = materialize_measuring(
+        _part_tallies(_ballots(reviewed, tagged, untagged_links, tasks), untagged_links, tasks).union(blanks),
         ballots=F.sum(F.when(F.isnull("tag"), F.col("votes"))),
     )
+    tallies = parts.repartition(tasks, "app_id").groupBy("app_id", "tag").agg(F.sum("votes").alias("votes"))
 
-    usual = tallies.groupBy("tag").agg((F.sum("votes") / (cast["ballots"] or 1)).alias("usual_taste"))
-    turnout = tallies.filter(F.isnull("tag")).select("app_id", F.col("votes").cast("bigint").alias("account_count"))
+    usual = parts.groupBy("tag").agg((F.sum("votes") / (cast["ballots"] or 1)).alias("usual_taste"))
+    turnout = F.max(F.when(F.isnull("tag"), F.col("votes"))).over(Window.partitionBy("app_id"))
+    tallies = tallies.withColumn("account_count", turnout.cast("bigint"))
     accounts = F.col("account_count")
     surplus = (F.col("votes") - accounts * F.col("usual_taste")) / (accounts + PRIOR_ACCOUNTS)
-    scored = (
-        lookup_join(tallies, materialize(shares.join(usual, "tag")), "tag")
-        .join(turnout, "app_id")
-        .withColumn("score", repeatable_score(clip(F.col("share") + SIGNAL_GAIN * surplus, 1e-6, 1.0), 9))
+    scored = lookup_join(tallies, materialize(shares.join(usual, "tag")), "tag", keys_from=parts).withColumn(
+        "score", repeatable_score(clip(F.col("share") + SIGNAL_GAIN * surplus, 1e-6, 1.0), 9)
     )
     top = top_per_group(scored, ["app_id"], [F.desc("score"), "tag"], limit)
     return top.select("app_id", "place", "tag", "score", "account_count")
