@@ -12,12 +12,14 @@ which needs a handful of passes over the edges where plain iteration would need
 from __future__ import annotations
 
 import logging
-from typing import Self
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmill.operators.sizing import fits_broadcast, task_count
+from playmill.operators.blocks import BLOCK, Blocks
 from playmill.operators.skew import HotKeys
 from playmill.sources.scratch import free, materialize, materialize_measuring
 
@@ -25,53 +27,55 @@ logger = logging.getLogger(__name__)
 
 MAX_PASSES = 500
 
+# The larger a block, the more of its edges share the one value that is sent for their item.
+BLOCK_EDGES = 2_000_000
 
-class _Edges:
-    """The edges, cached in the partitioning of each join they take part in, so that no pass shuffles them."""
 
-    def __init__(self, edges: DataFrame) -> None:
-        self._edges = materialize(edges)
-        self._layouts: dict[str, tuple[HotKeys, DataFrame]] = {}
+@dataclass(frozen=True)
+class _Edges:
+    """The edges in blocks of whole users, except for the very few users so large that their edges are split.
 
-    def __enter__(self) -> Self:
-        return self
+    A pass moves neither edges nor users, only one value per item and block in either direction.
+    """
 
-    def __exit__(self, *failure: object) -> None:
-        for _, cached in self._layouts.values():
-            cached.unpersist()
-        free(self._edges)
+    blocks: Blocks
+    is_split: Column | None
 
-    def _layout(self, key: str) -> tuple[HotKeys, DataFrame]:
-        if key not in self._layouts:
-            hot = HotKeys(self._edges, [key])
-            spread = hot.scatter(self._edges).repartition(task_count(self._edges), *hot.join_columns)
-            self._layouts[key] = hot, spread.persist()
-        return self._layouts[key]
+    def with_user_sums(self, rows: DataFrame, **terms: Column) -> DataFrame:
+        """The edges, each with its user's sums of the named terms over ``rows``, which lie in the same blocks."""
+        sums = [F.sum(term).alias(name) for name, term in terms.items()]
+        users = rows.groupBy(BLOCK, "user").agg(*sums)
+        if self.is_split is not None:
+            split = rows.filter(self.is_split).groupBy("user").agg(F.struct(*sums).alias("whole"))
+            whole = (F.coalesce(f"whole.{name}", name).alias(name) for name in terms)
+            users = users.join(F.broadcast(split), "user", "left").select(BLOCK, "user", *whole)
+        return self.blocks.rows.join(users.hint("shuffle_hash"), [BLOCK, "user"])
 
-    def by_user(self) -> DataFrame:
-        return self._layout("user")[1]
 
-    def join(self, key: str, values: DataFrame) -> DataFrame:
-        if key == "item" and fits_broadcast(values):
-            return self.by_user().join(F.broadcast(values), key)
-        hot, cached = self._layout(key)
-        return cached.join(hot.replicate(values).hint("shuffle_hash"), hot.join_columns)
+@contextmanager
+def _in_blocks(edges: DataFrame) -> Iterator[_Edges]:
+    stored = materialize(edges)
+    try:
+        hot = HotKeys(stored, ["user"])
+        with Blocks(hot.scatter(stored), hot.join_columns, "item", BLOCK_EDGES) as blocks:
+            yield _Edges(blocks, hot.is_hot)
+    finally:
+        free(stored)
 
 
 def _item_equations(edges: _Edges, penalty: float, constant: float, coupling: float) -> DataFrame:
     """Per item, the ``diagonal``, the ``right_side`` and the ``row_sum`` of the system without users."""
-    weight = F.col("weight")
+    weight, user_degree = F.col("weight"), F.col("user_degree")
     diagonal, source = F.sum(weight) + penalty, F.sum("target") + constant
-    own, echo = (source / diagonal).alias("own"), (F.sum(weight) / diagonal).alias("echo")
-    users = edges.by_user().groupBy("user").agg(own, echo)
+    own, echo = (F.col("user_target") + constant) / (user_degree + penalty), user_degree / (user_degree + penalty)
     return (
-        edges.join("user", users)
+        edges.with_user_sums(edges.blocks.rows, user_degree=weight, user_target=F.col("target"))
         .groupBy("item")
         .agg(
             F.sum(weight).alias("degree"),
             diagonal.alias("diagonal"),
-            (source + coupling * F.sum(weight * F.col("own"))).alias("right_side"),
-            (diagonal - coupling**2 * F.sum(weight * F.col("echo"))).alias("row_sum"),
+            (source + coupling * F.sum(weight * own)).alias("right_side"),
+            (diagonal - coupling**2 * F.sum(weight * echo)).alias("row_sum"),
         )
     )
 
@@ -79,9 +83,10 @@ def _item_equations(edges: _Edges, penalty: float, constant: float, coupling: fl
 def _with_image(edges: _Edges, items: DataFrame, penalty: float, coupling: float) -> DataFrame:
     """Add ``image``, the system's matrix times ``direction``: from the items to their users and back."""
     weight = F.col("weight")
-    pull = (F.sum(weight * F.col("direction")) / (F.sum(weight) + penalty)).alias("pull")
-    users = edges.join("item", items.select("item", "direction")).groupBy("user").agg(pull)
-    returned = edges.join("user", users).groupBy("item").agg(F.sum(weight * F.col("pull")).alias("returned"))
+    directed = edges.blocks.join(items.select("item", "direction"))
+    pulled = edges.with_user_sums(directed, user_degree=weight, user_direction=weight * F.col("direction"))
+    pull = F.col("user_direction") / (F.col("user_degree") + penalty)
+    returned = pulled.groupBy("item").agg(F.sum(weight * pull).alias("returned"))
     image = F.col("diagonal") * F.col("direction") - coupling**2 * F.col("returned")
     return items.join(returned, "item").withColumn("image", image).drop("returned")
 
@@ -105,7 +110,7 @@ def solve_for_items(
     correction = residual / F.col("diagonal")
     error_bound = F.max(F.abs(residual) / F.col("right_side" if relative else "row_sum"))
 
-    with _Edges(edges) as graph:
+    with _in_blocks(edges) as graph:
         equations = _item_equations(graph, penalty, constant, coupling)
         stored, best = materialize_measuring(equations, level=F.sum("right_side") / F.sum("row_sum"))
         # Start from the best solution that is the same for all items; its residual costs no pass.
