@@ -27,3 +27,21 @@ def test_passes_of_pagerank_shuffle_no_row_per_account(spark, no_broadcast):
         ranks = network.rank_games(frame(spark, "user_id long, app_id long, is_recommended boolean", reviews))
     assert_rows(ranks, zip(range(len(fans)), fans.tolist(), scores.tolist(), strict=True), 1e-3)
     assert sum(rows >= ACCOUNTS for rows in work.shuffled) <= 2
+
+
+def test_playtime_factors_stay_exact_and_cheap_when_one_account_is_split(spark, no_broadcast, configure):
+    configure("spark.sql.shuffle.partitions", "16")
+    draw = random.Random(0)
+    pairs = [(user, draw.randrange(20)) for user in range(ACCOUNTS) for _ in range(2)]
+    pairs += [(ACCOUNTS, game) for game in range(1500)]
+    reviews = [(user, game, draw.random() * (1 + game % 7 + user % 3)) for user, game in pairs]
+    users, games = np.array(pairs).T
+    targets = np.log1p([hours for *_, hours in reviews])
+    targets, counts, effects = targets - targets.mean(), np.bincount(games), np.zeros(1500)
+    for _ in range(500):
+        habits = np.bincount(users, targets - effects[games]) / (np.bincount(users) + 5)
+        effects = np.bincount(games, targets - habits[users]) / (counts + 5)
+    with measured(spark) as work:
+        factors = network.playtime_factors(frame(spark, "user_id long, app_id long, hours double", reviews))
+    assert_rows(factors, zip(range(1500), counts.tolist(), np.exp(effects).tolist(), strict=True), 1e-3)
+    assert sum(rows >= ACCOUNTS for rows in work.shuffled) <= 2
