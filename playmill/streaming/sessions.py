@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmill.functions.nulls import not_null
 from playmill.functions.temporal import calendar_day
+from playmill.operators.sizing import tasks_by_rows
+from playmill.sources.scratch import materialize
 from playmill.sources.warehouse import Warehouse
 from playmill.streaming.runner import start
 from playmill.streaming.runs import SortedRuns
@@ -23,9 +25,15 @@ from playmill.streaming.runs import SortedRuns
 REVIEW_SESSIONS = "review_sessions"
 SESSION_GAP = timedelta(hours=24)
 
+# A task sorts and groups its spans in memory, where they take many times their shuffled size.
+SPANS_PER_TASK = 500_000
+
 
 def _stored(warehouse: Warehouse) -> SortedRuns:
-    return SortedRuns(warehouse, REVIEW_SESSIONS, "user_id", _join_spans)
+    def combine(stored: DataFrame) -> DataFrame:
+        return _join_spans(stored, tasks_by_rows(stored, SPANS_PER_TASK))
+
+    return SortedRuns(warehouse, REVIEW_SESSIONS, "user_id", combine)
 
 
 def review_sessions(warehouse: Warehouse) -> DataFrame:
@@ -53,12 +61,13 @@ def _daily_spans(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _join_spans(spans: DataFrame) -> DataFrame:
+def _join_spans(spans: DataFrame, tasks: int) -> DataFrame:
     """Join each account's spans that overlap or follow within the gap."""
     in_order = Window.partitionBy("user_id").orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("follows_gap", F.col("session_start") > reached + F.lit(SESSION_GAP))
+        spans.repartition(tasks, "user_id")
+        .withColumn("follows_gap", F.col("session_start") > reached + F.lit(SESSION_GAP))
         .withColumn("session", F.count_if("follows_gap").over(in_order))
         .groupBy("user_id", "session")
         .agg(
@@ -75,6 +84,7 @@ def start_sessions(warehouse: Warehouse, reviews: DataFrame, *, every: str | Non
     """Keep the sessions current. A late review may extend a past session or join two into one."""
 
     def store(rows: DataFrame, batch: int) -> None:
-        _stored(warehouse).add(_join_spans(_daily_spans(rows)), batch)
+        sessions = _join_spans(_daily_spans(rows), tasks_by_rows(rows, SPANS_PER_TASK))
+        _stored(warehouse).add(materialize(sessions), batch)
 
     return start(warehouse, REVIEW_SESSIONS, reviews, store, every=every)

@@ -176,6 +176,18 @@ def test_a_small_batch_after_a_long_history_reads_and_writes_little(spark, wareh
     assert sum(work.read) < size / 10 and work.written < 100
 
 
+def test_sessions_take_more_tasks_as_they_grow(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(sessions, "SPANS_PER_TASK", 100, raising=False)
+    tasks = spark.sparkContext.defaultParallelism + 20
+    moment, accounts = datetime(2020, 1, 1), range(100 * tasks)
+    pq.write_table(as_arrow(REVIEWS, [{"user_id": user, "date": moment} for user in accounts]), tmp_path / "a.parquet")
+    with measured(spark) as storing:
+        sessions.start_sessions(warehouse, runner.stream_reviews(spark, str(tmp_path))).awaitTermination()
+    with measured(spark) as reading:
+        assert_rows(sessions.review_sessions(warehouse), [(user, moment, moment, 1, 0) for user in accounts])
+    assert max(storing.tasks) >= tasks and max(reading.tasks) >= tasks
+
+
 def test_batches_leave_no_scratch_folders_behind(spark, warehouse, feed):
     scratch_folders = partial(files.matching, spark, f"{warehouse.root.rpartition('/')[0]}/*")
     before = scratch_folders()
