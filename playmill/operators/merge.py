@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from playmill.operators import screening
 from playmill.operators.screening import LOAD_ID
+from playmill.operators.sifting import sift
+from playmill.operators.sizing import fits_broadcast
 from playmill.operators.skew import lookup_join
 from playmill.sources.scratch import materialize, materialize_measuring
 from playmill.sources.tables import LoadReport, Table
@@ -34,6 +36,14 @@ def insert_new_keys(table: Table, screened: DataFrame, key: str, *, quarantine_i
     return table.append(screened, quarantine_id=quarantine_id)
 
 
+def _without_keys(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -> DataFrame:
+    """The rows whose key is not among ``keys``, of which few are shuffled even if the keys can't be broadcast."""
+    if fits_broadcast(keys):
+        return lookup_join(rows, keys, key, "left_anti").select(rows.columns)
+    cleared, doubtful = sift(rows, keys, key, key_count)
+    return cleared.unionByName(lookup_join(doubtful, keys, key, "left_anti"))
+
+
 def upsert(table: Table, rows: DataFrame, key: str, filed_under: Column) -> MergeReport:
     """Make each of the rows, whose keys are different and not null, the table's only row with its key.
 
@@ -50,6 +60,6 @@ def upsert(table: Table, rows: DataFrame, key: str, filed_under: Column) -> Merg
     if touched := {*old_loads, *incoming["loads"]}:
         affected = stored if table.has_unfiled_rows() else table.read_filed(touched)
         # Few delivered keys are stored already. Whole rows meet only those, which spares most merges a shuffle.
-        kept = lookup_join(affected, outdated.select(key), key, "left_anti").select(stored.columns)
+        kept = _without_keys(affected, outdated.select(key), key, replaced)
         table.rewrite_loads(kept.withColumn(LOAD_ID, F.coalesce(LOAD_ID, filed_under)).unionByName(rows), touched)
     return MergeReport(inserted=incoming["keys"] - replaced, replaced=replaced)

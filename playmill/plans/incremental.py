@@ -17,6 +17,7 @@ from playmill.operators.conversion import convert_leniently
 from playmill.operators.dedupe import first_by_key, last_by_key
 from playmill.operators.merge import MergeReport, insert_new_keys, upsert
 from playmill.operators.screening import LOAD_ID
+from playmill.operators.sifting import sift
 from playmill.operators.skew import lookup_join
 from playmill.plans.marts import HOURS_MART, HOURS_TOTALS, hours_mart
 from playmill.plans.refresh import rebuild, require_staging
@@ -26,7 +27,7 @@ from playmill.session import run_together
 from playmill.sources import files
 from playmill.sources.csv_files import LATIN_1
 from playmill.sources.delivery import read_delivery
-from playmill.sources.scratch import materialize
+from playmill.sources.scratch import materialize, materialize_measuring
 from playmill.sources.tables import LoadReport, Table
 from playmill.sources.warehouse import Warehouse
 
@@ -74,9 +75,17 @@ def create_review_store(warehouse: Warehouse, reviews: DataFrame) -> None:
     review_store(warehouse).add_to_loads(reviews.withColumn(LOAD_ID, _month_load()))
 
 
+def _latest(delivery: DataFrame, key: str) -> DataFrame:
+    """Each id's last record. Most ids come once, and only the ids of those records are shuffled."""
+    repeated = delivery.groupBy(key).count().filter(F.col("count") > 1).select(key)
+    repeated, found = materialize_measuring(repeated, keys=F.count("*"))
+    single, contested = sift(delivery, repeated, key, found["keys"])
+    return single.drop("position").unionByName(last_by_key(contested, key, "position"))
+
+
 def _merge(table: Table, delivery: DataFrame, key: str, filed_under: Column) -> MergeReport:
     table.finish_pending()
-    latest, stored = last_by_key(delivery.dropna(subset=key), key, "position"), table.read()
+    latest, stored = _latest(delivery.dropna(subset=key), key), table.read()
     # A table that was loaded strictly, cleaned or by inference has types of its own.
     latest = latest if latest.dtypes == stored.dtypes else convert_leniently(latest, stored.schema)
     report = upsert(table, latest, key, filed_under)

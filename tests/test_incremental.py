@@ -17,6 +17,7 @@ from playmill.sources import tables
 from playmill.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
 from tests.datasets import frame
+from tests.measuring import measured
 
 JANUARY, FEBRUARY, MARCH = (date(2023, month, 1) for month in (1, 2, 3))
 
@@ -60,6 +61,32 @@ def test_a_merge_rewrites_only_the_months_it_changes(warehouse, received):
     assert warehouse.table(STAGING, "review_deliveries").quarantine().count() == 1
 
 
+def test_a_large_merge_shuffles_whole_rows_only_to_file_them(spark, warehouse, no_broadcast):
+    def reviews(ids, hours):
+        values = ["xxhash64(id)", "hash(id)", "0", "TIMESTAMP_NTZ'2023-01-15'", "true", f"{hours}D", "xxhash64(-id)"]
+        return ids.selectExpr(*values, "id").toDF(*REVIEWS.names)
+
+    incremental.create_review_store(warehouse, reviews(spark.range(40_000), 1))
+    delivery = reviews(spark.range(39_800, 60_000), 2).union(reviews(spark.range(39_900, 40_100), 3))
+    with measured(spark) as work:
+        report = incremental.merge_reviews(warehouse, delivery.withColumn("position", F.col("hours").cast("long")))
+    assert report == MergeReport(inserted=20_000, replaced=200)
+    assert_rows(contents(warehouse).groupBy("hours").count(), [(1.0, 39_800), (2.0, 20_000), (3.0, 200)])
+    assert sum(work.shuffled_bytes) < 1.6 * max(work.shuffled_bytes)
+    assert all(path.endswith(".zstd.parquet") for path in files_of(warehouse, JANUARY))
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_merge_is_exact_however_full_its_key_filter(spark, warehouse, received, no_broadcast, monkeypatch, words):
+    monkeypatch.setattr("playmill.operators.sifting.MAX_FILTER_WORDS", words)
+    keys = range(100, 400)
+    incremental.create_review_store(warehouse, frame(spark, REVIEWS, [{"review_id": key} for key in keys]))
+    edits = frame(spark, REVIEWS, [{"review_id": key, "hours": hours} for key in keys for hours in (2.0, 1.0)])
+    delivery = received.unionByName(edits.withColumn("position", F.col("hours").cast("long")))
+    assert incremental.merge_reviews(warehouse, delivery) == MergeReport(inserted=1, replaced=302)
+    assert_rows(contents(warehouse), [*MERGED, *((key, None, 2.0) for key in keys)])
+
+
 def test_a_merge_may_bring_nothing_but_a_new_month(warehouse, received):
     april = received.filter("review_id = 5").withColumn("date", F.lit("2023-04-02").cast("timestamp_ntz"))
     assert incremental.merge_reviews(warehouse, april) == MergeReport(inserted=1, replaced=0)
