@@ -12,83 +12,54 @@ which needs a handful of passes over the edges where plain iteration would need
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmill.operators.blocks import BLOCK, Blocks
-from playmill.operators.skew import HotKeys
-from playmill.sources.scratch import free, materialize, materialize_measuring
+from playmill.operators.packed_edges import PackedEdges
+from playmill.sources.scratch import free, materialize_measuring
 
 logger = logging.getLogger(__name__)
 
 MAX_PASSES = 500
 
-# The larger a block, the more of its edges share the one value that is sent for their item.
+# A task works on this many edges at a time.
 BLOCK_EDGES = 2_000_000
 
 
-@dataclass(frozen=True)
-class _Edges:
-    """The edges in blocks of whole users, except for the very few users so large that their edges are split.
-
-    A pass moves neither edges nor users, only one value per item and block in either direction.
-    """
-
-    blocks: Blocks
-    is_split: Column | None
-
-    def with_user_sums(self, rows: DataFrame, **terms: Column) -> DataFrame:
-        """The edges, each with its user's sums of the named terms over ``rows``, which lie in the same blocks."""
-        sums = [F.sum(term).alias(name) for name, term in terms.items()]
-        users = rows.groupBy(BLOCK, "user").agg(*sums)
-        if self.is_split is not None:
-            split = rows.filter(self.is_split).groupBy("user").agg(F.struct(*sums).alias("whole"))
-            whole = (F.coalesce(f"whole.{name}", name).alias(name) for name in terms)
-            users = users.join(F.broadcast(split), "user", "left").select(BLOCK, "user", *whole)
-        return self.blocks.rows.join(users.hint("shuffle_hash"), [BLOCK, "user"])
-
-
-@contextmanager
-def _in_blocks(edges: DataFrame) -> Iterator[_Edges]:
-    stored = materialize(edges)
-    try:
-        hot = HotKeys(stored, ["user"])
-        with Blocks(hot.scatter(stored), hot.join_columns, "item", BLOCK_EDGES) as blocks:
-            yield _Edges(blocks, hot.is_hot)
-    finally:
-        free(stored)
-
-
-def _item_equations(edges: _Edges, penalty: float, constant: float, coupling: float) -> DataFrame:
+def _item_equations(edges: PackedEdges, penalty: float, constant: float, coupling: float) -> DataFrame:
     """Per item, the ``diagonal``, the ``right_side`` and the ``row_sum`` of the system without users."""
-    weight, user_degree = F.col("weight"), F.col("user_degree")
-    diagonal, source = F.sum(weight) + penalty, F.sum("target") + constant
-    own, echo = (F.col("user_target") + constant) / (user_degree + penalty), user_degree / (user_degree + penalty)
-    return (
-        edges.with_user_sums(edges.blocks.rows, user_degree=weight, user_target=F.col("target"))
-        .groupBy("item")
-        .agg(
-            F.sum(weight).alias("degree"),
-            diagonal.alias("diagonal"),
-            (source + coupling * F.sum(weight * own)).alias("right_side"),
-            (diagonal - coupling**2 * F.sum(weight * echo)).alias("row_sum"),
-        )
+    sums = edges.item_sums(
+        {"user_degree": lambda edge: edge["weight"], "user_target": lambda edge: edge["target"]},
+        {
+            "degree": lambda edge: edge["weight"],
+            "source": lambda edge: (
+                edge["target"]
+                + coupling * edge["weight"] * (edge["user_target"] + constant) / (edge["user_degree"] + penalty)
+            ),
+            "echo": lambda edge: edge["weight"] * edge["user_degree"] / (edge["user_degree"] + penalty),
+        },
+    )
+    diagonal = F.col("degree") + penalty
+    return sums.select(
+        "item",
+        "degree",
+        diagonal.alias("diagonal"),
+        (F.col("source") + constant).alias("right_side"),
+        (diagonal - coupling**2 * F.col("echo")).alias("row_sum"),
     )
 
 
-def _with_image(edges: _Edges, items: DataFrame, penalty: float, coupling: float) -> DataFrame:
+def _with_image(edges: PackedEdges, items: DataFrame, penalty: float, coupling: float) -> DataFrame:
     """Add ``image``, the system's matrix times ``direction``: from the items to their users and back."""
-    weight = F.col("weight")
-    directed = edges.blocks.join(items.select("item", "direction"))
-    pulled = edges.with_user_sums(directed, user_degree=weight, user_direction=weight * F.col("direction"))
-    pull = F.col("user_direction") / (F.col("user_degree") + penalty)
-    returned = pulled.groupBy("item").agg(F.sum(weight * pull).alias("returned"))
+    returned = edges.item_sums(
+        {"user_degree": lambda edge: edge["weight"], "user_direction": lambda edge: edge["weight"] * edge["value"]},
+        {"returned": lambda edge: edge["weight"] * edge["user_direction"] / (edge["user_degree"] + penalty)},
+        items.select("item", F.col("direction").alias("value")),
+    )
     image = F.col("diagonal") * F.col("direction") - coupling**2 * F.col("returned")
-    return items.join(returned, "item").withColumn("image", image).drop("returned")
+    # The sums are joined in the bounded tasks that add them up, and are never gathered for a broadcast.
+    return items.join(returned.hint("shuffle_hash"), "item").withColumn("image", image).drop("returned")
 
 
 def solve_for_items(
@@ -100,7 +71,9 @@ def solve_for_items(
     tolerance: float,
     relative: bool = False,
 ) -> DataFrame:
-    """Each ``item`` with its ``degree`` and its ``solution``, from distinct edges ``user, item, weight, target``.
+    """Each ``item`` with its ``degree`` and its ``solution``, from edges ``user, item, weight, target``.
+
+    Repeated edges add up. The edges are read several times, so they must be cheap to compute.
 
     Weights must be positive, and ``abs(coupling)`` below 1, or equal to 1 with a positive penalty. The inverse
     matrix then has no negative entry, so the residuals prove that every item's error is within ``tolerance``.
@@ -109,8 +82,9 @@ def solve_for_items(
     solution, residual, direction, image = map(F.col, ("solution", "residual", "direction", "image"))
     correction = residual / F.col("diagonal")
     error_bound = F.max(F.abs(residual) / F.col("right_side" if relative else "row_sum"))
+    degree = F.col("degree").cast(edges.agg(F.sum("weight")).schema[0].dataType)
 
-    with _in_blocks(edges) as graph:
+    with PackedEdges(edges, BLOCK_EDGES) as graph:
         equations = _item_equations(graph, penalty, constant, coupling)
         stored, best = materialize_measuring(equations, level=F.sum("right_side") / F.sum("row_sum"))
         # Start from the best solution that is the same for all items; its residual costs no pass.
@@ -123,7 +97,7 @@ def solve_for_items(
             norm, error = items.agg(F.sum(residual * correction), error_bound).first()
             if error is None or error <= tolerance:
                 logger.info("Solved in %d passes", passes)
-                return items.select("item", "degree", "solution")
+                return items.select("item", degree, "solution")
             items = items.withColumn("direction", correction + norm / previous_norm * direction)
             multiplied = _with_image(graph, items, penalty, coupling)
             multiplied, along = materialize_measuring(multiplied, curvature=F.sum(direction * image))

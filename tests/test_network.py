@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from playmill.models import network
+from playmill.operators import bipartite
 from tests.comparing import assert_rows
 from tests.datasets import frame
 from tests.measuring import measured
@@ -45,3 +46,34 @@ def test_playtime_factors_stay_exact_and_cheap_when_one_account_is_split(spark,
         factors = network.playtime_factors(frame(spark, "user_id long, app_id long, hours double", reviews))
     assert_rows(factors, zip(range(1500), counts.tolist(), np.exp(effects).tolist(), strict=True), 1e-3)
     assert sum(rows >= ACCOUNTS for rows in work.shuffled) <= 2
+
+
+def test_playtime_factors_shuffle_reviews_once_and_grow_in_proportion(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(bipartite, "BLOCK_EDGES", 500)
+    draw, size = random.Random(0), 500 * spark.sparkContext.defaultParallelism
+    store = [(row // 2, draw.randrange(20), draw.random() * 50) for row in range(size)]
+    shuffled = {}
+    for copies in (1, 6):
+        reviews = [(user + n * size, game + n * 20, hours) for n in range(copies) for user, game, hours in store]
+        with measured(spark) as work:
+            network.playtime_factors(frame(spark, "user_id long, app_id long, hours double", reviews))
+        shuffled[copies] = work.shuffled
+    assert sum(shuffled[6]) <= 6.2 * sum(shuffled[1])
+    assert sum(rows >= 3 * size for rows in shuffled[6]) == 1
+
+
+def test_playtime_factors_count_repeats_across_blocks_and_bundles(spark, monkeypatch):
+    monkeypatch.setattr(bipartite, "BLOCK_EDGES", 150)
+    draw = random.Random(0)
+    pairs = [(user, draw.randrange(30)) for user in range(2, 600) for _ in range(1 + user % 4)]
+    pairs += [(0, game % 30) for game in range(1500)] + [(1, 7)] * 1500
+    reviews = [(user, game, draw.random() * (1 + game % 7 + user % 3)) for user, game in pairs]
+    targets = np.log1p([hours for *_, hours in reviews])
+    matrix, right_side = 5.0 * np.eye(630), np.zeros(630)
+    for (user, game), target in zip(pairs, targets - targets.mean(), strict=True):
+        matrix[np.ix_([game, 30 + user], [game, 30 + user])] += 1
+        right_side[[game, 30 + user]] += target
+    counts, effects = np.bincount([game for _, game in pairs]), np.linalg.solve(matrix, right_side)[:30]
+    factors = network.playtime_factors(frame(spark, "user_id long, app_id long, hours double", reviews))
+    assert factors.dtypes == [("app_id", "bigint"), ("review_count", "bigint"), ("playtime_factor", "double")]
+    assert_rows(factors, zip(range(30), counts.tolist(), np.exp(effects).tolist(), strict=True), 1e-3)
