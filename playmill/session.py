Write tables without sorting them in incremental_refresh

Symptom: Each table write of incremental_refresh held all rows of a task in memory, so large input splits spill.
Evidence: Unless build_session made the session, Spark sorted the rows only to part the table from its quarantine; on 0.11 GB the four writes of all reviews held 67, 101, 90 and 101 MB a task.
Fix: Table writes keep both files open side by side in any session; a value that the session sets wins, and the setting is taken back when the last write ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2583 -> 2401 s, shuffle 3.95 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 8.25 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 906 -> 247 MB; at 6 GB of input CPU 11659 -> 11295 s, shuffle 26.95 -> 26.99 GB, spill 18.66 -> 0.00 GB, read 55.24 -> 55.48 GB, longest task 43 -> 33 s, peak JVM execution memory of a task 1544 -> 570 MB; with hot keys, at 1 GB of input CPU 2369 -> 2587 s, shuffle 3.91 -> 3.90 GB, spill 0.17 -> 0.00 GB, read 8.00 -> 8.06 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 872 -> 268 MB.

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -28,6 +30,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many blocks are using a default setting, by session and name.
+_default_users: Counter[tuple[str, str]] = Counter()
+_default_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -49,6 +55,28 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str) -> Iterator[None]:
+    """Apply one of ``DEFAULT_SETTINGS`` within the block, unless the session has a value of its own.
+
+    Blocks in different threads may overlap. The setting is taken back when the last of them ends.
+    """
+    key = (spark._jsparkSession.sessionUUID(), name)
+    with _default_lock:
+        if applies := key in _default_users or spark.conf.get(name, None) is None:
+            spark.conf.set(name, DEFAULT_SETTINGS[name])
+            _default_users[key] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _default_lock:
+                _default_users[key] -= 1
+                if not _default_users[key]:
+                    del _default_users[key]
+                    spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

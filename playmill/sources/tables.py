@@ -11,7 +11,8 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
@@ -38,6 +39,7 @@ from playmill.operators.screening import (
     outcome_of,
 )
 from playmill.schemas import QUARANTINE, STATE, text_columns
+from playmill.session import default_setting
 from playmill.sources import files
 
 if TYPE_CHECKING:
@@ -84,15 +86,21 @@ def checked_name(name: str, pattern: str = r"\w+") -> str:
     return name
 
 
-def _writer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
-    """Merges and rebuilds write tables again and again, so they use Zstandard unless the session names a codec."""
+@contextmanager
+def _writer(rows: DataFrame, *partition_by: str) -> Iterator[DataFrameWriter]:
+    """A writer whose tasks keep a few files open at once, where Spark would first sort all their rows by folder.
+
+    Merges and rebuilds write tables again and again, so they use Zstandard unless the session names a codec.
+    """
     codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
-    return rows.write.partitionBy(*partition_by).option("compression", codec)
+    with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"):
+        yield rows.write.partitionBy(*partition_by).option("compression", codec)
 
 
 def _swap_in(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Replace the partitions that the rows fall in, once all rows are written."""
-    _writer(rows, *partition_by).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
+    with _writer(rows, *partition_by) as writer:
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
 
 
 class Table:
@@ -208,7 +216,8 @@ class Table:
     def add_to_loads(self, rows: DataFrame) -> None:
         """Add files to the loads that the rows name in ``LOAD_ID``, creating the table on first use."""
         self.finish_pending()
-        _writer(rows.hint("rebalance", LOAD_ID), LOAD_ID).mode("append").parquet(self.rows_folder)
+        with _writer(rows.hint("rebalance", LOAD_ID), LOAD_ID) as writer:
+            writer.mode("append").parquet(self.rows_folder)
         self._publish(rows)
 
     def rewrite_loads(self, rows: DataFrame, load_ids: Collection[str]) -> None:
@@ -231,8 +240,8 @@ class Table:
         rows, written = self._pending.read().withColumnRenamed(_TARGET_LOAD, LOAD_ID), Observation()
         observed = rows.hint("rebalance", LOAD_ID).observe(written, F.collect_set(LOAD_ID).alias("load_ids"))
         if self.has_unfiled_rows():
-            writer = _writer(observed, LOAD_ID).option("partitionOverwriteMode", "static")
-            writer.mode("overwrite").parquet(self.rows_folder)
+            with _writer(observed, LOAD_ID) as writer:
+                writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.rows_folder)
         else:
             _swap_in(observed, self.rows_folder, LOAD_ID)
         for emptied in set(json.loads(note)) - set(written.get["load_ids"]):

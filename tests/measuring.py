@@ -19,10 +19,11 @@ def _stages(spark):
 def measured(spark):
     """Afterwards, each stage's rows ``read`` from files and number of ``tasks``, and all rows ``written``.
 
-    ``shuffled`` and ``shuffled_bytes`` are what each stage sent to a shuffle.
+    ``shuffled`` and ``shuffled_bytes`` are what each stage sent to a shuffle, and ``held_bytes`` what its tasks
+    held in sorts and hash tables.
     """
     last = next((stage.stageId() for stage in _stages(spark)), -1)
-    work = SimpleNamespace(read=[], tasks=[], written=0, shuffled=[], shuffled_bytes=[])
+    work = SimpleNamespace(read=[], tasks=[], written=0, shuffled=[], shuffled_bytes=[], held_bytes=[])
     yield work
     for stage in _stages(spark):
         if stage.stageId() <= last:
@@ -32,3 +33,4 @@ def measured(spark):
         work.written += stage.outputRecords()
         work.shuffled.append(stage.shuffleWriteRecords())
         work.shuffled_bytes.append(stage.shuffleWriteBytes())
+        work.held_bytes.append(stage.peakExecutionMemory())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -16,6 +17,7 @@ from playmill.errors import InvalidNameError, MissingSettingError, MissingTableE
 from playmill.operators.conversion import convert_for_insert
 from playmill.operators.screening import LOAD_ID
 from playmill.schemas import CORE, CORE_GAMES, MART, REVIEWS
+from playmill.session import default_setting
 from playmill.sources import scratch
 from playmill.sources.csv_files import export_csv
 from playmill.sources.dataset import Dataset
@@ -24,12 +26,52 @@ from playmill.sources.tables import LoadReport
 from playmill.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
 from tests.datasets import frame
+from tests.measuring import measured
+
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@pytest.fixture
+def plain_session(spark, configure):
+    """The session with Spark's own way of writing partitions, as if its caller had built it."""
+    configure(OPEN_FILES, "0")
+    spark.conf.unset(OPEN_FILES)
 
 
 def screened_ids(spark, *texts):
     return convert_for_insert(frame(spark, "id string", [(text,) for text in texts]), StructType.fromDDL("id bigint"))
 
 
+def test_a_table_and_its_quarantine_are_written_without_holding_rows(spark, warehouse, plain_session):
+    texts = spark.range(300, numPartitions=1).selectExpr("array('7', 'x', NULL)[id % 3] AS id")
+    table, screened = warehouse.table(CORE, "numbers"), convert_for_insert(texts, StructType.fromDDL("id bigint"))
+    with measured(spark) as work:
+        assert table.replace(screened) == table.append(screened, quarantine_id="other") == LoadReport(300, 0, 100, 200)
+    assert not any(work.held_bytes)
+    assert_rows(table.read(), [(7,), (None,)] * 200)
+    assert table.quarantine().count() == 200
+    assert spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_a_task_may_write_more_loads_than_it_keeps_open(spark, warehouse, plain_session):
+    rows, table = [(number, f"load-{number % 20}") for number in range(100)], warehouse.table(CORE, "numbers")
+    table.add_to_loads(frame(spark, f"id int, {LOAD_ID} string", rows))
+    assert_rows(table.read_filed(), rows)
+
+
+def test_a_default_setting_lasts_until_its_last_user_ends_and_yields_to_the_sessions_own(spark, plain_session):
+    with pytest.raises(InterruptedError), ExitStack() as later:
+        with default_setting(spark, OPEN_FILES):
+            later.enter_context(default_setting(spark, OPEN_FILES))
+        assert spark.conf.get(OPEN_FILES) == "4"
+        raise InterruptedError
+    assert spark.conf.get(OPEN_FILES, None) is None
+    spark.conf.set(OPEN_FILES, "0")
+    with default_setting(spark, OPEN_FILES):
+        assert spark.conf.get(OPEN_FILES) == "0"
+    assert spark.conf.get(OPEN_FILES, None) == "0"
+
+
 def test_a_failed_write_leaves_the_old_table(spark, warehouse):
     table = warehouse.table(MART, "numbers")
     table.replace(spark.range(2))
