Bound the ids that a merge task holds in incremental_refresh

Symptom: The tasks of incremental_refresh that count and match ids grew with the table until they had to spill.
Evidence: Spark sizes tasks by shuffled bytes, and an id takes about 5 there but many times that in a sort; on 0.11 GB the join of stored and delivered review ids was the largest task, with 870,087 rows and 128 MB.
Fix: The join and the search for repeated ids take a task per 500,000 ids; hot ids are salted in the join and counted before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2583 -> 2401 s, shuffle 3.95 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 8.25 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 906 -> 247 MB; at 6 GB of input CPU 11659 -> 11295 s, shuffle 26.95 -> 26.99 GB, spill 18.66 -> 0.00 GB, read 55.24 -> 55.48 GB, longest task 43 -> 33 s, peak JVM execution memory of a task 1544 -> 570 MB; with hot keys, at 1 GB of input CPU 2369 -> 2587 s, shuffle 3.91 -> 3.90 GB, spill 0.17 -> 0.00 GB, read 8.00 -> 8.06 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 872 -> 268 MB.

@@ -11,7 +11,7 @@ from playmill.operators import screening
 from playmill.operators.screening import LOAD_ID
 from playmill.operators.sifting import sift
 from playmill.operators.sizing import fits_broadcast
-from playmill.operators.skew import lookup_join
+from playmill.operators.skew import SALT, HotKeys, lookup_join, tasks_for_keys
 from playmill.sources.scratch import materialize, materialize_measuring
 from playmill.sources.tables import LoadReport, Table
 
@@ -36,6 +36,17 @@ def insert_new_keys(table: Table, screened: DataFrame, key: str, *, quarantine_i
     return table.append(screened, quarantine_id=quarantine_id)
 
 
+def _with_keys(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -> DataFrame:
+    """The narrow rows whose key is among ``keys``, found in tasks that don't grow with the number of either."""
+    if fits_broadcast(keys):
+        return lookup_join(rows, keys, key, "left_semi")
+    tasks = tasks_for_keys(rows.sparkSession, rows.count() + key_count)
+    hot = HotKeys(rows, [key], tasks)
+    # Spark divides the rows in the same way as the keys, and doesn't merge partitions whose number was given.
+    divided = hot.replicate(keys).repartition(tasks, *hot.join_columns)
+    return hot.scatter(rows).join(divided, hot.join_columns, "left_semi").drop(SALT)
+
+
 def _without_keys(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -> DataFrame:
     """The rows whose key is not among ``keys``, of which few are shuffled even if the keys can't be broadcast."""
     if fits_broadcast(keys):
@@ -55,7 +66,7 @@ def upsert(table: Table, rows: DataFrame, key: str, filed_under: Column) -> Merg
     loads = F.collect_set(LOAD_ID)
     rows, incoming = materialize_measuring(rows.withColumn(LOAD_ID, filed_under), keys=F.count("*"), loads=loads)
     stored = table.read_filed()
-    outdated = materialize(lookup_join(stored.select(key, LOAD_ID), rows.select(key), key, "left_semi").distinct())
+    outdated = materialize(_with_keys(stored.select(key, LOAD_ID), rows.select(key), key, incoming["keys"]).distinct())
     replaced, old_loads = outdated.agg(F.count_distinct(key), loads).first()
     if touched := {*old_loads, *incoming["loads"]}:
         affected = stored if table.has_unfiled_rows() else table.read_filed(touched)

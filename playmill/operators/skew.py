@@ -10,7 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmill.operators.sizing import fits_broadcast, task_count
@@ -18,6 +18,10 @@ from playmill.session import shuffle_partitions
 
 SALT = "join_salt"
 
+# Bare keys take ten to twenty times more room in a sort or hash table than in the shuffle, by whose bytes Spark
+# sizes its tasks. This many need some tens of megabytes.
+KEYS_PER_TASK = 500_000
+
 _SAMPLE_FRACTION = 0.02
 _RANGE_CHUNK = 10_000
 
@@ -100,6 +104,26 @@ def lookup_join(
     return HotKeys(facts if keys_from is None else keys_from, keys).join(facts, lookup, how)
 
 
+def tasks_for_keys(spark: SparkSession, key_count: int) -> int:
+    """How many tasks keep each to about ``KEYS_PER_TASK`` of so many keys: at least one per core."""
+    return max(math.ceil(key_count / KEYS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
+def count_keys(keys: DataFrame, row_count: int) -> DataFrame:
+    """Each different one of about ``row_count`` rows with its ``count``, in tasks that don't grow with their number.
+
+    Counting before the shuffle would have a task hold every key of its split, so only hot keys are counted there.
+    """
+    tasks = tasks_for_keys(keys.sparkSession, row_count)
+    is_hot = HotKeys(keys, keys.columns, tasks).is_hot
+    is_hot = F.lit(False) if is_hot is None else is_hot
+    hot, others = keys.filter(is_hot), keys.filter(~is_hot).repartition(tasks, *keys.columns)
+    # A window needs one sort, where grouping would fill two hash tables, the partial and the final, in the same task.
+    copies = Window.partitionBy(keys.columns).orderBy(keys.columns)
+    numbered = others.withColumns({"count": F.count("*").over(copies), "copy_number": F.row_number().over(copies)})
+    return numbered.filter("copy_number = 1").drop("copy_number").union(hot.groupBy(keys.columns).count())
+
+
 def explode_range(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Repeat each row with ``name`` = 1 to ``count``, sharing a very long range between tasks."""
     counted = rows.withColumn("range_end", count.cast("bigint")).filter(F.col("range_end") > 0)

@@ -18,7 +18,7 @@ from playmill.operators.dedupe import first_by_key, last_by_key
 from playmill.operators.merge import MergeReport, insert_new_keys, upsert
 from playmill.operators.screening import LOAD_ID
 from playmill.operators.sifting import sift
-from playmill.operators.skew import lookup_join
+from playmill.operators.skew import count_keys, lookup_join
 from playmill.plans.marts import HOURS_MART, HOURS_TOTALS, hours_mart
 from playmill.plans.refresh import rebuild, require_staging
 from playmill.plans.staging import first_tag_lists, screen_games, screen_reviews, screen_users
@@ -77,7 +77,7 @@ def create_review_store(warehouse: Warehouse, reviews: DataFrame) -> None:
 
 def _latest(delivery: DataFrame, key: str) -> DataFrame:
     """Each id's last record. Most ids come once, and only the ids of those records are shuffled."""
-    repeated = delivery.groupBy(key).count().filter(F.col("count") > 1).select(key)
+    repeated = count_keys(delivery.select(key), delivery.count()).filter(F.col("count") > 1).select(key)
     repeated, found = materialize_measuring(repeated, keys=F.count("*"))
     single, contested = sift(delivery, repeated, key, found["keys"])
     return single.drop("position").unionByName(last_by_key(contested, key, "position"))

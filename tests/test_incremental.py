@@ -76,6 +76,22 @@ def test_a_large_merge_shuffles_whole_rows_only_to_file_them(spark, warehouse, n
     assert all(path.endswith(".zstd.parquet") for path in files_of(warehouse, JANUARY))
 
 
+@pytest.mark.parametrize("copies", [0, 2000])
+def test_a_merge_takes_more_tasks_as_its_keys_grow(spark, warehouse, no_broadcast, monkeypatch, copies):
+    monkeypatch.setattr("playmill.operators.skew.KEYS_PER_TASK", 200, raising=False)
+    tasks = spark.sparkContext.defaultParallelism + 20
+    keys = [*range(200 * tasks), *[7] * copies, None]
+    stored = frame(spark, REVIEWS, [{"review_id": key, "hours": 1.0} for key in keys]).coalesce(2)
+    incremental.create_review_store(warehouse, stored)
+    edits = [*({"review_id": key, "hours": 2.0} for key in keys), {"review_id": 7, "hours": 3.0}]
+    delivery = frame(spark, REVIEWS, edits).coalesce(2).withColumn("position", F.col("hours").cast("long"))
+    with measured(spark) as work:
+        assert incremental.merge_reviews(warehouse, delivery) == MergeReport(inserted=0, replaced=200 * tasks)
+    # One stage counts the delivered ids, and one looks for them among the stored ids.
+    assert sum(count >= tasks for count in work.tasks) >= 2
+    assert_rows(contents(warehouse).groupBy("hours").count(), [(1.0, 1), (2.0, 200 * tasks - 1), (3.0, 1)])
+
+
 @pytest.mark.parametrize("words", [1, 1000])
 def test_a_merge_is_exact_however_full_its_key_filter(spark, warehouse, received, no_broadcast, monkeypatch, words):
     monkeypatch.setattr("playmill.operators.sifting.MAX_FILTER_WORDS", words)
