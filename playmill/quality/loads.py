Count different values in bounded tasks in resolve_csv_header

Symptom: The tasks of resolve_csv_header that count different values grew with their input split until they had to spill.
Evidence: One aggregation held every value of every column, each in an entry as wide as the table; on 0.07 GB it took 168 MB a task before the shuffle and 84 MB after it.
Fix: A first pass counts rows and nulls and finds the columns with few values, which are still counted together; each other column is counted by itself, exactly, in a task per 500,000 rows, with hot values reduced before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1552 -> 1554 s, shuffle 0.49 -> 0.58 GB, spill 0.44 -> 0.00 GB, read 4.11 -> 4.92 GB, longest task 48 -> 49 s, peak JVM execution memory of a task 772 -> 50 MB; at 6 GB of input CPU 8186 -> 8110 s, shuffle 2.97 -> 3.34 GB, spill 4.81 -> 0.00 GB, read 26.24 -> 31.14 GB, longest task 81 -> 54 s, peak JVM execution memory of a task 2147 -> 570 MB; with hot keys, at 1 GB of input CPU 1657 -> 1575 s, shuffle 0.45 -> 0.52 GB, spill 0.59 -> 0.00 GB, read 3.99 -> 4.89 GB, longest task 54 -> 54 s, peak JVM execution memory of a task 772 -> 50 MB.

@@ -7,12 +7,13 @@ from collections.abc import Mapping
 from dataclasses import fields
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmill.errors import RejectedRecordError
 from playmill.functions.fields import quoted
 from playmill.functions.temporal import calendar_day
+from playmill.operators import skew
 from playmill.plans import staging
 from playmill.schemas import STAGING
 from playmill.session import local_table, run_together
@@ -47,18 +48,38 @@ def describe_columns(table: DataFrame) -> DataFrame:
 
 
 def count_values(table: DataFrame) -> DataFrame:
-    """Per column, in order, the table's rows and the column's nulls and different other values."""
-    counts = (
-        F.struct(
+    """Per column, in order, the table's rows and the column's nulls and different other values.
+
+    All counts are exact. An estimate only picks the columns whose values are so few that a task can hold them all.
+    Those are counted together, and each of the others by itself, in more tasks the more rows it has.
+    """
+    columns = [quoted(name) for name in table.columns]
+    row_count, null_counts, estimates = table.agg(
+        F.count("*"),
+        F.array(*(F.count_if(F.isnull(column)) for column in columns)),
+        F.array(*(F.approx_count_distinct(column, 0.1) for column in columns)),
+    ).first()
+
+    def described(position: int, distinct_count: Column) -> Column:
+        return F.struct(
             F.lit(position).alias("column_position"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(quoted(name))).alias("null_count"),
-            F.count_distinct(quoted(name)).alias("distinct_count"),
+            F.lit(table.columns[position]).alias("column_name"),
+            F.lit(row_count).cast("bigint").alias("row_count"),
+            F.lit(null_counts[position]).cast("bigint").alias("null_count"),
+            distinct_count.alias("distinct_count"),
         )
-        for position, name in enumerate(table.columns)
-    )
-    return table.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+
+    together, parts = [], []
+    for position, column in enumerate(columns):
+        if estimates[position] * len(columns) <= skew.KEYS_PER_TASK:
+            together.append(described(position, F.count_distinct(column)))
+        else:
+            values = skew.count_keys(table.select(column).toDF("value").filter("value IS NOT NULL"), row_count)
+            parts.append(values.agg(F.array(described(position, F.count("*"))).alias("columns")))
+    if together:
+        parts.append(table.agg(F.array(*together).alias("columns")))
+    counts = reduce(DataFrame.union, parts).select(F.inline("columns"))
+    return counts.coalesce(1).sortWithinPartitions("column_position")
 
 
 def rows_per_day(table: Table, column: str) -> DataFrame:
