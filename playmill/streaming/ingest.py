@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from playmill.operators.sizing import fits_broadcast
 from playmill.plans.incremental import add_tag_lists
 from playmill.plans.staging import screen_reviews
 from playmill.schemas import REVIEWS, STAGING
@@ -59,8 +60,10 @@ def start_review_dedupe(warehouse: Warehouse, reviews: DataFrame, *, every: str
         fresh, load_id = rows.distinct(), f"review_dedupe-{batch}"
         if batch:
             fresh, nearby = with_key_ranges(fresh, "review_id")
-            # The semi join lets Spark broadcast a small batch, so that the history is not shuffled.
-            known = seen.before(batch).filter(nearby).join(fresh, rows.columns, "left_semi")
+            known = seen.before(batch).filter(nearby)
+            # Broadcasting a small batch spares shuffling the history. A large one would only be shuffled twice.
+            if fits_broadcast(fresh):
+                known = known.join(fresh, rows.columns, "left_semi")
             fresh = fresh.join(known, rows.columns, "left_anti")
         table.append(fresh, load_id=load_id)
         seen.add(table.read_load(load_id), batch)

@@ -24,6 +24,7 @@ PAGE_ROWS = 1000
 # A batch's keys are covered by about this many ranges at most, of the least width that allows it.
 _MAX_RANGES = 200
 _WIDTH_BITS = range(0, 64, 8)
+_COUNT_ERROR = 0.2
 
 
 def _any_of(conditions: Sequence[str]) -> str:
@@ -34,10 +35,21 @@ def _any_of(conditions: Sequence[str]) -> str:
 
 
 def with_key_ranges(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
-    """The rows, materialized, and a condition for Parquet that holds for all of their non-null integer keys."""
-    blocks = {f"of_{bits}": F.approx_count_distinct(F.shiftright(key, bits), 0.2) for bits in _WIDTH_BITS}
-    rows, counts = materialize_measuring(rows, **blocks)
-    bits = next((bits for bits in _WIDTH_BITS if counts[f"of_{bits}"] <= _MAX_RANGES), _WIDTH_BITS[-1])
+    """The rows, materialized, and a condition for Parquet that holds for all of their non-null integer keys.
+
+    Keys that lie close together and leave hardly a range empty between the lowest and the highest are covered by
+    these two bounds. Only other rows are read again to list their ranges.
+    """
+    blocks = {f"of_{bits}": F.approx_count_distinct(F.shiftright(key, bits), _COUNT_ERROR) for bits in _WIDTH_BITS}
+    rows, found = materialize_measuring(rows, keys=F.count(key), lowest=F.min(key), highest=F.max(key), **blocks)
+    if not found["keys"]:
+        return rows, F.lit(False)
+    bits = next((bits for bits in _WIDTH_BITS if found[f"of_{bits}"] <= _MAX_RANGES), _WIDTH_BITS[-1])
+    lowest, highest = found["lowest"], found["highest"]
+    are_close = highest - lowest < found["keys"] * PAGE_ROWS
+    fill_their_span = (highest >> bits) - (lowest >> bits) + 1 <= found[f"of_{bits}"] * (1 + 2 * _COUNT_ERROR)
+    if are_close and fill_their_span:
+        return rows, F.col(key).between(lowest, highest)
     starts = [block << bits for block in rows.agg(F.collect_set(F.shiftright(key, bits))).first()[0]]
     return rows, F.expr(_any_of([f"{key} >= {start}L AND {key} <= {start + (1 << bits) - 1}L" for start in starts]))
 

@@ -20,6 +20,7 @@ from playmill.sources.dataset import Dataset
 from playmill.sources.inputs import stream_files
 from playmill.sources.json_lines import stream_lines
 from playmill.streaming import ingest, marts, runner, sessions
+from playmill.streaming.runs import with_key_ranges
 from tests.comparing import assert_rows, rows_of
 from tests.datasets import as_arrow, awkward_reviews, frame
 from tests.measuring import measured
@@ -92,6 +93,46 @@ def test_copies_are_recognised_across_batches(warehouse, feed):
         assert_rows(warehouse.table(STAGING, ingest.DISTINCT_REVIEWS).read(), {row for row in rows if None not in row})
 
 
+def test_large_batches_drop_copies_and_incomplete_rows_but_keep_edits(warehouse, feed, no_broadcast):
+    def review(key, hours):
+        return (1, 0, 0, datetime(2020, 1, 1), True, hours, 1, key)
+
+    early = [review(1, 0.0), review(2, 1.5), review(2, 1.5), review(None, 1.5)]
+    late = [review(1, -0.0), *[review(2, 1.5)] * 50, review(2, 2.5), review(3, None), review(None, 1.5)]
+    list(feed(partial(ingest.start_review_dedupe, warehouse), [early, late]))
+    kept = [review(1, 0.0), review(2, 1.5), review(2, 2.5)]
+    assert_rows(warehouse.table(STAGING, ingest.DISTINCT_REVIEWS).read(), kept)
+
+
+def test_a_large_batch_is_read_once_to_compare_it_with_the_history(spark, warehouse, tmp_path, no_broadcast):
+    size = 2000
+    for wave, keys in enumerate([range(10), range(10), range(size)]):
+        reviews = [(1, 0, 0, datetime(2020, 1, 1), True, 1.5, 1, key) for key in keys]
+        pq.write_table(as_arrow(REVIEWS, reviews), tmp_path / f"wave-{wave}.parquet")
+        with measured(spark) as work:
+            ingest.start_review_dedupe(warehouse, runner.stream_reviews(spark, str(tmp_path))).awaitTermination()
+    # Once as it arrives, once to compare it, and twice to sort it into the history.
+    assert sum(work.read) < 4.5 * size
+    assert sum(work.shuffled) < 3.5 * size
+    assert warehouse.table(STAGING, ingest.DISTINCT_REVIEWS).read().count() == size
+
+
+@pytest.mark.parametrize(
+    ("keys", "skipped"),
+    [
+        ([*range(-600, 600), 5, None], [-5000, 5000]),
+        ([3, *range(20_000, 21_000)], [10_000]),
+        ([-(2**63), 2**63 - 1], [0]),
+        ([None], [0]),
+        ([], [0]),
+    ],
+)
+def test_key_ranges_cover_every_key_and_skip_wide_gaps(spark, keys, skipped):
+    _, nearby = with_key_ranges(frame(spark, "id long", [(key,) for key in keys]), "id")
+    history = frame(spark, "id long", [(key,) for key in keys + skipped])
+    assert_rows(history.filter(nearby), [(key,) for key in keys if key is not None])
+
+
 @pytest.mark.parametrize(
     ("name", "start", "build", "summarise"),
     [
